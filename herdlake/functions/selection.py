@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # One value, several values, an expression to equal, a test on the column, or None for "any".
 Choice = str | int | Collection[str | int] | Column | Callable[[Column], Column] | None
 
+# The choice of any value but null.
+PRESENT: Choice = F.isnotnull
+
 
 def listed_values(choice: Choice) -> list | None:
     """The plain values that a choice names, or None if it is an expression, a test or unset."""

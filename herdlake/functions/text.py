@@ -50,18 +50,23 @@ def clean_text(column: str) -> Column:
     return F.expr(f"IF({text} = '' OR {text} IN ({words}), NULL, {text})")
 
 
+def _parsed_sql(column: str, pattern: str, data_type: str) -> str:
+    # A failed try_cast throws and catches an exception, so text that does not match gets no cast.
+    digits = f"nullif(regexp_extract({quoted(column)}, r'{pattern}', 1), '')"
+    return f"try_cast({digits} AS {data_type})"
+
+
 def parse_year(column: str) -> Column:
     """The integer that the text spells (``2023``, ``2023.0``, padded or not), else null."""
     cell = quoted(column)
     plain = f"octet_length({cell}) = 4 AND {cell} >= '0000' AND {cell} <= '9999'"
-    digits = f"regexp_extract({cell}, r'{_WHOLE_NUMBER}', 1)"
-    return F.expr(f"try_cast(IF({plain}, {cell}, {digits}) AS INT)")
+    quick = f"IF({plain}, try_cast({cell} AS INT), NULL)"
+    return F.expr(f"coalesce({quick}, {_parsed_sql(column, _WHOLE_NUMBER, 'INT')})")
 
 
 def parse_number(column: str) -> Column:
     """The decimal number that the text spells, else null (``N/A``, ``NaN``, ``1,000``)."""
-    digits = f"regexp_extract({quoted(column)}, r'{_DECIMAL_NUMBER}', 1)"
-    return F.expr(f"try_cast({digits} AS DOUBLE)")
+    return F.expr(_parsed_sql(column, _DECIMAL_NUMBER, "DOUBLE"))
 
 
 def yes_or_no(column: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdlake.operators.rows import stack_labelled
+from herdlake.operators.sizing import estimated_bytes
 from herdlake.plans.star.model import Star, open_star
 from herdlake.schemas import (
     COUNTRY_YEAR,
@@ -23,7 +24,7 @@ from herdlake.schemas import (
     FACTS,
     Table,
 )
-from herdlake.session import estimated_bytes, run_each
+from herdlake.session import run_each
 from herdlake.sources import catalog, files
 from herdlake.sources.versions import VersionedFolder, output_folder
 

@@ -134,7 +134,10 @@ def publish_question_results(
     output_dir: str | None = None,
     questions: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Publish the answers to the fifteen standing questions, or to just the named ones."""
+    """Publish the answers to the fifteen standing questions.
+
+    Given some ``questions``, it renews just those; the others keep their last published answer.
+    """
     names = list(questions or QUESTIONS)
     if unknown := [name for name in names if name not in QUESTIONS]:
         raise ValueError(f"unknown questions {unknown}; choose from {sorted(QUESTIONS)}")

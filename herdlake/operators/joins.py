@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from herdlake.operators.numbering import block_of_row
 from herdlake.operators.rows import STRIPE, stack, stripe
+from herdlake.operators.sizing import fits_broadcast
 from herdlake.schemas import ROW_NO
-from herdlake.session import fits_broadcast
 
 # At most this many keys are split by pair_join, which bounds its broadcast. Further keys are
 # joined whole, and adaptive execution splits them if it must.
@@ -55,11 +55,12 @@ def pair_join(
         left, right = left.where(F.isnotnull(key)), right.where(F.isnotnull(key))
 
     def slices(side: str) -> Column:
-        count = f"ceil(count_if(side = '{side}') / {slice_rows})"
+        count = f"ceil(count({side}_row) / {slice_rows})"
         return F.expr(f"int(least(greatest({count}, 1), {MAX_SLICES})) AS {side}_slices")
 
+    # Counting row_no keeps it in these branches, so they can reuse the shuffles of the join's own.
     sides = [
-        rows.select(*keys, F.lit(side).alias("side"))
+        rows.selectExpr(*keys, f"{ROW_NO} AS {side}_row")
         for side, rows in (("left", left), ("right", right))
     ]
     hot_keys = (

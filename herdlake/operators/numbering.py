@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,29 +18,24 @@ def block_of_row(bits: int = BLOCK_BITS) -> Column:
     return F.expr(f"shiftright({ROW_NO}, {bits}) AS block")
 
 
-def with_offsets(blocks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """A prefix sum over one row per ``keys`` and ``block``, each with its ``size``.
+def with_offsets(blocks: DataFrame) -> DataFrame:
+    """A prefix sum over one row per ``block``, each with its ``size``.
 
     Adds ``offset``, the summed size of all lower blocks, and ``total``, that of all blocks.
     """
-    zoned = blocks.withColumn("zone", F.shiftright("block", ZONE_BITS))
-    all_zones = Window.partitionBy(*keys)
+    in_zone = F.sum("size").over(Window.partitionBy("zone").orderBy("block"))
+    zoned = blocks.withColumn("zone", F.shiftright("block", ZONE_BITS)).withColumn("end", in_zone)
     zones = (
-        zoned.groupBy(*keys, "zone")
-        .agg(F.sum("size").alias("size"))
-        .select(
-            *keys,
-            "zone",
-            (F.sum("size").over(all_zones.orderBy("zone")) - F.col("size")).alias("offset"),
-            F.sum("size").over(all_zones).alias("total"),
+        zoned.groupBy("zone")
+        .agg(F.max("end").alias("size"))
+        .selectExpr(
+            "zone", "sum(size) OVER (ORDER BY zone) - size AS offset", "sum(size) OVER () AS total"
         )
     )
-    in_zone = F.sum("size").over(Window.partitionBy(*keys, "zone").orderBy("block"))
     return (
-        zoned.withColumn("in_zone", in_zone)
-        .join(zones, [*keys, "zone"], "left")
-        .withColumn("offset", F.expr("offset + in_zone - size"))
-        .drop("zone", "in_zone")
+        zoned.join(zones, "zone", "left")
+        .withColumn("offset", F.expr("offset + end - size"))
+        .drop("zone", "end")
     )
 
 
@@ -58,6 +51,6 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
     # whole numbering from plans that never read the id.
     return (
         blocked.withColumn("in_block", in_block)
-        .join(with_offsets(sizes).select("block", "offset"), "block", "left")
+        .join(with_offsets(sizes).select("block", "offset").hint("merge"), "block", "left")
         .select(F.expr("coalesce(offset, 0) + in_block").alias(name), *rows.columns)
     )

@@ -70,8 +70,8 @@ def fill_from_key(
 ) -> DataFrame:
     """Fill the nulls of a column from ``earliest_values``. Null counts as one key.
 
-    With ``rescan`` the rows are read twice so that only those with a gap are shuffled, which pays
-    when they are most of their source.
+    With ``rescan`` the rows are read twice so that only those with a gap enter the join. That pays
+    when the values are too many to broadcast and the rows are most of what their scan reads.
     """
     fills = values.select(key, STRIPE, column).toDF("_key", "_stripe", "_fill")
     candidates = rows.where(F.isnull(column)) if rescan else rows

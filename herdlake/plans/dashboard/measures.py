@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.functions.numbers import mean_where
-from herdlake.functions.selection import select_rows
+from herdlake.functions.selection import PRESENT, select_rows
 from herdlake.operators.rows import columns_first, stack
 from herdlake.operators.series import partial_cube, prior_period_value
 from herdlake.plans.dashboard.slicers import Slice
@@ -110,7 +110,7 @@ def with_yoy_change(yearly: DataFrame, by: Sequence[str], blank_as_zero: bool =
 
 def yoy_change(view: Slice, by: Sequence[str] = (), blank_as_zero: bool = False) -> DataFrame:
     """Mean coverage and its yearly change. The year before counts even if it is not selected."""
-    yearly = evaluate(view.set(year=F.isnotnull), [AVG_COVERAGE], [*by, "year"])
+    yearly = evaluate(view.set(year=PRESENT), [AVG_COVERAGE], [*by, "year"])
     return select_rows(with_yoy_change(yearly, by, blank_as_zero), {"year": view.year})
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.functions.numbers import TOLERANCE, mean_where, stable_mean
-from herdlake.functions.selection import Choice, select_rows
+from herdlake.functions.selection import PRESENT, Choice, select_rows
 from herdlake.operators.joins import lookup
 from herdlake.operators.quantiles import quantiles, value_counts
 from herdlake.operators.ranking import top_k
 from herdlake.operators.rows import columns_first
 from herdlake.operators.series import dense_running_count
+from herdlake.operators.sizing import with_known_size
 from herdlake.plans.dashboard import measures
 from herdlake.plans.dashboard.measures import (
     AVG_COVERAGE,
@@ -44,7 +45,7 @@ _NAMED_COUNTRY_YEAR = [*COUNTRY_YEAR, "country_name", "who_region"]
 
 def _by_country(view: Slice) -> Slice:
     """A visual about countries has no place for rows without one."""
-    return view.default(country=F.isnotnull)
+    return view.default(country=PRESENT)
 
 
 def _in_latest_year(view: Slice) -> Slice:
@@ -66,13 +67,13 @@ def overview_kpis(view: Slice) -> DataFrame:
 
 def overview_trend(view: Slice) -> DataFrame:
     """Mean coverage per year, one line per antigen; by default the three core antigens."""
-    view = view.default(antigen=("DTPCV3", "MCV1", "BCG"), year=F.isnotnull)
+    view = view.default(antigen=("DTPCV3", "MCV1", "BCG"), year=PRESENT)
     return evaluate(view, [AVG_COVERAGE], ["year", "antigen_code"]).orderBy("antigen_code", "year")
 
 
 def yoy_coverage_change(view: Slice) -> DataFrame:
     """Mean coverage and its change since the year before, per country and antigen."""
-    view = _by_country(view).default(antigen=F.isnotnull)
+    view = _by_country(view).default(antigen=PRESENT)
     return measures.yoy_change(view, ["country_code", "antigen_code"])
 
 
@@ -89,7 +90,7 @@ def coverage_map(view: Slice) -> DataFrame:
 
 def burden_combo(view: Slice) -> DataFrame:
     """Coverage and incidence per year, for the world and each region; by default measles."""
-    view = view.default(antigen="MCV1", disease="MEASLES", year=F.isnotnull)
+    view = view.default(antigen="MCV1", disease="MEASLES", year=PRESENT)
     return evaluate_by_region_and_world(view, [AVG_COVERAGE, AVG_INCIDENCE], ["year"])
 
 
@@ -121,7 +122,7 @@ def burden_table(view: Slice, k: int = 10) -> DataFrame:
 
 def regions_vs_goal(view: Slice, goal: float = 95.0) -> DataFrame:
     """Each region's latest-year coverage beside the goal, per antigen, lowest region first."""
-    view = _by_country(_in_latest_year(view)).default(antigen=F.isnotnull)
+    view = _by_country(_in_latest_year(view)).default(antigen=PRESENT)
     return (
         evaluate(view, [AVG_COVERAGE], ["antigen_code", "who_region"])
         .withColumn("goal", F.lit(float(goal)))
@@ -180,7 +181,7 @@ def schedule_detail(view: Slice) -> DataFrame:
         .agg(F.min("vaccine_description").alias("vaccine_description"))
     )
     entries = view.table(FACT_SCHEDULE)
-    for names in (view.star.table(DIM_COUNTRY), vaccines):
+    for names in map(with_known_size, (view.star.table(DIM_COUNTRY), vaccines)):
         entries = lookup(entries, names, names.columns[:1], spread_by=[FACT_SCHEDULE.key])
     return entries.select(
         FACT_SCHEDULE.key,
@@ -208,7 +209,7 @@ def target_covered_kpi(view: Slice) -> DataFrame:
 
 def priority_comparison(view: Slice) -> DataFrame:
     """Tuberculosis and hepatitis B coverage side by side, per region and year."""
-    view = _by_country(view).set(antigen=["BCG", "HEPB3"]).default(year=F.isnotnull)
+    view = _by_country(view).set(antigen=["BCG", "HEPB3"]).default(year=PRESENT)
     return (
         view.star.with_region(view.rows(FACT_COVERAGE))
         .groupBy("who_region", "year")
@@ -221,7 +222,7 @@ def priority_comparison(view: Slice) -> DataFrame:
 
 def priority_case_trend(view: Slice) -> DataFrame:
     """Reported cases per year, one line per disease; by default measles and polio."""
-    view = view.default(disease=("MEASLES", "POLIO"), year=F.isnotnull)
+    view = view.default(disease=("MEASLES", "POLIO"), year=PRESENT)
     return evaluate(view, [TOTAL_CASES], ["disease_code", "year"]).orderBy("disease_code", "year")
 
 
@@ -230,7 +231,7 @@ def above_median_despite_coverage(view: Slice, min_coverage: float = 90) -> Data
 
     The median ignores the place slicers. By default for measles.
     """
-    view = view.default(antigen="MCV1", disease="MEASLES", year=F.isnotnull)
+    view = view.default(antigen="MCV1", disease="MEASLES", year=PRESENT)
     rates = view.set(region=None, country=None).rows(FACT_INCIDENCE)
     counts = value_counts(rates, ["year"], "incidence_rate")
     medians = quantiles(counts, ["year"], {"global_median": 0.5}).drop("n_values")

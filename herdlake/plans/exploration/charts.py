@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.functions.numbers import pearson
+from herdlake.functions.selection import PRESENT
 from herdlake.functions.text import contains_text, percent_label
 from herdlake.operators.joins import pair_join, repeat_rows
 from herdlake.operators.quantiles import box_stats, quantiles, value_counts
@@ -22,6 +23,7 @@ from herdlake.operators.rows import stack, stack_labelled
 from herdlake.operators.series import dense_running_count
 from herdlake.plans.exploration.frames import Frames, latest_year
 from herdlake.schemas import ADMIN, COUNTRY_YEAR, INTRODUCTION, ROW_NO, WUENIC
+from herdlake.sources.workspace import materialize
 
 # The antigens of the trend chart and the methodology of each. The booster has no WUENIC series.
 TREND_SERIES = {"DTPCV3": WUENIC, "MCV1": WUENIC, "BCG": WUENIC, "DIPHCV4": ADMIN}
@@ -37,7 +39,7 @@ def coverage_trend(frames: Frames, series: Mapping[str, str] = TREND_SERIES) ->
         ),
     )
     return (
-        frames.coverage(category=None, year=F.isnotnull)
+        frames.coverage(category=None, year=PRESENT)
         .where(in_series)
         .groupBy("year", "antigen", "coverage_category")
         .agg(F.avg("coverage").alias("avg_coverage"))
@@ -70,7 +72,7 @@ def yearly_correlation(
 
 def case_trend(frames: Frames, disease: str = "MEASLES") -> DataFrame:
     """Reported cases of a disease per year, worldwide."""
-    cases = frames.cases(disease, year=F.isnotnull)
+    cases = frames.cases(disease, year=PRESENT)
     return cases.groupBy("year").agg(F.sum("cases").alias("total_cases"))
 
 
@@ -90,9 +92,10 @@ def country_year_correlation(
 def _dropoffs(frames: Frames, first: str, last: str) -> DataFrame:
     """Each latest-year first-dose row minus each last-dose row of its country.
 
-    Equal figures are paired once, and ``copies`` says how many pairs of rows they stand for.
+    Equal figures are paired once, and ``copies`` says how many pairs of rows they stand for. The
+    figures are few and are read many times from here on, so they are stored.
     """
-    figures = (
+    figures = materialize(
         frames.latest_coverage([first, last])
         .groupBy("antigen", "country_code", "coverage")
         .agg(F.count("*").alias("n"), F.min(ROW_NO).alias(ROW_NO))
@@ -172,7 +175,7 @@ def lowest_coverage_countries(frames: Frames, antigen: str = "DTPCV3", k: int =
 def target_covered_extremes(frames: Frames, k: int = 8) -> DataFrame:
     """The ``k`` antigens that reach most of their target, and the ``k`` that reach least."""
     reach = (
-        frames.latest_coverage(F.isnotnull, ADMIN)
+        frames.latest_coverage(PRESENT, ADMIN)
         .groupBy("antigen")
         .agg(F.sum("target_number").alias("target"), F.sum("doses").alias("doses"))
         .where("target > 0")
@@ -187,7 +190,7 @@ def target_covered_extremes(frames: Frames, k: int = 8) -> DataFrame:
 
 def methodology_spread(frames: Frames, antigen: str = "DTPCV3") -> DataFrame:
     """Box statistics of an antigen's coverage under each methodology, over all years."""
-    rows = frames.coverage(antigen, category=F.isnotnull)
+    rows = frames.coverage(antigen, category=PRESENT)
     return box_stats(value_counts(rows, ["coverage_category"], "coverage"), ["coverage_category"])
 
 
@@ -200,7 +203,7 @@ def adoption_curve(frames: Frames, text: str = "HPV") -> DataFrame:
         INTRODUCTION,
         description=lambda name: contains_text(name, text),
         introduced=True,
-        year=F.isnotnull,
+        year=PRESENT,
     ).select(ROW_NO, *COUNTRY_YEAR)
     located = frames.with_country(reports).where("who_region IS NOT NULL")
     curve = dense_running_count(located, "who_region", "year")

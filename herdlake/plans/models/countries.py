@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.functions.numbers import TOLERANCE, clamp, stable_mean
+from herdlake.functions.selection import PRESENT
 from herdlake.operators.clustering import k_means
 from herdlake.operators.regression import panel_slopes
 from herdlake.plans.exploration.frames import Frames
@@ -16,7 +17,7 @@ from herdlake.plans.questions.coverage import coverage_rows
 from herdlake.plans.star.model import Star
 from herdlake.schemas import COUNTRY_YEAR, FACT_COVERAGE, WUENIC
 from herdlake.session import report_frame
-from herdlake.sources.workspace import new_folder, scratch_folder, stage
+from herdlake.sources.workspace import materialize, scratch_folder, stage
 
 PROFILE_ANTIGENS = ("DTPCV1", "DTPCV3", "MCV1", "HEPB3")
 
@@ -53,8 +54,7 @@ def segment_countries(
         .agg(*(mean.alias(name) for name, mean in profile.items()))
         .dropna()
     )
-    stored = stage(profiles, new_folder(profiles.sparkSession, "segments"), "profiles")
-    return k_means(stored, list(profile), segments)
+    return k_means(materialize(profiles), list(profile), segments)
 
 
 def project_goal(
@@ -64,7 +64,7 @@ def project_goal(
 
     A country needs figures for at least two of those years.
     """
-    series = {"antigen_code": antigen, "coverage_category": WUENIC, "country_code": F.isnotnull}
+    series = {"antigen_code": antigen, "coverage_category": WUENIC, "country_code": PRESENT}
     before_span = star.latest_year(FACT_COVERAGE, **series).cast("bigint") - span
     projected = f"projected_{goal_year}"
     return (

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.functions.numbers import clamp, nan_to_null, whole_number
-from herdlake.functions.selection import Choice, chosen, listed_values, matches
+from herdlake.functions.selection import PRESENT, Choice, chosen, listed_values, matches
 from herdlake.functions.text import MISSING_TEXT, clean_text, parse_year, stripped, yes_or_no
 from herdlake.operators.rows import STRIPE, drop_copies, earliest_values, fill_from_key, stripe
+from herdlake.operators.sizing import fits_broadcast, with_known_size
 from herdlake.schemas import COUNTRY_GROUP, FOOTER_PREFIX, NUMBER_COLUMNS, ROW_NO, Field, Sheet
 
 NOT_SPECIFIED = "NOT_SPECIFIED"
@@ -69,10 +70,9 @@ def kept_rows(
     raw: DataFrame, sheet: Sheet, selection: Mapping[str, Choice] | None = None
 ) -> DataFrame:
     """The raw country rows with a measure whose cleaned values will match the selection."""
-    rows = raw.where(is_country(sheet) & has_measure(sheet))
-    for column, choice in chosen(selection or {}).items():
-        rows = rows.where(_will_match(column, choice))
-    return rows
+    # Spark tests conditions in this order, and the selection rules out the most rows.
+    selected = [_will_match(column, choice) for column, choice in chosen(selection or {}).items()]
+    return raw.where(reduce(and_, [*selected, is_country(sheet), has_measure(sheet)]))
 
 
 def _will_match(column: str, choice: Choice) -> Column:
@@ -88,30 +88,44 @@ def _will_match(column: str, choice: Choice) -> Column:
 
 def clean_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The cleaned values of some sheet columns, after the untouched columns in ``keep``."""
-    return rows.select(*keep, *map(cleaned_value, columns)).toDF(*keep, *columns)
+    cleaned = rows.select(*keep, *map(cleaned_value, columns)).toDF(*keep, *columns)
+    # A one-row stack changes no value, but later filters stop at it. Otherwise Catalyst copies the
+    # cleaning into each of them, until the generated method is too long for the JVM to compile.
+    names = ", ".join(columns)
+    return cleaned.selectExpr(*keep, f"stack(1, {names}) AS ({names})")
 
 
 def clean_sheet(
-    raw: DataFrame, sheet: Sheet, selection: Mapping[str, Choice] | None = None
+    raw: DataFrame,
+    sheet: Sheet,
+    selection: Mapping[str, Choice] | None = None,
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of a sheet that survive cleaning, with their positions.
 
     A ``selection`` on cleaned values gives the same rows as filtering afterwards, but is applied
-    in the scan.
+    in the scan. Callers that take several selections pass in the sheet's ``earliest_names``.
     """
+    wanted = chosen(selection or {})
+    # Ruling out null drops few rows, which is not worth cleaning a column twice.
+    narrowing = {column: choice for column, choice in wanted.items() if choice is not PRESENT}
     columns = [name for name in sheet.columns if name != "geo_group"]
-    rows = clean_values(kept_rows(raw, sheet, selection), columns, keep=[ROW_NO])
+    rows = clean_values(kept_rows(raw, sheet, narrowing), columns, keep=[ROW_NO])
+    if required := [column for column in wanted if column not in narrowing]:
+        rows = rows.dropna(subset=required)
     if sheet.measure:
-        whole_sheet = not chosen(selection or {})
-        rows = fill_from_key(rows, _earliest_names(raw, sheet), "code", "name", rescan=whole_sheet)
+        names = earliest_names(raw, sheet) if names is None else names
+        rescan = not narrowing and not fits_broadcast(names)
+        rows = fill_from_key(rows, names, "code", "name", rescan)
     return drop_copies(rows)
 
 
-def _earliest_names(raw: DataFrame, sheet: Sheet) -> DataFrame:
+def earliest_names(raw: DataFrame, sheet: Sheet) -> DataFrame:
+    """The name that each code of a measure sheet lends to its rows without one."""
     # A country has few spellings, so they are collapsed first and cleaned afterwards.
     spellings = drop_copies(raw.where(is_country(sheet)).select(ROW_NO, stripe(), "code", "name"))
     cleaned = clean_values(spellings, ["code", "name"], keep=[ROW_NO, STRIPE])
-    return earliest_values(cleaned, "code", "name")
+    return with_known_size(earliest_values(cleaned, "code", "name"))
 
 
 def as_fields(cleaned: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdlake.operators.rows import drop_copies, first_per_key, stack, stack_labelled
+from herdlake.operators.rows import drop_copies, first_per_key, stack_labelled
 from herdlake.plans.star.cleaning import clean_values, has_measure, is_country, kept_rows
 from herdlake.schemas import (
     CASES,
@@ -38,22 +38,9 @@ def country_dimension(sheets: Sheets, repair: bool = True) -> DataFrame:
     name from the measure sheets, the region from the other two. Without ``repair``, text is not
     cleaned and a missing name is not borrowed from another row.
     """
-    labels = stack(
-        sheets[sheet]
-        .where(is_country(sheet))
-        .select(
-            F.lit(priority),
-            sheet.code,
-            "name" if sheet.measure else "who_region",
-            ROW_NO,
-            has_measure(sheet),
-        )
-        .toDF("priority", "country_code", "label", ROW_NO, "survives")
-        for priority, sheet in enumerate(SHEETS)
-    )
-    spellings = labels.groupBy("priority", "country_code", "label").agg(
-        F.expr(f"min({ROW_NO}) AS first_seen"),
-        F.expr(f"min(IF(survives, {ROW_NO}, NULL)) AS first_kept"),
+    spellings = stack_labelled(
+        "priority",
+        {priority: _country_labels(sheets[sheet], sheet) for priority, sheet in enumerate(SHEETS)},
     )
     if repair:
         positions = ["priority", "first_seen", "first_kept"]
@@ -100,15 +87,25 @@ def vaccine_dimension(sheets: Sheets) -> DataFrame:
     return _distinct_labels(sheets, SCHEDULE, "vaccine_description").toDF(*DIM_VACCINE.columns)
 
 
+def _country_labels(raw: DataFrame, sheet: Sheet) -> DataFrame:
+    """Where each spelling of a code and its name or region first occurs, and first survives."""
+    return (
+        raw.where(is_country(sheet))
+        .groupBy(sheet.code, "name" if sheet.measure else "who_region")
+        .agg(F.min(ROW_NO), F.min(F.when(has_measure(sheet), F.col(ROW_NO))))
+        .toDF("country_code", "label", "first_seen", "first_kept")
+    )
+
+
 def _first_labels(
     sheets: Sheets, sources: Sequence[Sheet], code: str, label: str, repair: bool = True
 ) -> DataFrame:
     by_priority = {
-        priority: kept_rows(sheets[sheet], sheet).select(ROW_NO, code, label)
+        priority: drop_copies(kept_rows(sheets[sheet], sheet).select(ROW_NO, code, label))
         for priority, sheet in enumerate(sources)
     }
     order = ["priority", ROW_NO]
-    spellings = drop_copies(stack_labelled("priority", by_priority))
+    spellings = stack_labelled("priority", by_priority)
     if repair:
         spellings = clean_values(spellings, [code, label], keep=order)
     return first_per_key(spellings, [code], order).drop(*order)

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdlake.functions.selection import Choice, select_rows
+from herdlake.functions.numbers import whole_number
+from herdlake.functions.selection import Choice, chosen, matches, select_rows
 from herdlake.operators.joins import lookup
 from herdlake.operators.numbering import number_rows
-from herdlake.plans.star import dimensions
-from herdlake.plans.star.cleaning import as_fields, clean_sheet, field_values, kept_rows
+from herdlake.operators.sizing import with_known_size
+from herdlake.plans.star import cleaning, dimensions
 from herdlake.schemas import (
     DIM_ANTIGEN,
     DIM_COUNTRY,
     DIM_DISEASE,
     DIM_VACCINE,
     ROW_NO,
+    Field,
     Table,
 )
 from herdlake.sources.raw import SheetFolder, Sheets
@@ -64,7 +67,7 @@ def join_by_country(rows: DataFrame, countries: DataFrame, how: str = "left") ->
     without one are taken to be aggregated, and so to be few per country.
     """
     if ROW_NO in rows.columns:
-        return lookup(rows, countries, ["country_code"], how)
+        return lookup(rows, with_known_size(countries), ["country_code"], how)
     return rows.join(countries, "country_code", how)
 
 
@@ -80,6 +83,7 @@ class SheetStar(Star):
 
     def __init__(self, sheets: Sheets) -> None:
         self.sheets = sheets
+        self._names = cache(lambda sheet: cleaning.earliest_names(sheets[sheet], sheet))
 
     def table(self, table: Table) -> DataFrame:
         if table.sheet:
@@ -87,13 +91,15 @@ class SheetStar(Star):
         return self._DIMENSIONS[table](self.sheets)
 
     def rows(self, fact: Table, **selection: Choice) -> DataFrame:
-        cleaned = clean_sheet(self.sheets[fact.sheet], fact.sheet, _by_source(fact, selection))
-        return as_fields(cleaned, fact.attributes, keep=[ROW_NO])
+        sheet = fact.sheet
+        names = self._names(sheet) if sheet.measure else None
+        rows = cleaning.clean_sheet(self.sheets[sheet], sheet, _by_source(fact, selection), names)
+        return cleaning.as_fields(rows, fact.attributes, keep=[ROW_NO])
 
     def occurrences(self, fact: Table, columns: Sequence[str], **selection: Choice) -> DataFrame:
         fields = [fact.field(name) for name in columns]
-        raw = kept_rows(self.sheets[fact.sheet], fact.sheet, _by_source(fact, selection))
-        return field_values(raw, fields, keep=[ROW_NO])
+        raw = cleaning.kept_rows(self.sheets[fact.sheet], fact.sheet, _by_source(fact, selection))
+        return cleaning.field_values(raw, fields, keep=[ROW_NO])
 
     def with_region(self, rows: DataFrame, how: str = "left") -> DataFrame:
         # The measure facts define the dimension's members, so their sheets need no second scan.
@@ -117,7 +123,7 @@ class StoredStar(Star):
 
 
 def open_star(spark: SparkSession, data_dir: str) -> SheetStar:
-    """The star over the raw sheets in a folder. Nothing is read until a result is asked for."""
+    """The star over the raw sheets in a folder. Facts are cleaned when a result needs them."""
     return SheetStar(SheetFolder(spark, data_dir))
 
 
@@ -126,4 +132,12 @@ def _numbered(rows: DataFrame, fact: Table) -> DataFrame:
 
 
 def _by_source(fact: Table, selection: Mapping[str, Choice]) -> dict[str, Choice]:
-    return {fact.field(name).source: choice for name, choice in selection.items()}
+    """A selection on fact columns as one on sheet columns, where counts are not yet whole."""
+
+    def on_sheet(field: Field, choice: Choice) -> Choice:
+        if field.type == "bigint":
+            return lambda _: matches(whole_number(field.source), choice)
+        return choice
+
+    wanted = {fact.field(name): choice for name, choice in chosen(selection).items()}
+    return {field.source: on_sheet(field, choice) for field, choice in wanted.items()}

@@ -57,16 +57,6 @@ def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
             spark.conf.unset(key)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Catalyst plans with, derived from the sizes of the input files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def run_each(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -51,8 +51,11 @@ class VersionedFolder:
         raise FileNotFoundError(f"nothing has been published in {self.root}")
 
     def read(self, name: str) -> DataFrame:
-        """A Parquet table of the current version."""
-        return self.spark.read.parquet(files.child(self.current(), name))
+        """A Parquet table, from the last finished run that wrote it."""
+        for folder in self.versions():
+            if files.exists(self.spark, files.child(folder, name)):
+                return self.spark.read.parquet(files.child(folder, name))
+        raise FileNotFoundError(f"{name} has not been published in {self.root}")
 
     def _names(self) -> list[str]:
         return list(filter(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.root)))

@@ -37,7 +37,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder that is removed when the block ends. Nothing else is ever removed."""
+    """A new folder that is removed when the block ends."""
     folder = new_folder(spark, purpose)
     try:
         yield folder
@@ -51,3 +51,11 @@ def stage(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] =
     path = files.child(folder, name)
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """``stage`` for rows that a lazy result goes on reading. They are kept until Spark exits."""
+    folder = new_folder(rows.sparkSession, "intermediate")
+    file_system, java_path = files.hadoop_path(rows.sparkSession, folder)
+    file_system.deleteOnExit(java_path)
+    return stage(rows, folder, "rows")

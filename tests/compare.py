@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -56,3 +58,15 @@ def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     keys = pa.table({**exact, **inexact})
     order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
     return pa.table(columns).take(order)
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The collected rows in their order: tuples, or bare values for a single column."""
+    collected = [tuple(row[name] for name in columns or rows.columns) for row in rows.collect()]
+    return [row[0] for row in collected] if len(columns) == 1 else collected
+
+
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
