@@ -1,22 +1,24 @@
-"""The command line: ``python -m herdlake NAME DATA_DIR ...``."""
+"""The command line: ``python -m herdlake NAME INPUT_DIR ...``."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from herdlake.catalogue import ANALYSES, JOBS
-from herdlake.jobs.load import load_star
+from herdlake.jobs.load import load_star, query_warehouse
 from herdlake.session import build_session
 from herdlake.sources.versions import VersionedFolder, resolve
 from herdlake.sources.workspace import stage
+from herdlake.streaming.intake import snapshot_intake
 
 # A job offers those of these options that it has a parameter for.
 _JOB_OPTIONS = {
-    "database": {"help": "also create the tables in this catalog database"},
+    "database": {"help": "the catalog database in which to create the tables"},
     "strict": {"action": "store_true", "help": "fail if any row is refused"},
     "buckets": {"type": int, "help": "buckets per fact; by default derived from the input size"},
     "questions": {"nargs": "+", "metavar": "NAME", "help": "answer only these questions"},
@@ -28,40 +30,49 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("herdlake", description="Immunization analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="NAME")
 
-    def add_command(function: Callable[..., DataFrame]) -> argparse.ArgumentParser:
+    def add_command(function: Callable[..., DataFrame], run: Callable) -> argparse.ArgumentParser:
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(function.__name__, help=summary, description=description)
-        command.set_defaults(function=function)
-        command.add_argument("data_dir", help="the input folder, or the output folder of a job")
-        command.add_argument("--show", type=int, default=40, help="result rows to print")
+        command.set_defaults(function=function, run=run)
+        command.add_argument("input_dir", help="a folder of input, or the output folder of a job")
+        command.add_argument("--show", type=int, default=40, help="how many result rows to print")
+        command.add_argument("--save", metavar="DIR", help="publish the whole result here")
         return command
 
-    for job in (*JOBS, load_star):
-        command = add_command(job)
+    for job in (*JOBS, load_star, snapshot_intake):
+        command = add_command(job, _run_job)
         command.add_argument("output_dir", help="the folder to publish into")
         for option, settings in _JOB_OPTIONS.items():
             if option in inspect.signature(job).parameters:
                 command.add_argument(f"--{option}", **settings)
+    add_command(query_warehouse, _run_statement).add_argument("statement")
     for analysis in ANALYSES:
-        add_command(analysis).add_argument("--save", metavar="DIR", help="publish all rows here")
+        add_command(analysis, _run_analysis)
     return parser
 
 
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    options = {name: value for name, value in vars(args).items() if name in _JOB_OPTIONS}
+    return args.function(spark, resolve(spark, args.input_dir), args.output_dir, **options)
+
+
+def _run_statement(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return query_warehouse(spark, args.input_dir, args.statement)
+
+
+def _run_analysis(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return args.function(spark, resolve(spark, args.input_dir))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    spark = build_session(f"herdlake {args.function.__name__}")
-    data_dir = resolve(spark, args.data_dir)
-    if args.function in ANALYSES:
-        result = args.function(spark, data_dir)
-        if args.save:
-            with VersionedFolder(spark, args.save).publish() as folder:
-                result = stage(result, folder, args.function.__name__)
-        output_dir = args.save
-    else:
-        options = {name: value for name, value in vars(args).items() if name in _JOB_OPTIONS}
-        result = args.function(spark, data_dir, args.output_dir, **options)
-        output_dir = args.output_dir
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("herdlake").setLevel(logging.INFO)
+    name = args.function.__name__
+    spark = build_session(f"herdlake {name}")
+    result = args.run(spark, args)
+    if args.save:
+        with VersionedFolder(spark, args.save).publish() as folder:
+            result = stage(result, folder, name)
     result.show(args.show, truncate=60)
-    if output_dir:
-        print(f"Output: {resolve(spark, output_dir)}")

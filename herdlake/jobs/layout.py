@@ -46,10 +46,10 @@ def bucket_count(largest_table_bytes: int) -> int:
     return min(max(needed, MIN_BUCKETS), MAX_BUCKETS)
 
 
-def cluster_facts(star: Star, output: VersionedFolder, database: str, buckets: int) -> None:
-    """Publish the five facts as tables of a database. Bucketing is recorded in the catalog."""
+def cluster_facts(star: Star, output: VersionedFolder, database: str | None, buckets: int) -> str:
+    """Publish the five facts in the catalog, which records their bucketing; return the database."""
     spark = output.spark
-    catalog.ensure_database(spark, database, output.root)
+    database = catalog.ensure_database(spark, database, output.root)
     suffix = uuid.uuid4().hex[:8]
     drafts = {fact: catalog.full_name(database, f"{fact.name}_{suffix}") for fact in FACTS}
 
@@ -64,6 +64,7 @@ def cluster_facts(star: Star, output: VersionedFolder, database: str, buckets: i
         name = catalog.full_name(database, fact.name)
         catalog.forget_table(spark, name)
         spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+    return database
 
 
 def read_clustered(
@@ -105,9 +106,8 @@ def write_clustered_facts(
 ) -> DataFrame:
     """Clean raw sheets into clustered facts, and count the stored rows per antigen or disease."""
     star = open_star(spark, data_dir)
-    database = database or f"herdlake_{uuid.uuid4().hex[:8]}"
     buckets = buckets or bucket_count(estimated_bytes(star.sheets[COVERAGE]))
-    cluster_facts(star, output_folder(spark, output_dir, "clustered"), database, buckets)
+    database = cluster_facts(star, output_folder(spark, output_dir, "clustered"), database, buckets)
 
     def per_country_year(fact: Table) -> DataFrame:
         item = F.expr(f"string({ITEM_COLUMNS.get(fact, 'NULL')}) AS item_code")

@@ -48,8 +48,8 @@ def load_star(
     """Replace the warehouse with the nine CSV tables of a folder, and report the counts.
 
     Refused rows are kept beside each table with the reason. With ``strict`` any such row fails the
-    load, and the previous warehouse stays current. With ``database`` the tables are also created
-    in the catalog, for SQL clients.
+    load, and the previous warehouse stays current. The tables are then created afresh in the
+    catalog, for SQL clients.
     """
     with VersionedFolder(spark, warehouse_dir).publish() as folder:
         load = partial(_load_table, spark, resolve(spark, csv_dir), folder)
@@ -61,15 +61,29 @@ def load_star(
         files.write_text(spark, files.child(folder, LOAD_REPORT), report)
         if strict and any(table.rows_refused for table in counts):
             raise RefusedRowsError(f"rows were refused and are kept under {folder}\n{report}")
-    if database:
-        catalog.ensure_database(spark, database, warehouse_dir)
-        for table in STAR_TABLES:
-            name = catalog.full_name(database, table.name)
-            catalog.replace_table(spark, name, table.ddl, _path(folder, table, "loaded"))
+    attach_warehouse(spark, warehouse_dir, database)
     schema = "table_name string, rows_read bigint, rows_refused bigint, rows_loaded bigint"
     return report_frame(spark, counts, schema)
 
 
+def attach_warehouse(spark: SparkSession, warehouse_dir: str, database: str | None = None) -> str:
+    """Create the nine typed tables in the catalog, over the current load; return the database."""
+    folder = VersionedFolder(spark, warehouse_dir).current()
+    database = catalog.ensure_database(spark, database, warehouse_dir)
+    for table in STAR_TABLES:
+        name = catalog.full_name(database, table.name)
+        catalog.replace_table(spark, name, table.ddl, _path(folder, table, "loaded"))
+    return database
+
+
+def query_warehouse(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
+    """Run a Spark SQL query of your own on the loaded tables, which go by their plain names."""
+    star = open_warehouse(spark, warehouse_dir)
+    for table in STAR_TABLES:
+        star.table(table).createOrReplaceTempView(table.name)
+    return spark.sql(statement)
+
+
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> StoredStar:
     """The loaded star. Every question and dashboard dataset runs on it without cleaning again."""
     folder = VersionedFolder(spark, warehouse_dir).current()
@@ -100,9 +114,9 @@ def _load_table(spark: SparkSession, csv_folder: str, folder: str, table: Table)
     if has_repeats:
         rows = lookup(rows, keys.where("n_rows > 1"), [table.key], spread_by=table.columns)
         faults.append(f"IF(n_rows > 1, 'repeated {table.key}', NULL)")
-    judged = rows.selectExpr(*table.columns, f"concat_ws(', ', {', '.join(faults)}) AS reason")
+    checked = rows.selectExpr(*table.columns, f"concat_ws(', ', {', '.join(faults)}) AS reason")
     status = F.expr("IF(reason = '', 'loaded', 'refused')")
-    writer = judged.withColumn("status", status).write.partitionBy("status")
+    writer = checked.withColumn("status", status).write.partitionBy("status")
     writer.parquet(files.child(folder, table.name))
 
     def stored_rows(status: str) -> int:

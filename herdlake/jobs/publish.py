@@ -5,7 +5,7 @@ Each cleans its input once, computes its datasets side by side and publishes the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import TypeVar
 
@@ -17,8 +17,16 @@ from herdlake.plans.dashboard.slicers import Slice
 from herdlake.plans.exploration import charts, panel
 from herdlake.plans.exploration.frames import Frames, frame_sizes
 from herdlake.plans.questions import coverage, disease, introductions
-from herdlake.plans.star.model import Star, StoredStar, open_star
-from herdlake.schemas import DIM_COUNTRY, DIM_VACCINE, FACTS, MEASURE_SHEETS, Table
+from herdlake.plans.star.model import StoredStar, open_star
+from herdlake.schemas import (
+    DIM_COUNTRY,
+    DIM_VACCINE,
+    FACT_INTRODUCTION,
+    FACTS,
+    MEASURE_FACTS,
+    MEASURE_SHEETS,
+    Table,
+)
 from herdlake.session import report_frame, run_each
 from herdlake.sources import files
 from herdlake.sources.raw import SheetFolder
@@ -104,13 +112,15 @@ PANEL_CHARTS = {
 }
 
 
-def stage_star(spark: SparkSession, star: Star, folder: str) -> StoredStar:
-    """Clean the facts and the dimensions that analyses read into a folder, once for them all."""
+def stage_star(
+    spark: SparkSession, data_dir: str, tables: Sequence[Table], folder: str
+) -> StoredStar:
+    """Clean some tables of the star into a folder, once for all the analyses that read them."""
+    star = open_star(spark, data_dir)
 
     def store(table: Table) -> DataFrame:
         return stage(star.rows(table) if table.sheet else star.table(table), folder, table.name)
 
-    tables = [*FACTS, DIM_COUNTRY, DIM_VACCINE]
     return StoredStar(dict(zip(tables, run_each(spark, store, tables))))
 
 
@@ -142,8 +152,9 @@ def publish_question_results(
     if unknown := [name for name in names if name not in QUESTIONS]:
         raise ValueError(f"unknown questions {unknown}; choose from {sorted(QUESTIONS)}")
     asked = {name: QUESTIONS[name] for name in names}
+    tables = [*MEASURE_FACTS, FACT_INTRODUCTION, DIM_COUNTRY]
     with scratch_folder(spark, "star") as scratch:
-        star = stage_star(spark, open_star(spark, data_dir), scratch)
+        star = stage_star(spark, data_dir, tables, scratch)
         with output_folder(spark, output_dir, "questions").publish() as folder:
             counts = write_datasets(spark, _bound(asked, star), folder)
     return counts.withColumnRenamed("dataset", "question")
@@ -154,7 +165,7 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Publish the measures and the data of all five pages. Until it ends, the old ones stay."""
     with scratch_folder(spark, "star") as scratch:
-        star = stage_star(spark, open_star(spark, data_dir), scratch)
+        star = stage_star(spark, data_dir, [*FACTS, DIM_COUNTRY, DIM_VACCINE], scratch)
         with output_folder(spark, output_dir, "dashboard").publish() as folder:
             return write_datasets(spark, _bound(DASHBOARD, Slice(star)), folder)
 

@@ -47,7 +47,8 @@ stages AS (
     SELECT table_name, unnest([
         'raw', 'footer', 'not_country', 'country_level', 'missing_measure', 'duplicate', 'final'
     ]) AS stage
-    FROM unnest(['coverage', 'incidence', 'cases', 'introduction', 'schedule']) AS sheets (table_name)
+    FROM unnest(['coverage', 'incidence', 'cases', 'introduction', 'schedule'])
+        AS sheets (table_name)
 )
 SELECT table_name, stage, count(fate) FILTER (
     stage IN ('raw', fate) OR (stage = 'country_level' AND fate NOT IN ('footer', 'not_country'))

@@ -1,5 +1,5 @@
 -- Rows read, refused and loaded per table.
-WITH judged AS (
+WITH checked AS (
     SELECT
         table_name,
         list_count(cells) < len(cells)
@@ -12,5 +12,5 @@ SELECT
     count(*) FILTER (refused) AS rows_refused,
     count(*) FILTER (NOT refused) AS rows_loaded
 FROM required_schema
-LEFT JOIN judged USING (table_name)
+LEFT JOIN checked USING (table_name)
 GROUP BY ALL

@@ -16,7 +16,7 @@ from herdlake.schemas import ROW_NO
 # joined whole, and adaptive execution splits them if it must.
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 4096
-COPIES_PER_ROW = 10_000
+COPIES_PER_ROW = 1000
 
 
 def lookup(
@@ -44,11 +44,12 @@ def lookup(
 def pair_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 2000
 ) -> DataFrame:
-    """Inner join of two tables that may both repeat a key. Keeps the left ``row_no``.
+    """Inner join of two tables that may both repeat a key.
 
     A key with more than ``slice_rows`` rows on a side is cut into slices, and each pair of a left
     and a right slice is joined on its own. Adaptive execution alone would miss such a key: it
-    weighs what goes into a join, not what comes out.
+    weighs what goes into a join, not what comes out. A pair's ``row_no`` is a hash of those of its
+    two rows, by which later joins and sorts can spread the pairs of one key.
     """
     keys = list(keys)
     for key in keys:
@@ -84,8 +85,13 @@ def pair_join(
         )
 
     grid = ["left_slice", "right_slice"]
-    right_slices = sliced(right, "right", "left").drop(ROW_NO)
-    return sliced(left, "left", "right").join(right_slices.hint("merge"), keys + grid).drop(*grid)
+    right_slices = sliced(right, "right", "left").withColumnRenamed(ROW_NO, "right_row")
+    return (
+        sliced(left, "left", "right")
+        .join(right_slices.hint("merge"), keys + grid)
+        .withColumn(ROW_NO, F.xxhash64(ROW_NO, "right_row"))
+        .drop(*grid, "right_row")
+    )
 
 
 def count_on_or_before(rows: DataFrame, events: DataFrame, key: str, period: str) -> DataFrame:
@@ -108,18 +114,25 @@ def count_on_or_before(rows: DataFrame, events: DataFrame, key: str, period: str
 
 
 def repeat_rows(rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
-    """Emit every row ``copies`` times, sorted by ``order`` if one is given.
+    """Emit every row ``copies`` times. A sort by ``order`` sees the rows before they multiply."""
+    portions = _in_portions(rows)
+    if order:
+        portions = portions.orderBy(*order, "_portion")
+    return _repeated(portions).drop("_portion")
 
-    The sort sees the rows before they multiply. A large count is first cut into portions, which
-    keeps arrays short and lets the sort spread one heavy row over many tasks.
-    """
-    portions = rows.where("copies > 0").withColumn(
-        "_done", F.expr(f"explode(sequence(0L, copies - 1, {COPIES_PER_ROW}))")
+
+def _in_portions(rows: DataFrame) -> DataFrame:
+    """Cut a large ``copies`` over several rows, which a sort can then deal out to many tasks."""
+    return (
+        rows.where("copies > 0")
+        .withColumn("_portion", F.expr(f"explode(sequence(0L, copies - 1, {COPIES_PER_ROW}))"))
+        .withColumn("copies", F.expr(f"int(least(copies - _portion, {COPIES_PER_ROW}))"))
     )
-    if order:
-        portions = portions.orderBy(*order, "_done")
-    each_copy = F.expr(f"explode(array_repeat(0, int(least(copies - _done, {COPIES_PER_ROW}))))")
-    return portions.withColumn("_copy", each_copy).drop("copies", "_done", "_copy")
+
+
+def _repeated(portions: DataFrame) -> DataFrame:
+    each_copy = F.expr("explode(array_repeat(0, copies))")
+    return portions.withColumn("_copy", each_copy).drop("copies", "_copy")
 
 
 def band_join(
@@ -130,7 +143,8 @@ def band_join(
     The result is sorted by key, the other anchor columns and ``period``. It is many times larger
     than its input, so both sides are joined and sorted in packed form and unpacked last. A pack
     holds the anchors within reach of one period (at most 2 * reach + 1, with their counts), or
-    the rows of one key and period out of 1,024 consecutive positions.
+    the rows of one key and period out of 1,024 consecutive positions. Packs reach the join through
+    plain shuffles, so adaptive execution can split a hot key, and the sort spreads the unpacking.
     """
     series = [key, *(name for name in anchors.columns if name not in (key, anchor_period))]
     details = [name for name in rows.columns if name not in (key, period, ROW_NO)]
@@ -147,7 +161,8 @@ def band_join(
         anchors.where(F.isnotnull(key) & F.isnotnull(anchor_period))
         .groupBy(*series, anchor_period)
         .agg(F.count("*").alias("copies"))
-        .groupBy(series)
+        .transform(_in_portions)
+        .groupBy(*series, "_portion")
         .agg(F.collect_list(F.struct(anchor_period, "copies")).alias("_anchors"))
         .withColumn(period, F.explode(reached))
         .withColumn("_anchors", F.filter("_anchors", is_near))
@@ -157,8 +172,8 @@ def band_join(
     )
     return (
         row_packs.join(anchor_packs.hint("merge"), [key, period])
-        .orderBy(*series, period, "block")
+        .orderBy(*series, period, "block", "_portion")
         .select(*series, period, "_rows", F.inline("_anchors"))
-        .transform(repeat_rows)
+        .transform(_repeated)
         .select(*series, anchor_period, period, F.inline("_rows"))
     )

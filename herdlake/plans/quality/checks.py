@@ -9,6 +9,7 @@ from herdlake.operators.rows import stack, stack_labelled
 from herdlake.plans.star.model import Star
 from herdlake.schemas import (
     COUNTRY_YEAR,
+    DIMENSIONS,
     FACT_INCIDENCE,
     FACTS,
     FOREIGN_KEYS,
@@ -17,6 +18,7 @@ from herdlake.schemas import (
     Table,
 )
 from herdlake.session import report_frame
+from herdlake.sources.workspace import materialize
 
 
 def key_counts(rows: DataFrame, table: Table) -> DataFrame:
@@ -52,6 +54,7 @@ def required_columns(star: Star) -> DataFrame:
     """``n_null`` for every column that the schema requires, from one pass over each table."""
     nulls = {
         table.name: star.table(table)
+        .where(" OR ".join(f"{name} IS NULL" for name in table.required))
         .selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in table.required))
         .unpivot([], None, "column_name", "n_null")
         for table in STAR_TABLES
@@ -62,34 +65,51 @@ def required_columns(star: Star) -> DataFrame:
 def foreign_keys(star: Star) -> DataFrame:
     """Per relationship: the fact rows, and their distinct keys, that the dimension does not know.
 
-    Each fact is counted by all its keys in one pass, so only distinct keys meet the dimensions.
+    Unknown keys are looked for first, which copies cannot affect. Only the facts that have any
+    are then counted row by row.
     """
-    parents = {dimension.key: dimension for _, dimension in FOREIGN_KEYS}
-    known = stack_labelled(
-        "column_name",
-        {key: star.table(parent).select(key).toDF("code") for key, parent in parents.items()},
-    )
-    references = {
-        fact.name: star.rows(fact).unpivot(
-            [], [name for name in fact.columns if name in parents], "column_name", "code"
+    parents = {dim.key: star.table(dim).selectExpr(f"{dim.key} AS code") for dim in DIMENSIONS}
+    used = stack(_key_uses(star.occurrences(fact, _foreign_columns(fact)), fact) for fact in FACTS)
+    unknown = materialize(
+        used.drop("count").join(
+            stack_labelled("column_name", parents), ["column_name", "code"], "left_anti"
         )
+    )
+    report = report_frame(
+        unknown.sparkSession,
+        [(fact.name, parent.key, parent.name, None) for fact, parent in FOREIGN_KEYS],
+        "table_name string, column_name string, parent_table string, count bigint",
+    )
+    affected = {name for (name,) in unknown.select("table_name").distinct().collect()}
+    orphans = [
+        _key_uses(star.rows(fact), fact).join(unknown, unknown.columns, "left_semi")
         for fact in FACTS
-    }
-    orphans = (
-        stack_labelled("table_name", references)
-        .where("code IS NOT NULL")
-        .groupBy("table_name", "column_name", "code")
-        .count()
-        .join(known, ["column_name", "code"], "left_anti")
+        if fact.name in affected
+    ]
+    return (
+        stack([report, *orphans])
         .groupBy("table_name", "column_name")
-        .agg(F.sum("count").alias("n_orphan_rows"), F.count("*").alias("n_orphan_keys"))
+        .agg(
+            F.max("parent_table").alias("parent_table"),
+            F.expr("coalesce(sum(count), 0) AS n_orphan_rows"),
+            F.count("count").alias("n_orphan_keys"),
+        )
     )
-    declared = report_frame(
-        known.sparkSession,
-        [(fact.name, parent.key, parent.name) for fact, parent in FOREIGN_KEYS],
-        "table_name string, column_name string, parent_table string",
+
+
+def _foreign_columns(fact: Table) -> list[str]:
+    return [parent.key for child, parent in FOREIGN_KEYS if child == fact]
+
+
+def _key_uses(rows: DataFrame, fact: Table) -> DataFrame:
+    """The ``count`` of rows per foreign key column and code, for all such columns in one pass."""
+    return (
+        rows.unpivot([], _foreign_columns(fact), "column_name", "code")
+        .where("code IS NOT NULL")
+        .groupBy("column_name", "code")
+        .count()
+        .withColumn("table_name", F.lit(fact.name))
     )
-    return declared.join(orphans, ["table_name", "column_name"], "left").fillna(0)
 
 
 def fact_grain(star: Star) -> DataFrame:

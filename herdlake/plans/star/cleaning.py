@@ -25,7 +25,8 @@ NOT_SPECIFIED = "NOT_SPECIFIED"
 
 
 def _percentage(column: str) -> Column:
-    return clamp(F.col(column), 0.0, 100.0)
+    # Adding 0 turns -0 into 0. A stream's state compares bytes and would keep both.
+    return clamp(F.col(column), 0.0, 100.0) + 0.0
 
 
 def _text_or_not_specified(column: str) -> Column:

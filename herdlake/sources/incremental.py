@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from herdlake.operators.rows import first_per_key, stack_labelled
 from herdlake.session import report_frame
@@ -103,7 +102,6 @@ class PartitionedTable(_LayeredTable):
         self._write(rows, _CHANGES)
 
     def _write(self, rows: DataFrame, layer: str) -> None:
-        # Rebalancing gives each partition few files, and splits one that is too large for a task.
-        arranged = rows.select("*", self._partition).hint("rebalance", "part")
+        writer = rows.select("*", self._partition).write.partitionBy("part")
         with self._folder.publish() as version:
-            arranged.write.partitionBy("part").parquet(files.child(version, layer))
+            writer.parquet(files.child(version, layer))

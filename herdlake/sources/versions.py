@@ -9,6 +9,7 @@ A folder has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from herdlake.sources.workspace import new_folder
 COMMIT_MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
+log = logging.getLogger(__name__)
+
 
 class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -37,6 +40,7 @@ class VersionedFolder:
         files.make_folder(self.spark, folder)
         yield folder
         files.write_text(self.spark, files.child(folder, COMMIT_MARKER), "")
+        log.info("published %s", folder)
 
     def versions(self) -> Iterator[str]:
         """The folders of all finished runs, newest first."""

@@ -63,9 +63,10 @@ def decode(workbooks: DataFrame, sheet_name: str = DATA_SHEET) -> DataFrame:
     ``sheet_rows`` and ``receipts`` take the two apart. A file that cannot be used stops nothing: it
     gives no sheet rows, and its receipt has a ``rejection``.
     """
-    # Decoding costs far more than reading, so files that arrive in few splits are spread out.
+    # Decoding costs far more than a shuffle of the zipped bytes, so the files are spread out
+    # unless the scan has enough splits to even out by itself.
     cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    if workbooks.isStreaming or workbooks.rdd.getNumPartitions() < cores:
+    if workbooks.isStreaming or workbooks.rdd.getNumPartitions() < 4 * cores:
         workbooks = workbooks.repartition(cores, "file_id")
     schema = StructType.fromDDL(_TEXT_DDL)
     to_text = partial(

@@ -15,13 +15,14 @@ from herdlake.sources.raw import SheetFolder, stream_raw
 from herdlake.sources.versions import output_folder
 from herdlake.sources.workspace import scratch_folder, stage
 from herdlake.streaming import runner
+from herdlake.streaming.dedupe import first_arrivals
 
 TOTALS = "case_totals"
 
 
 def regional_totals(raw: DataFrame, regions: DataFrame) -> DataFrame:
     """Cases and reports per region, disease and year. A report that comes twice counts once."""
-    reports = field_values(kept_rows(raw, CASES), FACT_CASES.attributes).dropna().dropDuplicates()
+    reports = first_arrivals(field_values(kept_rows(raw, CASES), FACT_CASES.attributes).dropna())
     return (
         lookup(reports, regions, ["country_code"], spread_by=reports.columns, salts=64)
         .groupBy("who_region", "disease_code", "year")

@@ -13,6 +13,7 @@ from herdlake.sources.incremental import KeyedTable
 from herdlake.sources.raw import stream_raw
 from herdlake.sources.workspace import new_folder
 from herdlake.streaming import runner
+from herdlake.streaming.dedupe import first_arrivals
 
 FIGURES = "coverage"
 ROLLUPS = "coverage_rollups"
@@ -21,7 +22,7 @@ CURRENT_FIGURES = "current_figures"
 
 def distinct_figures(raw: DataFrame) -> DataFrame:
     """Each cleaned coverage figure the first time that it is seen."""
-    return field_values(kept_rows(raw, COVERAGE), FACT_COVERAGE.attributes).dropDuplicates()
+    return first_arrivals(field_values(kept_rows(raw, COVERAGE), FACT_COVERAGE.attributes))
 
 
 def figure_versions(updates: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def figure_versions(updates: DataFrame) -> DataFrame:
         clean_updates(updates)
         .where(HAS_COMPLETE_KEY)
         .select(*COVERAGE_GRAIN, *RELEASE_ORDER, "coverage")
-        .dropDuplicates(["update_id"])
+        .transform(first_arrivals, ["update_id"])
         .groupBy(COVERAGE_GRAIN)
         .agg(
             F.count("*").alias("n_versions"),

@@ -12,11 +12,13 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdlake.jobs.ingest import write_raw_tables
 from herdlake.plans.star.cleaning import is_country
 from herdlake.schemas import SHEETS, WORKBOOKS_TABLE
 from herdlake.sources import files, workbooks
 from herdlake.sources.incremental import KeyedTable
 from herdlake.sources.raw import stream_raw
+from herdlake.sources.versions import VersionedFolder
 from herdlake.sources.workspace import new_folder
 from herdlake.streaming import runner
 
@@ -65,3 +67,14 @@ def stream_workbook_intake(
     followers.append(runner.for_each_batch(landed, folder, LEDGER, "append", record))
     runner.run(spark, [landing, *followers] if every else followers, every)
     return ledger.read().drop("rejection")
+
+
+def snapshot_intake(spark: SparkSession, intake_dir: str, output_dir: str) -> DataFrame:
+    """Publish all that an intake has received as input for the batch jobs; return the receipts.
+
+    Only here do rows get a ``row_no``, since a stream may receive the files in any order.
+    """
+    landed = spark.read.parquet(files.child(intake_dir, LANDING))
+    with VersionedFolder(spark, output_dir).publish() as folder:
+        write_raw_tables(landed, folder)
+    return workbooks.receipts(landed)

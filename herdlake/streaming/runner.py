@@ -12,17 +12,23 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from herdlake.session import fallback_settings
+from herdlake.session import fallback_settings, is_local
 from herdlake.sources import files
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting state rows costs a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream runs with, unless the session says otherwise."""
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting state rows costs a read for every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # State partitions are never merged or split later. A cluster may still be growing.
+        "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(cores, 200)),
+    }
 
 
 def _checkpointed(stream: DataFrame, folder: str, name: str) -> DataStreamWriter:
@@ -51,7 +57,7 @@ def run(spark: SparkSession, writers: Sequence[DataStreamWriter], every: str | N
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with ExitStack() as cleanup:
         running = []
-        with fallback_settings(spark, _STATE_SETTINGS):
+        with fallback_settings(spark, _state_settings(spark)):
             for writer in writers:
                 running.append(writer.trigger(**trigger).start())
                 cleanup.callback(running[-1].stop)

@@ -105,7 +105,7 @@ _CHOICES = {
     "intro": ["Yes", "Yes", "yES", "No", "NO", "Yes (P)"],
     "vaccinecode": ["DTP", "MMR"],
     "schedulerounds": [1.0, 2.0, 2.5],
-    "sourcecomment": ['a "b", c', "back\\slash\\", "two\nlines", "a\r\nb", "a\rb", "NA", "#1", "仅限"],
+    "sourcecomment": ['a "b", c', "a\\b\\", "a\nb", "a\r\nb", "a\rb", "NA", "#1", "仅限"],
     **dict.fromkeys(("target_number", "doses", "cases"), _COUNTS),
 }
 
@@ -118,7 +118,7 @@ def _odd_cell(column: str, draw: random.Random):
     if dirt < 0.04 or value is None:
         return draw.choice([None, None, "", " ", "nan", "\tNone"])
     if dirt < 0.1:
-        return draw.choice(["", " ", "　"]) + value + draw.choice(["\t", "\xa0", "\n "])
+        return draw.choice(["", " ", "\u3000"]) + value + draw.choice(["\t", "\xa0", "\n "])
     return value
 
 

@@ -19,10 +19,10 @@ def stopped_before_commit(folder: Path) -> Iterator[None]:
 
     def write_unless_commit(spark, path, text):
         if path.endswith(COMMIT_MARKER) and Path(path).is_relative_to(folder):
-            raise InterruptedError("stopped by the test")
+            raise InterruptedError("test stop")
         write_text(spark, path, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="test stop"):
         patch.setattr(files, "write_text", write_unless_commit)
         yield
 

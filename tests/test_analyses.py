@@ -10,15 +10,23 @@ from herdlake.plans.exploration import charts
 from herdlake.plans.exploration.frames import open_frames
 from herdlake.plans.questions import coverage as coverage_questions
 from herdlake.plans.questions import disease, introductions
-from herdlake.plans.star.model import open_star
-from herdlake.schemas import FACTS
+from herdlake.plans.star.model import StoredStar
+from herdlake.schemas import DIM_COUNTRY, FACTS
 from tests.builders import cases, coverage, incidence, introduction, schedule
-from tests.compare import values
+from tests.compare import defined, values
 
 
 @pytest.fixture
 def star(spark, tables):
-    return lambda **rows: open_star(spark, tables(**rows))
+    """A star of tables that are already clean, as in a loaded warehouse."""
+
+    def build(**rows):
+        folder = tables(**rows)
+        return StoredStar(
+            {t: spark.createDataFrame(defined(t.name, folder)) for t in (DIM_COUNTRY, *FACTS)}
+        )
+
+    return build
 
 
 @pytest.fixture

@@ -100,7 +100,8 @@ def test_clustered_facts_join_without_a_shuffle_and_prune_by_item(large_spark, o
     spark = large_spark
     for buckets in (2, 4):
         layout.write_clustered_facts(spark, odd_dir, str(tmp_path), "clustered", buckets)
-    assert {table.name for table in spark.catalog.listTables("clustered")} == {f.name for f in FACTS}
+    listed = {t.name for t in spark.catalog.listTables("clustered") if not t.isTemporary}
+    assert listed == {fact.name for fact in FACTS}
     for fact in FACTS:
         stored = layout.read_clustered(spark, "clustered", fact)
         assert_same_rows(stored, defined(fact.name, odd_dir))
@@ -162,6 +163,9 @@ def test_the_command_line_runs_analyses_and_jobs(spark, sample_dir, csv_dir, tmp
     assert "total_cases" in capsys.readouterr().out
     saved = VersionedFolder(spark, tmp_path / "trend").read("case_trend")
     assert_same_rows(saved, defined("case_trend", sample_dir))
-    with pytest.raises(load.RefusedRowsError):
-        cli.main(["load_star", csv_dir, str(tmp_path / "warehouse"), "--strict"])
+    warehouse = str(tmp_path / "warehouse")
+    cli.main(["load_star", csv_dir, warehouse, "--database", "from_the_shell"])
+    assert spark.catalog.tableExists("from_the_shell.dim_country")
+    cli.main(["query_warehouse", warehouse, "SELECT upper(country_name) FROM dim_country"])
+    assert "LAND A" in capsys.readouterr().out
     assert "goal_progress" in cli.build_parser().format_help()

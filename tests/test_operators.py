@@ -25,7 +25,7 @@ from tests.compare import values
 def keyed_rows(n, seed):
     draw = random.Random(seed)
     keys, periods = ["hot", "hot", "hot", "a", "b", None], [1, 2, 3, 7, 8, 20, None]
-    return [(1000 * i, draw.choice(keys), draw.choice(periods), draw.randrange(3)) for i in range(n)]
+    return [(999 * i, draw.choice(keys), draw.choice(periods), draw.randrange(3)) for i in range(n)]
 
 
 @pytest.fixture
@@ -53,7 +53,8 @@ def test_rows_are_numbered_without_gaps_across_blocks_and_zones(spark):
 def test_gaps_are_filled_from_the_earliest_value_in_any_stripe(large_spark, rescan):
     named = [(1, "a", None), (9000, "a", "B"), (99000, "a", "A"), (4, None, None), (5, None, "N")]
     rows = report_frame(large_spark, [*named, (6, "b", None)], "row_no bigint, k string, v string")
-    filled = fill_from_key(rows, earliest_values(rows.select("*", stripe()), "k", "v"), "k", "v", rescan)
+    earliest = earliest_values(rows.select("*", stripe()), "k", "v")
+    filled = fill_from_key(rows, earliest, "k", "v", rescan)
     assert values(filled.orderBy("row_no"), "v") == ["B", "N", "N", None, "B", "A"]
 
 
@@ -81,8 +82,9 @@ def test_pair_join_equals_a_nested_loop(spark, monkeypatch, max_hot_keys):
         ["key", "period"],
         slice_rows=3,
     )
-    expected = [(a[0], b[3]) for a in left for b in right if a[1:3] == b[1:3] and None not in a]
-    assert Counter(values(joined, "row_no", "b")) == Counter(expected)
+    expected = [(*a[1:], b[3]) for a in left for b in right if a[1:3] == b[1:3] and None not in a]
+    assert Counter(values(joined, "key", "period", "a", "b")) == Counter(expected)
+    assert len(set(values(joined, "row_no"))) == len(expected)
 
 
 def test_pair_join_spreads_a_key_that_is_hot_on_both_sides(unmerged_spark):
@@ -111,7 +113,8 @@ def test_repeating_keeps_the_order_and_any_count(spark):
     assert values(joins.repeat_rows(rows, ["name"]), "name") == sorted(Counter(copies).elements())
 
 
-def test_band_join_equals_a_nested_loop(spark):
+def test_band_join_equals_a_nested_loop(spark, monkeypatch):
+    monkeypatch.setattr(joins, "COPIES_PER_ROW", 2)
     anchors, rows = [row[1:] for row in keyed_rows(40, 5)], keyed_rows(70, 6)
     joined = joins.band_join(
         report_frame(spark, anchors, "key string, at int, label int"),

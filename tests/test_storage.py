@@ -18,7 +18,8 @@ from tests.compare import values
 
 AWKWARD_TEXTS = [
     *['"', '""', 'say "hi", twice', "back\\slash\\", '\\"', "a\nb", "a\r\nb", "a\rb", " padded "],
-    *["NA", "null", "none", "#hash", "\\N", "仅限 Только 😀", "a\x00b", "﻿mark", "x," * 20_000, None],
+    *["NA", "null", "none", "#hash", "\\N", "仅限 Только 😀", "a\x00b", "\ufeffmark"],
+    *["x," * 20_000, None],
 ]
 
 

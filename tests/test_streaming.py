@@ -6,7 +6,9 @@ import random
 
 import pyarrow.compute as pc
 
+from herdlake.plans.star.queries import build_fact_cases
 from herdlake.schemas import CASES, COVERAGE, INTRODUCTION
+from herdlake.sources.versions import resolve
 from herdlake.streaming import coverage as coverage_streams
 from herdlake.streaming import intake
 from herdlake.streaming.cases import stream_regional_case_totals
@@ -14,6 +16,7 @@ from tests.builders import (
     FOOTER,
     add_file,
     cases,
+    coverage,
     delivery,
     introduction,
     odd_rows,
@@ -91,3 +94,17 @@ def test_intake_appends_each_file_once_and_survives_bad_ones(spark, tables, tmp_
     assert stored.columns == ["file_id", "sheet_row", *CASES.columns]
     positions = [(file_id, row) for file_id in (3, 9) for row in (2, 3, 4)]
     assert sorted(values(stored, "file_id", "sheet_row")) == positions
+
+    intake.snapshot_intake(spark, str(tmp_path), str(tmp_path / "snapshot"))
+    fact = build_fact_cases(spark, resolve(spark, tmp_path / "snapshot"))
+    assert values(fact) == [(1, "AAA", 2023, "MEASLES", 1)]
+
+
+def test_state_goes_to_rocksdb_without_changing_the_session(spark, tables, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    folder = tables(coverage=[coverage(value=0.0), coverage(value=-0.0)])
+    assert coverage_streams.stream_clean_coverage(spark, folder, str(tmp_path)).count() == 1
+    offsets = tmp_path / "checkpoints" / coverage_streams.FIGURES / "offsets" / "0"
+    assert "RocksDBStateStoreProvider" in offsets.read_text()
+    assert spark.conf.get(provider) == before
