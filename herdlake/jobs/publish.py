@@ -30,7 +30,7 @@ from herdlake.schemas import (
 from herdlake.session import report_frame, run_each
 from herdlake.sources import files
 from herdlake.sources.raw import SheetFolder
-from herdlake.sources.versions import output_folder
+from herdlake.sources.versions import VersionedFolder, output_folder
 from herdlake.sources.workspace import scratch_folder, stage
 
 Source = TypeVar("Source")
@@ -138,6 +138,22 @@ def _bound(
     return {name: partial(dataset, source) for name, dataset in datasets.items()}
 
 
+def publish_answers(
+    star: Star, output: VersionedFolder, questions: Iterable[str] = QUESTIONS
+) -> DataFrame:
+    """Publish the answers to some or all questions from a stored star, such as the warehouse."""
+    asked = {name: QUESTIONS[name] for name in questions}
+    with output.publish() as folder:
+        counts = write_datasets(output.spark, _bound(asked, star), folder)
+    return counts.withColumnRenamed("dataset", "question")
+
+
+def publish_dashboard(star: Star, output: VersionedFolder) -> DataFrame:
+    """Publish the dashboard's datasets from a stored star, such as the warehouse."""
+    with output.publish() as folder:
+        return write_datasets(output.spark, _bound(DASHBOARD, Slice(star)), folder)
+
+
 def publish_question_results(
     spark: SparkSession,
     data_dir: str,
@@ -151,13 +167,10 @@ def publish_question_results(
     names = list(questions or QUESTIONS)
     if unknown := [name for name in names if name not in QUESTIONS]:
         raise ValueError(f"unknown questions {unknown}; choose from {sorted(QUESTIONS)}")
-    asked = {name: QUESTIONS[name] for name in names}
     tables = [*MEASURE_FACTS, FACT_INTRODUCTION, DIM_COUNTRY]
     with scratch_folder(spark, "star") as scratch:
         star = stage_star(spark, data_dir, tables, scratch)
-        with output_folder(spark, output_dir, "questions").publish() as folder:
-            counts = write_datasets(spark, _bound(asked, star), folder)
-    return counts.withColumnRenamed("dataset", "question")
+        return publish_answers(star, output_folder(spark, output_dir, "questions"), names)
 
 
 def refresh_dashboard(
@@ -166,8 +179,7 @@ def refresh_dashboard(
     """Publish the measures and the data of all five pages. Until it ends, the old ones stay."""
     with scratch_folder(spark, "star") as scratch:
         star = stage_star(spark, data_dir, [*FACTS, DIM_COUNTRY, DIM_VACCINE], scratch)
-        with output_folder(spark, output_dir, "dashboard").publish() as folder:
-            return write_datasets(spark, _bound(DASHBOARD, Slice(star)), folder)
+        return publish_dashboard(star, output_folder(spark, output_dir, "dashboard"))
 
 
 def run_exploration_report(

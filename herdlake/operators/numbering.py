@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.schemas import ROW_NO
 
-# Positions are unique, so a block holds at most 2^14 rows and a zone at most 2^24 blocks, and
-# 64 bits leave room for at most 2^26 zones. No window below is larger, whatever the data.
+# Positions are unique, so a block holds at most 2^14 rows. The other 50 bits of a position form a
+# tree of three levels with at most 2^17 children per node. No window is larger, whatever the data.
 BLOCK_BITS = 14
-ZONE_BITS = 24
+_PARENTS = ("shiftright(block, 17)", "shiftright(block, 34)", "0L")
+_IN_BLOCK = f"row_number() OVER (PARTITION BY block ORDER BY {ROW_NO})"
 
 
 def block_of_row(bits: int = BLOCK_BITS) -> Column:
@@ -21,22 +22,26 @@ def block_of_row(bits: int = BLOCK_BITS) -> Column:
 def with_offsets(blocks: DataFrame) -> DataFrame:
     """A prefix sum over one row per ``block``, each with its ``size``.
 
-    Adds ``offset``, the summed size of all lower blocks, and ``total``, that of all blocks.
+    Adds ``offset``, the summed size of all lower blocks, and ``total``, that of all blocks. On the
+    way up the tree, the first block under each node stands in for the node and carries its size,
+    while the others sit out in windows of their own. On the way down it hands the node's offset on.
     """
-    in_zone = F.sum("size").over(Window.partitionBy("zone").orderBy("block"))
-    zoned = blocks.withColumn("zone", F.shiftright("block", ZONE_BITS)).withColumn("end", in_zone)
-    zones = (
-        zoned.groupBy("zone")
-        .agg(F.max("end").alias("size"))
-        .selectExpr(
-            "zone", "sum(size) OVER (ORDER BY zone) - size AS offset", "sum(size) OVER () AS total"
-        )
-    )
-    return (
-        zoned.join(zones, "zone", "left")
-        .withColumn("offset", F.expr("offset + end - size"))
-        .drop("zone", "end")
-    )
+    rows = blocks.withColumn("total", F.col("size"))
+    for level, parent in enumerate(_PARENTS):
+        siblings = f"PARTITION BY node_{level}"
+        node = f"struct({parent}, IF(total IS NULL, block, NULL))"
+        before = f"sum(total) OVER ({siblings} ORDER BY block) - total"
+        carried = f"IF(block = min(block) OVER ({siblings}), sum(total) OVER ({siblings}), NULL)"
+        rows = rows.withColumn(f"node_{level}", F.expr(node))
+        rows = rows.withColumns({f"before_{level}": F.expr(before), "total": F.expr(carried)})
+
+    rows = rows.withColumn("offset", F.lit(0))
+    for level in reversed(range(len(_PARENTS))):
+        siblings = f"PARTITION BY node_{level}"
+        offset = f"max(offset) OVER ({siblings}) + before_{level}"
+        total = f"max(total) OVER ({siblings})"
+        rows = rows.withColumns({"offset": F.expr(offset), "total": F.expr(total)})
+    return rows.select(*blocks.columns, "offset", "total")
 
 
 def number_rows(rows: DataFrame, name: str) -> DataFrame:
@@ -45,12 +50,34 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
     The rows are shuffled once, by block. Nothing is sampled, so a retried task gives the same ids.
     """
     blocked = rows.select("*", block_of_row())
-    sizes = blocked.groupBy("block").agg(F.count("*").alias("size"))
-    in_block = F.row_number().over(Window.partitionBy("block").orderBy(ROW_NO))
+    offsets = _block_offsets(blocked).select("block", "offset")
     # Every block has an offset. Saying so with a left join and a default lets Catalyst drop the
     # whole numbering from plans that never read the id.
     return (
-        blocked.withColumn("in_block", in_block)
-        .join(with_offsets(sizes).select("block", "offset").hint("merge"), "block", "left")
+        blocked.withColumn("in_block", F.expr(_IN_BLOCK))
+        .join(offsets.hint("merge"), "block", "left")
         .select(F.expr("coalesce(offset, 0) + in_block").alias(name), *rows.columns)
     )
+
+
+def band_starts(rows: DataFrame, bands: int) -> DataFrame:
+    """Cut the rows into ``bands`` equal stretches: each ``band`` from 0 and its first ``row_no``.
+
+    Only the blocks in which a band begins, at most ``bands`` of them, are numbered row by row.
+    """
+
+    def band(position: str) -> str:
+        return f"int({bands} * ({position}) DIV total)"
+
+    begins_a_band = f"offset = 0 OR {band('offset - 1')} < {band('offset + size - 1')}"
+    blocked = rows.select(ROW_NO, block_of_row(bits=10))
+    return (
+        blocked.join(F.broadcast(_block_offsets(blocked).where(begins_a_band)), "block")
+        .withColumn("band", F.expr(band(f"offset + {_IN_BLOCK} - 1")))
+        .groupBy("band")
+        .agg(F.min(ROW_NO).alias(ROW_NO))
+    )
+
+
+def _block_offsets(blocked: DataFrame) -> DataFrame:
+    return with_offsets(blocked.groupBy("block").agg(F.count("*").alias("size")))

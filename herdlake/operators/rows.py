@@ -48,13 +48,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def stripe() -> Column:
-    """A salt taken from a row's position: runs of 4,096 rows are dealt out to 1,024 stripes.
+    """A salt taken from a row's position: runs of 4,096 rows are dealt out to 64 stripes.
 
     An ordinary key lies in one stretch of the file and gets a stripe or two, while a hot key gets
     them all. A table aggregated by key and stripe therefore joins back to the rows evenly, and
-    only hot keys are replicated in it.
+    only hot keys are replicated in it. Adaptive execution splits a stripe that is still too large.
     """
-    return F.expr(f"int(shiftright({ROW_NO}, 12) & 1023) AS {STRIPE}")
+    return F.expr(f"hash(shiftright({ROW_NO}, 12)) & 63 AS {STRIPE}")
 
 
 def earliest_values(striped: DataFrame, key: str, column: str) -> DataFrame:

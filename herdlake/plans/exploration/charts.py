@@ -82,7 +82,8 @@ def country_year_correlation(
     """Coverage against incidence per country and year, with the correlation of all these points."""
     coverage = frames.coverage(antigen).select(ROW_NO, *COUNTRY_YEAR, "coverage")
     incidence = frames.incidence(disease).select(ROW_NO, *COUNTRY_YEAR, "incidence_rate")
-    points = pair_join(coverage, incidence, COUNTRY_YEAR)
+    # Each side is a sliver of its sheet and is read several times.
+    points = pair_join(materialize(coverage), materialize(incidence), COUNTRY_YEAR)
     correlation = points.agg(F.round(pearson("coverage", "incidence_rate"), 3)).scalar()
     return frames.with_region(points).select(
         *COUNTRY_YEAR, "who_region", "coverage", "incidence_rate", correlation.alias("correlation")

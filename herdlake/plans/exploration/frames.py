@@ -15,8 +15,7 @@ from herdlake.functions.selection import Choice, select_rows
 from herdlake.functions.text import yes_or_no
 from herdlake.operators.rows import stack_labelled
 from herdlake.plans.star.cleaning import cleaned_value, kept_rows
-from herdlake.plans.star.dimensions import country_dimension, country_regions
-from herdlake.plans.star.model import join_by_country
+from herdlake.plans.star.countries import CountryLabels, join_by_country
 from herdlake.schemas import (
     ADMIN,
     CASES,
@@ -38,6 +37,7 @@ class Frames:
     def __init__(self, sheets: Sheets, countries: DataFrame | None = None) -> None:
         """``countries`` is a stored copy of the lookup, for callers that run many analyses."""
         self._sheets = sheets
+        self._labels = CountryLabels(sheets, repair=False)
         self._stored_countries = countries
         self._frames: dict[Sheet, DataFrame] = {}
 
@@ -81,7 +81,7 @@ class Frames:
         """Name and region of every code as delivered: a padded code is a country of its own."""
         if self._stored_countries is not None:
             return self._stored_countries
-        return country_dimension(self._sheets, repair=False)
+        return self._labels.dimension()
 
     def with_country(self, rows: DataFrame) -> DataFrame:
         """Add ``country_name`` and ``who_region``, null where they are unknown."""
@@ -91,7 +91,7 @@ class Frames:
         """Add ``who_region`` to rows of a measure frame, without scanning those frames again."""
         if self._stored_countries is not None:
             return join_by_country(rows, self.countries.drop("country_name"))
-        return join_by_country(rows, country_regions(self._sheets, repair=False))
+        return join_by_country(rows, self._labels.regions())
 
 
 def open_frames(spark: SparkSession, data_dir: str) -> Frames:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from herdlake.functions.numbers import clamp, nan_to_null, whole_number
 from herdlake.functions.selection import PRESENT, Choice, chosen, listed_values, matches
 from herdlake.functions.text import MISSING_TEXT, clean_text, parse_year, stripped, yes_or_no
-from herdlake.operators.rows import STRIPE, drop_copies, earliest_values, fill_from_key, stripe
-from herdlake.operators.sizing import fits_broadcast, with_known_size
+from herdlake.operators.rows import drop_copies, fill_from_key
+from herdlake.operators.sizing import fits_broadcast
 from herdlake.schemas import COUNTRY_GROUP, FOOTER_PREFIX, NUMBER_COLUMNS, ROW_NO, Field, Sheet
 
 NOT_SPECIFIED = "NOT_SPECIFIED"
@@ -97,38 +97,27 @@ def clean_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 
 
 def clean_sheet(
-    raw: DataFrame,
-    sheet: Sheet,
-    selection: Mapping[str, Choice] | None = None,
-    names: DataFrame | None = None,
+    raw: DataFrame, sheet: Sheet, names: DataFrame | None, selection: Mapping[str, Choice]
 ) -> DataFrame:
     """The rows of a sheet that survive cleaning, with their positions.
 
-    A ``selection`` on cleaned values gives the same rows as filtering afterwards, but is applied
-    in the scan. Callers that take several selections pass in the sheet's ``earliest_names``.
+    ``names`` holds the name to fill in for each code, for the sheets whose names are repaired. A
+    ``selection`` on cleaned values gives the same rows as filtering afterwards, but is applied in
+    the scan.
     """
-    wanted = chosen(selection or {})
+    wanted = chosen(selection)
     # Ruling out null drops few rows, which is not worth cleaning a column twice.
     narrowing = {column: choice for column, choice in wanted.items() if choice is not PRESENT}
     columns = [name for name in sheet.columns if name != "geo_group"]
     rows = clean_values(kept_rows(raw, sheet, narrowing), columns, keep=[ROW_NO])
     if required := [column for column in wanted if column not in narrowing]:
         rows = rows.dropna(subset=required)
-    if sheet.measure:
-        names = earliest_names(raw, sheet) if names is None else names
+    if names is not None:
         rescan = not narrowing and not fits_broadcast(names)
         rows = fill_from_key(rows, names, "code", "name", rescan)
     return drop_copies(rows)
 
 
-def earliest_names(raw: DataFrame, sheet: Sheet) -> DataFrame:
-    """The name that each code of a measure sheet lends to its rows without one."""
-    # A country has few spellings, so they are collapsed first and cleaned afterwards.
-    spellings = drop_copies(raw.where(is_country(sheet)).select(ROW_NO, stripe(), "code", "name"))
-    cleaned = clean_values(spellings, ["code", "name"], keep=[ROW_NO, STRIPE])
-    return with_known_size(earliest_values(cleaned, "code", "name"))
-
-
 def as_fields(cleaned: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """Give cleaned sheet columns their names and types in the star. Counts become whole."""
     values = [

@@ -1,19 +1,15 @@
-"""The four dimensions.
+"""The antigen, disease and vaccine dimensions.
 
-A dimension depends only on where each label first occurs, and dropping copies never moves a first
-occurrence. So the raw labels are collapsed to their distinct spellings in the scan, and only those
-are cleaned and shuffled.
+Raw labels are collapsed to their distinct spellings in the scan, and only those are cleaned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.operators.rows import drop_copies, first_per_key, stack_labelled
-from herdlake.plans.star.cleaning import clean_values, has_measure, is_country, kept_rows
+from herdlake.plans.star.cleaning import clean_values, kept_rows
 from herdlake.schemas import (
     CASES,
     COVERAGE,
@@ -21,60 +17,23 @@ from herdlake.schemas import (
     DIM_DISEASE,
     DIM_VACCINE,
     INCIDENCE,
-    MEASURE_SHEETS,
-    PROGRAMME_SHEETS,
     ROW_NO,
     SCHEDULE,
-    SHEETS,
     Sheet,
 )
 from herdlake.sources.raw import Sheets
 
 
-def country_dimension(sheets: Sheets, repair: bool = True) -> DataFrame:
-    """One row per code that reports coverage, incidence or cases, with its name and region.
-
-    Both come from the code's first surviving row, taking the sheets in their declared order: the
-    name from the measure sheets, the region from the other two. Without ``repair``, text is not
-    cleaned and a missing name is not borrowed from another row.
-    """
-    spellings = stack_labelled(
-        "priority",
-        {priority: _country_labels(sheets[sheet], sheet) for priority, sheet in enumerate(SHEETS)},
-    )
-    if repair:
-        positions = ["priority", "first_seen", "first_kept"]
-        spellings = clean_values(spellings, ["country_code", "label"], keep=positions)
-    per_sheet = spellings.groupBy("priority", "country_code").agg(
-        F.expr("count(first_kept) > 0 AS survives"),
-        F.expr("min_by(label, first_kept) AS own"),
-        F.expr("min_by(label, IF(label IS NULL, NULL, first_seen)) AS borrowed"),
-    )
-    name = "coalesce(own, borrowed)" if repair else "own"
-    gives_name = f"priority < {len(MEASURE_SHEETS)}"
-    return (
-        per_sheet.where("survives")
-        .groupBy("country_code")
-        .agg(
-            F.expr(f"min_by({name}, IF({gives_name}, priority, NULL)) AS country_name"),
-            F.expr(f"min_by(own, IF({gives_name}, NULL, priority)) AS who_region"),
-            F.expr(f"bool_or({gives_name}) AS is_member"),
-        )
-        .where("is_member")
-        .drop("is_member")
-    )
-
-
-def country_regions(sheets: Sheets, repair: bool = True) -> DataFrame:
-    """The region of each code as the country dimension has it, from the two small sheets alone."""
-    labels = _first_labels(sheets, PROGRAMME_SHEETS, "iso_3_code", "who_region", repair)
-    return labels.toDF("country_code", "who_region")
-
-
 def disease_dimension(sheets: Sheets) -> DataFrame:
     """One row per disease with its first description, incidence before cases."""
-    labels = _first_labels(sheets, (INCIDENCE, CASES), "disease", "disease_description")
-    return labels.where("disease IS NOT NULL").toDF(*DIM_DISEASE.columns)
+    labels, order = ["disease", "disease_description"], ["priority", ROW_NO]
+    spellings = {
+        priority: drop_copies(kept_rows(sheets[sheet], sheet).select(ROW_NO, *labels))
+        for priority, sheet in enumerate((INCIDENCE, CASES))
+    }
+    cleaned = clean_values(stack_labelled("priority", spellings), labels, keep=order)
+    first = first_per_key(cleaned.where("disease IS NOT NULL"), ["disease"], order)
+    return first.select(labels).toDF(*DIM_DISEASE.columns)
 
 
 def antigen_dimension(sheets: Sheets) -> DataFrame:
@@ -87,30 +46,6 @@ def vaccine_dimension(sheets: Sheets) -> DataFrame:
     return _distinct_labels(sheets, SCHEDULE, "vaccine_description").toDF(*DIM_VACCINE.columns)
 
 
-def _country_labels(raw: DataFrame, sheet: Sheet) -> DataFrame:
-    """Where each spelling of a code and its name or region first occurs, and first survives."""
-    return (
-        raw.where(is_country(sheet))
-        .groupBy(sheet.code, "name" if sheet.measure else "who_region")
-        .agg(F.min(ROW_NO), F.min(F.when(has_measure(sheet), F.col(ROW_NO))))
-        .toDF("country_code", "label", "first_seen", "first_kept")
-    )
-
-
-def _first_labels(
-    sheets: Sheets, sources: Sequence[Sheet], code: str, label: str, repair: bool = True
-) -> DataFrame:
-    by_priority = {
-        priority: drop_copies(kept_rows(sheets[sheet], sheet).select(ROW_NO, code, label))
-        for priority, sheet in enumerate(sources)
-    }
-    order = ["priority", ROW_NO]
-    spellings = stack_labelled("priority", by_priority)
-    if repair:
-        spellings = clean_values(spellings, [code, label], keep=order)
-    return first_per_key(spellings, [code], order).drop(*order)
-
-
 def _distinct_labels(sheets: Sheets, sheet: Sheet, label: str) -> DataFrame:
     spellings = kept_rows(sheets[sheet], sheet).select(sheet.item, label).distinct()
     return clean_values(spellings, spellings.columns).where(F.isnotnull(sheet.item)).distinct()

@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdlake.functions.numbers import whole_number
 from herdlake.functions.selection import Choice, chosen, matches, select_rows
-from herdlake.operators.joins import lookup
 from herdlake.operators.numbering import number_rows
-from herdlake.operators.sizing import with_known_size
 from herdlake.plans.star import cleaning, dimensions
+from herdlake.plans.star.countries import CountryLabels, join_by_country
 from herdlake.schemas import (
     DIM_ANTIGEN,
     DIM_COUNTRY,
@@ -22,6 +20,7 @@ from herdlake.schemas import (
     DIM_VACCINE,
     ROW_NO,
     Field,
+    Sheet,
     Table,
 )
 from herdlake.sources.raw import SheetFolder, Sheets
@@ -60,22 +59,10 @@ class Star(ABC):
         return join_by_country(rows, self.table(DIM_COUNTRY).drop("country_name"), how)
 
 
-def join_by_country(rows: DataFrame, countries: DataFrame, how: str = "left") -> DataFrame:
-    """Join a table with one row per country to rows that carry a country code.
-
-    Single rows, which have a ``row_no``, can pile up under one country and are spread out. Rows
-    without one are taken to be aggregated, and so to be few per country.
-    """
-    if ROW_NO in rows.columns:
-        return lookup(rows, with_known_size(countries), ["country_code"], how)
-    return rows.join(countries, "country_code", how)
-
-
 class SheetStar(Star):
     """The star declared over raw sheets. Each plan cleans just the rows and sheets it needs."""
 
-    _DIMENSIONS = {
-        DIM_COUNTRY: dimensions.country_dimension,
+    _CODE_DIMENSIONS = {
         DIM_ANTIGEN: dimensions.antigen_dimension,
         DIM_DISEASE: dimensions.disease_dimension,
         DIM_VACCINE: dimensions.vaccine_dimension,
@@ -83,18 +70,23 @@ class SheetStar(Star):
 
     def __init__(self, sheets: Sheets) -> None:
         self.sheets = sheets
-        self._names = cache(lambda sheet: cleaning.earliest_names(sheets[sheet], sheet))
+        self._countries = CountryLabels(sheets)
+
+    def cleaned(self, sheet: Sheet, **selection: Choice) -> DataFrame:
+        """The selected rows of a sheet after cleaning, still with the sheet's own columns."""
+        names = self._countries.names(sheet) if sheet.measure else None
+        return cleaning.clean_sheet(self.sheets[sheet], sheet, names, selection)
 
     def table(self, table: Table) -> DataFrame:
         if table.sheet:
             return _numbered(self.rows(table), table)
-        return self._DIMENSIONS[table](self.sheets)
+        if table == DIM_COUNTRY:
+            return self._countries.dimension()
+        return self._CODE_DIMENSIONS[table](self.sheets)
 
     def rows(self, fact: Table, **selection: Choice) -> DataFrame:
-        sheet = fact.sheet
-        names = self._names(sheet) if sheet.measure else None
-        rows = cleaning.clean_sheet(self.sheets[sheet], sheet, _by_source(fact, selection), names)
-        return cleaning.as_fields(rows, fact.attributes, keep=[ROW_NO])
+        cleaned = self.cleaned(fact.sheet, **_by_source(fact, selection))
+        return cleaning.as_fields(cleaned, fact.attributes, keep=[ROW_NO])
 
     def occurrences(self, fact: Table, columns: Sequence[str], **selection: Choice) -> DataFrame:
         fields = [fact.field(name) for name in columns]
@@ -105,7 +97,7 @@ class SheetStar(Star):
         # The measure facts define the dimension's members, so their sheets need no second scan.
         if how == "inner":
             rows = rows.where("country_code IS NOT NULL")
-        return join_by_country(rows, dimensions.country_regions(self.sheets))
+        return join_by_country(rows, self._countries.regions())
 
 
 class StoredStar(Star):

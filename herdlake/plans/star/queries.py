@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from herdlake.operators.rows import columns_first, stack_labelled
-from herdlake.plans.star.cleaning import clean_sheet, rollup_rows
+from herdlake.plans.star.cleaning import rollup_rows
 from herdlake.plans.star.model import open_star
 from herdlake.schemas import (
     CODE_DIMENSIONS,
@@ -24,7 +24,7 @@ from herdlake.sources.raw import SheetFolder
 
 def clean_coverage_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country rows of the coverage sheet: typed, stripped, named, clamped, without copies."""
-    return columns_first(clean_sheet(SheetFolder(spark, data_dir)[COVERAGE], COVERAGE), [ROW_NO])
+    return columns_first(open_star(spark, data_dir).cleaned(COVERAGE), [ROW_NO])
 
 
 def build_fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,8 @@ def read_sheet(content: bytes, sheet_name: str) -> list[SheetRow]:
             sheet_part, strings_part = _find_parts(archive, sheet_name)
             strings = []
             if strings_part:
-                strings = [_text(item) for item in _elements(archive, strings_part, "si")]
-            return list(_rows(_elements(archive, sheet_part, "row"), strings))
+                strings = [_text(item) for item in _children(archive, strings_part, "{*}sst")]
+            return list(_rows(_children(archive, sheet_part, "*/{*}sheetData"), strings))
     except (RejectedFile, MemoryError):
         raise
     except Exception as error:
@@ -94,13 +94,20 @@ def _find_parts(archive: zipfile.ZipFile, sheet_name: str) -> tuple[str, str | N
     raise RejectedFile(f"no sheet named {sheet_name}")
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    suffix = "}" + tag
+def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[ElementTree.Element]:
+    """The children of one element of an XML part, which is parsed and let go of piece by piece."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while piece := stream.read(1 << 16):
+            parser.feed(piece)
+            for parent in document.iterfind(path):
+                # The last child may go on in the next piece.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{path}/*")
 
 
 def _text(string: ElementTree.Element) -> str:

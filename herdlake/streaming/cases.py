@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from herdlake.operators.joins import lookup
 from herdlake.plans.star.cleaning import field_values, kept_rows
-from herdlake.plans.star.dimensions import country_regions
+from herdlake.plans.star.countries import CountryLabels
 from herdlake.schemas import CASES, FACT_CASES
 from herdlake.session import report_frame
 from herdlake.sources import files
@@ -44,7 +44,7 @@ def stream_regional_case_totals(
             batch.repartition(1).write.parquet(files.child(folder, TOTALS))
 
     with scratch_folder(spark, "regions") as scratch:
-        regions = stage(country_regions(SheetFolder(spark, data_dir)), scratch, "regions")
+        regions = stage(CountryLabels(SheetFolder(spark, data_dir)).regions(), scratch, "regions")
         totals = regional_totals(stream_raw(spark, data_dir, CASES.table_name), regions)
         writer = runner.for_each_batch(totals, output.root, TOTALS, "complete", publish)
         runner.run(spark, [writer], every)

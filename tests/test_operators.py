@@ -43,8 +43,9 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_rows_are_numbered_without_gaps_across_blocks_and_zones(spark):
-    positions = [-(2**63), -1, 0, *range(2**14 - 3, 2**14 + 3), 2**38 - 1, 2**38, 2**63 - 1]
+def test_rows_are_numbered_without_gaps_wherever_they_lie(spark):
+    edges = {sign * 2**bits + step for sign in (-1, 1) for bits in range(63) for step in (-1, 0, 1)}
+    positions = [-(2**63), *sorted(edges), 2**63 - 1]
     rows = report_frame(spark, [(n,) for n in reversed(positions)], "row_no bigint").repartition(3)
     assert sorted(values(number_rows(rows, "id"))) == list(enumerate(positions, start=1))
 
@@ -209,15 +210,15 @@ def test_running_counts_are_carried_through_quiet_periods(spark):
     ]
 
 
-def test_missing_map_combines_whole_and_cut_blocks(spark):
+def test_missing_map_bands_ignore_gaps_in_the_positions(spark):
     draw = random.Random(10)
-    positions = sorted(draw.sample(range(3000), 503))
+    positions = sorted(draw.sample(range(-500_000, 1_000_000), 503))
     cells = [draw.choice([1.0, 2.0, None, math.nan]) for _ in positions]
     rows = report_frame(spark, zip(positions, cells), "row_no bigint, `a.b c` double")
     bands = [[] for _ in range(7)]
     for place, cell in enumerate(cells):
         bands[7 * place // len(cells)].append(cell is None or math.isnan(cell))
-    result = profiling.missing_map({"t": rows}, bands=7, block_bits=5).orderBy("band")
+    result = profiling.missing_map({"t": rows}, bands=7).orderBy("band")
     assert values(result, "n_rows", "null_share") == [(len(b), sum(b) / len(b)) for b in bands]
 
 

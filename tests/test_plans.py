@@ -9,6 +9,9 @@ import pytest
 from herdlake.catalogue import QUERIES
 from tests.compare import physical_plan
 
+# The JVM interprets methods of more bytes than this, which is several times slower.
+JIT_LIMIT = 8000
+
 
 @pytest.fixture(scope="module")
 def plan(spark, sample_dir):
@@ -23,6 +26,10 @@ def scanned_tables(text: str) -> list[str]:
     return sorted(re.findall(r"^Location: .*/(\w+)\.parquet", text, re.MULTILINE))
 
 
+def longest_method(text: str) -> int:
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text)))
+
+
 def test_a_selection_on_cleaned_values_reaches_the_scan(plan):
     assert re.search(r"PushedFilters: .*StringContains\(antigen,MCV1\)", plan("campaign_trend"))
 
@@ -44,6 +51,11 @@ def test_numbering_and_hot_key_detection_reuse_the_cleaned_rows(plan):
     assert scanned_tables(plan("dose_dropoff")) == ["raw_coverage"] * 3
 
 
+def test_the_missing_map_reads_each_sheet_once_in_compiled_code(plan):
+    assert len(scanned_tables(plan("profile_missing_map"))) == 3
+    assert longest_method(plan("profile_missing_map", "codegen")) < JIT_LIMIT
+
+
 def test_ids_that_nobody_reads_are_not_computed(plan):
     assert "in_block" not in plan("check_required_columns")
 
@@ -63,5 +75,4 @@ def test_ids_that_nobody_reads_are_not_computed(plan):
 )
 def test_plans_stay_in_compiled_code_and_force_no_broadcast(plan, name):
     assert not re.search("Python|Cartesian|Broadcast|percentile", plan(name))
-    # The JVM interprets methods of more than 8,000 bytes, which is several times slower.
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(name, "codegen")))) < 8000
+    assert longest_method(plan(name, "codegen")) < JIT_LIMIT

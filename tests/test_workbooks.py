@@ -63,6 +63,14 @@ def test_a_damaged_file_is_rejected_whole(content, reason):
         xlsx.read_sheet(content, "Data")
 
 
+def test_a_long_sheet_is_read_whole():
+    rows = [cases(f"C{n}", name="é" * (n % 97) or None) for n in range(3000)]
+    _, *decoded = xlsx.read_sheet(workbook(CASES, rows), "Data")
+    assert [(cells[6], cells.get(5)) for _, cells in decoded] == [
+        (row["code"], row["name"]) for row in rows
+    ]
+
+
 def test_a_folder_of_files_is_read_in_order_of_path(spark, tmp_path):
     (tmp_path / "cases b").mkdir()
     (tmp_path / "cases b" / "Coverage-data.xlsx").write_bytes(workbook(COVERAGE, [coverage("B")]))
