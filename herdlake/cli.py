@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from herdlake.catalogue import ANALYSES, JOBS
 from herdlake.jobs.load import load_star, query_warehouse
-from herdlake.session import build_session
+from herdlake.session import build_session, fallback_settings, partition_settings
+from herdlake.sources import files
 from herdlake.sources.versions import VersionedFolder, resolve
 from herdlake.sources.workspace import stage
 from herdlake.streaming.intake import snapshot_intake
@@ -66,13 +67,18 @@ def _run_analysis(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("herdlake").setLevel(logging.INFO)
     name = args.function.__name__
     spark = build_session(f"herdlake {name}")
-    result = args.run(spark, args)
-    if args.save:
-        with VersionedFolder(spark, args.save).publish() as folder:
-            result = stage(result, folder, name)
-    result.show(args.show, truncate=60)
+    if not files.exists(spark, args.input_dir):
+        parser.error(f"the input folder {args.input_dir} does not exist")
+    input_bytes = files.total_bytes(spark, resolve(spark, args.input_dir))
+    with fallback_settings(spark, partition_settings(spark, input_bytes)):
+        result = args.run(spark, args)
+        if args.save:
+            with VersionedFolder(spark, args.save).publish() as folder:
+                result = stage(result, folder, name)
+        result.show(args.show, truncate=60)

@@ -42,10 +42,11 @@ def panel_slopes(panel: DataFrame, unit: str, period: str, x: str, y: str) -> Pa
     ).first()
     if len(overall.periods) > MAX_PERIODS:
         raise ValueError(f"{period} has {len(overall.periods)} values; is it really a period?")
-    within = None
-    if overall.slope is not None:
-        within = _within_slope(points, overall.periods, overall.variation)
-    return PanelSlopes(overall.n_rows, overall.n_units, len(overall.periods), overall.slope, within)
+    counts = overall.n_rows, overall.n_units, len(overall.periods)
+    if overall.slope is None or not np.isfinite(overall.slope):
+        return PanelSlopes(*counts, None, None)
+    within = _within_slope(points, overall.periods, overall.variation)
+    return PanelSlopes(*counts, overall.slope, within)
 
 
 def _within_slope(points: DataFrame, periods: list[int], variation: float) -> float | None:

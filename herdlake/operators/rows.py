@@ -59,10 +59,12 @@ def stripe() -> Column:
 
 def earliest_values(striped: DataFrame, key: str, column: str) -> DataFrame:
     """For every key and stripe present, the earliest value of that key that is not null."""
-    candidate = F.when(F.col(column).isNotNull(), F.struct(ROW_NO, column))
-    per_stripe = striped.groupBy(key, STRIPE).agg(F.min(candidate).alias("_earliest"))
-    earliest = F.min("_earliest").over(Window.partitionBy(key))
-    return per_stripe.select(key, STRIPE, earliest[column].alias(column))
+    position = F.when(F.col(column).isNotNull(), F.col(ROW_NO))
+    return (
+        striped.groupBy(key)
+        .agg(F.collect_set(STRIPE).alias(STRIPE), F.min_by(column, position).alias(column))
+        .withColumn(STRIPE, F.explode(STRIPE))
+    )
 
 
 def fill_from_key(

@@ -63,7 +63,7 @@ def forecast_demand(demand: DataFrame) -> DataFrame:
             {
                 "fit": fits.select(F.struct("*")).scalar(),
                 "known": F.expr("IF(year < latest, now, before)"),
-                "forecast_year": F.expr("latest + 1"),
+                "forecast_year": F.expr("try_add(latest, 1)"),
             }
         )
         .where("known IS NOT NULL")

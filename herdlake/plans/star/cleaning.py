@@ -21,6 +21,7 @@ from herdlake.operators.rows import drop_copies, fill_from_key
 from herdlake.operators.sizing import fits_broadcast
 from herdlake.schemas import COUNTRY_GROUP, FOOTER_PREFIX, NUMBER_COLUMNS, ROW_NO, Field, Sheet
 
+# Stands in for a blank target group or age in the schedule.
 NOT_SPECIFIED = "NOT_SPECIFIED"
 
 

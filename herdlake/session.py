@@ -17,21 +17,29 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {
+# These are fixed once Spark has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply where the cluster and the caller leave them unset.
+SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when that costs the next operator its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches per antigen and methodology are a few hundred groups; do not sort the rows for that.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # Most plans begin with the same cleaning stages; these two let them share compiled code.
+    # Most plans begin with the same cleaning stages; this lets them share the compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Sheet rows are some twenty times larger in memory than in Parquet, and a task that removes copies
+# holds all of its rows. With this much input it stays within about 700 MB.
+INPUT_BYTES_PER_TASK = 32 << 20
+# Past this many, tasks grow and spill instead, since tracking their shuffle blocks costs more.
+MAX_TASKS_PER_STAGE = 200_000
 CONCURRENT_JOBS = 8
 
 
@@ -44,7 +52,22 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_where_unset(spark, SQL_SETTINGS)
+    return spark
+
+
+def partition_settings(spark: SparkSession, input_bytes: int = 0) -> dict[str, str]:
+    """Split and shuffle sizes that suit an input of that many bytes."""
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still be growing, so its present cores are no safe minimum.
+    fewest = cores if is_local(spark) else max(cores, 200)
+    partitions = min(max(input_bytes // INPUT_BYTES_PER_TASK, fewest), MAX_TASKS_PER_STAGE)
+    split_bytes = max(input_bytes // MAX_TASKS_PER_STAGE, INPUT_BYTES_PER_TASK)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+    }
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -55,16 +78,21 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    applied = _set_where_unset(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def run_each(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -31,6 +31,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(java_path)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, java_path = hadoop_path(spark, folder)
+    return file_system.getContentSummary(java_path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, java_path = hadoop_path(spark, folder)

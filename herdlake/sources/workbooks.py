@@ -15,12 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from herdlake.functions.text import parse_number
+from herdlake.operators.sizing import estimated_bytes, with_known_size
 from herdlake.schemas import NUMBER_COLUMNS, SHEETS, Sheet
 from herdlake.sources import xlsx
 
 cloudpickle.register_pickle_by_value(xlsx)
 
 DATA_SHEET = "Data"
+EVEN_SCAN_BYTES_PER_CORE = 512 << 20
 # Tells decoded rows apart: a sheet kind, or "receipts". Stored rows are partitioned by it.
 DESTINATION = "destination"
 POSITION = ["file_id", "sheet_row"]
@@ -49,7 +51,7 @@ def workbooks_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     # Only the paths are sorted together: the same list that Spark builds to plan the scan.
     ids = found.select("path", F.row_number().over(Window.orderBy("path")).alias("file_id"))
     kinds = "|".join(sheet.kind for sheet in SHEETS)
-    return found.join(ids, "path").select(
+    return found.join(with_known_size(ids), "path").select(
         F.col("file_id").cast("bigint"),
         F.col("path").alias("file_path"),
         F.regexp_extract(F.lower("path"), f"({kinds})[^/]*$", 1).alias("sheet_kind"),
@@ -66,7 +68,7 @@ def decode(workbooks: DataFrame, sheet_name: str = DATA_SHEET) -> DataFrame:
     # Decoding costs far more than a shuffle of the zipped bytes, so the files are spread out
     # unless the scan has enough splits to even out by itself.
     cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    if workbooks.isStreaming or workbooks.rdd.getNumPartitions() < 4 * cores:
+    if workbooks.isStreaming or estimated_bytes(workbooks) < cores * EVEN_SCAN_BYTES_PER_CORE:
         workbooks = workbooks.repartition(cores, "file_id")
     schema = StructType.fromDDL(_TEXT_DDL)
     to_text = partial(

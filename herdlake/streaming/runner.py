@@ -12,7 +12,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from herdlake.session import fallback_settings, is_local
+from herdlake.session import fallback_settings, partition_settings
 from herdlake.sources import files
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,14 +20,12 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """What a stream runs with, unless the session says otherwise."""
-    cores = spark.sparkContext.defaultParallelism
     return {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting state rows costs a read for every write.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # State partitions are never merged or split later. A cluster may still be growing.
-        "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(cores, 200)),
+        **partition_settings(spark),
     }
 
 
