@@ -7,8 +7,9 @@ from collections.abc import Callable, Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Value = str | int | float
 # One value, several values, an expression to equal, a test on the column, or None for "any".
-Choice = str | int | Collection[str | int] | Column | Callable[[Column], Column] | None
+Choice = Value | Collection[Value] | Column | Callable[[Column], Column] | None
 
 # The choice of any value but null.
 PRESENT: Choice = F.isnotnull
@@ -16,7 +17,7 @@ PRESENT: Choice = F.isnotnull
 
 def listed_values(choice: Choice) -> list | None:
     """The plain values that a choice names, or None if it is an expression, a test or unset."""
-    if isinstance(choice, str | int):
+    if isinstance(choice, Value):
         return [choice]
     if choice is None or isinstance(choice, Column) or callable(choice):
         return None

@@ -8,13 +8,15 @@ a filter on one code opens one shard and skips most of that.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdlake.functions.selection import Choice, listed_values, select_rows
 from herdlake.operators.rows import stack_labelled
 from herdlake.operators.sizing import estimated_bytes
-from herdlake.plans.star.model import Star, open_star
+from herdlake.plans.star.model import Star, StoredStar, open_star
 from herdlake.schemas import (
     COUNTRY_YEAR,
     COVERAGE,
@@ -36,7 +38,7 @@ ITEM_COLUMNS = {
 # Folders are named after a hash of the code. Codes themselves are free text, may differ only in
 # case, and would give the table as many folders as the data has typing errors.
 SHARDS = 16
-BUCKET_BYTES = 1 << 30
+BUCKET_BYTES = 256 << 20
 MIN_BUCKETS, MAX_BUCKETS = 4, 1 << 16
 
 
@@ -68,14 +70,28 @@ def cluster_facts(star: Star, output: VersionedFolder, database: str | None, buc
 
 
 def read_clustered(
-    spark: SparkSession, database: str, fact: Table, item: str | None = None
+    spark: SparkSession, database: str, fact: Table, item: Choice = None
 ) -> DataFrame:
-    """A clustered fact, or only its rows for one antigen or disease."""
+    """A clustered fact, or only its rows for some antigens or diseases."""
     rows = spark.table(catalog.full_name(database, fact.name))
-    if item is not None:
-        in_shard = F.col("item_shard") == _shard(F.lit(item))
-        rows = rows.where(in_shard & (F.col(ITEM_COLUMNS[fact]) == item))
-    return rows.select(fact.columns)
+    if codes := listed_values(item):
+        rows = rows.where(F.col("item_shard").isin([_shard(F.lit(code)) for code in codes]))
+    return select_rows(rows, {ITEM_COLUMNS.get(fact): item}).select(fact.columns)
+
+
+class ClusteredStar(Star):
+    """The clustered facts with the dimensions of another star. Analyses open only their shards."""
+
+    def __init__(self, spark: SparkSession, database: str, dimensions: Star) -> None:
+        self._read = partial(read_clustered, spark, database)
+        self._dimensions = dimensions
+
+    def table(self, table: Table) -> DataFrame:
+        return self._read(table) if table.sheet else self._dimensions.table(table)
+
+    def rows(self, fact: Table, **selection: Choice) -> DataFrame:
+        item = selection.pop(ITEM_COLUMNS.get(fact), None)
+        return StoredStar({fact: self._read(fact, item)}).rows(fact, **selection)
 
 
 def _shard(code: Column) -> Column:

@@ -67,21 +67,13 @@ def earliest_values(striped: DataFrame, key: str, column: str) -> DataFrame:
     )
 
 
-def fill_from_key(
-    rows: DataFrame, values: DataFrame, key: str, column: str, rescan: bool = False
-) -> DataFrame:
-    """Fill the nulls of a column from ``earliest_values``. Null counts as one key.
-
-    With ``rescan`` the rows are read twice so that only those with a gap enter the join. That pays
-    when the values are too many to broadcast and the rows are most of what their scan reads.
-    """
+def fill_from_key(rows: DataFrame, values: DataFrame, key: str, column: str) -> DataFrame:
+    """Fill the nulls of a column from ``earliest_values``. Null counts as one key."""
     fills = values.select(key, STRIPE, column).toDF("_key", "_stripe", "_fill")
-    candidates = rows.where(F.isnull(column)) if rescan else rows
     same_key = F.col(key).eqNullSafe(F.col("_key")) & (F.col(STRIPE) == F.col("_stripe"))
-    filled = (
-        candidates.select("*", stripe())
+    return (
+        rows.select("*", stripe())
         .join(fills, same_key, "left")
         .withColumn(column, F.coalesce(column, "_fill"))
         .drop(STRIPE, *fills.columns)
     )
-    return rows.where(F.isnotnull(column)).unionByName(filled) if rescan else filled

@@ -109,14 +109,20 @@ def clean_sheet(
     wanted = chosen(selection)
     # Ruling out null drops few rows, which is not worth cleaning a column twice.
     narrowing = {column: choice for column, choice in wanted.items() if choice is not PRESENT}
+    required = [column for column in wanted if column not in narrowing]
     columns = [name for name in sheet.columns if name != "geo_group"]
-    rows = clean_values(kept_rows(raw, sheet, narrowing), columns, keep=[ROW_NO])
-    if required := [column for column in wanted if column not in narrowing]:
-        rows = rows.dropna(subset=required)
-    if names is not None:
-        rescan = not narrowing and not fits_broadcast(names)
-        rows = fill_from_key(rows, names, "code", "name", rescan)
-    return drop_copies(rows)
+
+    def tidy(choices: Mapping[str, Choice]) -> DataFrame:
+        return clean_values(kept_rows(raw, sheet, choices), columns, keep=[ROW_NO])
+
+    rows = tidy(narrowing)
+    if names is not None and (narrowing or fits_broadcast(names)):
+        rows = fill_from_key(rows, names, "code", "name")
+    elif names is not None:
+        # The join would shuffle the whole sheet. Scanning again for the nameless rows is cheaper.
+        repaired = fill_from_key(tidy({"name": F.isnull}), names, "code", "name")
+        rows = rows.where("name IS NOT NULL").unionByName(repaired)
+    return drop_copies(rows.dropna(subset=required) if required else rows)
 
 
 def as_fields(cleaned: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:

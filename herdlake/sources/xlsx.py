@@ -1,6 +1,7 @@
 """Decoding one xlsx file inside a task.
 
-This module travels to the executors with the task, so it imports nothing else from the package.
+A task holds one sheet at a time, which the format limits to about a million rows. This module
+travels to the executors with the task, so it imports nothing else from the package.
 """
 
 from __future__ import annotations
@@ -9,12 +10,12 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
 
-# The row limit of the xlsx format. It bounds what one file can put in a task's memory.
-MAX_ROWS = 1 << 20
+ROWS_PER_BATCH = 10_000
 
 # A row's number, and the text of its cells by column number.
 SheetRow = tuple[int, dict[int, str | None]]
@@ -49,35 +50,35 @@ def decode_batches(
     sheet_name: str,
 ) -> Iterator[pa.RecordBatch]:
     """For every file, its sheet rows as text and then one receipt row without a ``sheet_row``."""
-    for batch in batches:
-        pending: list[dict] = []
-        for index in range(batch.num_rows):
-            (file,) = batch.slice(index, 1).to_pylist()
-            pending += _decode_file(file, headers, sheet_name)
-            if len(pending) >= 10_000 or index == batch.num_rows - 1:
-                yield pa.RecordBatch.from_struct_array(pa.array(pending, pa.struct(schema)))
-                pending = []
+    records = (
+        record
+        for batch in batches
+        for file in batch.to_pylist()
+        for record in _decode_file(file, headers, sheet_name)
+    )
+    while portion := list(islice(records, ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(portion, pa.struct(schema)))
 
 
-def _decode_file(file: dict, headers: Headers, sheet_name: str) -> list[dict]:
+def _decode_file(file: dict, headers: Headers, sheet_name: str) -> Iterator[dict]:
     origin = {"file_id": file["file_id"], "sheet_kind": file["sheet_kind"]}
     receipt = {**origin, "file_path": file["file_path"]}
-    if file["sheet_kind"] not in headers:
-        return [{**receipt, "rejection": "unknown sheet kind"}]
     try:
+        if file["sheet_kind"] not in headers:
+            raise RejectedFile("unknown sheet kind")
         rows = dict(read_sheet(file["content"], sheet_name))
     except RejectedFile as rejection:
-        return [{**receipt, "rejection": str(rejection)}]
+        yield {**receipt, "rejection": str(rejection)}
+        return
 
     known, places = headers[file["sheet_kind"]], {}
     for place, header in rows.pop(1, {}).items():
         if header in known:
             places.setdefault(known[header], place)
-    records = [
-        {name: cells.get(place) for name, place in places.items()} | origin | {"sheet_row": number}
-        for number, cells in rows.items()
-    ]
-    return [*records, receipt]
+    for number, cells in rows.items():
+        values = {name: cells.get(place) for name, place in places.items()}
+        yield {**origin, "sheet_row": number, **values}
+    yield receipt
 
 
 def _find_parts(archive: zipfile.ZipFile, sheet_name: str) -> tuple[str, str | None]:
@@ -123,7 +124,7 @@ def _rows(rows: Iterable[ElementTree.Element], strings: Sequence[str]) -> Iterat
     number = 0
     for row in rows:
         previous, number = number, int(row.get("r", number + 1))
-        if not previous < number <= MAX_ROWS:
+        if not previous < number < 2**31:
             raise ValueError(f"row {number} follows row {previous}")
         cells, column = {}, 0
         for cell in row.findall(row.tag.removesuffix("row") + "c"):

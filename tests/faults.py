@@ -1,12 +1,14 @@
-"""Stopping a job at its worst moment: everything is written, but nothing is committed."""
+"""Failures at the worst moment: before a commit, at the end of a batch, between two shuffles."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
+from pyspark.sql import SparkSession
 
 from herdlake.sources import files
 from herdlake.sources.versions import COMMIT_MARKER
@@ -33,3 +35,27 @@ def forget_last_batch(folder: Path) -> None:
         last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, after_jobs: Iterable[int]) -> Iterator[None]:
+    """Drop all shuffle output, as losing the executors would, after each number of Spark jobs."""
+    context = spark.sparkContext._jsc.sc()
+    scheduler, host = context.dagScheduler(), context.env().blockManager().blockManagerId().host()
+    first_job = scheduler.numTotalJobs()
+    pending, finished = sorted(after_jobs), Event()
+
+    def watch():
+        while pending and not finished.wait(0.02):
+            if scheduler.numTotalJobs() - first_job >= pending[0]:
+                scheduler.workerRemoved("worker", host, "lost on purpose")
+                pending.pop(0)
+
+    watcher = Thread(target=watch)
+    watcher.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        watcher.join()
+    assert not pending, "the block ended before all losses had happened"

@@ -12,6 +12,8 @@ from herdlake.jobs import export, layout, load, publish
 from herdlake.jobs.upsert import CoverageStore, upsert_coverage_updates
 from herdlake.plans.dashboard import pages
 from herdlake.plans.dashboard.slicers import Slice
+from herdlake.plans.questions.coverage import priority_coverage_gaps
+from herdlake.plans.star.model import open_star
 from herdlake.plans.star.queries import build_fact_coverage
 from herdlake.schemas import (
     COUNTRY_YEAR,
@@ -28,7 +30,7 @@ from herdlake.sources.raw import read_raw
 from herdlake.sources.versions import VersionedFolder, resolve
 from tests.builders import add_file, coverage, release
 from tests.compare import assert_same_rows, defined, physical_plan, values
-from tests.faults import stopped_before_commit
+from tests.faults import losing_shuffle_output, stopped_before_commit
 
 
 @pytest.fixture
@@ -47,8 +49,10 @@ def csv_dir(tmp_path_factory):
     return str(folder)
 
 
-def test_the_export_holds_the_star_and_the_log(spark, odd_dir, tmp_path):
-    export.clean_and_export_star(spark, odd_dir, str(tmp_path))
+def test_the_export_is_whole_even_if_shuffle_output_is_lost(spark, odd_dir, tmp_path):
+    with losing_shuffle_output(spark, after_jobs=[20, 40, 60]):
+        summary = export.clean_and_export_star(spark, odd_dir, str(tmp_path))
+    assert_same_rows(summary, defined("exported_tables", odd_dir))
     folder = resolve(spark, tmp_path)
     for table in STAR_TABLES:
         stored = read_csv(spark, folder, table.name, table.ddl)
@@ -113,6 +117,11 @@ def test_clustered_facts_join_without_a_shuffle_and_prune_by_item(large_spark, o
     incidence = layout.read_clustered(spark, "clustered", FACT_INCIDENCE, "MEASLES")
     assert "Exchange" not in physical_plan(measles.join(incidence, COUNTRY_YEAR))
 
+    star = layout.ClusteredStar(spark, "clustered", open_star(spark, odd_dir))
+    gaps = priority_coverage_gaps(star)
+    assert "PartitionFilters: [item_shard" in physical_plan(gaps)
+    assert_same_rows(gaps, defined("priority_coverage_gaps", odd_dir))
+
 
 def test_named_questions_are_stored_whole_and_leave_the_others(spark, sample_dir, tmp_path):
     for names in (["dose_dropoff", "booster_trend"], ["booster_trend"]):

@@ -50,12 +50,11 @@ def test_rows_are_numbered_without_gaps_wherever_they_lie(spark):
     assert sorted(values(number_rows(rows, "id"))) == list(enumerate(positions, start=1))
 
 
-@pytest.mark.parametrize("rescan", [False, True])
-def test_gaps_are_filled_from_the_earliest_value_in_any_stripe(large_spark, rescan):
+def test_gaps_are_filled_from_the_earliest_value_in_any_stripe(large_spark):
     named = [(1, "a", None), (9000, "a", "B"), (99000, "a", "A"), (4, None, None), (5, None, "N")]
     rows = report_frame(large_spark, [*named, (6, "b", None)], "row_no bigint, k string, v string")
     earliest = earliest_values(rows.select("*", stripe()), "k", "v")
-    filled = fill_from_key(rows, earliest, "k", "v", rescan)
+    filled = fill_from_key(rows, earliest, "k", "v")
     assert values(filled.orderBy("row_no"), "v") == ["B", "N", "N", None, "B", "A"]
 
 

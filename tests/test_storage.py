@@ -36,6 +36,12 @@ def test_csv_keeps_every_text_for_spark_and_for_other_readers(spark, tmp_path):
     assert texts == dict(enumerate(AWKWARD_TEXTS))
 
 
+def test_csv_keeps_a_row_of_nothing_but_nulls(spark, tmp_path):
+    schema = "a string, b string"
+    write_csv(report_frame(spark, [(None, None)], schema), tmp_path, "t")
+    assert values(read_csv(spark, tmp_path, "t", schema)) == [(None, None)]
+
+
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     (tmp_path / "t.csv").write_bytes(b"extra,b,a\r\nx,,1\r\n")
     assert values(read_csv(spark, tmp_path, "t", "a int, b string")) == [(1, None)]

@@ -7,7 +7,7 @@ import random
 import pyarrow.compute as pc
 
 from herdlake.plans.star.queries import build_fact_cases
-from herdlake.schemas import CASES, COVERAGE, INTRODUCTION
+from herdlake.schemas import CASES, COVERAGE, INTRODUCTION, UPDATES_TABLE, WORKBOOKS_TABLE
 from herdlake.sources.versions import resolve
 from herdlake.streaming import coverage as coverage_streams
 from herdlake.streaming import intake
@@ -108,3 +108,17 @@ def test_state_goes_to_rocksdb_without_changing_the_session(spark, tables, tmp_p
     offsets = tmp_path / "checkpoints" / coverage_streams.FIGURES / "offsets" / "0"
     assert "RocksDBStateStoreProvider" in offsets.read_text()
     assert spark.conf.get(provider) == before
+
+
+def test_streams_may_start_before_the_first_file_arrives(spark, tmp_path):
+    for name in (COVERAGE.table_name, CASES.table_name, UPDATES_TABLE, WORKBOOKS_TABLE):
+        (tmp_path / f"{name}.parquet").mkdir()
+    add_file(tmp_path, "introduction", [])
+    add_file(tmp_path, "schedule", [])
+    for stream in (
+        coverage_streams.stream_clean_coverage,
+        coverage_streams.stream_latest_coverage,
+        stream_regional_case_totals,
+        intake.stream_workbook_intake,
+    ):
+        assert stream(spark, str(tmp_path)).count() == 0
