@@ -83,6 +83,7 @@ class ClusteredStar(Star):
     """The clustered facts with the dimensions of another star. Analyses open only their shards."""
 
     def __init__(self, spark: SparkSession, database: str, dimensions: Star) -> None:
+        self.spark = spark
         self._read = partial(read_clustered, spark, database)
         self._dimensions = dimensions
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.functions.selection import Choice, matches, select_rows
-from herdlake.operators.rows import stack_labelled
 from herdlake.plans.star.model import Star
 from herdlake.schemas import FACTS, MEASURE_FACTS, ROW_NO, WUENIC, Table
 
@@ -83,8 +82,6 @@ class Slice:
 
 def selected_ids(view: Slice) -> DataFrame:
     """Table, id and country of every fact row that passes the slicers."""
-    ids = {
-        fact.name: view.table(fact).selectExpr(f"{fact.key} AS fact_id", "country_code")
-        for fact in FACTS
-    }
-    return stack_labelled("table_name", ids)
+    return view.star.per_table(
+        FACTS, lambda fact: view.table(fact).selectExpr(f"{fact.key} AS fact_id", "country_code")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdlake.operators.rows import stack, stack_labelled
+from herdlake.operators.rows import stack
 from herdlake.plans.star.model import Star
 from herdlake.schemas import (
     COUNTRY_YEAR,
@@ -18,7 +18,6 @@ from herdlake.schemas import (
     Table,
 )
 from herdlake.session import report_frame
-from herdlake.sources.workspace import materialize
 
 
 def key_counts(rows: DataFrame, table: Table) -> DataFrame:
@@ -28,38 +27,39 @@ def key_counts(rows: DataFrame, table: Table) -> DataFrame:
 
 def primary_keys(star: Star) -> DataFrame:
     """Per table: its rows, the key values that repeat, and the rows that hold those."""
-    summaries = {
-        table.name: key_counts(star.table(table), table).selectExpr(
+
+    def summary(table: Table) -> DataFrame:
+        return key_counts(star.table(table), table).selectExpr(
             "coalesce(sum(n_rows), 0) AS n_rows",
             "count_if(n_rows > 1) AS n_repeated_keys",
             "coalesce(sum(IF(n_rows > 1, n_rows, 0)), 0) AS n_rows_affected",
         )
-        for table in STAR_TABLES
-    }
-    return stack_labelled("table_name", summaries)
+
+    return star.per_table(STAR_TABLES, summary)
 
 
 def repeated_keys(star: Star) -> DataFrame:
     """Every primary key value that more than one row holds."""
-    repeats = {
-        table.name: key_counts(star.table(table), table)
-        .where("n_rows > 1")
-        .selectExpr(f"string({table.key}) AS key_value", "n_rows")
-        for table in STAR_TABLES
-    }
-    return stack_labelled("table_name", repeats)
+
+    def repeats(table: Table) -> DataFrame:
+        counts = key_counts(star.table(table), table).where("n_rows > 1")
+        return counts.selectExpr(f"string({table.key}) AS key_value", "n_rows")
+
+    return star.per_table(STAR_TABLES, repeats)
 
 
 def required_columns(star: Star) -> DataFrame:
     """``n_null`` for every column that the schema requires, from one pass over each table."""
-    nulls = {
-        table.name: star.table(table)
-        .where(" OR ".join(f"{name} IS NULL" for name in table.required))
-        .selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in table.required))
-        .unpivot([], None, "column_name", "n_null")
-        for table in STAR_TABLES
-    }
-    return stack_labelled("table_name", nulls)
+
+    def nulls(table: Table) -> DataFrame:
+        return (
+            star.table(table)
+            .where(" OR ".join(f"{name} IS NULL" for name in table.required))
+            .selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in table.required))
+            .unpivot([], None, "column_name", "n_null")
+        )
+
+    return star.per_table(STAR_TABLES, nulls)
 
 
 def foreign_keys(star: Star) -> DataFrame:
@@ -68,48 +68,29 @@ def foreign_keys(star: Star) -> DataFrame:
     Unknown keys are looked for first, which copies cannot affect. Only the facts that have any
     are then counted row by row.
     """
-    parents = {dim.key: star.table(dim).selectExpr(f"{dim.key} AS code") for dim in DIMENSIONS}
-    used = stack(_key_uses(star.occurrences(fact, _foreign_columns(fact)), fact) for fact in FACTS)
-    unknown = materialize(
-        used.drop("count").join(
-            stack_labelled("column_name", parents), ["column_name", "code"], "left_anti"
-        )
-    )
-    report = report_frame(
-        unknown.sparkSession,
-        [(fact.name, parent.key, parent.name, None) for fact, parent in FOREIGN_KEYS],
-        "table_name string, column_name string, parent_table string, count bigint",
+    known = star.per_table(
+        DIMENSIONS, lambda dim: star.table(dim).unpivot([], [dim.key], "column_name", "code")
     )
-    affected = {name for (name,) in unknown.select("table_name").distinct().collect()}
-    orphans = [
-        _key_uses(star.rows(fact), fact).join(unknown, unknown.columns, "left_semi")
-        for fact in FACTS
-        if fact.name in affected
-    ]
-    return (
-        stack([report, *orphans])
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.max("parent_table").alias("parent_table"),
-            F.expr("coalesce(sum(count), 0) AS n_orphan_rows"),
-            F.count("count").alias("n_orphan_keys"),
-        )
-    )
-
-
-def _foreign_columns(fact: Table) -> list[str]:
-    return [parent.key for child, parent in FOREIGN_KEYS if child == fact]
 
+    def orphans(rows: DataFrame, keys: list[str]) -> DataFrame:
+        uses = rows.unpivot([], keys, "column_name", "code").where("code IS NOT NULL")
+        return uses.groupBy(uses.columns).count().join(known, uses.columns, "left_anti")
+
+    def summary(fact: Table) -> DataFrame:
+        parents = {parent.key: parent.name for child, parent in FOREIGN_KEYS if child == fact}
+        keys = list(parents)
+        found = report_frame(star.spark, [], "column_name string, count bigint")
+        if not orphans(star.occurrences(fact, keys), keys).isEmpty():
+            found = orphans(star.rows(fact), keys)
+        totals = found.groupBy("column_name").agg(
+            F.sum("count").alias("n_orphan_rows"), F.count("*").alias("n_orphan_keys")
+        )
+        declared = report_frame(
+            star.spark, parents.items(), "column_name string, parent_table string"
+        )
+        return declared.join(totals, "column_name", "left").fillna(0)
 
-def _key_uses(rows: DataFrame, fact: Table) -> DataFrame:
-    """The ``count`` of rows per foreign key column and code, for all such columns in one pass."""
-    return (
-        rows.unpivot([], _foreign_columns(fact), "column_name", "code")
-        .where("code IS NOT NULL")
-        .groupBy("column_name", "code")
-        .count()
-        .withColumn("table_name", F.lit(fact.name))
-    )
+    return star.per_table(FACTS, summary)
 
 
 def fact_grain(star: Star) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from herdlake.functions.numbers import whole_number
 from herdlake.functions.selection import Choice, chosen, matches, select_rows
 from herdlake.operators.numbering import number_rows
+from herdlake.operators.rows import stack_labelled
 from herdlake.plans.star import cleaning, dimensions
 from herdlake.plans.star.countries import CountryLabels, join_by_country
 from herdlake.schemas import (
@@ -23,7 +24,9 @@ from herdlake.schemas import (
     Sheet,
     Table,
 )
+from herdlake.session import run_each
 from herdlake.sources.raw import SheetFolder, Sheets
+from herdlake.sources.workspace import materialize
 
 
 class Star(ABC):
@@ -34,6 +37,8 @@ class Star(ABC):
     A selection maps fact columns to the wanted values; ``None`` leaves a column open.
     """
 
+    spark: SparkSession
+
     @abstractmethod
     def table(self, table: Table) -> DataFrame:
         """A whole dimension or fact, with its declared columns."""
@@ -46,6 +51,17 @@ class Star(ABC):
         """Some columns of ``rows``, for results that no copy can change: min, max, distinct."""
         return self.rows(fact, **selection).select(ROW_NO, *columns)
 
+    def per_table(
+        self, tables: Sequence[Table], report: Callable[[Table], DataFrame]
+    ) -> DataFrame:
+        """One report for each table, stacked under ``table_name``.
+
+        The reports run side by side and are stored. As a single plan they would have dozens of
+        stages, and the cluster would wait while Spark plans all the others again after each one.
+        """
+        stored = run_each(self.spark, lambda table: materialize(report(table)), tables)
+        return stack_labelled("table_name", {t.name: rows for t, rows in zip(tables, stored)})
+
     def latest_year(self, fact: Table, **selection: Choice) -> Column:
         """The greatest year among the selected rows, as a scalar subquery."""
         return self.occurrences(fact, ["year"], **selection).agg(F.max("year")).scalar()
@@ -68,7 +84,8 @@ class SheetStar(Star):
         DIM_VACCINE: dimensions.vaccine_dimension,
     }
 
-    def __init__(self, sheets: Sheets) -> None:
+    def __init__(self, spark: SparkSession, sheets: Sheets) -> None:
+        self.spark = spark
         self.sheets = sheets
         self._countries = CountryLabels(sheets)
 
@@ -104,6 +121,7 @@ class StoredStar(Star):
     """The star over tables that are already clean. A fact has either its id or a ``row_no``."""
 
     def __init__(self, tables: Mapping[Table, DataFrame]) -> None:
+        self.spark = next(iter(tables.values())).sparkSession
         self._tables = tables
 
     def table(self, table: Table) -> DataFrame:
@@ -116,7 +134,7 @@ class StoredStar(Star):
 
 def open_star(spark: SparkSession, data_dir: str) -> SheetStar:
     """The star over the raw sheets in a folder. Facts are cleaned when a result needs them."""
-    return SheetStar(SheetFolder(spark, data_dir))
+    return SheetStar(spark, SheetFolder(spark, data_dir))
 
 
 def _numbered(rows: DataFrame, fact: Table) -> DataFrame:

@@ -56,8 +56,10 @@ def test_the_missing_map_reads_each_sheet_once_in_compiled_code(plan):
     assert longest_method(plan("profile_missing_map", "codegen")) < JIT_LIMIT
 
 
-def test_ids_that_nobody_reads_are_not_computed(plan):
-    assert "in_block" not in plan("check_required_columns")
+def test_ids_that_nobody_reads_are_not_computed(spark, sample_dir):
+    fact = QUERIES["build_fact_coverage"](spark, sample_dir)
+    assert "Window" in physical_plan(fact)
+    assert "Window" not in physical_plan(fact.drop("coverage_id"))
 
 
 @pytest.mark.parametrize(
