@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ def block_of_row(bits: int = BLOCK_BITS) -> Column:
     return F.expr(f"shiftright({ROW_NO}, {bits}) AS block")
 
 
-def with_offsets(blocks: DataFrame) -> DataFrame:
-    """A prefix sum over one row per ``block``, each with its ``size``.
+def with_offsets(blocks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A prefix sum over one row per ``block``, each with its ``size``, within each ``by`` group.
 
     Adds ``offset``, the summed size of all lower blocks, and ``total``, that of all blocks. On the
     way up the tree, the first block under each node stands in for the node and carries its size,
@@ -29,7 +31,7 @@ def with_offsets(blocks: DataFrame) -> DataFrame:
     rows = blocks.withColumn("total", F.col("size"))
     for level, parent in enumerate(_PARENTS):
         siblings = f"PARTITION BY node_{level}"
-        node = f"struct({parent}, IF(total IS NULL, block, NULL))"
+        node = f"struct({', '.join([*by, parent])}, IF(total IS NULL, block, NULL))"
         before = f"sum(total) OVER ({siblings} ORDER BY block) - total"
         carried = f"IF(block = min(block) OVER ({siblings}), sum(total) OVER ({siblings}), NULL)"
         rows = rows.withColumn(f"node_{level}", F.expr(node))
