@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdlake.llm.exact_dedup import find_copies
+from herdlake.llm.jaccard_join import similarity_classes
 from herdlake.llm.packing import cut_pieces, pack_pieces
+from herdlake.llm.quality import classify_quality, trusted_by
+from herdlake.llm.repeats import remove_repeats
+from herdlake.llm.secret_scan import PATTERNS, RANDOM_KIND, find_secrets
+from herdlake.llm.sentence_pieces import encode_documents
 from herdlake.llm.sharding import assign_shards
 from herdlake.llm.support.corpus import read_table, whole_text
 from herdlake.llm.support.tokenizer import vocabulary_file
 from herdlake.llm.token_store import write_token_store
+from herdlake.llm.voronoi_search import quantise, top_inner_products
 from herdlake.sources.workspace import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 1024
 
 
@@ -26,12 +33,65 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dropout_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids under merge dropout, and whether they decode to it."""
+    encoded = encode_documents(read_table(spark, folder, "documents"), vocabulary_file(PIECE_MODEL))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "lossless", "ids")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in each document: counts by kind, and spans written as kind:start:end."""
+
+    def written(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+    def counted(kind: str) -> Column:
+        return F.expr(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}")
+
+    return find_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(counted(kind) for kind, *_ in PATTERNS),
+        F.sha2(written(f"filter(spans, s -> s.kind != '{RANDOM_KIND}')"), 256).alias("base_sha256"),
+        written("spans").alias("spans"),
+        counted(RANDOM_KIND),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur again, and what is left."""
+    return remove_repeats(read_table(spark, folder, "documents"), window=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product."""
+    vector = quantise(F.col("embedding"), scale=256).alias("vector")
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", vector)
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the copy that stays: the one with the largest id."""
     copies = find_copies(read_table(spark, folder, "documents"), keep="largest")
     return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, and whether it stays."""
+    trusted = trusted_by(read_table(spark, folder, "labels"))
+    return classify_quality(read_table(spark, folder, "documents"), trusted)
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents linked by a similarity of 0.9 or more on three-word shingles."""
+    return similarity_classes(read_table(spark, folder, "documents"), words=3, threshold=0.9)
+
+
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as bit-packed token ids, and describe each document as it reads back."""
     docs = read_table(spark, folder, "documents")

@@ -113,6 +113,18 @@ def decompress(payload: bytes, *types: type) -> list[np.ndarray]:
     widths = offsets_of([np.dtype(kind).itemsize for kind in types])
     planes = np.frombuffer(zstandard.decompress(payload), np.uint8).reshape(widths[-1], -1)
     return [
-        np.ascontiguousarray(planes[first:end].T).reshape(-1).view(kind)
+        planes[first:end].T.flatten().view(kind)
         for kind, first, end in zip(types, widths, widths[1:], strict=False)
     ]
+
+
+def serialize(batch: pa.RecordBatch) -> bytes:
+    """A batch of rows as one value to shuffle."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def deserialize(payload: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(payload).read_next_batch()
