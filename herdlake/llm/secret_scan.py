@@ -41,7 +41,8 @@ MASK = "[SECRET]"
 
 _TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 # Plain words and numbers, alone or strung together, are in no encoding.
-_PLAIN = re.compile(r"[+/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?:[+/_-]++|$))*+")
+_WORD = r"[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+|[A-Z]++|[0-9]++"
+_PLAIN = re.compile(rf"[+/_-]*+(?:(?:{_WORD})(?:[+/_-]++|$))*+")
 # P-values are counted on this grid, which makes the procedure a little more cautious.
 _P_GRID = np.logspace(-15, 0, 301)
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -152,7 +153,9 @@ def _tested_tokens(texts: pa.Array) -> Iterator[_Token]:
 
 def _count_p_values(batches: Batches) -> Iterator[Columns]:
     counts = Counter(
-        (*token.stratum, token.p_value) for batch in batches for token in _tested_tokens(batch["text"])
+        (*token.stratum, token.p_value) for batch in batches for token in _tested_tokens(
+            batch["text"]
+        )
     )
     if counts:
         yield *zip(*counts, strict=True), list(counts.values())
