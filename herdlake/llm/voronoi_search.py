@@ -1,10 +1,10 @@
 """Exact top-k search by inner product, as a Voronoi k-nearest-neighbour join (Lu and others, 2012).
 
-One extra coordinate puts all vectors on a sphere, where a higher inner product is a shorter distance.
-Queries and data are grouped by their nearest pivot. Each data cell is summarised by its few most
-central vectors, which tell every query a distance within which its k neighbours must lie. By the
-triangle inequality, a vector too close to its own pivot is then too far from a whole group of
-queries, and is not sent there. The pivots decide how much is pruned, never the result.
+One extra coordinate puts all vectors on a sphere, where a higher inner product is a shorter
+distance. Queries and data are grouped by their nearest pivot. Each data cell is summarised by its
+few most central vectors, which tell every query a distance within which its k neighbours must lie.
+By the triangle inequality, a vector too close to its own pivot is then too far from a whole group
+of queries, and is not sent there. The pivots decide how much is pruned, never the result.
 """
 
 from __future__ import annotations
@@ -57,14 +57,16 @@ def top_inner_products(
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's best ``k`` vectors.
 
     Both tables have a ``vec_id`` and an integer array ``vector``. A query never finds its own id,
-    and ties go to the smaller id. Shorter vectors count as padded with zeros. A row takes no part if
-    its id, its vector or a component is null, or if its scores might not fit 64 bits. Where rows
+    and ties go to the smaller id. Shorter vectors count as padded with zeros. A row takes no part
+    if its id, its vector or a component is null, or if its scores might not fit 64 bits. Where rows
     share an id, a pair of ids counts once, with its best score.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, vectors = _usable(queries), store(_usable(vectors))
-    count, dimensions, top = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max("square")).first()
+    count, dimensions, top = vectors.agg(
+        F.count("*"), F.max(F.size("vector")), F.max("square")
+    ).first()
     if not count:
         return _best(vectors.sparkSession.createDataFrame([], _NEIGHBOURS), k)
 
@@ -85,7 +87,11 @@ def top_inner_products(
     splits = np.ceil(np.bincount(group_of, in_cell) / queries_per_task).astype(int).tolist()
     splits, stripes = F.get(F.lit(splits), F.col("group")), F.lit(-(-count // vectors_per_task))
     asking = queries.withColumn("group", F.get(F.lit(group_of.tolist()), F.col("cell")))
-    needed = map_batches(vectors, partial(_replicate, least=least), "vec_id long, vector array<long>, groups array<int>")
+    needed = map_batches(
+        vectors,
+        partial(_replicate, least=least),
+        "vec_id long, vector array<long>, groups array<int>",
+    )
     needed = needed.withColumn("group", F.explode("groups"))
     tasks = _seat(asking, _one_of(splits), _all_of(stripes), True).union(
         _seat(needed, _all_of(splits), _one_of(stripes), False)
@@ -107,7 +113,9 @@ class _Space:
         values, offsets = arrays.list_view(vectors)
         lengths = np.minimum(np.diff(offsets), self.dimensions)
         matrix = np.zeros((len(lengths), self.dimensions), np.int64)
-        matrix[np.arange(self.dimensions) < lengths[:, None]] = values[arrays.ranges(offsets[:-1], lengths)]
+        matrix[np.arange(self.dimensions) < lengths[:, None]] = values[
+            arrays.ranges(offsets[:-1], lengths)
+        ]
         return matrix
 
     def lift(self, vectors: pa.Array, are_queries: bool = False) -> np.ndarray:
@@ -133,7 +141,9 @@ def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _in_parts(batches: Batches) -> Batches:
     for batch in batches:
-        yield from (batch.slice(at, _ROWS_AT_A_TIME) for at in range(0, len(batch), _ROWS_AT_A_TIME))
+        yield from (
+            batch.slice(at, _ROWS_AT_A_TIME) for at in range(0, len(batch), _ROWS_AT_A_TIME)
+        )
 
 
 def _choose_pivots(vectors: DataFrame, space: _Space, wanted: int) -> np.ndarray:
@@ -148,14 +158,16 @@ def _choose_pivots(vectors: DataFrame, space: _Space, wanted: int) -> np.ndarray
     return pivots
 
 
-def _place(batches: Batches, space: _Space, pivots: np.ndarray, are_queries: bool) -> Iterator[Columns]:
+def _place(
+    batches: Batches, space: _Space, pivots: np.ndarray, are_queries: bool
+) -> Iterator[Columns]:
     for batch in _in_parts(batches):
         distances = _distances(space.lift(batch["vector"], are_queries), pivots)
         yield batch["vec_id"], batch["vector"], distances.argmin(axis=1), distances.min(axis=1)
 
 
 def _summaries(vectors: DataFrame, k: int) -> pa.Table:
-    """The ``k + 1`` vectors nearest to each pivot. Spark picks them in each task before the shuffle."""
+    """The ``k + 1`` vectors nearest to each pivot, picked in each task before the shuffle."""
     nearest = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "vec_id"))
     central = vectors.withColumn("place", nearest).where(F.col("place") <= k + 1)
     table = central.select("vec_id", "vector").toArrow()
@@ -176,9 +188,14 @@ def _group_cells(pivots: np.ndarray, queries: np.ndarray, queries_per_task: int)
 
 
 def _least_distances(
-    queries: DataFrame, summaries: pa.Table, space: _Space, pivots: np.ndarray, group_of: np.ndarray, k: int
+    queries: DataFrame,
+    summaries: pa.Table,
+    space: _Space,
+    pivots: np.ndarray,
+    group_of: np.ndarray,
+    k: int,
 ) -> np.ndarray:
-    """For each group of queries and data cell, how far from its pivot a vector must be to matter."""
+    """Per group of queries and data cell, how far from its pivot a vector must be to matter."""
     central_ids = summaries["vec_id"].to_numpy()
     central = space.lift(summaries["vector"].combine_chunks())
     shape = (group_of.max() + 1, len(pivots))
@@ -190,7 +207,9 @@ def _least_distances(
             known = _distances(points, central)
             known[batch["vec_id"].to_numpy()[:, None] == central_ids] = np.inf
             reach = np.partition(known, k - 1)[:, [k - 1]] if k <= len(central) else np.inf
-            np.minimum.at(least, group_of[batch["cell"]], _distances(points, pivots) - reach - _SLACK)
+            np.minimum.at(
+                least, group_of[batch["cell"]], _distances(points, pivots) - reach - _SLACK
+            )
         group, cell = np.nonzero(least < np.inf)
         yield group, cell, least[group, cell]
 
@@ -218,7 +237,9 @@ def _all_of(parts: Column) -> Column:
 
 def _seat(rows: DataFrame, split: Column, stripe: Column, is_query: bool) -> DataFrame:
     side = F.lit(is_query).alias("is_query")
-    return rows.select("group", split.alias("split"), stripe.alias("stripe"), side, "vec_id", "vector")
+    return rows.select(
+        "group", split.alias("split"), stripe.alias("stripe"), side, "vec_id", "vector"
+    )
 
 
 def _solve(task: pa.Table, space: _Space, k: int) -> pa.Table:
@@ -240,7 +261,9 @@ def _solve(task: pa.Table, space: _Space, k: int) -> pa.Table:
         scores = matrix[rows] @ data
         if len(data_ids) < data.shape[1]:
             scores = np.maximum.reduceat(scores, firsts, axis=1)
-        for query_id, own, floor in zip(ids[rows], scores, np.partition(scores, beaten)[:, beaten], strict=True):
+        for query_id, own, floor in zip(
+            ids[rows], scores, np.partition(scores, beaten)[:, beaten], strict=True
+        ):
             best = np.flatnonzero((own >= floor) & (data_ids != query_id))
             best = best[np.argsort(-own[best], kind="stable")[:k]]
             found.append([np.full(len(best), query_id), data_ids[best], own[best].astype(np.int64)])
@@ -249,4 +272,6 @@ def _solve(task: pa.Table, space: _Space, k: int) -> pa.Table:
 
 def _best(neighbours: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return neighbours.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    by_pair = neighbours.repartition("query_id").groupBy("query_id", "vec_id")
+    ranked = by_pair.agg(F.max("score").alias("score")).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
