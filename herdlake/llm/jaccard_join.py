@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles, by prefix filters under several global orders.
 
-The method is that of Rong and others (2013). Sets that are similar enough share a prefix token under
-every order of the tokens. Candidates come from an index on the order of rarity, must pass the same
-test under further, hashed orders, and only then are verified.
+The method is that of Rong and others (2013). Sets that are similar enough share a prefix token
+under every order of the tokens. Candidates come from an index on the order of rarity, must pass the
+same test under further, hashed orders, and only then are verified.
 
 Pairs never become rows. Documents with the same anchor shingle form a *family*, the index pairs up
 families, and each meeting of families is cut into *tiles* of bounded size that one task compares as
@@ -12,7 +12,7 @@ up in one component form a *settled* family, whose members need no more comparin
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -37,6 +37,9 @@ TILE_SHINGLES = 1 << 17
 _LEAST_WEIGHT = 256
 _MATRIX_CELLS = 1 << 22
 
+# What is kept of a tile's links, given the tile and the rows of each link's host and guest.
+_Summary = Callable[[pa.Table, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 def similarity_classes(
     docs: DataFrame,
@@ -49,7 +52,7 @@ def similarity_classes(
 
     Words are split at ASCII white space, with A to Z lower-cased. A text with fewer than ``words``
     words has them all as its one shingle; one without words links to nothing. Two documents link if
-    their similarity is at least the threshold. Rows that share an id are one node, reported for each.
+    their similarity is at least the threshold. Rows that share an id are one node.
     """
     join = _Join(words, threshold, orders, tile_shingles)
     sets = join.sets_of(docs)
@@ -59,27 +62,35 @@ def similarity_classes(
         labels = connected_components(join.links_to_samples(members.where("slices > 1")))
         members = join.sized(join.regrouped(sets, labels))
         known = labels.toDF("a", "b")
-    labels = connected_components(join.links(members, every_link=False).select("a", "b").union(known))
+    labels = connected_components(join.compare_all(members, _spanning_links).union(known))
     return sets.join(labels, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
-def similar_pairs(
+def count_links(
     docs: DataFrame,
     words: int = WORDS,
     threshold: float = THRESHOLD,
     orders: int = ORDERS,
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
-    """Every link as ids ``a`` < ``b``. For inspection: n near copies give n(n-1)/2 rows."""
+    """Each ``doc_id`` and ``n_links``, the number of other documents that it links to.
+
+    Pairs are counted inside the tiles. Still, no family can be settled here, so the time for a
+    crowd of near copies grows with its square. Rows that share an id add up their links to other
+    ids.
+    """
     join = _Join(words, threshold, orders, tile_shingles)
-    members = join.sized(_members(join.sets_of(docs), F.col("anchor"), settled=F.lit(False)))
-    links = join.links(members, every_link=True)
-    return links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    sets = join.sets_of(docs)
+    members = join.sized(_members(sets, F.col("anchor"), settled=F.lit(False)))
+    counts = sets.selectExpr("doc_id", "0L AS n").union(join.compare_all(members, _link_counts))
+    return counts.groupBy("doc_id").agg(F.sum("n").alias("n_links"))
 
 
-def drop_near_copies(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """The document with the smallest id of each similarity class, with all its columns."""
     classes = similarity_classes(docs, words, threshold)
     return without_ids(docs, classes.where("component_id != doc_id"))
@@ -136,19 +147,20 @@ class _Join:
         hosts = _seat(crowded, host, _slice_of("slices"), F.lit(0), is_host=True)
         sample = crowded.where(_slice_of("slices") == 0)
         guests = _seat(sample, host, _every("slices"), F.lit(0), is_host=False)
-        return self._compare(hosts.union(guests), every_link=False)
+        return self._compare(hosts.union(guests), _spanning_links)
 
     def regrouped(self, sets: DataFrame, labels: DataFrame) -> DataFrame:
         """Members again, with every large component as a settled family."""
         salted = labels.select("*", salt_from("doc_id"))
         sizes = salted.groupBy("component_id").agg(F.count("*").alias("size"), salts_seen())
-        sets = sets.join(join_groups(salted, sizes, ["component_id"]).drop("salt"), "doc_id", "left")
+        sized = join_groups(salted, sizes, ["component_id"]).drop("salt")
+        sets = sets.join(sized, "doc_id", "left")
         mass = F.col("size") * F.greatest("n_shared", F.lit(_LEAST_WEIGHT))
         settled = F.coalesce(mass > self.tile_shingles // 2, F.lit(False))
         name = F.when(settled, F.col("component_id")).otherwise(F.col("anchor"))
         return _members(sets, name, settled)
 
-    def links(self, members: DataFrame, every_link: bool) -> DataFrame:
+    def compare_all(self, members: DataFrame, summary: _Summary) -> DataFrame:
         """Compare all families that share a prefix shingle, and each unsettled one with itself.
 
         The heavier family is the host. All its guests share tiles, so that a large family is not
@@ -180,31 +192,45 @@ class _Join:
         hosts = members.join(store(hosting), "family")
         guests = members.join(invitations, "family")
         hosts = _seat(hosts, F.col("family"), _slice_of("slices"), _every("guest_slices"), True)
-        guests = _seat(guests, F.col("host"), _every("host_slices"), _slice_of("guest_slices"), False)
-        return self._compare(hosts.union(guests), every_link)
+        guests = _seat(
+            guests, F.col("host"), _every("host_slices"), _slice_of("guest_slices"), False
+        )
+        return self._compare(hosts.union(guests), summary)
 
     def _slices(self, mass: Column) -> Column:
         return F.ceil(mass / self.tile_shingles)
 
-    def _compare(self, seated: DataFrame, every_link: bool) -> DataFrame:
+    def _compare(self, seated: DataFrame, summary: _Summary) -> DataFrame:
         def compare(tile: pa.Table) -> pa.Table:
-            a, b = _tile_links(tile, self.ratio, self.orders)
-            if not every_link:
-                a, b = smallest_reachable(a, b)
+            a, b = summary(tile, *_tile_links(tile, self.ratio, self.orders))
             return pa.table({"a": a, "b": b})
 
         return seated.groupBy("host", "row", "column").applyInArrow(compare, "a long, b long")
 
 
-def _seat(members: DataFrame, host: Column, row: Column, column: Column, is_host: bool) -> DataFrame:
+def _seat(
+    members: DataFrame, host: Column, row: Column, column: Column, is_host: bool
+) -> DataFrame:
     """Members with the tile that they go to, and their side of it."""
     tile = [host.alias("host"), row.alias("row"), column.alias("column")]
-    side = F.lit(is_host).alias("is_host")
-    return members.select(*tile, side, "doc_id", "n_shingles", "prefix", "shared")
+    side = [F.lit(is_host).alias("is_host"), (F.col("family") != host).alias("is_visitor")]
+    return members.select(*tile, *side, "doc_id", "n_shingles", "prefix", "shared")
+
+
+def _spanning_links(tile: pa.Table, hosts: np.ndarray, guests: np.ndarray) -> tuple:
+    """At most one link per document, connecting all that the tile's links connect."""
+    ids = tile["doc_id"].to_numpy()
+    return smallest_reachable(ids[hosts], ids[guests])
+
+
+def _link_counts(tile: pa.Table, hosts: np.ndarray, guests: np.ndarray) -> tuple:
+    """Links per document. Two of one family meet twice, so each counts the link as the host."""
+    ends = np.concatenate([hosts, guests[tile["is_visitor"].to_numpy()[guests]]])
+    return np.unique(tile["doc_id"].to_numpy()[ends], return_counts=True)
 
 
 def _tile_links(tile: pa.Table, ratio: Fraction, orders: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the linked pairs of a host and a guest."""
+    """The rows of the host and of the guest of every link."""
     is_host, ids, sizes, prefix = (
         tile[name].to_numpy() for name in ("is_host", "doc_id", "n_shingles", "prefix")
     )
@@ -212,8 +238,10 @@ def _tile_links(tile: pa.Table, ratio: Fraction, orders: int) -> tuple[np.ndarra
     lengths = np.diff(offsets)
     doc = arrays.owners(lengths)
     hosts, guests = np.ix_(is_host, ~is_host)
-    smaller, larger = np.minimum(sizes[hosts], sizes[guests]), np.maximum(sizes[hosts], sizes[guests])
-    candidates = (ids[hosts] != ids[guests]) & (smaller * ratio.denominator >= larger * ratio.numerator)
+    smaller = np.minimum(sizes[hosts], sizes[guests])
+    larger = np.maximum(sizes[hosts], sizes[guests])
+    candidates = smaller * ratio.denominator >= larger * ratio.numerator
+    candidates &= ids[hosts] != ids[guests]
 
     in_prefix = arrays.ranges(offsets[:-1], prefix)
     for ordered in _global_orders(shingles, doc, orders):
@@ -226,7 +254,7 @@ def _tile_links(tile: pa.Table, ratio: Fraction, orders: int) -> tuple[np.ndarra
     common = _overlaps(shingles[wanted[doc]], doc[wanted[doc]], is_host)
     similar = common * ratio.denominator >= (smaller + larger - common) * ratio.numerator
     host, guest = np.nonzero(candidates & similar)
-    return ids[is_host][host], ids[~is_host][guest]
+    return hosts[host, 0], guests[0, guest]
 
 
 def _global_orders(shingles: np.ndarray, doc: np.ndarray, orders: int) -> Iterator[np.ndarray]:
