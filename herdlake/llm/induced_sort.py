@@ -7,7 +7,8 @@ rising sweep induces the order of the L suffixes and a falling sweep that of the
 tuple in the queue carries the length of the prefix that it shares with the tuple before it. The
 valleys themselves are sorted by recursion on a text of at most half the length.
 
-Every array comes from a ``Spill`` and is worked on in blocks, so memory does not grow with the text.
+Every array comes from a ``Spill`` and is worked on in blocks, so memory does not grow with the
+text.
 """
 
 from __future__ import annotations
@@ -55,7 +56,9 @@ def _sort_valleys(text: _Text, cap: int) -> Iterator[Sorted]:
     # Equal names stand for equal stretches of text. The first unequal ones may still begin alike.
     for part in spill.blocks(len(valleys)):
         own, before = _with_previous(order, part)
-        after_own, after_before = valleys[own + shared_names[part]], valleys[before + shared_names[part]]
+        after_own, after_before = valleys[own + shared_names[part]], valleys[
+            before + shared_names[part]
+        ]
         known = np.minimum(after_own - valleys[own], cap)
         yield valleys[own], known + _match(text.symbols, after_own, after_before, cap - known)
 
@@ -64,7 +67,9 @@ def _name_valleys(text: _Text) -> tuple[np.ndarray, np.ndarray, int]:
     """Sort the stretches from each valley to the next: their order, ranks, and number of ranks."""
     spill, valleys = text.spill, text.valleys
     order, names = spill.zeros(len(valleys), _INDEX), spill.zeros(len(valleys), _INDEX)
-    unsorted = ((valleys[part], np.zeros_like(valleys[part])) for part in spill.blocks(len(valleys)))
+    unsorted = (
+        (valleys[part], np.zeros_like(valleys[part])) for part in spill.blocks(len(valleys))
+    )
     end = len(valleys)
     for positions, _ in text.induce(unsorted, cap=0):
         numbers = text.valley_number[positions]
@@ -188,7 +193,9 @@ class _Text:
             ends = np.append(np.flatnonzero(is_end), len(own) + self.run[part.stop] - 1)
             rises = np.append((own < following)[is_end], self.is_s[part.stop])
             next_end = offsets_of(is_end)[:-1]
-            self.is_s[part], self.run[part] = rises[next_end], ends[next_end] + 1 - np.arange(len(own))
+            self.is_s[part], self.run[part] = (
+                rises[next_end], ends[next_end] + 1 - np.arange(len(own))
+            )
 
     def _number_buckets(self) -> None:
         """Of one symbol, L suffixes come first, by rising run, and S suffixes by falling run."""
@@ -231,7 +238,9 @@ class _SharedLengths:
         self._last_rank_of_length = np.full(cap + 1, -1)
         self._last_bucket, self._last_position = -1, len(text.symbols) - 1
 
-    def of_popped(self, buckets: np.ndarray, positions: np.ndarray, carried: np.ndarray) -> np.ndarray:
+    def of_popped(
+        self, buckets: np.ndarray, positions: np.ndarray, carried: np.ndarray
+    ) -> np.ndarray:
         """The first suffix of a bucket shares at most a run with the last of the one before."""
         symbols, run = self._text.symbols, self._text.run
         firsts = np.flatnonzero(buckets != np.concatenate([[self._last_bucket], buckets[:-1]]))

@@ -19,7 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.llm.support import arrays
-from herdlake.llm.support.execution import Columns, map_blocks, map_groups, shuffle_partitions, store
+from herdlake.llm.support.execution import (
+    Columns,
+    map_blocks,
+    map_groups,
+    shuffle_partitions,
+    store,
+)
 from herdlake.llm.word_classes import EDGE, TOKEN_BITS, Vocabulary, fit_vocabulary
 
 ORDER = 3
@@ -89,7 +95,9 @@ class LanguageModel:
         The latter is the mean cost in nats of the words and of the end of the text.
         """
         schema = "shard long, replica int, block long, payload binary"
-        asked = map_blocks(docs, partial(_ask, layout=self.layout), schema, _BLOCK_BYTES, _BLOCK_ROWS)
+        asked = map_blocks(
+            docs, partial(_ask, layout=self.layout), schema, _BLOCK_BYTES, _BLOCK_ROWS
+        )
         served = self.counts.selectExpr(
             "shard", "explode(sequence(0, replicas - 1)) AS replica", "-1L AS block", "payload"
         )
@@ -186,7 +194,9 @@ def _rare_counts(counts: np.ndarray) -> np.ndarray:
 
 def _summed(rows: DataFrame, column: str, length: int) -> np.ndarray:
     totals = np.zeros(length, np.int64)
-    for at, total in rows.select(F.posexplode(column)).where("col > 0").groupBy("pos").sum("col").collect():
+    for at, total in rows.select(
+        F.posexplode(column)
+    ).where("col > 0").groupBy("pos").sum("col").collect():
         totals[at] = total
     return totals
 
@@ -242,7 +252,9 @@ def _ask(block: int, batch: pa.RecordBatch, layout: _Layout) -> Iterator[Columns
     # A word that is known only by its shape also pays for being one of many.
     choice = _units(1 / layout.vocabulary.members)[grams & _WORD]
     own = batch.drop_columns("text").append_column("n_words", pa.array(lengths - 1))
-    own = own.append_column("cost", pa.array(np.add.reduceat(choice, arrays.offsets_of(lengths)[:-1])))
+    own = own.append_column(
+        "cost", pa.array(np.add.reduceat(choice, arrays.offsets_of(lengths)[:-1]))
+    )
     rows = [(~block, 0, block, arrays.serialize(own))]
 
     order = np.argsort(layout.nearest(grams), kind="stable")
@@ -262,7 +274,9 @@ def _answer(
         payload = row["payload"]
         if row["block"] < 0:
             orders = _all_orders(_unpack(payload), len(discounts))
-            levels = [_Level(*counts, own) for counts, own in zip(orders, discounts[1:], strict=True)]
+            levels = [
+                _Level(*counts, own) for counts, own in zip(orders, discounts[1:], strict=True)
+            ]
             continue
         # A negative shard is a block's message to itself.
         if key[0] >= 0:

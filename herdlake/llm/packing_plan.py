@@ -73,7 +73,7 @@ def dearest_configuration(prices: np.ndarray) -> Configuration:
 
 
 def _best_sums(values: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
-    """The first ``count`` terms of the max-plus convolution in which all of ``others`` takes part."""
+    """The first ``count`` terms of the max-plus convolution that use all of ``others``."""
     windows = as_strided(values, (len(others), count), values.strides * 2)
     return (windows + others[::-1, None]).max(axis=0)
 

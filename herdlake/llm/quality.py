@@ -38,7 +38,8 @@ def classify_quality(
 
     ``trusted`` holds the ids of good documents; all of them are used. A null ``lang`` is a language
     of its own. A text without words is never kept. If no trusted document is held out there is no
-    limit, and every other text is kept. A repeated row is judged, and if trusted counted, each time.
+    limit, and every other text is kept. A repeated row is judged, and if trusted counted, each
+    time.
     """
     texts = texts_of(docs, F.col("lang").cast("string").alias("lang"))
     trusted = identified(trusted)

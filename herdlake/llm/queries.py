@@ -29,7 +29,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
     placed = assign_shards(read_table(spark, folder, "documents"), shards=8, carry=[checksum])
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
@@ -43,7 +49,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in each document: counts by kind, and spans written as kind:start:end."""
 
     def written(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+        return F.expr(
+            f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+        )
 
     def counted(kind: str) -> Column:
         return F.expr(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}")

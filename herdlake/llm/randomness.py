@@ -53,7 +53,9 @@ def battery(tokens: list[str], encoding: str) -> np.ndarray:
 def _uniformity(cells: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Pearson's test, with the Wilson-Hilferty approximation of its tail."""
     shape = (len(lengths), len(weights))
-    seen = np.bincount(owners(lengths) * shape[1] + cells, minlength=math.prod(shape)).reshape(shape)
+    seen = (
+        np.bincount(owners(lengths) * shape[1] + cells, minlength=math.prod(shape)).reshape(shape)
+    )
     expected = np.outer(lengths, weights / weights.sum())
     freedom = len(weights) - 1
     ratio = ((seen - expected) ** 2 / expected).sum(axis=1) / freedom

@@ -1,8 +1,8 @@
 """Removing passages that occur more than once in a corpus, with sharded suffix arrays.
 
 A *window* is a string of the given number of bytes. Equal windows must meet in one suffix array, so
-each is routed by its *anchor*: that of its shorter substrings which has the lowest hash. Neighbouring
-windows mostly agree on it and travel together as a *stretch*. Routing loses nothing:
+each is routed by its *anchor*: that of its shorter substrings which has the lowest hash.
+Neighbouring windows mostly agree on it and travel together as a *stretch*. Routing loses nothing:
 
 - A stretch whose anchor is seen nowhere else has no repeated window, and stays where it is.
 - Identical stretches are counted before the shuffle, and only one of them travels.
@@ -63,7 +63,9 @@ def remove_repeats(
     spill = spill or Spill(mounted_spill_folder(docs.sparkSession))
     anchor_lengths = sorted({(window + 1) // 2, window - window // 8, window})
     repeated = store(_repeated_windows(texts, window, anchor_lengths, shard_bytes, spill))
-    by_text = repeated.groupBy("key").agg(F.expr("sort_array(collect_list(array(first, count))) AS at"))
+    by_text = repeated.groupBy("key").agg(
+        F.expr("sort_array(collect_list(array(first, count))) AS at")
+    )
     return map_batches(
         texts.join(by_text, "key", "left").selectExpr("key.doc_id", "content", "flatten(at) AS at"),
         partial(_cut_out, window=window),
@@ -108,7 +110,9 @@ def _repeated_windows(
         )
     )
 
-    shards = rivals.where("NOT crowded").repartition(shuffle_partitions(texts.sparkSession), "anchor")
+    shards = rivals.where("NOT crowded").repartition(
+        shuffle_partitions(texts.sparkSession), "anchor"
+    )
     within = map_batches(
         shards.sortWithinPartitions("anchor"),
         partial(_sort_shards, window=window, shard_bytes=shard_bytes, spill=spill),
@@ -116,7 +120,9 @@ def _repeated_windows(
     )
     crowd = rivals.where("crowded").select("key", "content")
     if not crowd.isEmpty():
-        within = within.union(_repeated_windows(crowd, window, anchor_lengths[1:], shard_bytes, spill))
+        within = within.union(
+            _repeated_windows(crowd, window, anchor_lengths[1:], shard_bytes, spill)
+        )
     return found.union(within.selectExpr("key.key", "key.first + first", "count"))
 
 
@@ -133,11 +139,15 @@ def _stretches(batches: Batches, window: int, anchor_length: int) -> Iterator[Co
         data, offsets = arrays.byte_view(batch["content"])
         for start in range(0, len(data) - window + 1, _SLICE_BYTES):
             part = data[start : start + _SLICE_BYTES + window - 1]
-            text, first, count, anchor, sightings = _cut(part, offsets - start, window, anchor_length)
+            text, first, count, anchor, sightings = _cut(
+                part, offsets - start, window, anchor_length
+            )
             content = part.data
             digests = [
                 hashlib.sha256(content[begin:end]).digest()[:16]
-                for begin, end in zip(first.tolist(), (first + count + window - 1).tolist(), strict=True)
+                for begin, end in zip(
+                    first.tolist(), (first + count + window - 1).tolist(), strict=True
+                )
             ]
             in_text = start + first - offsets[text]
             yield batch["key"].take(text), in_text, count, anchor.view(np.int64), sightings, digests
@@ -165,7 +175,9 @@ def _cut(data: np.ndarray, offsets: np.ndarray, window: int, anchor_length: int)
 
     # In periodic text the same anchor follows itself; such runs are joined, up to a bounded length.
     starts, lengths = arrays.runs(text, anchor)
-    starts, sightings = arrays.runs(text, anchor, (first - np.repeat(first[starts], lengths)) // choices)
+    starts, sightings = arrays.runs(
+        text, anchor, (first - np.repeat(first[starts], lengths)) // choices
+    )
     return text[starts], first[starts], np.add.reduceat(count, starts), anchor[starts], sightings
 
 
@@ -201,7 +213,9 @@ def _fetch(batches: Batches, window: int) -> Iterator[Columns]:
         yield origin, contents, anchor, crowded
 
 
-def _sort_shards(batches: Batches, window: int, shard_bytes: int, spill: Spill) -> Iterator[Columns]:
+def _sort_shards(
+    batches: Batches, window: int, shard_bytes: int, spill: Spill
+) -> Iterator[Columns]:
     """Gather the stretches of whole anchors into shards, and find the repeats in each."""
     shard, last_anchor = _Shard(spill), None
     for batch in arrays.slices(batches, "content", spill.block):
@@ -243,13 +257,17 @@ class _Shard:
             return
         is_repeated = self._spill.zeros(self.length + 1, bool)
         previous = self.length
-        for positions, shared in sort_suffixes(self._symbols[: self.length + 1], window, self._spill):
+        for positions, shared in sort_suffixes(
+            self._symbols[: self.length + 1], window, self._spill
+        ):
             equal = shared == window
             is_repeated[positions[equal]] = True
             is_repeated[np.append(previous, positions[:-1])[equal]] = True
             previous = positions[-1]
 
-        keys, offsets = pa.concat_arrays(self._keys), arrays.offsets_of(np.concatenate(self._lengths))
+        keys, offsets = pa.concat_arrays(self._keys), arrays.offsets_of(
+            np.concatenate(self._lengths)
+        )
         for part in self._spill.blocks(self.length):
             starts = part.start + np.flatnonzero(is_repeated[part])
             stretch = offsets.searchsorted(starts, "right") - 1
@@ -273,7 +291,9 @@ def _cut_out(batches: Batches, window: int) -> Iterator[Columns]:
         lengths = np.diff(np.stack([starts, ends], axis=1).reshape(-1), prepend=0, append=len(data))
         kept = data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
         bounds = text.searchsorted(np.arange(len(offsets)))
-        spans = pa.StructArray.from_arrays([starts - offsets[text], ends - offsets[text]], ["start", "end"])
+        spans = pa.StructArray.from_arrays(
+            [starts - offsets[text], ends - offsets[text]], ["start", "end"]
+        )
         yield (
             batch["doc_id"],
             np.diff(offsets),

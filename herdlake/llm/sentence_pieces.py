@@ -1,9 +1,10 @@
 """SentencePiece encoding with seeded merge dropout (Provilkov and others, 2020), and decoding.
 
 A merge-type model joins neighbouring pieces from an agenda, best score first and leftmost on a tie.
-With dropout, a candidate that comes off the agenda is skipped when a hash of the seed, the document,
-the position and the piece falls below the dropout rate. Each seed thus gives another segmentation,
-and the same seed always the same one, however the rows are partitioned or tasks retried.
+With dropout, a candidate that comes off the agenda is skipped when a hash of the seed, the
+document, the position and the piece falls below the dropout rate. Each seed thus gives another
+segmentation, and the same seed always the same one, however the rows are partitioned or tasks
+retried.
 """
 
 from __future__ import annotations
@@ -89,9 +90,13 @@ class PieceModel:
         model = SentencePieceProcessor(model_file=path)
         names = model.id_to_piece(list(range(len(model))))
         self._unknown = model.unk_id()
-        self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
+        self._byte_ids = np.array(
+            [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32
+        )
         probe = " ﬁ  A\n"
-        if len(names) > _PIECE or model.decode(model.encode(probe)) != probe or self._unknown in self._byte_ids:
+        if len(names) > _PIECE or model.decode(
+            model.encode(probe)
+        ) != probe or self._unknown in self._byte_ids:
             raise ValueError(f"{path} is not a lossless model with byte fallback")
         self._prefix = "".join(model.encode("a", out_type=str))[:-1].replace(_SPACE_MARK, " ")
 
@@ -108,7 +113,9 @@ class PieceModel:
         for name in filter(lambda name: len(name) == 1, pieces):
             self._char_ids[ord(name)] = pieces[name]
 
-        _, ranks = np.unique([-model.get_score(piece) for piece in range(len(names))], return_inverse=True)
+        _, ranks = np.unique(
+            [-model.get_score(piece) for piece in range(len(names))], return_inverse=True
+        )
         merges, self._joinable = {}, np.zeros(1 << _SLOT_BITS, bool)
         neighbours = set()
         for name, piece in pieces.items():
@@ -146,7 +153,9 @@ class PieceModel:
         ids = np.full(len(data), _ABSORBED, np.int32)
         ids[is_lead] = symbols
         spelled = np.flatnonzero(ids == self._unknown)
-        spelled = arrays.ranges(spelled, np.searchsorted([0, 0xC0, 0xE0, 0xF0], data[spelled], "right"))
+        spelled = arrays.ranges(
+            spelled, np.searchsorted([0, 0xC0, 0xE0, 0xF0], data[spelled], "right")
+        )
         ids[spelled] = self._byte_ids[data[spelled]]
         kept = np.flatnonzero(ids != _ABSORBED)
         return arrays.list_array(ids[kept], kept.searchsorted(byte_offsets))
@@ -160,9 +169,14 @@ class PieceModel:
         return pa.array([text.removeprefix(self._prefix.encode()) for text in texts], pa.binary())
 
     def _merge_words(
-        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float
+        self,
+        symbols: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        keys: np.ndarray,
+        dropout: float,
     ) -> None:
-        """Work off the agendas of many words at once: a column each, between two rows of padding."""
+        """Work off the agendas of many words at once: a column each, between rows of padding."""
         words = len(starts)
         rows = np.arange(lengths.max() + 2)[:, None]
         is_char = (rows > 0) & (rows <= lengths)
@@ -216,7 +230,9 @@ class _MergeTable:
         self._merges = merges
         self._pairs = np.array([*sorted(merges), _NO_MERGE])
         self._entries = np.array([*map(merges.get, self._pairs[:-1].tolist()), _NO_MERGE])
-        slots, first, sharing = np.unique(_slots(self._pairs), return_index=True, return_counts=True)
+        slots, first, sharing = np.unique(
+            _slots(self._pairs), return_index=True, return_counts=True
+        )
         self._index = np.zeros(1 << _SLOT_BITS, np.int32)
         self._index[slots] = np.where(sharing > 1, -1, first)
 
@@ -245,6 +261,8 @@ def _position_and_piece(entry):
     return entry >> _PIECE_BITS & (1 << _POSITION_BITS) - 1, entry & _PIECE
 
 
-def _is_skipped(keyed_positions: np.ndarray, pieces: np.ndarray | int, dropout: float) -> np.ndarray:
+def _is_skipped(
+    keyed_positions: np.ndarray, pieces: np.ndarray | int, dropout: float
+) -> np.ndarray:
     draws = arrays.scramble(keyed_positions ^ pieces << 64 - _PIECE_BITS - 1)
     return draws >> 32 < round(dropout * 2**32)

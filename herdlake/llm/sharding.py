@@ -44,9 +44,9 @@ def assign_shards(
     """Return ``doc_id``, ``size``, the ``carry`` columns, ``shard`` and ``slot``.
 
     No other cut of the ordered groups has a smaller largest shard. Slots number a shard's rows from
-    0 in id order. By default a row's size is its text's bytes plus one, and equal texts are a group.
-    A null or smaller size counts as 1, and the rows with a null group are one group. A repeated row
-    gets a slot each time. With fewer groups than shards, the last shards stay empty.
+    0 in id order. By default a row's size is its text's bytes plus one, and equal texts are a
+    group. A null or smaller size counts as 1, and the rows with a null group are one group. A
+    repeated row gets a slot each time. With fewer groups than shards, the last shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

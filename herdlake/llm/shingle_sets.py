@@ -5,7 +5,8 @@ shingles once to the shard that counts it, so even a shingle that all documents
 Shards answer only for shingles that several documents hold. The others can be in no intersection,
 and are just counted.
 
-A shingle is known by a 52-bit hash. Two of a 20,000-word text collide once in 20 million such texts.
+A shingle is known by a 52-bit hash. Two of a 20,000-word text collide once in 20 million such
+texts.
 """
 
 from __future__ import annotations
@@ -119,7 +120,9 @@ def _answer(key: tuple[int], messages: Iterator[dict]) -> Iterator[Columns]:
     shared = np.flatnonzero(classes)
     answers = [
         (key[0], block, _pack(shingles[own], notes[own], classes[own]), None)
-        for block, own in zip(blocks, np.split(shared, shared.searchsorted(offsets[1:-1])), strict=True)
+        for block, own in zip(
+            blocks, np.split(shared, shared.searchsorted(offsets[1:-1])), strict=True
+        )
         if len(own)
     ]
     if answers:

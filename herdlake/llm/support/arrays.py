@@ -52,7 +52,9 @@ def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of a string or binary array without nulls. The bytes are not copied."""
     wide = pa.types.is_large_string(values.type) or pa.types.is_large_binary(values.type)
     _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64 if wide else np.int32, values.offset + len(values) + 1)
+    offsets = np.frombuffer(
+        offsets, np.int64 if wide else np.int32, values.offset + len(values) + 1
+    )
     offsets = offsets[values.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 

@@ -53,13 +53,17 @@ def fit_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     """The ``size`` most frequent words that occur more than once; ties go by spelling."""
     if not 0 <= size <= MAX_WORDS:
         raise ValueError(f"the vocabulary holds at most {MAX_WORDS} words")
-    partial_counts = map_batches(texts.select("text"), _count_words, "word string, shape int, n long")
+    partial_counts = map_batches(
+        texts.select("text"), _count_words, "word string, shape int, n long"
+    )
     counts = store(partial_counts.groupBy("word", "shape").agg(F.sum("n").alias("n")))
     top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(size).collect()
 
     frequency = np.zeros(_FIRST_WORD + len(top), np.int64)
     rare_words = -len(top)
-    for shape, occurrences, words in counts.groupBy("shape").agg(F.sum("n"), F.count("*")).collect():
+    for shape, occurrences, words in counts.groupBy("shape").agg(
+        F.sum("n"), F.count("*")
+    ).collect():
         frequency[_FIRST_SHAPE + shape] = occurrences
         rare_words += words
     for token, (_, shape, occurrences) in enumerate(top, _FIRST_WORD):
