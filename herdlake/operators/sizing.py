@@ -12,6 +12,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all that the plan reads. Unlike the estimate, a join does not multiply it."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(table) <= _broadcast_limit(table)
@@ -22,12 +28,20 @@ def with_known_size(table: DataFrame) -> DataFrame:
 
     Catalyst takes such a table to be nearly as large as its inputs. Adaptive execution learns
     better, but only after the other side of the join has been shuffled. So unless the inputs are
-    small anyway, the table is written now and joins are planned on the size of its files.
+    small anyway, the table is written now and joins are planned on the size of its files. A table
+    that is stored already is never written again.
     """
-    if _broadcast_limit(table) < 0 or fits_broadcast(table):
+    if _broadcast_limit(table) < 0 or fits_broadcast(table) or _is_plain_scan(table):
         return table
     return materialize(table)
 
 
+def _is_plain_scan(table: DataFrame) -> bool:
+    step = table._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.children().isEmpty()
+
+
 def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jconf.autoBroadcastJoinThreshold()

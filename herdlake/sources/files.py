@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -44,6 +46,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(java_path))
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The path and length of every file under a folder, hidden and empty ones included."""
+    file_system, java_path = hadoop_path(spark, folder)
+    found = file_system.listFiles(java_path, True)
+    while found.hasNext():
+        status = found.next()
+        yield status.getPath().toString(), status.getLen()
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    places = (*hadoop_path(spark, source), *hadoop_path(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    file_system, java_target = hadoop_path(spark, target)
+    _, java_source = hadoop_path(spark, source)
+    if file_system.exists(java_target) or not file_system.rename(java_source, java_target):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, java_path = hadoop_path(spark, folder)
     if not file_system.mkdirs(java_path):

@@ -9,20 +9,25 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from herdlake.functions.text import parse_number
-from herdlake.operators.sizing import estimated_bytes, with_known_size
-from herdlake.schemas import NUMBER_COLUMNS, SHEETS, Sheet
-from herdlake.sources import xlsx
+from herdlake.operators.numbering import number_rows
+from herdlake.operators.rows import stack
+from herdlake.operators.sizing import scanned_bytes
+from herdlake.schemas import NUMBER_COLUMNS, ROW_NO, SHEETS, Sheet
+from herdlake.session import report_frame
+from herdlake.sources import files, xlsx
+from herdlake.sources.workspace import intermediate_folder, materialize
 
 cloudpickle.register_pickle_by_value(xlsx)
 
 DATA_SHEET = "Data"
 EVEN_SCAN_BYTES_PER_CORE = 512 << 20
+ZIPPED_BYTES_PER_TASK = 16 << 20
 # Tells decoded rows apart: a sheet kind, or "receipts". Stored rows are partitioned by it.
 DESTINATION = "destination"
 POSITION = ["file_id", "sheet_row"]
@@ -42,34 +47,57 @@ _TEXT_DDL = ", ".join(
 
 
 def workbooks_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.xlsx`` files under a folder, numbered by path.
+    """Every file under a folder whose name ends in ``.xlsx``, in any case, numbered by path.
 
     A file's kind is the sheet kind that its name mentions, as in ``reported-cases-data.xlsx``.
     """
+    listed = _numbered_listing(spark, folder)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    found = reader.option("pathGlobFilter", "*.xlsx").load(str(folder))
-    # Only the paths are sorted together: the same list that Spark builds to plan the scan.
-    ids = found.select("path", F.row_number().over(Window.orderBy("path")).alias("file_id"))
+    reader = reader.option("pathGlobFilter", "*.[xX][lL][sS][xX]")
+    scanned = reader.load(str(folder)).select("path", "content")
+
+    # Spark's scan passes over empty files, and over names that begin with "_" or ".". The latter
+    # are read from copies that are named after their numbers.
+    copies = intermediate_folder(spark)
+    for file in listed.where("length > 0").join(scanned, "path", "left_anti").toLocalIterator():
+        files.copy(spark, file.path, files.child(copies, f"{file.file_id}.xlsx"))
+    number = r"bigint(regexp_extract(path, r'(\d+)\.xlsx$', 1)) AS file_id"
+    hidden = reader.load(copies).selectExpr(number, "content").join(listed, "file_id")
+    empty = listed.where("length = 0").withColumn("content", F.lit(b""))
+
     kinds = "|".join(sheet.kind for sheet in SHEETS)
-    return found.join(with_known_size(ids), "path").select(
-        F.col("file_id").cast("bigint"),
+    return stack([scanned.join(listed, "path"), hidden, empty]).select(
+        "file_id",
         F.col("path").alias("file_path"),
         F.regexp_extract(F.lower("path"), f"({kinds})[^/]*$", 1).alias("sheet_kind"),
         "content",
     )
 
 
-def decode(workbooks: DataFrame, sheet_name: str = DATA_SHEET) -> DataFrame:
+def _numbered_listing(spark: SparkSession, folder: str) -> DataFrame:
+    found = (file for file in files.walk(spark, folder) if file[0].lower().endswith(".xlsx"))
+    by_path = report_frame(spark, found, "path string, length bigint").orderBy("path")
+    positioned = materialize(by_path.withColumn(ROW_NO, F.monotonically_increasing_id()))
+    return materialize(number_rows(positioned, "file_id"))
+
+
+def decode(
+    workbooks: DataFrame, sheet_name: str = DATA_SHEET, input_bytes: int | None = None
+) -> DataFrame:
     """The typed sheet rows of all files, and one receipt per file, from a table or a stream.
 
     ``sheet_rows`` and ``receipts`` take the two apart. A file that cannot be used stops nothing: it
-    gives no sheet rows, and its receipt has a ``rejection``.
+    gives no sheet rows, and its receipt has a ``rejection``. For a stream, ``input_bytes`` is the
+    most that a batch can hold, if that is known.
     """
     # Decoding costs far more than a shuffle of the zipped bytes, so the files are spread out
-    # unless the scan has enough splits to even out by itself.
+    # unless the scan, which Spark splits by bytes, may be large enough to even out by itself.
     cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    if workbooks.isStreaming or estimated_bytes(workbooks) < cores * EVEN_SCAN_BYTES_PER_CORE:
-        workbooks = workbooks.repartition(cores, "file_id")
+    if not workbooks.isStreaming:
+        input_bytes = scanned_bytes(workbooks)
+    if input_bytes is not None and input_bytes < cores * EVEN_SCAN_BYTES_PER_CORE:
+        tasks = max(cores, input_bytes // ZIPPED_BYTES_PER_TASK)
+        workbooks = workbooks.repartition(tasks, "file_id")
     schema = StructType.fromDDL(_TEXT_DDL)
     to_text = partial(
         xlsx.decode_batches, schema=to_arrow_schema(schema), headers=_HEADERS, sheet_name=sheet_name

@@ -53,9 +53,14 @@ def stage(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] =
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """``stage`` for rows that a lazy result goes on reading. They are kept until Spark exits."""
-    folder = new_folder(rows.sparkSession, "intermediate")
-    file_system, java_path = files.hadoop_path(rows.sparkSession, folder)
+def intermediate_folder(spark: SparkSession) -> str:
+    """A new folder for what a lazy result goes on reading. It is kept until Spark exits."""
+    folder = new_folder(spark, "intermediate")
+    file_system, java_path = files.hadoop_path(spark, folder)
     file_system.deleteOnExit(java_path)
-    return stage(rows, folder, "rows")
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """``stage`` in an intermediate folder."""
+    return stage(rows, intermediate_folder(rows.sparkSession), "rows")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import islice
@@ -16,6 +17,8 @@ from xml.etree import ElementTree
 import pyarrow as pa
 
 ROWS_PER_BATCH = 10_000
+# How the format writes UTF-16 code units that XML cannot hold, such as a carriage return.
+_ESCAPES = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 
 # A row's number, and the text of its cells by column number.
 SheetRow = tuple[int, dict[int, str | None]]
@@ -29,6 +32,8 @@ class RejectedFile(Exception):
 
 def read_sheet(content: bytes, sheet_name: str) -> list[SheetRow]:
     """The rows of the named sheet that hold a cell. A file is read whole or not at all."""
+    if not content:
+        raise RejectedFile("unreadable: the file is empty")
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet_part, strings_part = _find_parts(archive, sheet_name)
@@ -114,12 +119,19 @@ def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[Elemen
 def _text(string: ElementTree.Element) -> str:
     """Plain text and styled runs, joined. Pronunciation hints are not part of the text."""
     return "".join(
-        (part.text or "") if part.tag.endswith("}t") else _text(part)
+        _unescaped(part.text or "") if part.tag.endswith("}t") else _text(part)
         for part in string
         if part.tag.endswith(("}t", "}r"))
     )
 
 
+def _unescaped(text: str) -> str:
+    def decoded(escapes: re.Match) -> str:
+        return bytes.fromhex(re.sub("[_x]", "", escapes[0])).decode("utf-16-be", "replace")
+
+    return _ESCAPES.sub(decoded, text) if "_x" in text else text
+
+
 def _rows(rows: Iterable[ElementTree.Element], strings: Sequence[str]) -> Iterator[SheetRow]:
     number = 0
     for row in rows:
@@ -145,7 +157,13 @@ def _column_number(address: str) -> int:
 def _cell_text(cell: ElementTree.Element, strings: Sequence[str]) -> str | None:
     for part in cell:
         if part.tag.endswith("}v") and part.text:
-            return strings[int(part.text)] if cell.get("t") == "s" else part.text
+            match cell.get("t"):
+                case "s":
+                    return strings[int(part.text)]
+                case "b":
+                    return "TRUE" if part.text in ("1", "true") else "FALSE"
+                case _:
+                    return _unescaped(part.text)
         if part.tag.endswith("}is"):
             return _text(part)
     return None

@@ -86,6 +86,28 @@ def test_a_folder_of_files_is_read_in_order_of_path(spark, tmp_path):
     assert values(rejected, "file_id", "rejection") == [(3, "unknown sheet kind")]
 
 
+def test_no_workbook_in_a_folder_goes_unnoticed(spark, tmp_path):
+    (tmp_path / "_late").mkdir()
+    names = ["_c-cases.xlsx", "_late/e-cases.xlsx", "a-cases.xlsx", "b-cases.XLSX"]
+    for name in names:
+        (tmp_path / name).write_bytes(workbook(CASES, [cases(name)]))
+    (tmp_path / "d-cases.xlsx").touch()
+    rows = ingest.read_workbooks(spark, str(tmp_path))
+    assert sorted(values(rows, "file_id", "code")) == list(enumerate(names, start=1))
+    rejected = ingest.list_rejected_workbooks(spark, str(tmp_path))
+    assert values(rejected, "file_id", "rejection") == [(5, "unreadable: the file is empty")]
+
+
+def test_a_boolean_is_no_count_and_escapes_are_decoded(spark, tables):
+    header = '<row><c t="s"><v>0</v></c><c t="s"><v>1</v></c></row>'
+    text = '<c t="inlineStr"><is><t>a_x000D_b_x005F_x000D_</t></is></c>'
+    content = workbook_from_xml(
+        {"Data": f'{header}<row><c t="b"><v>1</v></c>{text}</row>'}, SHARED_STRINGS
+    )
+    rows = ingest.read_workbooks(spark, tables(workbooks=[delivery(1, "cases", content)]))
+    assert values(rows, "cases", "code") == [(None, "a\rb_x000D_")]
+
+
 def test_workbooks_give_the_same_star_as_their_rows(spark, tables, tmp_path):
     draw = random.Random(3)
     rows = {sheet: odd_rows(sheet, 100, draw) for sheet in SHEETS if sheet != CASES}
