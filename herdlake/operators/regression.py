@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdlake.functions.numbers import varies
+from herdlake.sources.workspace import scratch_folder, stage
 
-# The period effects are solved from a matrix with one row and column per period.
-MAX_PERIODS = 1000
+# The solver keeps the patterns of gaps beside it if they have no more cells, else leaves them in
+# Spark.
+LOCAL_CELLS = 2_000_000
+_CONVERGED = 1e-12
 # If the effects leave less than this share of the variation in x, they explain all of it.
 _NEGLIGIBLE_SHARE = 1e-11
 
+_LinearMap = Callable[[np.ndarray], np.ndarray]
+
 
 class PanelSlopes(NamedTuple):
     n_rows: int
@@ -24,52 +31,100 @@ class PanelSlopes(NamedTuple):
     within_slope: float | None
 
 
-def panel_slopes(panel: DataFrame, unit: str, period: str, x: str, y: str) -> PanelSlopes:
+def panel_slopes(
+    panel: DataFrame, unit: str, period: str, x: str, y: str, local_cells: int = LOCAL_CELLS
+) -> PanelSlopes:
     """The slope of ``y`` on ``x``: pooled, and with a free effect for every unit and period.
 
-    The panel has at most one row per unit and period and may have any gaps. It is read twice. The
-    solution is exact, with no iteration: unit effects, of which there may be billions, are removed
-    by subtracting unit means in Spark, which leaves one normal equation per period
-    (Frisch-Waugh-Lovell). A slope that the data do not determine is ``None``.
+    The panel has at most one row per unit and period and may have any gaps. Unit effects, of which
+    there may be billions, are removed by subtracting unit means in Spark. That leaves one normal
+    equation per period (Frisch-Waugh-Lovell). They are solved by conjugate gradients, which needs a
+    few numbers per period and no matrix. A slope that the data do not determine is ``None``.
     """
     points = panel.select(unit, period, x, y).toDF("unit", "period", "x", "y").dropna()
-    overall = points.agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("unit").alias("n_units"),
-        F.sort_array(F.collect_set("period")).alias("periods"),
-        F.when(varies(F.col("x")), F.regr_slope("y", "x")).alias("slope"),
-        F.regr_sxx("y", "x").alias("variation"),
+    *counts, slope, variation = points.agg(
+        F.count("*"),
+        F.count_distinct("unit"),
+        F.count_distinct("period"),
+        F.when(varies(F.col("x")), F.regr_slope("y", "x")),
+        F.regr_sxx("y", "x"),
     ).first()
-    if len(overall.periods) > MAX_PERIODS:
-        raise ValueError(f"{period} has {len(overall.periods)} values; is it really a period?")
-    counts = overall.n_rows, overall.n_units, len(overall.periods)
-    if overall.slope is None or not np.isfinite(overall.slope):
+    if slope is None or not np.isfinite(slope):
         return PanelSlopes(*counts, None, None)
-    within = _within_slope(points, overall.periods, overall.variation)
-    return PanelSlopes(*counts, overall.slope, within)
+    return PanelSlopes(*counts, slope, _within_slope(points, variation, local_cells))
 
 
-def _within_slope(points: DataFrame, periods: list[int], variation: float) -> float | None:
+def _within_slope(points: DataFrame, variation: float, local_cells: int) -> float | None:
     of_unit = Window.partitionBy("unit")
-    centred = points.select(
-        "period",
-        (F.col("x") - F.avg("x").over(of_unit)).alias("x"),
-        (F.col("y") - F.avg("y").over(of_unit)).alias("y"),
-        F.collect_list("period").over(of_unit).alias("observed"),
-    )
-    moments = ["count(*)", "sum(x)", "sum(y)", "sum(x * x)", "sum(x * y)"]
-    shared = [f"sum(int(array_contains(observed, {other})) / size(observed))" for other in periods]
-    equations = centred.groupBy("period").agg(F.expr(f"array({', '.join(moments + shared)})"))
-    sums = np.array([values for _, values in sorted(equations.collect())])
-
-    n, x, y, xx, xy = sums[:, : len(moments)].T
-    period_gram = np.diag(n) - sums[:, len(moments) :]
-    # The matrix is singular, once for every set of periods that no unit links to the others.
-    eigenvalues, eigenvectors = np.linalg.eigh(period_gram)
-    determined = eigenvalues > 1e-13 * n.max()
-    basis = eigenvectors[:, determined] / np.sqrt(eigenvalues[determined])
-    x_effects, y_effects = x @ basis, y @ basis
-    remaining = xx.sum() - x_effects @ x_effects
+    centred = points.withColumns({v: F.col(v) - F.avg(v).over(of_unit) for v in ("x", "y")})
+    moments = map(F.expr, ["count(*)", "sum(x)", "sum(y)", "sum(x * x)", "sum(x * y)"])
+    equations = centred.groupBy("period").agg(*moments).toArrow().sort_by("period")
+    periods, n, x, y, xx, xy = (column.to_numpy() for column in equations.columns)
+    if xx.sum() <= _NEGLIGIBLE_SHARE * variation:
+        return None
+
+    with scratch_folder(points.sparkSession, "patterns") as scratch:
+        cells = stage(_pattern_cells(points), scratch, "cells")
+        through = _in_memory if cells.count() <= local_cells else _in_spark
+        unit_means = through(cells, periods)
+        tolerance = _CONVERGED**2 * variation
+        effects = _conjugate_gradients(lambda v: n * v - unit_means(v), x, n, tolerance)
+    remaining = xx.sum() - effects @ x
     if remaining <= _NEGLIGIBLE_SHARE * variation:
         return None
-    return float((xy.sum() - x_effects @ y_effects) / remaining)
+    return float((xy.sum() - effects @ y) / remaining)
+
+
+def _pattern_cells(points: DataFrame) -> DataFrame:
+    """Units with the same periods are one ``pattern``; ``weight`` is its units over its periods."""
+    by_unit = points.groupBy("unit").agg(F.sort_array(F.collect_list("period")).alias("periods"))
+    patterns = by_unit.groupBy("periods").agg(
+        F.min("unit").alias("pattern"), F.count("*").alias("n")
+    )
+    return patterns.selectExpr(
+        "pattern", "n / size(periods) AS weight", "explode(periods) AS period"
+    )
+
+
+def _in_spark(cells: DataFrame, periods: np.ndarray) -> _LinearMap:
+    """From a value per period to, per period, the summed means of the units that have it."""
+
+    def apply(values: np.ndarray) -> np.ndarray:
+        by_period = cells.sparkSession.createDataFrame(
+            pa.table({"period": periods, "value": values})
+        )
+        share = F.col("weight") * F.sum("value").over(Window.partitionBy("pattern"))
+        shares = cells.join(by_period, "period").select("period", share.alias("share"))
+        return shares.groupBy("period").sum("share").toArrow().sort_by("period")[1].to_numpy()
+
+    return apply
+
+
+def _in_memory(cells: DataFrame, periods: np.ndarray) -> _LinearMap:
+    """The same map without a Spark job for each use."""
+    table = cells.toArrow()
+    pattern = table["pattern"].combine_chunks().dictionary_encode().indices.to_numpy()
+    period, weight = periods.searchsorted(table["period"].to_numpy()), table["weight"].to_numpy()
+    return lambda values: np.bincount(
+        period, weight * np.bincount(pattern, values[period])[pattern]
+    )
+
+
+def _conjugate_gradients(
+    apply: _LinearMap, target: np.ndarray, diagonal: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """One solution of a consistent, positive semi-definite system."""
+    solution, residual = np.zeros(len(target)), target
+    direction = residual / diagonal
+    error = residual @ direction
+    while error > tolerance:
+        image = apply(direction)
+        curvature = direction @ image
+        # The system is singular, and only rounding noise is left once the direction is flat.
+        if curvature <= _CONVERGED * (direction @ (diagonal * direction)):
+            break
+        solution += error / curvature * direction
+        residual = residual - error / curvature * image
+        previous, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / previous * direction
+    return solution

@@ -83,13 +83,24 @@ def test_slopes_equal_a_regression_on_dummy_variables(spark, data_dir):
     )
 
 
-def test_slopes_on_a_panel_that_falls_into_unlinked_parts(spark):
+def test_slopes_on_a_panel_of_over_a_thousand_periods(spark):
+    draw = np.random.default_rng(2)
+    rows = [(str(u), t, *draw.random(2)) for u in range(60) for t in range(18 * u, 18 * u + 24)]
+    panel = report_frame(spark, rows, PANEL)
+    slopes = panel_slopes(panel, *panel.columns)
+    expected = slope_with_dummies(panel.toPandas(), ["unit", "period"])
+    assert slopes.n_periods > 1000 and slopes.within_slope == pytest.approx(expected, rel=1e-8)
+
+
+@pytest.mark.parametrize("local_cells", [0, 100])
+def test_slopes_on_a_panel_that_falls_into_unlinked_parts(spark, local_cells):
     draw = np.random.default_rng(1)
     spans = {"a": (1, 2, 3), "b": (2, 3), "c": (1, 3), "d": (8, 9), "e": (8, 9), "lone": (20,)}
     rows = [(unit, period, *draw.random(2)) for unit in spans for period in spans[unit]]
     panel = report_frame(spark, rows, PANEL)
     expected = slope_with_dummies(panel.toPandas(), ["unit", "period"])
-    assert panel_slopes(panel, *panel.columns).within_slope == pytest.approx(expected, rel=1e-9)
+    slopes = panel_slopes(panel, *panel.columns, local_cells)
+    assert slopes.within_slope == pytest.approx(expected, rel=1e-9)
 
 
 @pytest.mark.parametrize(
