@@ -36,6 +36,11 @@ def rounded(number: Column, digits: int) -> Column:
     return F.round(number + F.signum(number) * TOLERANCE, digits)
 
 
+def exact_sum(counts: str) -> Column:
+    """Aggregate: the sum of counts as a decimal, which cannot overflow as a bigint would."""
+    return F.sum(F.col(counts).cast("decimal(19)"))
+
+
 def mean_where(measure: str, column: str, code: str) -> Column:
     """Aggregate: the mean of a measure over the rows with one code, a single cell of a pivot."""
     return F.avg(F.when(F.col(column) == code, F.col(measure)))

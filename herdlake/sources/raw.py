@@ -29,6 +29,10 @@ def table_path(data_dir: str, name: str) -> str:
     return files.child(data_dir, f"{name}.parquet")
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    return files.total_bytes(spark, table_path(data_dir, name))
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table, read with its declared schema."""
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdlake.functions.numbers import exact_sum
 from herdlake.operators.joins import lookup
 from herdlake.plans.star.cleaning import field_values, kept_rows
 from herdlake.plans.star.countries import CountryLabels
 from herdlake.schemas import CASES, FACT_CASES
 from herdlake.session import report_frame
 from herdlake.sources import files
-from herdlake.sources.raw import SheetFolder, stream_raw
+from herdlake.sources.raw import SheetFolder, stream_raw, table_bytes
 from herdlake.sources.versions import output_folder
 from herdlake.sources.workspace import scratch_folder, stage
 from herdlake.streaming import runner
@@ -23,10 +24,11 @@ TOTALS = "case_totals"
 def regional_totals(raw: DataFrame, regions: DataFrame) -> DataFrame:
     """Cases and reports per region, disease and year. A report that comes twice counts once."""
     reports = first_arrivals(field_values(kept_rows(raw, CASES), FACT_CASES.attributes).dropna())
+    total = exact_sum("cases").try_cast("bigint")
     return (
         lookup(reports, regions, ["country_code"], spread_by=reports.columns, salts=64)
         .groupBy("who_region", "disease_code", "year")
-        .agg(F.sum("cases").alias("total_cases"), F.count("*").alias("n_reports"))
+        .agg(total.alias("total_cases"), F.count("*").alias("n_reports"))
     )
 
 
@@ -47,7 +49,7 @@ def stream_regional_case_totals(
         regions = stage(CountryLabels(SheetFolder(spark, data_dir)).regions(), scratch, "regions")
         totals = regional_totals(stream_raw(spark, data_dir, CASES.table_name), regions)
         writer = runner.for_each_batch(totals, output.root, TOTALS, "complete", publish)
-        runner.run(spark, [writer], every)
+        runner.run(spark, [writer], table_bytes(spark, data_dir, CASES.table_name), every)
     if not any(output.versions()):
         return report_frame(spark, [], totals.schema.toDDL())
     return output.read(TOTALS)

@@ -10,7 +10,7 @@ from herdlake.plans.star.updates import HAS_COMPLETE_KEY, RELEASE_ORDER, clean_u
 from herdlake.schemas import COVERAGE, COVERAGE_GRAIN, FACT_COVERAGE, UPDATES_TABLE
 from herdlake.sources import files
 from herdlake.sources.incremental import KeyedTable
-from herdlake.sources.raw import stream_raw
+from herdlake.sources.raw import stream_raw, table_bytes
 from herdlake.sources.workspace import new_folder
 from herdlake.streaming import runner
 from herdlake.streaming.dedupe import first_arrivals
@@ -59,7 +59,7 @@ def stream_clean_coverage(
         runner.append_table(figures, folder, FIGURES),
         runner.append_table(rollup_rows(raw, COVERAGE), folder, ROLLUPS),
     ]
-    runner.run(spark, writers, every)
+    runner.run(spark, writers, table_bytes(spark, data_dir, COVERAGE.table_name), every)
     return spark.read.schema(figures.schema).parquet(files.child(folder, FIGURES))
 
 
@@ -72,5 +72,5 @@ def stream_latest_coverage(
     path = files.child(folder, CURRENT_FIGURES)
     table = KeyedTable(spark, path, versions.schema.toNullable().toDDL(), COVERAGE_GRAIN)
     writer = runner.for_each_batch(versions, folder, CURRENT_FIGURES, "update", table.upsert)
-    runner.run(spark, [writer], every)
+    runner.run(spark, [writer], table_bytes(spark, data_dir, UPDATES_TABLE), every)
     return table.read()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 1024
 
 
 def first_arrivals(stream: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
@@ -13,13 +15,9 @@ def first_arrivals(stream: DataFrame, identity: Sequence[str] | None = None) ->
 
     If some columns are enough to tell rows apart, name them as ``identity`` and only they are kept
     in the state. Unlike its batch form, ``dropDuplicates`` on a stream sends every copy to the one
-    task that holds the row's state, so copies are first thinned out where they are read.
+    task that holds the row's state. So a first pass, salted by the input split, leaves at most
+    ``SALTS`` copies of any row for the second.
     """
-
-    def distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    thinned = stream.mapInArrow(distinct_per_batch, stream.schema.toNullable())
-    return thinned.dropDuplicates(list(identity or stream.columns))
+    keys = list(identity or stream.columns)
+    salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(keys)

@@ -17,7 +17,7 @@ from herdlake.plans.star.cleaning import is_country
 from herdlake.schemas import SHEETS, WORKBOOKS_TABLE
 from herdlake.sources import files, workbooks
 from herdlake.sources.incremental import KeyedTable
-from herdlake.sources.raw import stream_raw
+from herdlake.sources.raw import stream_raw, table_bytes
 from herdlake.sources.versions import VersionedFolder
 from herdlake.sources.workspace import new_folder
 from herdlake.streaming import runner
@@ -49,9 +49,11 @@ def stream_workbook_intake(
 ) -> DataFrame:
     """Append the rows of newly delivered workbooks to the raw tables, and return the ledger."""
     folder = output_dir or new_folder(spark, "intake")
-    decoded = workbooks.decode(stream_raw(spark, data_dir, WORKBOOKS_TABLE))
+    arrived = table_bytes(spark, data_dir, WORKBOOKS_TABLE)
+    delivered = stream_raw(spark, data_dir, WORKBOOKS_TABLE)
+    decoded = workbooks.decode(delivered, input_bytes=None if every else arrived)
     landing = runner.append_table(decoded, folder, LANDING).partitionBy(workbooks.DESTINATION)
-    runner.run(spark, [landing])
+    runner.run(spark, [landing], arrived)
 
     # With no limit on a batch, followers get whole landing batches and so whole workbooks.
     landed = spark.readStream.schema(decoded.schema).parquet(files.child(folder, LANDING))
@@ -65,7 +67,7 @@ def stream_workbook_intake(
         for sheet in SHEETS
     ]
     followers.append(runner.for_each_batch(landed, folder, LEDGER, "append", record))
-    runner.run(spark, [landing, *followers] if every else followers, every)
+    runner.run(spark, [landing, *followers] if every else followers, arrived, every)
     return ledger.read().drop("rejection")
 
 

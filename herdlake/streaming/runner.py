@@ -18,14 +18,14 @@ from herdlake.sources import files
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
+def _state_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     """What a stream runs with, unless the session says otherwise."""
     return {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting state rows costs a read for every write.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        **partition_settings(spark),
+        **partition_settings(spark, input_bytes),
     }
 
 
@@ -47,15 +47,21 @@ def for_each_batch(
     return writer.foreachBatch(lambda batch, _: store(batch))
 
 
-def run(spark: SparkSession, writers: Sequence[DataStreamWriter], every: str | None = None) -> None:
+def run(
+    spark: SparkSession,
+    writers: Sequence[DataStreamWriter],
+    input_bytes: int,
+    every: str | None = None,
+) -> None:
     """Process all that has arrived and return; with ``every``, such as "5 minutes", keep going.
 
     If one query fails, the others are stopped. All continue from their checkpoints next time.
+    ``input_bytes`` sizes the partitions, which a query with state keeps from its first run on.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with ExitStack() as cleanup:
         running = []
-        with fallback_settings(spark, _state_settings(spark)):
+        with fallback_settings(spark, _state_settings(spark, input_bytes)):
             for writer in writers:
                 running.append(writer.trigger(**trigger).start())
                 cleanup.callback(running[-1].stop)
