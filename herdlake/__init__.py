@@ -5,10 +5,12 @@ from herdlake.plans.dashboard.slicers import Slice
 from herdlake.plans.exploration.frames import open_frames
 from herdlake.plans.star.model import open_star
 from herdlake.session import build_session
+from herdlake.sources.outputs import DatasetFolder
 from herdlake.sources.versions import VersionedFolder
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 __all__ = [
+    "DatasetFolder",
     "Slice",
     "VersionedFolder",
     "build_session",

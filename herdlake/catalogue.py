@@ -7,7 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from herdlake.jobs import export, forecast, ingest, layout, load, publish, upsert
+from herdlake.jobs import (
+    export,
+    forecast,
+    ingest,
+    layout,
+    load,
+    output_catalog,
+    publish,
+    serve,
+    upsert,
+)
 from herdlake.plans.dashboard import queries as dashboard
 from herdlake.plans.exploration import queries as exploration
 from herdlake.plans.models import queries as models
@@ -31,6 +41,10 @@ JOBS = (
     publish.publish_question_results,
     publish.refresh_dashboard,
     publish.run_exploration_report,
+    output_catalog.publish_output_catalog,
+    serve.answer_from_warehouse,
+    serve.refresh_from_releases,
+    serve.warehouse_country_years,
     forecast.forecast_dose_demand,
     forecast.backtest_dose_demand,
     intake.stream_workbook_intake,

@@ -11,17 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from herdlake.catalogue import ANALYSES, JOBS
 from herdlake.jobs.load import load_star, query_warehouse
+from herdlake.jobs.output_catalog import attach_outputs, list_superseded_outputs, publish_outputs
+from herdlake.jobs.serve import answer_questions, read_country_years, refresh_from_warehouse
 from herdlake.session import build_session, fallback_settings, partition_settings
 from herdlake.sources import files
 from herdlake.sources.versions import VersionedFolder, resolve
 from herdlake.sources.workspace import stage
 from herdlake.streaming.intake import snapshot_intake
 
-# A job offers those of these options that it has a parameter for.
-_JOB_OPTIONS = {
+# Beside the catalogue: more jobs, and commands that only read the output of a job.
+_MORE_JOBS = (load_star, answer_questions, refresh_from_warehouse, publish_outputs, snapshot_intake)
+_READERS = (read_country_years, attach_outputs, list_superseded_outputs)
+
+# A command offers those of these options that it has a parameter for.
+_OPTIONS = {
     "database": {"help": "the catalog database in which to create the tables"},
     "strict": {"action": "store_true", "help": "fail if any row is refused"},
-    "buckets": {"type": int, "help": "buckets per fact; by default derived from the input size"},
+    "datasets": {"nargs": "+", "metavar": "NAME", "help": "publish only these datasets"},
+    "releases": {"metavar": "DIR", "help": "first merge the coverage_updates table of this folder"},
+    "countries": {"nargs": "+", "metavar": "CODE", "help": "read only these countries"},
+    "years": {"nargs": "+", "metavar": "YEAR", "type": int, "help": "read only these years"},
     "questions": {"nargs": "+", "metavar": "NAME", "help": "answer only these questions"},
     "every": {"metavar": "INTERVAL", "help": "keep running and look for files this often"},
 }
@@ -39,23 +48,25 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("input_dir", help="a folder of input, or the output folder of a job")
         command.add_argument("--show", type=int, default=40, help="how many result rows to print")
         command.add_argument("--save", metavar="DIR", help="publish the whole result here")
+        for option, settings in _OPTIONS.items():
+            if option in inspect.signature(function).parameters:
+                command.add_argument(f"--{option}", **settings)
         return command
 
-    for job in (*JOBS, load_star, snapshot_intake):
-        command = add_command(job, _run_job)
-        command.add_argument("output_dir", help="the folder to publish into")
-        for option, settings in _JOB_OPTIONS.items():
-            if option in inspect.signature(job).parameters:
-                command.add_argument(f"--{option}", **settings)
+    for job in (*JOBS, *_MORE_JOBS):
+        add_command(job, _run_job).add_argument("output_dir", help="the folder to publish into")
     add_command(query_warehouse, _run_statement).add_argument("statement")
-    for analysis in ANALYSES:
+    for analysis in (*_READERS, *ANALYSES):
         add_command(analysis, _run_analysis)
     return parser
 
 
+def _options(args: argparse.Namespace) -> dict:
+    return {name: value for name, value in vars(args).items() if name in _OPTIONS}
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    options = {name: value for name, value in vars(args).items() if name in _JOB_OPTIONS}
-    return args.function(spark, resolve(spark, args.input_dir), args.output_dir, **options)
+    return args.function(spark, resolve(spark, args.input_dir), args.output_dir, **_options(args))
 
 
 def _run_statement(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -63,7 +74,7 @@ def _run_statement(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run_analysis(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return args.function(spark, resolve(spark, args.input_dir))
+    return args.function(spark, resolve(spark, args.input_dir), **_options(args))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

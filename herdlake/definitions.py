@@ -7,6 +7,7 @@ scale, and may select from other definitions by name. The tests hold the Spark p
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
@@ -18,15 +19,18 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
-def sql_definition(name: str) -> str:
-    """One statement for the named result, with the definitions that it uses in front."""
+def sql_definition(name: str, given: Collection[str] = ()) -> str:
+    """One statement for the named result, with the definitions that it uses in front.
+
+    Those that are ``given`` are left out, and must exist as tables.
+    """
     uses: dict[str, list[str]] = {}
     pending = [name]
     while pending:
         current = pending.pop()
         if current not in uses:
             sources = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _texts()[current])
-            uses[current] = [source for source in sources if source in _texts()]
+            uses[current] = [source for source in sources if source in _texts().keys() - given]
             pending += uses[current]
     steps = (f"{step} AS (\n{_texts()[step]})" for step in TopologicalSorter(uses).static_order())
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,17 @@ Choice = Value | Collection[Value] | Column | Callable[[Column], Column] | None
 PRESENT: Choice = F.isnotnull
 
 
+@dataclass(frozen=True)
+class Above:
+    """The choice of numbers above a bound. Unlike any test, it can be pushed into a raw scan."""
+
+    bound: float
+    or_equal: bool = False
+
+    def __call__(self, number: Column) -> Column:
+        return number >= self.bound if self.or_equal else number > self.bound
+
+
 def listed_values(choice: Choice) -> list | None:
     """The plain values that a choice names, or None if it is an expression, a test or unset."""
     if isinstance(choice, Value):
@@ -43,3 +55,11 @@ def select_rows(rows: DataFrame, selection: Mapping[str, Choice]) -> DataFrame:
     for column, choice in chosen(selection).items():
         rows = rows.where(matches(F.col(column), choice))
     return rows
+
+
+def chosen_names(names: Iterable[str] | None, known: Collection[str], what: str) -> list[str]:
+    """The given names, each once, or else all known ones. An unknown name is an error."""
+    names = list(dict.fromkeys(names or known))
+    if unknown := [name for name in names if name not in known]:
+        raise ValueError(f"unknown {what} {unknown}; choose from {sorted(known)}")
+    return names

@@ -1,134 +1,58 @@
-"""The facts laid out for the two ways in which they are read, in place of indexes.
+"""The facts laid out for the ways in which they are read, in place of indexes.
 
-All facts are bucketed alike on country and year, so joining or grouping on those needs no shuffle.
-Coverage, incidence and cases are also split into shards by antigen or disease and sorted by it, so
-a filter on one code opens one shard and skips most of that.
+A fact is sorted across its files by antigen or disease, if it has one, and then by country, year
+and id. Parquet's statistics let a filter on the code skip whole files, and one on the country skip
+most pages of the rest. That needs no catalog, so any new session or other reader gains from it.
+With the id in the order, even a single huge country and year is cut into files of ordinary size.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdlake.functions.selection import Choice, listed_values, select_rows
 from herdlake.operators.rows import stack_labelled
 from herdlake.operators.sizing import estimated_bytes
-from herdlake.plans.star.model import Star, StoredStar, open_star
-from herdlake.schemas import (
-    COUNTRY_YEAR,
-    COVERAGE,
-    FACT_CASES,
-    FACT_COVERAGE,
-    FACT_INCIDENCE,
-    FACTS,
-    Table,
-)
+from herdlake.plans.star.model import open_star
+from herdlake.schemas import COUNTRY_YEAR, FACTS, ITEM_COLUMNS, Table
 from herdlake.session import run_each
 from herdlake.sources import catalog, files
-from herdlake.sources.versions import VersionedFolder, output_folder
-
-ITEM_COLUMNS = {
-    FACT_COVERAGE: "antigen_code",
-    FACT_INCIDENCE: "disease_code",
-    FACT_CASES: "disease_code",
-}
-# Folders are named after a hash of the code. Codes themselves are free text, may differ only in
-# case, and would give the table as many folders as the data has typing errors.
-SHARDS = 16
-BUCKET_BYTES = 256 << 20
-MIN_BUCKETS, MAX_BUCKETS = 4, 1 << 16
+from herdlake.sources.outputs import dataset_folder
+from herdlake.sources.workspace import scratch_folder, stage
 
+# A fact of no more Parquet bytes than this makes one file, and needs no shuffle.
+_ONE_FILE_BYTES = 4 << 20
 
-def bucket_count(largest_table_bytes: int) -> int:
-    """A power of two that keeps the buckets of the largest fact near their target size."""
-    needed = 1 << (largest_table_bytes // BUCKET_BYTES).bit_length()
-    return min(max(needed, MIN_BUCKETS), MAX_BUCKETS)
 
+def write_arranged(rows: DataFrame, fact: Table, path: str) -> None:
+    """Write a fact in the order described above. ``rows`` are read twice and should be stored."""
+    item = [ITEM_COLUMNS[fact]] if fact in ITEM_COLUMNS else []
+    order = [*item, *COUNTRY_YEAR, fact.key]
+    is_small = estimated_bytes(rows) <= _ONE_FILE_BYTES
+    ranges = rows.coalesce(1) if is_small else rows.repartitionByRange(*order)
+    ranges.sortWithinPartitions(*order).write.parquet(path)
 
-def cluster_facts(star: Star, output: VersionedFolder, database: str | None, buckets: int) -> str:
-    """Publish the five facts in the catalog, which records their bucketing; return the database."""
-    spark = output.spark
-    database = catalog.ensure_database(spark, database, output.root)
-    suffix = uuid.uuid4().hex[:8]
-    drafts = {fact: catalog.full_name(database, f"{fact.name}_{suffix}") for fact in FACTS}
 
-    with output.publish() as folder:
+def write_clustered_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Clean raw sheets into arranged facts, and count the stored rows per antigen or disease."""
+    star, output = open_star(spark, data_dir), dataset_folder(spark, output_dir, "clustered")
+    with scratch_folder(spark, "facts") as scratch, output.publish() as folder:
 
         def write(fact: Table) -> None:
-            path = files.qualified(spark, files.child(folder, fact.name))
-            _write_clustered(star.table(fact), ITEM_COLUMNS.get(fact), buckets, drafts[fact], path)
+            rows = stage(star.table(fact), scratch, fact.name)
+            write_arranged(rows, fact, files.child(folder, fact.name))
 
         run_each(spark, write, FACTS)
-    for fact, draft in drafts.items():
+    database = catalog.ensure_database(spark, database, output.root)
+    for fact in FACTS:
         name = catalog.full_name(database, fact.name)
-        catalog.forget_table(spark, name)
-        spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
-    return database
-
-
-def read_clustered(
-    spark: SparkSession, database: str, fact: Table, item: Choice = None
-) -> DataFrame:
-    """A clustered fact, or only its rows for some antigens or diseases."""
-    rows = spark.table(catalog.full_name(database, fact.name))
-    if codes := listed_values(item):
-        rows = rows.where(F.col("item_shard").isin([_shard(F.lit(code)) for code in codes]))
-    return select_rows(rows, {ITEM_COLUMNS.get(fact): item}).select(fact.columns)
-
-
-class ClusteredStar(Star):
-    """The clustered facts with the dimensions of another star. Analyses open only their shards."""
-
-    def __init__(self, spark: SparkSession, database: str, dimensions: Star) -> None:
-        self.spark = spark
-        self._read = partial(read_clustered, spark, database)
-        self._dimensions = dimensions
-
-    def table(self, table: Table) -> DataFrame:
-        return self._read(table) if table.sheet else self._dimensions.table(table)
-
-    def rows(self, fact: Table, **selection: Choice) -> DataFrame:
-        item = selection.pop(ITEM_COLUMNS.get(fact), None)
-        return StoredStar({fact: self._read(fact, item)}).rows(fact, **selection)
-
-
-def _shard(code: Column) -> Column:
-    return F.pmod(F.hash(code), F.lit(SHARDS))
-
-
-def _write_clustered(rows: DataFrame, item: str | None, buckets: int, name: str, path: str) -> None:
-    partitions = {"item_shard": _shard(F.col(item))} if item else {}
-    bucket = F.pmod(F.hash(*COUNTRY_YEAR), F.lit(buckets))
-    # One task per file, except that rebalancing splits the bucket of a hot country and year.
-    arranged = rows.withColumns({**partitions, "_bucket": bucket})
-    (
-        arranged.hint("rebalance", *partitions, "_bucket")
-        .drop("_bucket")
-        .write.partitionBy(*partitions)
-        .bucketBy(buckets, *COUNTRY_YEAR)
-        .sortBy(*([item] if item else []), *COUNTRY_YEAR)
-        .saveAsTable(name, format="parquet", path=path)
-    )
-
-
-def write_clustered_facts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    database: str | None = None,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Clean raw sheets into clustered facts, and count the stored rows per antigen or disease."""
-    star = open_star(spark, data_dir)
-    buckets = buckets or bucket_count(estimated_bytes(star.sheets[COVERAGE]))
-    database = cluster_facts(star, output_folder(spark, output_dir, "clustered"), database, buckets)
+        catalog.replace_table(spark, name, fact.ddl, output.path(fact.name))
 
     def per_country_year(fact: Table) -> DataFrame:
         item = F.expr(f"string({ITEM_COLUMNS.get(fact, 'NULL')}) AS item_code")
-        return read_clustered(spark, database, fact).groupBy(item, *COUNTRY_YEAR).count()
+        return output.read(fact.name).groupBy(item, *COUNTRY_YEAR).count()
 
     return (
         stack_labelled("table_name", {fact.name: per_country_year(fact) for fact in FACTS})

@@ -1,7 +1,8 @@
 """The load job: the cleaned CSV tables become the typed tables of the warehouse.
 
 A row is refused if a required column is null or its primary key is not unique. Foreign keys are not
-enforced; ``check_foreign_keys`` reports on them.
+enforced; ``check_foreign_keys`` reports on them. Facts are stored as ``jobs.layout`` arranges them.
+Releases that are merged later lie beside the load, and the next load starts without them.
 """
 
 from __future__ import annotations
@@ -13,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdlake.jobs.export import clean_and_export_star
+from herdlake.jobs.layout import write_arranged
+from herdlake.jobs.upsert import ReleaseLog
 from herdlake.operators.joins import lookup
-from herdlake.plans.quality.checks import key_counts
+from herdlake.plans.quality.checks import count_keys
 from herdlake.plans.questions.coverage import regional_coverage_in_year
 from herdlake.plans.star.model import StoredStar
-from herdlake.schemas import DIMENSIONS, FACTS, STAR_TABLES, Table
+from herdlake.schemas import DIMENSIONS, FACT_COVERAGE, FACTS, ROW_NO, STAR_TABLES, Table
 from herdlake.session import report_frame, run_each
 from herdlake.sources import catalog, files
 from herdlake.sources.csv_tables import read_csv
-from herdlake.sources.versions import VersionedFolder, resolve
-from herdlake.sources.workspace import new_folder
+from herdlake.sources.outputs import DatasetFolder
+from herdlake.sources.versions import COMMIT_MARKER, VersionedFolder, resolve
+from herdlake.sources.workspace import new_folder, scratch_folder, stage
 
 LOAD_REPORT = "load_report.txt"
 
@@ -51,6 +55,8 @@ def load_star(
     load, and the previous warehouse stays current. The tables are then created afresh in the
     catalog, for SQL clients.
     """
+    if DatasetFolder(spark, csv_dir).is_half_replaced():
+        raise ValueError(f"the export to {csv_dir} was stopped half way; run it again")
     with VersionedFolder(spark, warehouse_dir).publish() as folder:
         load = partial(_load_table, spark, resolve(spark, csv_dir), folder)
         counts = run_each(spark, load, DIMENSIONS) + run_each(spark, load, FACTS)
@@ -68,7 +74,7 @@ def load_star(
 
 def attach_warehouse(spark: SparkSession, warehouse_dir: str, database: str | None = None) -> str:
     """Create the nine typed tables in the catalog, over the current load; return the database."""
-    folder = VersionedFolder(spark, warehouse_dir).current()
+    folder = _current_load(spark, warehouse_dir)
     database = catalog.ensure_database(spark, database, warehouse_dir)
     for table in STAR_TABLES:
         name = catalog.full_name(database, table.name)
@@ -84,15 +90,41 @@ def query_warehouse(spark: SparkSession, warehouse_dir: str, statement: str) ->
     return spark.sql(statement)
 
 
-def open_warehouse(spark: SparkSession, warehouse_dir: str) -> StoredStar:
-    """The loaded star. Every question and dashboard dataset runs on it without cleaning again."""
-    folder = VersionedFolder(spark, warehouse_dir).current()
-    return StoredStar({table: _stored(spark, folder, table, "loaded") for table in STAR_TABLES})
+def open_warehouse(
+    spark: SparkSession, warehouse_dir: str, scratch: str | None = None
+) -> StoredStar:
+    """The loaded star with the releases merged since. Analyses run on it without cleaning again.
+
+    A revised figure has no ``coverage_id``. A caller with many analyses to run can name a
+    ``scratch`` folder, in which the releases are then applied once for all of them.
+    """
+    folder = _current_load(spark, warehouse_dir)
+    tables = {table: _stored(spark, folder, table, "loaded") for table in STAR_TABLES}
+    releases = ReleaseLog(spark, folder)
+    if not releases.is_empty():
+        position = F.expr(f"coalesce({FACT_COVERAGE.key}, ~update_id)")
+        revised = (
+            releases.apply(tables[FACT_COVERAGE]).withColumn(ROW_NO, position).drop("update_id")
+        )
+        tables[FACT_COVERAGE] = stage(revised, scratch, FACT_COVERAGE.name) if scratch else revised
+    return StoredStar(spark, tables)
+
+
+def open_releases(spark: SparkSession, warehouse_dir: str) -> ReleaseLog:
+    """Where later releases of coverage figures are merged into the current load."""
+    return ReleaseLog(spark, _current_load(spark, warehouse_dir))
 
 
 def refused_rows(spark: SparkSession, warehouse_dir: str, table: Table) -> DataFrame:
     """The rows of a table that the last load set aside, each with its ``reason``."""
-    return _stored(spark, VersionedFolder(spark, warehouse_dir).current(), table, "refused")
+    return _stored(spark, _current_load(spark, warehouse_dir), table, "refused")
+
+
+def _current_load(spark: SparkSession, warehouse_dir: str) -> str:
+    """The folder of the last finished load. The folder of one particular load stands for itself."""
+    if files.exists(spark, files.child(warehouse_dir, COMMIT_MARKER)):
+        return str(warehouse_dir)
+    return VersionedFolder(spark, warehouse_dir).current()
 
 
 def _path(folder: str, table: Table, status: str) -> str:
@@ -105,25 +137,29 @@ def _stored(spark: SparkSession, folder: str, table: Table, status: str) -> Data
 
 
 def _load_table(spark: SparkSession, csv_folder: str, folder: str, table: Table) -> LoadCounts:
-    rows = read_csv(spark, csv_folder, table.name, table.ddl)
-    keys = key_counts(rows, table)
-    rows_read, has_repeats = keys.selectExpr("sum(n_rows)", "max(n_rows) > 1").first()
-
-    faults = [f"IF({name} IS NULL, 'missing {name}', NULL)" for name in table.required]
-    # Fact ids hardly ever repeat, and then the rows go from CSV to Parquet without a shuffle.
-    if has_repeats:
-        rows = lookup(rows, keys.where("n_rows > 1"), [table.key], spread_by=table.columns)
-        faults.append(f"IF(n_rows > 1, 'repeated {table.key}', NULL)")
-    checked = rows.selectExpr(*table.columns, f"concat_ws(', ', {', '.join(faults)}) AS reason")
-    status = F.expr("IF(reason = '', 'loaded', 'refused')")
-    writer = checked.withColumn("status", status).write.partitionBy("status")
-    writer.parquet(files.child(folder, table.name))
-
-    def stored_rows(status: str) -> int:
-        files.make_folder(spark, _path(folder, table, status))
-        return _stored(spark, folder, table, status).count()
-
-    return LoadCounts(table.name, rows_read or 0, stored_rows("refused"), stored_rows("loaded"))
+    with scratch_folder(spark, "load") as scratch:
+        # CSV is slow to parse and its files cannot be split, so it is read just this once.
+        rows = stage(read_csv(spark, csv_folder, table.name, table.ddl), scratch, "parsed")
+        rows_read, repeats = count_keys(rows, table)
+
+        faults = [f"IF({name} IS NULL, 'missing {name}', NULL)" for name in table.required]
+        if not repeats.isEmpty():
+            counted = lookup(rows, repeats, [table.key], spread_by=table.columns)
+            rows = stage(counted, scratch, "counted")
+            faults.append(f"IF(n_rows > 1, 'repeated {table.key}', NULL)")
+        checked = rows.selectExpr(*table.columns, f"concat_ws(', ', {', '.join(faults)}) AS reason")
+
+        accepted = checked.where("reason = ''").drop("reason")
+        if table.sheet:
+            write_arranged(accepted, table, _path(folder, table, "loaded"))
+        else:
+            accepted.write.parquet(_path(folder, table, "loaded"))
+        rows_loaded = _stored(spark, folder, table, "loaded").count()
+        if rows_loaded < rows_read:
+            checked.where("reason != ''").write.parquet(_path(folder, table, "refused"))
+        else:
+            files.make_folder(spark, _path(folder, table, "refused"))
+    return LoadCounts(table.name, rows_read, rows_read - rows_loaded, rows_loaded)
 
 
 def load_star_tables(

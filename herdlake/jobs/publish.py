@@ -1,36 +1,31 @@
 """The jobs that store whole sets of results for outside clients, as Parquet.
 
-Each cleans its input once, computes its datasets side by side and publishes them together.
+Each cleans its input once, computes its datasets side by side and publishes them together, every
+dataset at the fixed path ``<output folder>/<name>``. Asked for some datasets, it leaves the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from threading import Lock
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from herdlake.functions.selection import chosen_names
 from herdlake.operators import profiling
 from herdlake.plans.dashboard import measures, pages
 from herdlake.plans.dashboard.slicers import Slice
 from herdlake.plans.exploration import charts, panel
 from herdlake.plans.exploration.frames import Frames, frame_sizes
 from herdlake.plans.questions import coverage, disease, introductions
-from herdlake.plans.star.model import StoredStar, open_star
-from herdlake.schemas import (
-    DIM_COUNTRY,
-    DIM_VACCINE,
-    FACT_INTRODUCTION,
-    FACTS,
-    MEASURE_FACTS,
-    MEASURE_SHEETS,
-    Table,
-)
+from herdlake.plans.star.model import Star, StoredStar, open_star
+from herdlake.schemas import MEASURE_SHEETS, STAR_TABLES, Table
 from herdlake.session import report_frame, run_each
 from herdlake.sources import files
+from herdlake.sources.outputs import DatasetFolder, dataset_folder
 from herdlake.sources.raw import SheetFolder
-from herdlake.sources.versions import VersionedFolder, output_folder
 from herdlake.sources.workspace import scratch_folder, stage
 
 Source = TypeVar("Source")
@@ -110,18 +105,28 @@ PANEL_CHARTS = {
     **_by_name(panel.indicator_densities, panel.indicator_correlations, panel.indicator_sample),
     "indicator_panel": lambda rows: rows,
 }
+EXPLORATION = [*PROFILES, *CHARTS, *PANEL_CHARTS]
+
+
+class _StagedTables(dict):
+    """The tables of a star, each cleaned into a folder when an analysis first asks for it."""
 
+    def __init__(self, star: Star, folder: str) -> None:
+        self._star = star
+        self._folder = folder
+        self._locks = {table: Lock() for table in STAR_TABLES}
 
-def stage_star(
-    spark: SparkSession, data_dir: str, tables: Sequence[Table], folder: str
-) -> StoredStar:
-    """Clean some tables of the star into a folder, once for all the analyses that read them."""
-    star = open_star(spark, data_dir)
+    def __missing__(self, table: Table) -> DataFrame:
+        with self._locks[table]:
+            if table not in self:
+                rows = self._star.rows(table) if table.sheet else self._star.table(table)
+                self[table] = stage(rows, self._folder, table.name)
+        return self[table]
 
-    def store(table: Table) -> DataFrame:
-        return stage(star.rows(table) if table.sheet else star.table(table), folder, table.name)
 
-    return StoredStar(dict(zip(tables, run_each(spark, store, tables))))
+def stage_star(spark: SparkSession, data_dir: str, folder: str) -> StoredStar:
+    """A star that cleans the tables in use into a folder, once for all analyses."""
+    return StoredStar(spark, _StagedTables(open_star(spark, data_dir), folder))
 
 
 def write_datasets(
@@ -133,25 +138,28 @@ def write_datasets(
 
 
 def _bound(
-    datasets: Mapping[str, Callable[[Source], DataFrame]], source: Source
+    datasets: Mapping[str, Callable[[Source], DataFrame]], source: Source, names: Iterable[str]
 ) -> dict[str, Callable[[], DataFrame]]:
-    return {name: partial(dataset, source) for name, dataset in datasets.items()}
+    return {name: partial(datasets[name], source) for name in names if name in datasets}
 
 
 def publish_answers(
-    star: Star, output: VersionedFolder, questions: Iterable[str] = QUESTIONS
+    star: Star, output: DatasetFolder, questions: Iterable[str] | None = None
 ) -> DataFrame:
     """Publish the answers to some or all questions from a stored star, such as the warehouse."""
-    asked = {name: QUESTIONS[name] for name in questions}
+    asked = _bound(QUESTIONS, star, chosen_names(questions, QUESTIONS, "questions"))
     with output.publish() as folder:
-        counts = write_datasets(output.spark, _bound(asked, star), folder)
+        counts = write_datasets(output.spark, asked, folder)
     return counts.withColumnRenamed("dataset", "question")
 
 
-def publish_dashboard(star: Star, output: VersionedFolder) -> DataFrame:
+def publish_dashboard(
+    star: Star, output: DatasetFolder, datasets: Iterable[str] | None = None
+) -> DataFrame:
     """Publish the dashboard's datasets from a stored star, such as the warehouse."""
+    asked = _bound(DASHBOARD, Slice(star), chosen_names(datasets, DASHBOARD, "datasets"))
     with output.publish() as folder:
-        return write_datasets(output.spark, _bound(DASHBOARD, Slice(star)), folder)
+        return write_datasets(output.spark, asked, folder)
 
 
 def publish_question_results(
@@ -164,28 +172,31 @@ def publish_question_results(
 
     Given some ``questions``, it renews just those; the others keep their last published answer.
     """
-    names = list(questions or QUESTIONS)
-    if unknown := [name for name in names if name not in QUESTIONS]:
-        raise ValueError(f"unknown questions {unknown}; choose from {sorted(QUESTIONS)}")
-    tables = [*MEASURE_FACTS, FACT_INTRODUCTION, DIM_COUNTRY]
+    output = dataset_folder(spark, output_dir, "questions")
     with scratch_folder(spark, "star") as scratch:
-        star = stage_star(spark, data_dir, tables, scratch)
-        return publish_answers(star, output_folder(spark, output_dir, "questions"), names)
+        return publish_answers(stage_star(spark, data_dir, scratch), output, questions)
 
 
 def refresh_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    datasets: Iterable[str] | None = None,
 ) -> DataFrame:
     """Publish the measures and the data of all five pages. Until it ends, the old ones stay."""
+    output = dataset_folder(spark, output_dir, "dashboard")
     with scratch_folder(spark, "star") as scratch:
-        star = stage_star(spark, data_dir, [*FACTS, DIM_COUNTRY, DIM_VACCINE], scratch)
-        return publish_dashboard(star, output_folder(spark, output_dir, "dashboard"))
+        return publish_dashboard(stage_star(spark, data_dir, scratch), output, datasets)
 
 
 def run_exploration_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    datasets: Iterable[str] | None = None,
 ) -> DataFrame:
     """Publish profiles of the untouched sheets, the data of every chart, and the frame sizes."""
+    names = chosen_names(datasets, EXPLORATION, "datasets")
     sheets = SheetFolder(spark, data_dir)
     with scratch_folder(spark, "frames") as scratch:
         frames = Frames(sheets)
@@ -194,13 +205,13 @@ def run_exploration_report(
             spark, lambda name: stage(shared[name], scratch, name), shared
         )
         frames = Frames(sheets, countries)
-        datasets = {
-            **_bound(PROFILES, {sheet.kind: rows for sheet, rows in sheets.items()}),
-            **_bound(CHARTS, frames),
-            **_bound(PANEL_CHARTS, panel_rows),
+        asked = {
+            **_bound(PROFILES, {sheet.kind: rows for sheet, rows in sheets.items()}, names),
+            **_bound(CHARTS, frames, names),
+            **_bound(PANEL_CHARTS, panel_rows, names),
         }
-        with output_folder(spark, output_dir, "exploration").publish() as folder:
-            counts = write_datasets(spark, datasets, folder)
+        with dataset_folder(spark, output_dir, "exploration").publish() as folder:
+            counts = write_datasets(spark, asked, folder)
             sizes = "".join(f"{name}: {n:,} rows\n" for name, n in frame_sizes(frames).collect())
             files.write_text(spark, files.child(folder, FRAME_SIZES), sizes)
     return counts

@@ -6,69 +6,96 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdlake.operators.joins import lookup
-from herdlake.operators.rows import stack
+from herdlake.operators.sizing import with_known_size
 from herdlake.plans.star.model import open_star
-from herdlake.plans.star.updates import HAS_COMPLETE_KEY, clean_updates, latest_releases
+from herdlake.plans.star.updates import (
+    HAS_COMPLETE_KEY,
+    RELEASE_ORDER,
+    clean_updates,
+    latest_releases,
+)
 from herdlake.schemas import COVERAGE_GRAIN, FACT_COVERAGE, UPDATES_TABLE
 from herdlake.sources import files
-from herdlake.sources.incremental import KeyedTable, PartitionedTable
+from herdlake.sources.incremental import KeyedTable
 from herdlake.sources.raw import read_raw
+from herdlake.sources.versions import VersionedFolder
 from herdlake.sources.workspace import new_folder, scratch_folder, stage
 
-_SCHEMA = f"{FACT_COVERAGE.ddl}, released_at timestamp, update_id bigint"
-# Partitions span four years. Mistyped and missing years go to the outer ones instead of their own.
-_YEAR_SPAN = "int(least(greatest(year, 1948), 2100) DIV 4 * 4)"
+_RELEASES = ", ".join(
+    ["released_at timestamp", "update_id bigint"]
+    + [f"{field.name} {field.type}" for field in FACT_COVERAGE.attributes]
+)
 
 
-class CoverageStore:
-    """The coverage fact in a folder, with the releases that have been merged into it.
+class ReleaseLog:
+    """The winning release of each revised figure, kept beside a fact that is never rewritten.
 
-    A merge rewrites only the spans of years that it touches. The winning release of a figure stays
-    in the table even when it withdraws the figure, so an older release that comes later cannot
-    bring it back. That is why merges can be repeated, split and reordered freely.
+    A merge writes only the releases that beat the stored ones. A winner stays even when it
+    withdraws its figure, so an older release that comes later cannot bring the figure back. That is
+    why merges can be repeated, split and reordered freely.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self._fact = PartitionedTable(spark, files.child(root, "fact"), _SCHEMA, F.expr(_YEAR_SPAN))
-        self._set_aside = KeyedTable(spark, files.child(root, "set_aside"), _SCHEMA, ["update_id"])
+        self._winners = KeyedTable(spark, files.child(root, "releases"), _RELEASES, COVERAGE_GRAIN)
+        self._set_aside = KeyedTable(
+            spark, files.child(root, "set_aside"), _RELEASES, ["update_id"]
+        )
 
-    def exists(self) -> bool:
-        return bool(self._fact.layers())
-
-    def reset(self, fact: DataFrame) -> None:
-        """Start over from a freshly built fact."""
-        self._fact.replace_all(fact)
+    def is_empty(self) -> bool:
+        return not self._winners.layers()
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply raw releases: the last one of a figure replaces all its rows, or removes them."""
+        """Take in raw releases: the last one of a figure replaces all its rows, or removes them."""
         releases = clean_updates(updates)
-        incomplete = releases.where(f"NOT ({HAS_COMPLETE_KEY})")
-        self._set_aside.upsert(incomplete.distinct())
-
-        usable = releases.where(HAS_COMPLETE_KEY)
-        stored = self._fact.read(self._fact.partitions_of(usable))
-        candidates = stack([stored.where("update_id IS NOT NULL"), usable])
-        with scratch_folder(self._spark, "releases") as scratch:
-            winners = stage(latest_releases(candidates), scratch, "winners")
-            untouched = lookup(
-                stored.where("update_id IS NULL"),
-                winners.select(COVERAGE_GRAIN),
-                COVERAGE_GRAIN,
-                "left_anti",
-                spread_by=[FACT_COVERAGE.key],
-                salts=4,
-            )
-            self._fact.replace_partitions(untouched.unionByName(winners))
-
-    def read(self) -> DataFrame:
+        incomplete = releases.where(f"NOT ({HAS_COMPLETE_KEY})").distinct()
+        self._add(self._set_aside, incomplete.join(self.set_aside(), "update_id", "left_anti"))
+
+        order = F.struct(*RELEASE_ORDER)
+        stored = self._winners.read().select(*COVERAGE_GRAIN, order.alias("stored"))
+        latest = latest_releases(releases.where(HAS_COMPLETE_KEY)).join(
+            stored, COVERAGE_GRAIN, "left"
+        )
+        newer = latest.where(F.col("stored").isNull() | (order > F.col("stored")))
+        self._add(self._winners, newer.select(releases.columns))
+
+    def apply(self, fact: DataFrame) -> DataFrame:
         """The current figures. Each has a ``coverage_id`` or, once revised, an ``update_id``."""
         key, *attributes = FACT_COVERAGE.columns
-        return self._fact.read().where("coverage IS NOT NULL").select(key, "update_id", *attributes)
+        winners = self._winners.read()
+        revised = with_known_size(winners.select(COVERAGE_GRAIN))
+        untouched = lookup(fact, revised, COVERAGE_GRAIN, "left_anti", spread_by=[key])
+        current = untouched.unionByName(winners.where("coverage IS NOT NULL"), True)
+        return current.select(key, "update_id", *attributes)
 
     def set_aside(self) -> DataFrame:
         """The releases that name no country, year, antigen or methodology."""
-        return self._set_aside.read().drop(FACT_COVERAGE.key)
+        return self._set_aside.read()
+
+    def _add(self, table: KeyedTable, rows: DataFrame) -> None:
+        with scratch_folder(self._spark, "releases") as scratch:
+            rows = stage(rows, scratch, "new")
+            if not rows.isEmpty():
+                table.upsert(rows)
+
+
+class CoverageStore(ReleaseLog):
+    """A coverage fact in a folder of its own, with the releases that have been merged into it."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self._fact = VersionedFolder(spark, files.child(root, "fact"))
+
+    def exists(self) -> bool:
+        return any(self._fact.versions())
+
+    def reset(self, fact: DataFrame) -> None:
+        """Store a freshly built fact. Releases that were merged before apply to it too."""
+        with self._fact.publish() as folder:
+            stage(fact, folder, FACT_COVERAGE.name)
+
+    def read(self) -> DataFrame:
+        return self.apply(self._fact.read(FACT_COVERAGE.name))
 
 
 def upsert_coverage_updates(

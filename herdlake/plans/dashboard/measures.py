@@ -1,11 +1,13 @@
 """The dashboard's measures, for any selection and any grouping.
 
-A measure is an aggregate over fact rows, so one definition serves a card, a chart and a cube.
+A measure is a formula over sums, so one definition serves a card, a chart and a cube. It also makes
+no difference to a measure if rows are summed per country before they meet the regions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,32 +21,71 @@ from herdlake.schemas import FACT_CASES, FACT_COVERAGE, FACT_INCIDENCE, Table
 
 LOW_COVERAGE = 80
 
-AVG_COVERAGE = "avg(coverage) AS avg_coverage"
-TOTAL_DOSES = "sum(doses) AS total_doses"
-TOTAL_TARGET = "sum(target_number) AS total_target"
-SHARE_OF_TARGET = "try_divide(sum(doses), sum(target_number)) AS share_of_target"
-# A country counts as soon as one of its figures is low, whatever their mean.
-COUNTRIES_BELOW = (
-    f"count(DISTINCT IF(coverage < {LOW_COVERAGE}, country_code, NULL))"
-    f" AS countries_below_{LOW_COVERAGE}"
+
+class _Source(NamedTuple):
+    """A fact, and what each of its rows adds to the sums."""
+
+    fact: Table
+    terms: tuple[str, ...]
+
+
+_COVERAGE = _Source(
+    FACT_COVERAGE,
+    (
+        "coverage AS sum_coverage",
+        "bigint(coverage IS NOT NULL) AS sum_figures",
+        f"bigint(coverage < {LOW_COVERAGE}) AS sum_low",
+    ),
 )
-TOTAL_CASES = "sum(cases) AS total_cases"
+# Counts may fill all 64 bits, so they are summed as decimals. A total beyond that is null.
+_COUNTS = _Source(
+    FACT_COVERAGE,
+    ("CAST(doses AS DECIMAL(19)) AS sum_doses", "CAST(target_number AS DECIMAL(19)) AS sum_target"),
+)
+_CASES = _Source(FACT_CASES, ("CAST(cases AS DECIMAL(19)) AS sum_cases",))
+_RATES = _Source(
+    FACT_INCIDENCE, (
+        "incidence_rate AS sum_rate", "bigint(incidence_rate IS NOT NULL) AS sum_rated"
+    )
+)
+
+AVG_COVERAGE = "try_divide(sum(sum_coverage), sum(sum_figures)) AS avg_coverage"
+TOTAL_DOSES = "try_cast(sum(sum_doses) AS BIGINT) AS total_doses"
+TOTAL_TARGET = "try_cast(sum(sum_target) AS BIGINT) AS total_target"
+SHARE_OF_TARGET = "try_divide(double(sum(sum_doses)), double(sum(sum_target))) AS share_of_target"
+# A country counts as soon as one of its figures is low, whatever their mean.
+_BELOW = f"countries_below_{LOW_COVERAGE}"
+COUNTRIES_BELOW = f"count(DISTINCT IF(sum_low > 0, country_code, NULL)) AS {_BELOW}"
+TOTAL_CASES = "try_cast(sum(sum_cases) AS BIGINT) AS total_cases"
 # Rate bases differ by disease, so this one only means something within a single disease.
-AVG_INCIDENCE = "avg(incidence_rate) AS avg_incidence"
+AVG_INCIDENCE = "try_divide(sum(sum_rate), sum(sum_rated)) AS avg_incidence"
 
-# The fact that each measure reads.
-MEASURES: dict[str, Table] = {
-    **dict.fromkeys(
-        (AVG_COVERAGE, TOTAL_DOSES, TOTAL_TARGET, SHARE_OF_TARGET, COUNTRIES_BELOW), FACT_COVERAGE
-    ),
-    TOTAL_CASES: FACT_CASES,
-    AVG_INCIDENCE: FACT_INCIDENCE,
+_SOURCES = {
+    **dict.fromkeys((AVG_COVERAGE, COUNTRIES_BELOW), _COVERAGE),
+    **dict.fromkeys((TOTAL_DOSES, TOTAL_TARGET, SHARE_OF_TARGET), _COUNTS),
+    TOTAL_CASES: _CASES,
+    AVG_INCIDENCE: _RATES,
 }
 
 
-def _fact_rows(view: Slice, facts: Sequence[Table], by: Sequence[str]) -> DataFrame:
-    rows = stack(view.rows(fact) for fact in dict.fromkeys(facts))
-    return view.star.with_region(rows) if "who_region" in by else rows
+def _terms(view: Slice, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The rows that the measures sum. With regions, one per country and value of ``by``."""
+    keys = list(dict.fromkeys(["country_code", *(name for name in by if name != "who_region")]))
+    scans: dict[tuple[Slice, Table], list[str]] = {}
+    for source in dict.fromkeys(_SOURCES[measure] for measure in measures):
+        seen = view.for_counts() if source is _COUNTS else view
+        scans.setdefault((seen, source.fact), []).extend(source.terms)
+    rows = stack(
+        seen.rows(fact).selectExpr(*(key for key in keys if key in fact.columns), *terms)
+        for (seen, fact), terms in scans.items()
+    )
+    if "who_region" not in by:
+        return rows
+    return view.star.with_region(rows.groupBy(keys).agg(*_sums(rows.columns)))
+
+
+def _sums(columns: Sequence[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in columns if name.startswith("sum_")]
 
 
 def evaluate(view: Slice, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -53,8 +94,7 @@ def evaluate(view: Slice, measures: Sequence[str], by: Sequence[str] = ()) -> Da
     Each measure runs over its own fact. The facts are stacked rather than joined, so one aggregate
     serves them all and repeated keys in one cannot multiply another.
     """
-    rows = _fact_rows(view, [MEASURES[measure] for measure in measures], by)
-    return rows.groupBy(*by).agg(*map(F.expr, measures))
+    return _terms(view, measures, by).groupBy(*by).agg(*map(F.expr, measures))
 
 
 def evaluate_by_region_and_world(
@@ -64,12 +104,21 @@ def evaluate_by_region_and_world(
 
     Rows without a region count towards the world only.
     """
-    rows = _fact_rows(view, [MEASURES[measure] for measure in measures], ["who_region"])
+    rows = _terms(view, measures, [*by, "who_region"])
     totals = partial_cube(rows, by, {"who_region": "is_world"}, *map(F.expr, measures))
     known = totals.where("is_world OR who_region IS NOT NULL").drop("is_world")
     return columns_first(known, ["who_region"])
 
 
+def side_by_side(view: Slice, antigens: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """Mean coverage with a column for each antigen, as ``antigens`` maps columns to codes."""
+    view = view.set(antigen=list(antigens.values()))
+    means = evaluate(view, [AVG_COVERAGE], list(dict.fromkeys([*by, "antigen_code"])))
+    return means.groupBy(*by).agg(
+        *(mean_where("avg_coverage", "antigen_code", code).alias(n) for n, code in antigens.items())
+    )
+
+
 def _difference(minuend: Column, subtrahend: Column, blank_as_zero: bool) -> Column:
     difference = minuend - subtrahend
     return F.coalesce(difference, minuend, -subtrahend) if blank_as_zero else difference
@@ -87,18 +136,9 @@ def dose_gap(
     It is null if a dose has no figure, unless ``blank_as_zero`` asks for the spreadsheet habit of
     reading a blank as 0.
     """
-    return (
-        _fact_rows(view.set(antigen=[first, last]), [FACT_COVERAGE], by)
-        .groupBy(*by)
-        .agg(
-            mean_where("coverage", "antigen_code", first).alias("dose1_coverage"),
-            mean_where("coverage", "antigen_code", last).alias("dose3_coverage"),
-        )
-        .withColumn(
-            "drop_off_pp",
-            _difference(F.col("dose1_coverage"), F.col("dose3_coverage"), blank_as_zero),
-        )
-    )
+    doses = side_by_side(view, {"dose1_coverage": first, "dose3_coverage": last}, by)
+    gap = _difference(F.col("dose1_coverage"), F.col("dose3_coverage"), blank_as_zero)
+    return doses.withColumn("drop_off_pp", gap)
 
 
 def with_yoy_change(yearly: DataFrame, by: Sequence[str], blank_as_zero: bool = False) -> DataFrame:
@@ -117,54 +157,53 @@ def yoy_change(view: Slice, by: Sequence[str] = (), blank_as_zero: bool = False)
 def coverage_cube(view: Slice) -> DataFrame:
     """All coverage measures per methodology, for every setting of year, region and antigen.
 
-    A plain cube would copy each fact row eight times. Sums are taken at the finest grain and only
-    those are cubed. Distinct countries do not add up over years or antigens, so the low rows are
-    expanded for these two; but a country has one region, so over regions they do.
+    A plain cube would copy each fact row eight times. Here only the low rows are copied at first,
+    since distinct countries do not add up over years or antigens. The sums are copied once they are
+    regional. A country has one region, so over regions everything adds up.
     """
-    view = view.set(category=None)
-    fixed = ["coverage_category", "who_region"]
-    flags = {"year": "all_years", "antigen_code": "all_antigens"}
-    sums = [F.sum(name).alias(name) for name in ("coverage", "n", "doses", "target_number")]
-
-    finest = _fact_rows(view, [FACT_COVERAGE], fixed).withColumn("n", F.lit(1))
-    totals = partial_cube(finest.groupBy(*fixed, *flags).agg(*sums), fixed, flags, *sums)
-
-    low = view.occurrences(
-        FACT_COVERAGE,
-        ["country_code", "coverage_category", *flags],
-        coverage=lambda coverage: coverage < LOW_COVERAGE,
+    fixed = ["coverage_category", "all_years", "all_antigens", "year", "antigen_code"]
+    shown = [AVG_COVERAGE, TOTAL_DOSES, TOTAL_TARGET, SHARE_OF_TARGET]
+    summed = ["sum_coverage", "sum_figures", "sum_doses", "sum_target"]
+    finest = ["coverage_category", "year", "antigen_code", "who_region"]
+    by_country = _terms(view.set(category=None), shown, finest).selectExpr(
+        "*", "false AS all_years", "false AS all_antigens"
+    )
+    by_region = (
+        _with_wider_settings(by_country, "sum_low > 0", blank=summed)
+        .groupBy(*fixed, "who_region")
+        .agg(*_sums(summed), F.expr(COUNTRIES_BELOW))
     )
-    low_countries = partial_cube(view.star.with_region(low), [*fixed, "country_code"], flags)
-
     cube = partial_cube(
-        stack([totals, low_countries]),
-        ["coverage_category", *flags.values(), *flags],
+        _with_wider_settings(by_region, "NOT (all_years OR all_antigens)", blank=[_BELOW]),
+        fixed,
         {"who_region": "all_regions"},
-        F.expr("sum(coverage) / sum(n) AS avg_coverage"),
-        *map(F.expr, (TOTAL_DOSES, TOTAL_TARGET, SHARE_OF_TARGET)),
-        F.count("country_code").alias(f"countries_below_{LOW_COVERAGE}"),
+        *map(F.expr, [*shown, f"coalesce(sum({_BELOW}), 0) AS {_BELOW}"]),
     )
     setting = ["all_years", "all_regions", "all_antigens", "year", "who_region", "antigen_code"]
     return columns_first(cube, ["coverage_category", *setting])
 
 
+def _with_wider_settings(rows: DataFrame, condition: str, blank: Sequence[str]) -> DataFrame:
+    """Copy some rows to all years, all antigens and both. The copies lack the ``blank`` columns."""
+    copy = F.expr(f"explode(IF({condition}, array(0, 1, 2, 3), array(0)))")
+    changes = {
+        "all_years": "all_years OR copy IN (1, 3)",
+        "year": "IF(copy IN (1, 3), NULL, year)",
+        "all_antigens": "all_antigens OR copy > 1",
+        "antigen_code": "IF(copy > 1, NULL, antigen_code)",
+        **{name: f"IF(copy = 0, {name}, NULL)" for name in blank},
+    }
+    return rows.withColumn("copy", copy).withColumns({k: F.expr(v) for k, v in changes.items()})
+
+
 def disease_cube(view: Slice) -> DataFrame:
     """Cases and mean incidence per disease, for every setting of year and region."""
-    rows = _fact_rows(view, [FACT_CASES, FACT_INCIDENCE], ["who_region"])
-    finest = (
-        rows.where("disease_code IS NOT NULL")
-        .groupBy("disease_code", "year", "who_region")
-        .agg(
-            F.sum("cases").alias("cases"),
-            F.sum("incidence_rate").alias("rates"),
-            F.count("incidence_rate").alias("n"),
-        )
-    )
+    shown, finest = [TOTAL_CASES, AVG_INCIDENCE], ["disease_code", "year", "who_region"]
+    rows = _terms(view, shown, finest).where("disease_code IS NOT NULL")
     cube = partial_cube(
-        finest,
+        rows.groupBy(finest).agg(*_sums(rows.columns)),
         ["disease_code"],
         {"year": "all_years", "who_region": "all_regions"},
-        F.expr(TOTAL_CASES),
-        F.expr("try_divide(sum(rates), sum(n)) AS avg_incidence"),
+        *map(F.expr, shown),
     )
     return columns_first(cube, ["disease_code", "all_years", "all_regions"])

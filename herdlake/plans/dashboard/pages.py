@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdlake.functions.numbers import TOLERANCE, mean_where, stable_mean
+from herdlake.functions.numbers import TOLERANCE, stable_mean
 from herdlake.functions.selection import PRESENT, Choice, select_rows
 from herdlake.operators.joins import lookup
 from herdlake.operators.quantiles import quantiles, value_counts
@@ -29,7 +29,6 @@ from herdlake.plans.dashboard.measures import (
 from herdlake.plans.dashboard.slicers import Slice
 from herdlake.plans.questions.coverage import percent_of_target
 from herdlake.schemas import (
-    ADMIN,
     COUNTRY_YEAR,
     DIM_COUNTRY,
     DIM_VACCINE,
@@ -198,9 +197,11 @@ def schedule_detail(view: Slice) -> DataFrame:
 def target_covered_kpi(view: Slice) -> DataFrame:
     """The percentage of its target that an antigen reached in the latest year; by default DTP3.
 
-    It reads the administrative figures, since no other methodology counts doses and targets.
+    Unless a category is chosen it reads the administrative figures, in their own latest year. The
+    published ``target_covered_by_antigen`` takes the latest year of all methodologies instead, and
+    is empty while the administrative figures lag behind.
     """
-    view = _in_latest_year(view.set(category=ADMIN)).default(antigen="DTPCV3")
+    view = _in_latest_year(view.for_counts()).default(antigen="DTPCV3")
     return percent_of_target(view.rows(FACT_COVERAGE))
 
 
@@ -209,15 +210,9 @@ def target_covered_kpi(view: Slice) -> DataFrame:
 
 def priority_comparison(view: Slice) -> DataFrame:
     """Tuberculosis and hepatitis B coverage side by side, per region and year."""
-    view = _by_country(view).set(antigen=["BCG", "HEPB3"]).default(year=PRESENT)
-    return (
-        view.star.with_region(view.rows(FACT_COVERAGE))
-        .groupBy("who_region", "year")
-        .agg(
-            mean_where("coverage", "antigen_code", "BCG").alias("bcg_coverage"),
-            mean_where("coverage", "antigen_code", "HEPB3").alias("hepb3_coverage"),
-        )
-    )
+    antigens = {"bcg_coverage": "BCG", "hepb3_coverage": "HEPB3"}
+    view = _by_country(view).default(year=PRESENT)
+    return measures.side_by_side(view, antigens, ["who_region", "year"])
 
 
 def priority_case_trend(view: Slice) -> DataFrame:

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.functions.selection import Choice, matches, select_rows
 from herdlake.plans.star.model import Star
-from herdlake.schemas import FACTS, MEASURE_FACTS, ROW_NO, WUENIC, Table
+from herdlake.schemas import ADMIN, FACTS, MEASURE_FACTS, ROW_NO, WUENIC, Table
+
+
+class Unset(Enum):
+    """The methodology slicer before the user has touched it."""
+
+    CATEGORY = "each measure's usual methodology"
 
 
 @dataclass(frozen=True, eq=False)
@@ -20,6 +27,9 @@ class Slice:
     A slicer takes one value or several; ``None`` selects everything. Each one reaches exactly the
     facts that have its column: year, country and region reach all five, antigen and category only
     coverage, disease only incidence and cases, and vaccine only the schedule.
+
+    Until a category is chosen, coverage is that of WUENIC, the comparable series, while doses and
+    targets are those of ADMIN, the only methodology that counts them.
     """
 
     star: Star
@@ -27,7 +37,7 @@ class Slice:
     region: Choice = None
     country: Choice = None
     antigen: Choice = None
-    category: Choice = WUENIC
+    category: Choice | Unset = Unset.CATEGORY
     disease: Choice = None
     vaccine: Choice = None
 
@@ -39,6 +49,10 @@ class Slice:
         """The same slice with those of the given slicers set that the user left open."""
         return self.set(**{k: v for k, v in slicers.items() if getattr(self, k) is None})
 
+    def for_counts(self) -> Slice:
+        """The slice from which doses and targets are read."""
+        return self.set(category=ADMIN) if self.category is Unset.CATEGORY else self
+
     def latest_year(self, fact: Table) -> Column:
         """The last selected year with figures under the selected methodology or disease.
 
@@ -65,7 +79,7 @@ class Slice:
     def _selection(self, fact: Table) -> dict[str, Choice]:
         by_column = {
             "antigen_code": self.antigen,
-            "coverage_category": self.category,
+            "coverage_category": WUENIC if self.category is Unset.CATEGORY else self.category,
             "disease_code": self.disease,
             "vaccine_code": self.vaccine,
             "country_code": self.country,

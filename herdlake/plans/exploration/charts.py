@@ -205,9 +205,10 @@ def adoption_curve(frames: Frames, text: str = "HPV") -> DataFrame:
         description=lambda name: contains_text(name, text),
         introduced=True,
         year=PRESENT,
-    ).select(ROW_NO, *COUNTRY_YEAR)
-    located = frames.with_country(reports).where("who_region IS NOT NULL")
-    curve = dense_running_count(located, "who_region", "year")
+    )
+    counted = reports.groupBy(COUNTRY_YEAR).agg(F.count("*").alias("n"))
+    located = frames.with_country(counted).where("who_region IS NOT NULL")
+    curve = dense_running_count(located, "who_region", "year", weight="n")
     return curve.withColumnsRenamed({"new": "new_reports", "cumulative": "cumulative_reports"})
 
 

@@ -15,7 +15,7 @@ from herdlake.functions.selection import Choice, select_rows
 from herdlake.functions.text import yes_or_no
 from herdlake.operators.rows import stack_labelled
 from herdlake.plans.star.cleaning import cleaned_value, kept_rows
-from herdlake.plans.star.countries import CountryLabels, join_by_country
+from herdlake.plans.star.countries import CountryLabels, CountryLookup
 from herdlake.schemas import (
     ADMIN,
     CASES,
@@ -85,13 +85,21 @@ class Frames:
 
     def with_country(self, rows: DataFrame) -> DataFrame:
         """Add ``country_name`` and ``who_region``, null where they are unknown."""
-        return join_by_country(rows, self.countries)
+        return self._named.join(rows)
 
     def with_region(self, rows: DataFrame) -> DataFrame:
         """Add ``who_region`` to rows of a measure frame, without scanning those frames again."""
+        return self._located.join(rows)
+
+    @cached_property
+    def _named(self) -> CountryLookup:
+        return CountryLookup(self.countries)
+
+    @cached_property
+    def _located(self) -> CountryLookup:
         if self._stored_countries is not None:
-            return join_by_country(rows, self.countries.drop("country_name"))
-        return join_by_country(rows, self._labels.regions())
+            return CountryLookup(self.countries.drop("country_name"))
+        return CountryLookup(self._labels.regions())
 
 
 def open_frames(spark: SparkSession, data_dir: str) -> Frames:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdlake.functions.numbers import exact_sum
+from herdlake.functions.selection import Above
 from herdlake.operators.quantiles import quantiles, value_counts
 from herdlake.plans.star.model import Star
 from herdlake.schemas import ADMIN, FACT_COVERAGE
@@ -30,10 +32,9 @@ RIDGE = 1.0
 def yearly_demand(star: Star) -> DataFrame:
     """The ``doses`` given per country, antigen and year. A year without a report has no row."""
     return (
-        star.rows(FACT_COVERAGE, coverage_category=ADMIN)
-        .where("doses >= 0")
+        star.rows(FACT_COVERAGE, coverage_category=ADMIN, doses=Above(0, or_equal=True))
         .groupBy(*SERIES, "year")
-        .agg(F.sum("doses").alias("doses"))
+        .agg(exact_sum("doses").alias("doses"))
         .dropna()
     )
 
@@ -69,11 +70,11 @@ def forecast_demand(demand: DataFrame) -> DataFrame:
         .where("known IS NOT NULL")
         .select(
             *SERIES,
-            F.expr("IF(year = latest, doses, NULL) AS actual_doses"),
+            F.expr("IF(year = latest, try_cast(doses AS BIGINT), NULL) AS actual_doses"),
             _predict("fit.backtest", "known", "latest").alias("backtest_doses"),
             "forecast_year",
             _predict("fit.forecast", "now", "forecast_year").alias("forecast_doses"),
-            F.expr("known.doses AS previous_doses"),
+            F.expr("double(known.doses) AS previous_doses"),
         )
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdlake.operators.joins import lookup
 from herdlake.operators.rows import stack
 from herdlake.plans.star.model import Star
 from herdlake.schemas import (
@@ -18,21 +19,41 @@ from herdlake.schemas import (
     Table,
 )
 from herdlake.session import report_frame
+from herdlake.sources.workspace import materialize
 
 
-def key_counts(rows: DataFrame, table: Table) -> DataFrame:
-    """``n_rows`` per value of the table's primary key, null included."""
-    return rows.groupBy(table.key).agg(F.count("*").alias("n_rows"))
+def count_keys(rows: DataFrame, table: Table) -> tuple[int, DataFrame]:
+    """The number of rows, and ``n_rows`` for each key value that repeats, null included.
+
+    Fact ids are dense and hardly ever repeat. So every run of 64 ids shrinks to a count and a
+    bitmap before the shuffle, and only runs with more rows than bits are counted id by id.
+    """
+    if not table.sheet:
+        counts = materialize(rows.groupBy(table.key).agg(F.count("*").alias("n_rows")))
+        return counts.agg(F.sum("n_rows")).first()[0] or 0, counts.where("n_rows > 1")
+
+    ids = rows.selectExpr(table.key, f"coalesce(shiftright({table.key}, 6), 0) AS run")
+    bitmap = f"bit_or(shiftleft(1L, int({table.key} & 63)))"
+    runs = ids.groupBy("run").agg(
+        F.count("*").alias("size"), F.expr(
+            f"count(*) > coalesce(bit_count({bitmap}), 0) AS suspect"
+        )
+    )
+    n_rows, any_suspect = runs.agg(F.sum("size"), F.bool_or("suspect")).first()
+    suspects = lookup(ids, runs.where("suspect"), ["run"], "left_semi", spread_by=[table.key])
+    repeats = suspects.groupBy(table.key).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    return n_rows or 0, materialize(repeats) if any_suspect else repeats.limit(0)
 
 
 def primary_keys(star: Star) -> DataFrame:
     """Per table: its rows, the key values that repeat, and the rows that hold those."""
 
     def summary(table: Table) -> DataFrame:
-        return key_counts(star.table(table), table).selectExpr(
-            "coalesce(sum(n_rows), 0) AS n_rows",
-            "count_if(n_rows > 1) AS n_repeated_keys",
-            "coalesce(sum(IF(n_rows > 1, n_rows, 0)), 0) AS n_rows_affected",
+        n_rows, repeats = count_keys(star.table(table), table)
+        return repeats.selectExpr(
+            f"{n_rows}L AS n_rows",
+            "count(*) AS n_repeated_keys",
+            "coalesce(sum(n_rows), 0) AS n_rows_affected",
         )
 
     return star.per_table(STAR_TABLES, summary)
@@ -41,11 +62,11 @@ def primary_keys(star: Star) -> DataFrame:
 def repeated_keys(star: Star) -> DataFrame:
     """Every primary key value that more than one row holds."""
 
-    def repeats(table: Table) -> DataFrame:
-        counts = key_counts(star.table(table), table).where("n_rows > 1")
-        return counts.selectExpr(f"string({table.key}) AS key_value", "n_rows")
+    def listed(table: Table) -> DataFrame:
+        _, repeats = count_keys(star.table(table), table)
+        return repeats.selectExpr(f"string({table.key}) AS key_value", "n_rows")
 
-    return star.per_table(STAR_TABLES, repeats)
+    return star.per_table(STAR_TABLES, listed)
 
 
 def required_columns(star: Star) -> DataFrame:

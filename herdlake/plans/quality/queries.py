@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from herdlake.plans.quality import checks
+from herdlake.plans.quality import checks, plausibility
 from herdlake.plans.star.model import open_star
 
 
@@ -36,3 +36,18 @@ def check_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_rate_bases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rate bases each disease uses, so that unlike rates are not compared unawares."""
     return checks.rate_bases(open_star(spark, data_dir))
+
+
+def check_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coverage figures that their own doses and target contradict."""
+    return plausibility.coverage_counts(open_star(spark, data_dir))
+
+
+def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplied regional and global figures beside the country rows, to find gaps."""
+    return plausibility.reconcile_rollups(open_star(spark, data_dir))
+
+
+def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of countries that report each antigen and disease, year by year."""
+    return plausibility.reporting_completeness(open_star(spark, data_dir))

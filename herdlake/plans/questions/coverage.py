@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.functions.numbers import mean_where, rounded
-from herdlake.functions.selection import Choice
+from herdlake.functions.selection import PRESENT, Above, Choice
 from herdlake.functions.text import contains_text
 from herdlake.operators.joins import pair_join
 from herdlake.operators.quantiles import QUARTILES
@@ -104,8 +104,7 @@ def target_size_vs_coverage(
 ) -> DataFrame:
     """Coverage beside the target population, which stands in for a country's size."""
     return (
-        coverage_rows(star, antigen, category)
-        .where("target_number IS NOT NULL")
+        coverage_rows(star, antigen, category, target_number=PRESENT)
         .orderBy(F.desc("target_number"), ROW_NO)
         .select(*COUNTRY_YEAR, "target_number", "coverage")
     )
@@ -113,7 +112,8 @@ def target_size_vs_coverage(
 
 def target_covered_by_antigen(star: Star, category: Choice = None) -> DataFrame:
     """Doses as a percentage of the target per antigen, worldwide, in the latest year."""
-    rows = coverage_rows(star, None, category, star.latest_year(FACT_COVERAGE))
+    latest = star.latest_year(FACT_COVERAGE)
+    rows = coverage_rows(star, None, category, latest, target_number=Above(0))
     return percent_of_target(rows).orderBy(F.desc_nulls_last("pct_target_covered"))
 
 
@@ -141,7 +141,7 @@ def methodology_gap(
         return mean_where("coverage", "coverage_category", category)
 
     return (
-        star.rows(FACT_COVERAGE)
+        star.rows(FACT_COVERAGE, coverage_category=[*categories, baseline])
         .groupBy(figure)
         .agg(*((mean_of(category) - mean_of(baseline)).alias(category) for category in categories))
         .dropna(subset=figure)

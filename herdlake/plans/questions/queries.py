@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from herdlake.plans.questions import coverage, disease, introductions
+from herdlake.plans.questions import coverage, disease, introductions, setbacks
 from herdlake.plans.star.model import open_star
 
 
@@ -96,3 +96,13 @@ def low_coverage_after_introduction(spark: SparkSession, data_dir: str) -> DataF
 def introduction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Did cases fall in the five years after a vaccine came in?"""
     return introductions.introduction_impact(open_star(spark, data_dir))
+
+
+def case_resurgences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when did a disease rise above its high of the five years before?"""
+    return setbacks.case_resurgences(open_star(spark, data_dir))
+
+
+def coverage_dip_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far did coverage fall in 2020 and 2021, and when did it regain its 2019 level?"""
+    return setbacks.coverage_dip_recovery(open_star(spark, data_dir))

@@ -99,12 +99,23 @@ class CountryLabels:
             return self._scanned[sheet]
 
 
-def join_by_country(rows: DataFrame, countries: DataFrame, how: str = "left") -> DataFrame:
-    """Join a table with one row per country to rows that carry a country code.
+class CountryLookup:
+    """A table with one row per country, to be joined to rows that carry a country code.
 
-    Single rows, which have a ``row_no``, can pile up under one country and are spread out. Rows
-    without one are taken to be aggregated, and so to be few per country.
+    Single rows, which have a ``row_no``, can pile up under one country. For them the table is
+    measured, once, and broadcast if it is small; otherwise they are spread out. Rows without a
+    ``row_no`` are taken to be aggregated, and so to be few per country.
     """
-    if ROW_NO in rows.columns:
-        return lookup(rows, with_known_size(countries), ["country_code"], how)
-    return rows.join(countries, "country_code", how)
+
+    def __init__(self, countries: DataFrame) -> None:
+        self._countries = countries
+        self._measured: DataFrame | None = None
+        self._lock = Lock()
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        if ROW_NO not in rows.columns:
+            return rows.join(self._countries, "country_code", how)
+        with self._lock:
+            if self._measured is None:
+                self._measured = with_known_size(self._countries)
+        return lookup(rows, self._measured, ["country_code"], how)

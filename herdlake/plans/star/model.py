@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdlake.functions.numbers import whole_number
-from herdlake.functions.selection import Choice, chosen, matches, select_rows
+from herdlake.functions.selection import PRESENT, Above, Choice, chosen, matches, select_rows
 from herdlake.operators.numbering import number_rows
 from herdlake.operators.rows import stack_labelled
 from herdlake.plans.star import cleaning, dimensions
-from herdlake.plans.star.countries import CountryLabels, join_by_country
+from herdlake.plans.star.countries import CountryLabels, CountryLookup
 from herdlake.schemas import (
     DIM_ANTIGEN,
     DIM_COUNTRY,
@@ -68,11 +70,19 @@ class Star(ABC):
 
     def with_country(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add ``country_name`` and ``who_region``. ``inner`` drops null and unknown countries."""
-        return join_by_country(rows, self.table(DIM_COUNTRY), how)
+        return self._named.join(rows, how)
 
     def with_region(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Like ``with_country`` without the name, for rows of coverage, incidence or cases."""
-        return join_by_country(rows, self.table(DIM_COUNTRY).drop("country_name"), how)
+        return self._located.join(rows, how)
+
+    @cached_property
+    def _named(self) -> CountryLookup:
+        return CountryLookup(self.table(DIM_COUNTRY))
+
+    @cached_property
+    def _located(self) -> CountryLookup:
+        return CountryLookup(self.table(DIM_COUNTRY).drop("country_name"))
 
 
 class SheetStar(Star):
@@ -114,22 +124,29 @@ class SheetStar(Star):
         # The measure facts define the dimension's members, so their sheets need no second scan.
         if how == "inner":
             rows = rows.where("country_code IS NOT NULL")
-        return join_by_country(rows, self._countries.regions())
+        return self._located.join(rows)
+
+    @cached_property
+    def _located(self) -> CountryLookup:
+        return CountryLookup(self._countries.regions())
 
 
 class StoredStar(Star):
-    """The star over tables that are already clean. A fact has either its id or a ``row_no``."""
+    """The star over tables that are already clean. A fact has its id, a ``row_no``, or both."""
 
-    def __init__(self, tables: Mapping[Table, DataFrame]) -> None:
-        self.spark = next(iter(tables.values())).sparkSession
+    def __init__(self, spark: SparkSession, tables: Mapping[Table, DataFrame]) -> None:
+        self.spark = spark
         self._tables = tables
 
     def table(self, table: Table) -> DataFrame:
         stored = self._tables[table]
-        return stored if table.key in stored.columns else _numbered(stored, table)
+        return stored.drop(ROW_NO) if table.key in stored.columns else _numbered(stored, table)
 
     def rows(self, fact: Table, **selection: Choice) -> DataFrame:
-        return select_rows(self._tables[fact].withColumnRenamed(fact.key, ROW_NO), selection)
+        stored = self._tables[fact]
+        if ROW_NO not in stored.columns:
+            stored = stored.withColumnRenamed(fact.key, ROW_NO)
+        return select_rows(stored.drop(fact.key), selection)
 
 
 def open_star(spark: SparkSession, data_dir: str) -> SheetStar:
@@ -146,8 +163,20 @@ def _by_source(fact: Table, selection: Mapping[str, Choice]) -> dict[str, Choice
 
     def on_sheet(field: Field, choice: Choice) -> Choice:
         if field.type == "bigint":
-            return lambda _: matches(whole_number(field.source), choice)
+            return lambda _: _may_match(field, choice) & matches(whole_number(field.source), choice)
+        if isinstance(choice, Above) and field.type == "double":
+            return lambda cleaned: _may_match(field, choice) & choice(cleaned)
         return choice
 
     wanted = {fact.field(name): choice for name, choice in chosen(selection).items()}
     return {field.source: on_sheet(field, choice) for field, choice in wanted.items()}
+
+
+def _may_match(field: Field, choice: Choice) -> Column:
+    """A test of the raw number that Parquet can apply. Rounding and clamping cannot defeat it."""
+    raw = F.col(field.source)
+    if not isinstance(choice, Above):
+        return raw.isNotNull() if choice is PRESENT else F.lit(True)
+    if choice.or_equal:
+        return raw >= choice.bound - 0.5 if choice.bound > 0 else raw.isNotNull()
+    return raw > math.floor(choice.bound) if choice.bound >= 0 else raw.isNotNull()

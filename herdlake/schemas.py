@@ -234,6 +234,12 @@ DIMENSIONS = (DIM_COUNTRY, *CODE_DIMENSIONS)
 MEASURE_FACTS = (FACT_COVERAGE, FACT_INCIDENCE, FACT_CASES)
 FACTS = (*MEASURE_FACTS, FACT_INTRODUCTION, FACT_SCHEDULE)
 STAR_TABLES = DIMENSIONS + FACTS
+# The antigen or disease that a figure is about.
+ITEM_COLUMNS = {
+    FACT_COVERAGE: "antigen_code",
+    FACT_INCIDENCE: "disease_code",
+    FACT_CASES: "disease_code",
+}
 
 # A fact refers to every dimension whose primary key it carries.
 FOREIGN_KEYS = tuple(

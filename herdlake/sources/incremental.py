@@ -1,107 +1,69 @@
-"""Parquet tables that take changes without being rewritten whole.
-
-Each version of their folder holds either the full table or changes to the versions before it.
-"""
+"""A Parquet table that takes changes at the cost of the changes."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from herdlake.operators.rows import first_per_key, stack_labelled
 from herdlake.session import report_frame
 from herdlake.sources import files
 from herdlake.sources.versions import VersionedFolder
 
-_FULL, _CHANGES = "full", "changes"
+_LAYER = "layer-"
+
+
+class KeyedTable:
+    """One row per key, which is never null, kept as a base and a few layers of changes above it.
 
+    An update writes its own rows. A layer is rewritten only once those above it have reached half
+    its size, so layers stay few and a row is rewritten a logarithmic number of times. Each version
+    of the folder holds one layer, and replaces those of its height and above. Repeating an update
+    changes nothing.
+    """
 
-class _LayeredTable:
-    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]) -> None:
         self._spark = spark
         self._folder = VersionedFolder(spark, root)
         self._schema = schema
+        self._keys = list(keys)
 
     def layers(self) -> list[str]:
-        """The folders that make up the table, newest first. Older ones are no longer needed."""
-        layers = []
+        """The folders that make up the table, newest first. Any others are no longer needed."""
+        by_height: dict[int, str] = {}
         for version in self._folder.versions():
-            if files.exists(self._spark, files.child(version, _FULL)):
-                return [*layers, files.child(version, _FULL)]
-            layers.append(files.child(version, _CHANGES))
-        return layers
-
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return report_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-
-class KeyedTable(_LayeredTable):
-    """One row per key, for frequent small updates.
-
-    An update writes only its own rows, and readers take each key's newest. Once ``max_layers`` have
-    piled up, the next update folds them into one. Repeating an update changes nothing.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], max_layers: int = 8
-    ) -> None:
-        super().__init__(spark, root, schema)
-        self._keys = keys
-        self._max_layers = max_layers
+            (name,) = (n for n in files.list_names(self._spark, version) if n.startswith(_LAYER))
+            height = int(name.removeprefix(_LAYER))
+            if all(height < other for other in by_height):
+                by_height[height] = files.child(version, name)
+            if height == 0:
+                break
+        return list(by_height.values())
 
     def read(self) -> DataFrame:
-        return self._newest([self._read([layer]) for layer in self.layers()] or [self._read([])])
+        return self._merged([self._read(layer) for layer in self.layers()])
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, of which there is at most one per key."""
+        self._write(rows, height=len(self.layers()))
         layers = self.layers()
-        is_full = not layers or len(layers) >= self._max_layers
-        if is_full:
-            rows = self._newest([rows, *(self._read([layer]) for layer in layers)])
-        with self._folder.publish() as version:
-            rows.write.parquet(files.child(version, _FULL if is_full else _CHANGES))
-
-    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        aged = stack_labelled("_age", dict(enumerate(layers)))
-        return first_per_key(aged, self._keys, ["_age"]).drop("_age")
-
-
-class PartitionedTable(_LayeredTable):
-    """A table that is changed by replacing whole partitions, so that reading it is a plain scan.
-
-    ``partition`` maps a row to one of a small, fixed set of integers.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, partition: Column) -> None:
-        super().__init__(spark, root, schema)
-        self._partition = partition.alias("part")
-
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        return {row.part for row in rows.select(self._partition).distinct().collect()}
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table, or just some of its partitions."""
-        newest: dict[int, str] = {}
-        for layer in self.layers():
-            for name in files.list_names(self._spark, layer):
-                if name.startswith("part="):
-                    newest.setdefault(int(name.removeprefix("part=")), files.child(layer, name))
-        wanted = newest if partitions is None else newest.keys() & partitions
-        return self._read([newest[partition] for partition in sorted(wanted)])
-
-    def replace_all(self, rows: DataFrame) -> None:
-        self._write(rows, _FULL)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace every partition in which one of the rows lies."""
-        self._write(rows, _CHANGES)
+        sizes = [files.total_bytes(self._spark, layer) for layer in layers]
+        if outgrown := [n for n in range(1, len(layers)) if 2 * sum(sizes[:n]) >= sizes[n]]:
+            folded = [self._read(layer) for layer in layers[: outgrown[-1] + 1]]
+            self._write(self._merged(folded).hint("rebalance"), height=len(layers) - len(folded))
 
-    def _write(self, rows: DataFrame, layer: str) -> None:
-        writer = rows.select("*", self._partition).write.partitionBy("part")
+    def _write(self, rows: DataFrame, height: int) -> None:
         with self._folder.publish() as version:
-            writer.parquet(files.child(version, layer))
+            rows.write.parquet(files.child(version, f"{_LAYER}{height}"))
+
+    def _read(self, layer: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(layer)
+
+    def _merged(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """The lowest layer is the largest. It is only filtered, never sorted with the rest."""
+        if len(layers) < 2:
+            return layers[0] if layers else report_frame(self._spark, [], self._schema)
+        aged = stack_labelled("_age", dict(enumerate(layers[:-1])))
+        unchanged = layers[-1].join(aged.select(self._keys), self._keys, "left_anti")
+        return first_per_key(aged, self._keys, ["_age"]).drop("_age").unionByName(unchanged)

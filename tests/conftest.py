@@ -5,8 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from herdlake.plans.exploration.frames import open_frames
+from herdlake.plans.star.model import StoredStar
+from herdlake.schemas import STAR_TABLES
 from herdlake.session import build_session
 from tests.builders import write_odd_tables, write_tables
+from tests.compare import defined
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +41,14 @@ def large_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def measuring_spark(spark):
+    """A session that measures every lookup table, and finds it too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
@@ -61,3 +73,22 @@ def empty_dir(tmp_path_factory) -> str:
 def tables(tmp_path_factory):
     """Writes the given rows as a new folder of raw tables and returns its path."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("raw"), **rows)
+
+
+@pytest.fixture
+def star(spark, tables):
+    """A star of tables that are already clean, as in a loaded warehouse."""
+
+    def build(**rows):
+        folder = tables(**rows)
+        stored = {
+            table: spark.createDataFrame(defined(table.name, folder)) for table in STAR_TABLES
+        }
+        return StoredStar(spark, stored)
+
+    return build
+
+
+@pytest.fixture
+def frames(spark, tables):
+    return lambda **rows: open_frames(spark, tables(**rows))

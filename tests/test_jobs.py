@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,15 +13,11 @@ from herdlake.jobs import export, layout, load, publish
 from herdlake.jobs.upsert import CoverageStore, upsert_coverage_updates
 from herdlake.plans.dashboard import pages
 from herdlake.plans.dashboard.slicers import Slice
-from herdlake.plans.questions.coverage import priority_coverage_gaps
-from herdlake.plans.star.model import open_star
 from herdlake.plans.star.queries import build_fact_coverage
 from herdlake.schemas import (
-    COUNTRY_YEAR,
     DIM_ANTIGEN,
     FACT_CASES,
     FACT_COVERAGE,
-    FACT_INCIDENCE,
     FACTS,
     STAR_TABLES,
     UPDATES_TABLE,
@@ -29,7 +26,7 @@ from herdlake.sources.csv_tables import read_csv
 from herdlake.sources.raw import read_raw
 from herdlake.sources.versions import VersionedFolder, resolve
 from tests.builders import add_file, coverage, release
-from tests.compare import assert_same_rows, defined, physical_plan, values
+from tests.compare import assert_same_rows, defined, values
 from tests.faults import losing_shuffle_output, stopped_before_commit
 
 
@@ -100,27 +97,32 @@ def test_a_rebuild_that_was_stopped_in_the_load_can_be_run_again(spark, sample_d
         assert stored.table(table).count() == counts[table.name]["rows_loaded"]
 
 
-def test_clustered_facts_join_without_a_shuffle_and_prune_by_item(large_spark, odd_dir, tmp_path):
-    spark = large_spark
-    for buckets in (2, 4):
-        layout.write_clustered_facts(spark, odd_dir, str(tmp_path), "clustered", buckets)
-    listed = {t.name for t in spark.catalog.listTables("clustered") if not t.isTemporary}
-    assert listed == {fact.name for fact in FACTS}
-    for fact in FACTS:
-        stored = layout.read_clustered(spark, "clustered", fact)
-        assert_same_rows(stored, defined(fact.name, odd_dir))
-
-    everything = layout.read_clustered(spark, "clustered", FACT_COVERAGE)
-    measles = layout.read_clustered(spark, "clustered", FACT_COVERAGE, "MCV1")
-    assert_same_rows(measles, everything.where("antigen_code = 'MCV1'"))
-    assert "PartitionFilters: [isnotnull(item_shard" in physical_plan(measles)
-    incidence = layout.read_clustered(spark, "clustered", FACT_INCIDENCE, "MEASLES")
-    assert "Exchange" not in physical_plan(measles.join(incidence, COUNTRY_YEAR))
-
-    star = layout.ClusteredStar(spark, "clustered", open_star(spark, odd_dir))
-    gaps = priority_coverage_gaps(star)
-    assert "PartitionFilters: [item_shard" in physical_plan(gaps)
-    assert_same_rows(gaps, defined("priority_coverage_gaps", odd_dir))
+def test_clustered_facts_are_replaced_under_the_same_names(
+    large_spark, empty_dir, odd_dir, tmp_path
+):
+    for data_dir in (empty_dir, odd_dir):
+        layout.write_clustered_facts(large_spark, data_dir, str(tmp_path), "clustered")
+        for fact in FACTS:
+            stored = large_spark.table(f"clustered.{fact.name}")
+            assert_same_rows(stored, defined(fact.name, data_dir))
+
+
+def test_the_layout_splits_a_hot_country_year_and_lets_a_code_skip_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(300_000).selectExpr(
+        "id AS coverage_id",
+        "IF(id % 3 = 0, 'HOT', string(id % 500)) AS country_code",
+        "IF(id % 3 = 0, 2023, 2000 + id % 23) AS year",
+        "IF(id % 3 = 0, 'DTPCV3', concat('V', id % 20)) AS antigen_code",
+    )
+    layout.write_arranged(rows, FACT_COVERAGE, str(tmp_path / "fact"))
+    codes = [
+        pq.read_metadata(f).row_group(0).column(3).statistics for f in tmp_path.glob("*/*.parquet")
+    ]
+    assert len(codes) == 8
+    assert sum(seen.min == "DTPCV3" for seen in codes) >= 3
+    assert sum(seen.min <= "V7" <= seen.max for seen in codes) <= 2
 
 
 def test_named_questions_are_stored_whole_and_leave_the_others(spark, sample_dir, tmp_path):
@@ -128,7 +130,7 @@ def test_named_questions_are_stored_whole_and_leave_the_others(spark, sample_dir
         counts = publish.publish_question_results(spark, sample_dir, str(tmp_path), names)
         assert values(counts, "question") == names
     for name in ("dose_dropoff", "booster_trend"):
-        assert_same_rows(VersionedFolder(spark, tmp_path).read(name), defined(name, sample_dir))
+        assert_same_rows(pq.read_table(tmp_path / name), defined(name, sample_dir))
     with pytest.raises(ValueError, match="unknown questions"):
         publish.publish_question_results(spark, sample_dir, str(tmp_path), ["nonsense"])
 
@@ -138,7 +140,7 @@ def test_a_stopped_refresh_leaves_the_previous_datasets(spark, sample_dir, empty
     with stopped_before_commit(tmp_path):
         publish.refresh_dashboard(spark, empty_dir, str(tmp_path))
     for name in publish.DASHBOARD:
-        assert_same_rows(VersionedFolder(spark, tmp_path).read(name), defined(name, sample_dir))
+        assert_same_rows(pq.read_table(tmp_path / name), defined(name, sample_dir))
 
 
 def test_merges_may_be_split_reordered_repeated_and_stopped(spark, odd_dir, tmp_path):
@@ -147,7 +149,7 @@ def test_merges_may_be_split_reordered_repeated_and_stopped(spark, odd_dir, tmp_
     updates = read_raw(spark, odd_dir, UPDATES_TABLE)
     is_recent = F.dayofmonth("released_at") > 2
     store.merge(updates.where(is_recent))
-    with stopped_before_commit(tmp_path / "fact"):
+    with stopped_before_commit(tmp_path / "releases"):
         store.merge(updates.where(~is_recent))
     store.merge(updates.where(~is_recent))
     store.merge(updates.where(is_recent))
@@ -164,7 +166,22 @@ def test_a_withdrawn_figure_stays_withdrawn_and_other_years_stay_in_place(spark,
     add_file(folder, "updates", [release(2, 3, value=50)])
     after = upsert_coverage_updates(spark, folder, str(tmp_path))
     assert values(after, "coverage_id", "year") == [(2, 1990)]
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
+    assert sorted(before.inputFiles()) == sorted(after.inputFiles())
+
+
+def test_a_merge_writes_only_the_figures_that_it_changes(spark, tables, tmp_path):
+    folder = tables(coverage=[coverage(f"C{n}") for n in range(50)])
+
+    def rows_written_by_merging():
+        before = set(tmp_path.rglob("*.parquet"))
+        assert upsert_coverage_updates(spark, folder, str(tmp_path)).count() == 50
+        return sum(
+            pq.read_metadata(new).num_rows for new in set(tmp_path.rglob("*.parquet")) - before
+        )
+
+    assert rows_written_by_merging() == 50
+    add_file(folder, "updates", [release(1, 1, "C7", value=12)])
+    assert [rows_written_by_merging(), rows_written_by_merging()] == [1, 0]
 
 
 def test_the_command_line_runs_analyses_and_jobs(spark, sample_dir, csv_dir, tmp_path, capsys):

@@ -7,6 +7,12 @@ import re
 import pytest
 
 from herdlake.catalogue import QUERIES
+from herdlake.operators import sizing
+from herdlake.plans.star.model import StoredStar, open_star
+from herdlake.schemas import DIM_COUNTRY, FACT_COVERAGE
+from herdlake.sources.raw import stream_raw
+from herdlake.sources.workspace import materialize
+from herdlake.streaming.coverage import distinct_figures
 from tests.compare import physical_plan
 
 # The JVM interprets methods of more bytes than this, which is several times slower.
@@ -34,6 +40,56 @@ def test_a_selection_on_cleaned_values_reaches_the_scan(plan):
     assert re.search(r"PushedFilters: .*StringContains\(antigen,MCV1\)", plan("campaign_trend"))
 
 
+@pytest.mark.parametrize(
+    ("name", "test"),
+    [
+        ("target_size_vs_coverage", "IsNotNull(target_number)"),
+        ("target_covered_by_antigen", "GreaterThan(target_number,0.0)"),
+        ("incidence_despite_coverage", "GreaterThanOrEqual(coverage,89.5)"),
+        ("incidence_despite_coverage", "GreaterThan(incidence_rate,0.0)"),
+        ("methodology_gap", "StringContains(coverage_category,OFFICIAL)"),
+    ],
+)
+def test_conditions_on_figures_reach_the_scan(plan, name, test):
+    assert re.search(f"PushedFilters: .*{re.escape(test)}", plan(name))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "adoption_curve",
+        "burden_combo",
+        "coverage_measure_cube",
+        "disease_measure_cube",
+        "overview_kpis",
+        "priority_comparison",
+        "regions_vs_goal",
+    ],
+)
+def test_countries_are_joined_once_and_to_an_aggregate(measuring_spark, sample_dir, name):
+    result = QUERIES[name](measuring_spark, sample_dir)
+    tree = physical_plan(result, "extended").split("== Optimized Logical Plan ==")[1]
+    (fact_side,) = re.findall(r"- Join \w+, \(country_code#\d+ = country_code#\d+\)\n(.*)", tree)
+    assert "Aggregate [country_code" in fact_side
+
+
+def test_a_lookup_is_measured_once_and_a_stored_one_never(measuring_spark, sample_dir, monkeypatch):
+    raw = open_star(measuring_spark, sample_dir)
+    stored = StoredStar(measuring_spark, {DIM_COUNTRY: materialize(raw.table(DIM_COUNTRY))})
+    rows, written = raw.rows(FACT_COVERAGE), []
+    monkeypatch.setattr(sizing, "materialize", lambda table: written.append(table) or table)
+    for star, expected in ((stored, 0), (raw, 1)):
+        for _ in range(3):
+            star.with_region(rows)
+        assert len(written) == expected
+
+
+def test_streams_of_rows_run_no_python(spark, sample_dir):
+    figures = distinct_figures(stream_raw(spark, sample_dir, "raw_coverage"))
+    text = physical_plan(figures, "simple")
+    assert text.count("StreamingDeduplicate") == 2 and not re.search("Python|Arrow", text)
+
+
 def test_charts_read_only_their_rows_and_columns(plan):
     text = plan("case_trend")
     assert "EqualTo(disease,MEASLES)" in text

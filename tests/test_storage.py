@@ -6,13 +6,14 @@ import csv
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from herdlake.session import report_frame
 from herdlake.sources import catalog, files, workspace
 from herdlake.sources.csv_tables import read_csv, write_csv
-from herdlake.sources.incremental import KeyedTable, PartitionedTable
+from herdlake.sources.incremental import KeyedTable
+from herdlake.sources.outputs import DatasetFolder
 from herdlake.sources.versions import VersionedFolder, resolve
 from tests.compare import values
 
@@ -66,28 +67,51 @@ def test_only_a_finished_run_becomes_current(spark, tmp_path):
 
 def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tmp_path):
     schema = "key string, x int"
-    table = KeyedTable(spark, tmp_path, schema, ["key"], max_layers=2)
+    table = KeyedTable(spark, tmp_path, schema, ["key"])
     assert values(table.read()) == []
-    expected, depths = {}, []
+    expected = {}
     for change in ({"a": 1, "b": 1}, {"a": 2}, {"a": 2}, {"b": None, "c": 3}):
         table.upsert(report_frame(spark, change.items(), schema))
         expected |= change
         assert sorted(values(table.read())) == list(expected.items())
-        depths.append(len(table.layers()))
-    assert depths == [1, 2, 1, 2]
-
-
-def test_a_partitioned_table_replaces_only_the_partitions_written(spark, tmp_path):
-    def rows(*numbers):
-        return report_frame(spark, [(n,) for n in numbers], "n int")
-
-    table = PartitionedTable(spark, tmp_path, "n int", F.expr("n DIV 10"))
-    table.replace_all(rows(1, 2, 11, 21))
-    table.replace_partitions(rows(12, 31))
-    assert sorted(values(table.read(), "n")) == [1, 2, 12, 21, 31]
-    assert values(table.read({1, 9}), "n") == [12]
-    table.replace_all(rows(5))
-    assert values(table.read(), "n") == [5]
+        assert len(table.layers()) <= 2
+
+
+def test_twenty_small_batches_do_not_rewrite_a_large_base(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, "id bigint, x bigint", ["id"])
+    table.upsert(spark.range(50_000).selectExpr("id", "id AS x"))
+    (base,) = table.layers()
+    for batch in range(20):
+        table.upsert(spark.sql(f"SELECT {batch}L AS id, -1L AS x"))
+        assert table.layers()[-1] == base and len(table.layers()) <= 4
+    assert values(table.read().selectExpr("count(*)", "count_if(x < 0)")) == [(50_000, 20)]
+
+
+def test_datasets_keep_their_paths_even_if_a_run_stops_while_moving_them(
+    spark, tmp_path, monkeypatch
+):
+    output, move = DatasetFolder(spark, tmp_path), files.move
+
+    def publish(**sizes):
+        with output.publish() as folder:
+            for name, size in sizes.items():
+                workspace.stage(spark.range(size), folder, name)
+
+    def stop_before_b(spark, source, target):
+        if target == output.path("b"):
+            raise InterruptedError
+        move(spark, source, target)
+
+    publish(a=1, b=1, c=1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", stop_before_b)
+        publish(a=2, b=2)
+    assert [output.read(name).count() for name in "abc"] == [2, 2, 1]
+    assert output.is_half_replaced() and len(output.superseded()) == 1
+
+    publish(a=3)
+    assert [pq.read_table(tmp_path / name).num_rows for name in "abc"] == [3, 2, 1]
+    assert len(output.superseded()) == 3
 
 
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
