@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdlake.operators.joins import lookup
+from herdlake.operators.joins import lookup_large
 from herdlake.operators.sizing import with_known_size
 from herdlake.plans.star.model import open_star
 from herdlake.plans.star.updates import (
@@ -64,7 +64,7 @@ class ReleaseLog:
         key, *attributes = FACT_COVERAGE.columns
         winners = self._winners.read()
         revised = with_known_size(winners.select(COVERAGE_GRAIN))
-        untouched = lookup(fact, revised, COVERAGE_GRAIN, "left_anti", spread_by=[key])
+        untouched = lookup_large(fact, revised, COVERAGE_GRAIN, "left_anti", spread_by=[key])
         current = untouched.unionByName(winners.where("coverage IS NOT NULL"), True)
         return current.select(key, "update_id", *attributes)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,11 +14,13 @@ from herdlake.operators.rows import STRIPE, stack, stripe
 from herdlake.operators.sizing import fits_broadcast
 from herdlake.schemas import ROW_NO
 
-# At most this many keys are split by pair_join, which bounds its broadcast. Further keys are
+# At most this many keys are split by a join, which bounds its broadcast. Further keys are
 # joined whole, and adaptive execution splits them if it must.
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 4096
 COPIES_PER_ROW = 1000
+# A sample of this many rows per slice tells hot keys from others.
+_SAMPLED_PER_SLICE = 100
 
 
 def lookup(
@@ -41,6 +45,42 @@ def lookup(
     return salted.join(replicas.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_large(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    slice_rows: int = 1_000_000,
+) -> DataFrame:
+    """``lookup`` for a table with too many keys to replicate them all. ``rows`` are read twice.
+
+    Hot keys are found in a sample of the rows. Only they are replicated, each as often as it needs.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    one_in = max(slice_rows // _SAMPLED_PER_SLICE, 1)
+    hot_keys = (
+        rows.where(F.xxhash64(*spread_by) % one_in == 0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") * one_in / slice_rows).alias("_slices"))
+        .where("_slices > 1")
+        .orderBy(F.desc("_slices"), *keys)
+        .limit(MAX_HOT_KEYS)
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys), list(keys), "left")
+        return marked.withColumn("_salt", salt).drop("_slices")
+
+    # A key with a null matches nothing, so its rows may go anywhere.
+    slices, spread = F.coalesce("_slices", F.lit(1)), F.hash(*spread_by)
+    has_null = reduce(or_, map(F.isnull, keys))
+    rows = salted(rows, F.when(has_null, spread).otherwise(F.pmod(spread, slices)))
+    table = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+
+
 def pair_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 2000
 ) -> DataFrame:

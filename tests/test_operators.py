@@ -230,3 +230,14 @@ def test_profiles_take_columns_of_any_type(spark):
         ("t", "flag", 2, "boolean", 1, 2, 1),
         ("t", "s", 3, "string", 3, 0, 1),
     ]
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_replicating_only_hot_keys_changes_no_row(large_spark, how):
+    key = "CASE WHEN id % 3 = 0 THEN 6 WHEN id % 7 > 0 THEN id END AS key"
+    rows = large_spark.range(900).selectExpr("id", key)
+    table = large_spark.range(0, 900, 2).selectExpr("id AS key", "-id AS value")
+    joined = joins.lookup_large(rows, table, ["key"], how, spread_by=["id"], slice_rows=20)
+    assert sorted(values(joined), key=repr) == sorted(
+        values(rows.join(table, "key", how)), key=repr
+    )
