@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from herdlake.llm.exact_dedup import drop_copies
 from herdlake.llm.jaccard_join import drop_near_copies
+from herdlake.llm.packing import cut_pieces, pack_pieces
 from herdlake.llm.quality import drop_low_quality, trusted_by
-from herdlake.llm.queries import sequence_layout
+from herdlake.llm.queries import BYTE_TOKENIZER, END_OF_DOCUMENT, SEQUENCE_TOKENS
 from herdlake.llm.secret_scan import redact_secrets
 from herdlake.llm.support.corpus import read_table
 from herdlake.llm.support.execution import store
+from herdlake.llm.support.tokenizer import vocabulary_file
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +40,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise, and give every piece its place in a training sequence."""
-    return sequence_layout(docs)
+    """The token ids of every piece, with its place in a training sequence."""
+    pieces = cut_pieces(docs, vocabulary_file(BYTE_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [

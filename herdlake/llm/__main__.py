@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from herdlake.llm import queries
 from herdlake.session import build_session, fallback_settings, partition_settings
@@ -41,7 +42,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     output = DatasetFolder(spark, args.output_dir)
     settings = partition_settings(spark, files.total_bytes(spark, args.input_dir))
     with fallback_settings(spark, settings), output.publish() as folder:
-        stage(COMMANDS[args.name](spark, args.input_dir), folder, args.name)
+        query = COMMANDS[args.name]
+        if query is queries.stored_tokens:
+            query = partial(query, store_dir=files.child(folder, "tokens"))
+        stage(query(spark, args.input_dir), folder, args.name)
     output.read(args.name).show(truncate=40)
 
 

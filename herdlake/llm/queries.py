@@ -22,6 +22,7 @@ from herdlake.sources.workspace import new_folder
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,20 +101,16 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     return similarity_classes(read_table(spark, folder, "documents"), words=3, threshold=0.9)
 
 
-def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def stored_tokens(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Write the corpus as bit-packed token ids, and describe each document as it reads back."""
     docs = read_table(spark, folder, "documents")
-    output = new_folder(spark, "tokens")
+    output = store_dir or new_folder(spark, "tokens")
     tokens = write_token_store(docs, output, vocabulary_file(BYTE_TOKENIZER), end_id=0)
     return tokens.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return sequence_layout(read_table(spark, folder, "documents"))
-
-
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """``packed_pieces`` for any documents. A checksum stands in for each piece's ids."""
-    pieces = cut_pieces(docs, vocabulary_file(BYTE_TOKENIZER), SEQUENCE_TOKENS, end_id=2)
+    """Where each piece of each document lies in the training sequences, with its checksum."""
+    docs = read_table(spark, folder, "documents")
+    pieces = cut_pieces(docs, vocabulary_file(BYTE_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)

@@ -147,7 +147,7 @@ def _in_parts(batches: Batches) -> Batches:
 
 
 def _choose_pivots(vectors: DataFrame, space: _Space, wanted: int) -> np.ndarray:
-    """The centres of a few rounds of k-means on a bounded sample."""
+    """The centres of a few k-means iterations on a bounded sample."""
     drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(wanted * _SAMPLE_PER_PIVOT).toArrow()
     sample = space.lift(drawn["vector"].combine_chunks())
     pivots = sample[:wanted]

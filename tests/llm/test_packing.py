@@ -81,8 +81,8 @@ def test_assembled_sequences_hold_every_piece_of_odd_rows(documents, tokenizer_p
     assert found == expected
 
 
-def test_empty_table(documents):
-    assert queries.sequence_layout(documents([])).collect() == []
+def test_empty_table(documents, tokenizer_path):
+    assert pack_pieces(cut_pieces(documents([]), tokenizer_path, 64, end_id=2), 64).collect() == []
 
 
 def test_a_piece_that_cannot_fit_is_refused(spark):
