@@ -21,6 +21,7 @@ ENCODINGS = {
     "base64_url": (ascii_uppercase, ascii_lowercase, digits + "-_"),
 }
 _ALPHABETS = {name: frozenset("".join(classes)) for name, classes in ENCODINGS.items()}
+_TOKENS_AT_A_TIME = 4096
 _erfc = np.vectorize(math.erfc, otypes=[float])
 
 
@@ -35,7 +36,13 @@ def battery(tokens: list[str], encoding: str) -> np.ndarray:
     The smallest of four p-values is corrected for there being four: chi-squared uniformity of the
     symbols and of their classes, runs in the halves of the alphabet, and serial correlation.
     """
-    classes = ENCODINGS[encoding]
+    groups = (
+        tokens[at : at + _TOKENS_AT_A_TIME] for at in range(0, len(tokens), _TOKENS_AT_A_TIME)
+    )
+    return np.concatenate([_p_values(group, ENCODINGS[encoding]) for group in groups])
+
+
+def _p_values(tokens: list[str], classes: tuple[str, ...]) -> np.ndarray:
     alphabet = "".join(classes).encode()
     to_value = bytes.maketrans(alphabet, bytes(range(len(alphabet))))
     values = np.frombuffer("".join(tokens).encode().translate(to_value), np.uint8).astype(np.int64)

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.llm.randomness import battery, infer_encoding
@@ -47,7 +47,9 @@ _PLAIN = re.compile(rf"[+/_-]*+(?:(?:{_WORD})(?:[+/_-]++|$))*+")
 _P_GRID = np.logspace(-15, 0, 301)
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
+# An encoding, and the number of binary digits of a token's length.
 Stratum = tuple[str, int]
+_Span = tuple[str, int, int]
 
 
 class _Token(NamedTuple):
@@ -64,7 +66,13 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
     Spans count code points, exclude their end, and are ordered by start and then as the kinds are
     listed. They may overlap. A null or empty text has none; a repeated row is reported again.
     """
-    return docs.select("doc_id", secret_spans(fit_cutoffs(docs, rate)).alias("spans"))
+    cutoffs = fit_cutoffs(docs, rate)
+
+    @F.arrow_udf("array<struct<kind string, start int, end int>>")
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.array(_scan(texts, cutoffs), _SPANS)
+
+    return docs.select("doc_id", scan(whole_text()).alias("spans"))
 
 
 def redact_secrets(
@@ -75,9 +83,15 @@ def redact_secrets(
     ``length_column`` gets the new number of characters. A row without secrets, also one with a null
     text, is left exactly as it is.
     """
-    spans = secret_spans(fit_cutoffs(docs, rate))
-    rows = docs.select(F.struct("*").alias("row"), "text", spans.alias("spans"))
-    rows = rows.select("row", F.when(F.size("spans") > 0, _masked(F.col("spans"))).alias("masked"))
+    cutoffs = fit_cutoffs(docs, rate)
+
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array) -> pa.Array:
+        found = zip(texts, _scan(texts, cutoffs), strict=True)
+        masked = [_masked(text.as_py(), spans) if spans else None for text, spans in found]
+        return pa.array(masked, pa.string())
+
+    rows = docs.select(F.struct("*").alias("row"), mask(whole_text()).alias("masked"))
     changes = {"text": F.col("masked"), length_column: F.length("masked")}
     return rows.select(
         [
@@ -108,18 +122,8 @@ def step_up(histogram: Mapping[float, int], rate: float) -> float:
     return float(p_values[p_values <= rate * ranks / ranks[-1]].max(initial=0))
 
 
-def secret_spans(cutoffs: Mapping[Stratum, float]) -> Column:
-    """The spans in the ``text`` column, given the cut-offs of the corpus."""
-
-    @F.arrow_udf("array<struct<kind string, start int, end int>>")
-    def scan(texts: pa.Array) -> pa.Array:
-        return _scan(texts, cutoffs)
-
-    return scan(whole_text())
-
-
-def _scan(texts: pa.Array, cutoffs: Mapping[Stratum, float]) -> pa.Array:
-    found: list[list[tuple[str, int, int]]] = [[] for _ in range(len(texts))]
+def _scan(texts: pa.Array, cutoffs: Mapping[Stratum, float]) -> list[list[_Span]]:
+    found: list[list[_Span]] = [[] for _ in range(len(texts))]
     for kind, pattern, group, least in PATTERNS:
         for row, match in _matches(texts, pattern):
             if len(match[group]) >= least:
@@ -128,7 +132,7 @@ def _scan(texts: pa.Array, cutoffs: Mapping[Stratum, float]) -> pa.Array:
     for row, start, end, stratum, p_value in _tested_tokens(texts):
         if p_value > cutoffs.get(stratum, 0) and (row, start, end) not in known:
             found[row].append((RANDOM_KIND, start, end))
-    return pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], _SPANS)
+    return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
@@ -161,19 +165,10 @@ def _count_p_values(batches: Batches) -> Iterator[Columns]:
         yield *zip(*counts, strict=True), list(counts.values())
 
 
-def _masked(spans: Column) -> Column:
-    text = whole_text()
-
-    def advance(done: Column, span: Column) -> Column:
-        between = F.substr(text, done["end"] + 1, span["start"] - done["end"])
-        added = F.when(span["start"] >= done["end"], F.concat(between, F.lit(MASK))).otherwise("")
-        return _progress(F.concat(done["text"], added), F.greatest(done["end"], span["end"]))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
-
-    return F.aggregate(spans, _progress(F.lit(""), F.lit(0)), advance, finish)
-
-
-def _progress(text: Column, end: Column) -> Column:
-    return F.struct(text.alias("text"), end.alias("end"))
+def _masked(text: str, spans: list[_Span]) -> str:
+    parts, done = [], 0
+    for _, start, end in spans:
+        if start >= done:
+            parts += [text[done:start], MASK]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
