@@ -15,6 +15,7 @@ from herdlake.llm.support.arrays import binary_array, byte_view, offsets_of
 ID_TYPE = np.dtype("<u4")
 # Some 70 MB in each Python worker.
 _REMEMBERED_WORDS = 600_000
+_LONGEST_REMEMBERED = 48
 _WORDS_PER_CALL = 1000
 
 
@@ -79,7 +80,11 @@ class Encoder:
         new = list(itertools.filterfalse(self._known.__contains__, words))
         for at in range(0, len(new), _WORDS_PER_CALL):
             self._learn(new[at : at + _WORDS_PER_CALL])
-        return list(map(self._known.__getitem__, words))
+        encoded = list(map(self._known.__getitem__, words))
+        for word in new:
+            if len(word) > _LONGEST_REMEMBERED:
+                del self._known[word]
+        return encoded
 
     def _learn(self, words: list[bytes]) -> None:
         ids = _ids_of(
