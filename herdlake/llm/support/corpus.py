@@ -37,20 +37,25 @@ def texts_of(docs: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in the other table, with all their columns."""
-    return docs.join(_id_list(ids), "doc_id", "left_semi").select(docs["*"])
+    """The documents whose ``doc_id`` is in the other table, with all their columns.
+
+    If picking them takes a shuffle, they are stored, so that reading them again takes none.
+    """
+    picked, was_shuffled = _filter(docs, ids, "left_semi")
+    return store(picked) if was_shuffled else picked
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents that have a ``doc_id`` which is not in the other table."""
-    named = docs.where(F.col("doc_id").isNotNull())
-    return named.join(_id_list(ids), "doc_id", "left_anti").select(named["*"])
+    return _filter(docs.where(F.col("doc_id").isNotNull()), ids, "left_anti")[0]
 
 
-def _id_list(ids: DataFrame) -> DataFrame:
-    """A list that is counted short is broadcast, which spares the texts a shuffle."""
+def _filter(docs: DataFrame, ids: DataFrame, how: str) -> tuple[DataFrame, bool]:
+    """A list of ids that is counted short is broadcast, which spares the texts a shuffle."""
     listed = store(identified(ids))
-    return F.broadcast(listed) if listed.count() <= MAX_BROADCAST_IDS else listed
+    is_long = listed.count() > MAX_BROADCAST_IDS
+    joined = docs.join(listed if is_long else F.broadcast(listed), "doc_id", how)
+    return joined.select(docs["*"]), is_long
 
 
 def with_total_before(

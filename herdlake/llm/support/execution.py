@@ -20,7 +20,7 @@ import herdlake
 from herdlake.llm.support.arrays import slices
 from herdlake.session import fallback_settings
 from herdlake.sources import files
-from herdlake.sources.workspace import materialize, new_folder
+from herdlake.sources.workspace import intermediate_folder, materialize
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | Sequence]
@@ -107,7 +107,7 @@ def supply_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder = files.qualified(spark, new_folder(spark, "library"))
+        folder = files.qualified(spark, intermediate_folder(spark))
         path = files.child(folder, folder.rpartition("/")[2] + ".zip")
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)

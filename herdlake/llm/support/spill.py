@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from herdlake.sources import files
-from herdlake.sources.workspace import new_folder
+from herdlake.sources.workspace import intermediate_folder
 
 _HEAD_ROWS = 8192
 _SAMPLE_EVERY = 64
@@ -20,7 +20,7 @@ _MOST_RUNS = 48
 
 def mounted_spill_folder(spark: SparkSession) -> str | None:
     """A new folder in the shared one, if tasks can open that as a plain path."""
-    location = urlparse(files.qualified(spark, new_folder(spark, "spill")))
+    location = urlparse(files.qualified(spark, intermediate_folder(spark)))
     return unquote(location.path) if location.scheme == "file" else None
 
 

@@ -9,6 +9,7 @@ import pytest
 from herdlake.llm import queries
 from herdlake.llm.kneser_ney import FALLBACK_DISCOUNTS, estimate_discounts, train_model
 from herdlake.llm.quality import classify_quality, drop_low_quality
+from herdlake.llm.support import corpus
 from herdlake.llm.support.corpus import texts_of
 from herdlake.llm.word_classes import EDGE
 from tests.llm.texts import ODD_ROWS, named, prose
@@ -94,7 +95,8 @@ def test_every_sample_document_gets_a_verdict(spark, sample_dir, sample_texts):
     assert all(row.keep == (row.perplexity <= row.max_perplexity) for row in rows)
 
 
-def test_each_language_has_its_own_limit(documents):
+def test_each_language_has_its_own_limit(documents, monkeypatch):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", 10)
     texts = [(n, prose(n, 80, vocabulary=30 if n % 2 else 600)) for n in range(500)]
     langs = ["plain" if n % 2 else None for n in range(500)]
     texts += [(n, prose(n, 80, vocabulary=600)) for n in (500, 501, 502)]
