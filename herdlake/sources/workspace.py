@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="herdlake-"))
+    context.setCheckpointDir(
+        _until_exit(spark, Path(tempfile.mkdtemp(prefix="herdlake-")).as_uri())
+    )
     return context.getCheckpointDir()
 
 
@@ -55,7 +58,11 @@ def stage(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] =
 
 def intermediate_folder(spark: SparkSession) -> str:
     """A new folder for what a lazy result goes on reading. It is kept until Spark exits."""
-    folder = new_folder(spark, "intermediate")
+    return _until_exit(spark, new_folder(spark, "intermediate"))
+
+
+def _until_exit(spark: SparkSession, folder: str) -> str:
+    """Have a folder that was just made removed when Spark exits."""
     file_system, java_path = files.hadoop_path(spark, folder)
     file_system.deleteOnExit(java_path)
     return folder
