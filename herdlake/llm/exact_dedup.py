@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from herdlake.llm.support.arrays import owners, slices
 from herdlake.llm.support.corpus import texts_of, without_ids
-from herdlake.llm.support.execution import Batches, Columns, map_batches, store
+from herdlake.llm.support.execution import Batches, Columns, map_batches, partition_by_range, store
 
 Normaliser = Callable[[pa.Array], pa.Array]
 Keep = Literal["smallest", "largest"]
@@ -56,9 +56,8 @@ def find_copies(
     )
     key = [F.substring("content", 1, _SPLITTER_BYTES), F.col("digest")]
     keeper_first = F.asc("doc_id") if keep == "smallest" else F.desc("doc_id")
-    in_order = contents.repartitionByRange(*key, keeper_first).sortWithinPartitions(
-        *key, "content", keeper_first
-    )
+    ranges = partition_by_range(contents, *key, keeper_first)
+    in_order = ranges.sortWithinPartitions(*key, "content", keeper_first)
     rows = store(
         map_batches(
             in_order,

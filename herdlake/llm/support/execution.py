@@ -12,19 +12,21 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import herdlake
 from herdlake.llm.support.arrays import slices
-from herdlake.session import fallback_settings
+from herdlake.operators.sizing import scanned_bytes
+from herdlake.session import INPUT_BYTES_PER_TASK, MAX_TASKS_PER_STAGE, fallback_settings
 from herdlake.sources import files
 from herdlake.sources.workspace import intermediate_folder, materialize
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | Sequence]
 
+_UNKNOWN_BYTES = 1 << 60
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -35,12 +37,22 @@ def map_batches(
     supply_library(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
+    return rows.mapInArrow(lambda batches: (_typed(own, fields) for own in work(batches)), struct)
 
-    def typed(batches: Batches) -> Batches:
-        for columns in work(batches):
-            yield pa.record_batch(list(map(pa.array, columns, fields.types)), schema=fields)
 
-    return rows.mapInArrow(typed, struct)
+def map_tables(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """``applyInArrow`` for such a function. It gets each group whole, so groups must be bounded."""
+    supply_library(rows.sparkSession)
+    struct = StructType.fromDDL(schema)
+    fields = to_arrow_schema(struct)
+    groups = rows.groupBy(*keys)
+    return groups.applyInArrow(lambda group: pa.table(_typed(work(group), fields)), struct)
+
+
+def _typed(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch(list(map(pa.array, columns, fields.types)), schema=fields)
 
 
 def map_groups(
@@ -97,6 +109,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind the rows; 0 if they come from a source of unknown size."""
+    size = scanned_bytes(rows)
+    return size if size < _UNKNOWN_BYTES else 0
+
+
+def partition_by_range(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``repartitionByRange``, into more ranges than the session says if the input needs them."""
+    needed = min(input_bytes(rows) // INPUT_BYTES_PER_TASK, MAX_TASKS_PER_STAGE)
+    if needed > shuffle_partitions(rows.sparkSession):
+        return rows.repartitionByRange(needed, *order)
+    return rows.repartitionByRange(*order)
+
+
 def supply_library(spark: SparkSession) -> None:
     """Make this library importable on executors that do not have it installed."""
     if spark.sparkContext in _supplied:

@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 
 from herdlake.llm.support.arrays import binary_array, offsets_of, slices
 from herdlake.llm.support.corpus import texts_of
-from herdlake.llm.support.execution import Batches, Columns, map_batches, releasing_shuffles
+from herdlake.llm.support.execution import (
+    Batches,
+    Columns,
+    map_batches,
+    partition_by_range,
+    releasing_shuffles,
+)
 from herdlake.llm.support.tokenizer import ID_TYPE, load_encoder
 from herdlake.session import report_frame
 from herdlake.sources import files
@@ -81,7 +87,7 @@ def write_token_store(
     if not 0 <= end_id < 1 << 32:
         raise ValueError("end_id must fit 32 unsigned bits")
     spark = docs.sparkSession
-    in_order = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    in_order = partition_by_range(texts_of(docs), "doc_id").sortWithinPartitions("doc_id", "text")
     work = partial(_blocks, path=tokenizer_path, end_id=end_id, text_bytes=block_text_bytes)
     layout = {
         "compression": "none",
