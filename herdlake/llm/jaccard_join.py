@@ -25,7 +25,7 @@ from herdlake.llm.shingle_sets import ordered_sets
 from herdlake.llm.support import arrays
 from herdlake.llm.support.components import connected_components, smallest_reachable
 from herdlake.llm.support.corpus import without_ids
-from herdlake.llm.support.execution import store
+from herdlake.llm.support.execution import Columns, map_tables, store
 from herdlake.llm.support.salting import join_groups, salt_from, salts_seen
 
 WORDS = 5
@@ -38,7 +38,7 @@ _LEAST_WEIGHT = 256
 _MATRIX_CELLS = 1 << 22
 
 # What is kept of a tile's links, given the tile and the rows of each link's host and guest.
-_Summary = Callable[[pa.Table, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+_Summary = Callable[[pa.Table, np.ndarray, np.ndarray], Columns]
 
 
 def similarity_classes(
@@ -201,11 +201,10 @@ class _Join:
         return F.ceil(mass / self.tile_shingles)
 
     def _compare(self, seated: DataFrame, summary: _Summary) -> DataFrame:
-        def compare(tile: pa.Table) -> pa.Table:
-            a, b = summary(tile, *_tile_links(tile, self.ratio, self.orders))
-            return pa.table({"a": a, "b": b})
+        def compare(tile: pa.Table) -> Columns:
+            return summary(tile, *_tile_links(tile, self.ratio, self.orders))
 
-        return seated.groupBy("host", "row", "column").applyInArrow(compare, "a long, b long")
+        return map_tables(seated, ["host", "row", "column"], compare, "a long, b long")
 
 
 def _seat(
@@ -217,13 +216,13 @@ def _seat(
     return members.select(*tile, *side, "doc_id", "n_shingles", "prefix", "shared")
 
 
-def _spanning_links(tile: pa.Table, hosts: np.ndarray, guests: np.ndarray) -> tuple:
+def _spanning_links(tile: pa.Table, hosts: np.ndarray, guests: np.ndarray) -> Columns:
     """At most one link per document, connecting all that the tile's links connect."""
     ids = tile["doc_id"].to_numpy()
     return smallest_reachable(ids[hosts], ids[guests])
 
 
-def _link_counts(tile: pa.Table, hosts: np.ndarray, guests: np.ndarray) -> tuple:
+def _link_counts(tile: pa.Table, hosts: np.ndarray, guests: np.ndarray) -> Columns:
     """Links per document. Two of one family meet twice, so each counts the link as the host."""
     ends = np.concatenate([hosts, guests[tile["is_visitor"].to_numpy()[guests]]])
     return np.unique(tile["doc_id"].to_numpy()[ends], return_counts=True)

@@ -23,15 +23,27 @@ from xxhash import xxh3_64_intdigest
 
 from herdlake.llm.support import arrays
 from herdlake.llm.support.corpus import texts_of
-from herdlake.llm.support.execution import Columns, map_blocks, map_groups, shuffle_partitions
+from herdlake.llm.support.execution import (
+    Columns,
+    input_bytes,
+    map_blocks,
+    map_tables,
+    shuffle_partitions,
+)
 
 _BLOCK_BYTES = 4 << 20
 # A shingle shares a 64-bit word with the place of its document in the block.
 _PLACE_BITS = 12
 _SHINGLE_BITS = 64 - _PLACE_BITS
-_BLOCK_ROWS = 1 << _PLACE_BITS
+_LAST_PLACE = (1 << _PLACE_BITS) - 1
 _SHARDS_PER_PARTITION = 4
-_MESSAGES = "shard long, block long, shingles binary, documents binary"
+_INPUT_BYTES_PER_SHARD = 8 << 20
+# A message holds the entries between one block and one shard. An entry is a shingle, less the first
+# of its shard, above a note: the place of its one holder, or else the last place plus their number.
+_MESSAGES = "shard long, block long, entries binary, documents binary"
+_NOTE_BITS = _PLACE_BITS + 1
+_NOTE = (1 << _NOTE_BITS) - 1
+_ANSWER = np.dtype([("entry", np.int64), ("frequency_class", np.uint8)])
 _SETS = "doc_id long, n_shingles long, shared array<long>, n_shared int, prefix int, anchor long"
 
 
@@ -43,11 +55,13 @@ def ordered_sets(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     order or any other. ``anchor`` is the prefix shingle that near copies most likely agree on: the
     first of its last class. A set with too few shared shingles for any link has a ``prefix`` of 0.
     """
-    shards = _SHARDS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    ask = partial(_ask, words=words, shards=shards)
-    asked = map_blocks(texts_of(docs), ask, _MESSAGES, _BLOCK_BYTES, _BLOCK_ROWS)
-    answered = map_groups(asked, ["shard"], _answer, _MESSAGES)
-    return map_groups(answered, ["block"], partial(_order, threshold=threshold), _SETS)
+    fewest = _SHARDS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    width = -(-(1 << _SHINGLE_BITS) // max(fewest, input_bytes(docs) // _INPUT_BYTES_PER_SHARD))
+    ask = partial(_ask, words=words, shard_width=width)
+    asked = map_blocks(texts_of(docs), ask, _MESSAGES, _BLOCK_BYTES, _LAST_PLACE + 1)
+    answered = map_tables(asked, ["shard"], _answer, _MESSAGES)
+    order = partial(_order, threshold=threshold, shard_width=width)
+    return map_tables(answered, ["block"], order, _SETS)
 
 
 def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,82 +83,66 @@ def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     pairs |= arrays.owners(counts).astype(np.uint64)
     pairs.sort()
     pairs = pairs[arrays.begins_run(pairs)]
-    return (pairs >> _PLACE_BITS).astype(np.int64), (pairs & _BLOCK_ROWS - 1).astype(np.int16)
+    return (pairs >> _PLACE_BITS).astype(np.int64), (pairs & _LAST_PLACE).astype(np.int16)
 
 
-def _pack(shingles: np.ndarray, *notes: np.ndarray) -> bytes:
-    return arrays.compress(np.diff(shingles, prepend=0), *notes)
-
-
-def _unpack(payloads: list[bytes], *note_types: type) -> tuple[list[np.ndarray], np.ndarray]:
-    """The shingles and notes of all payloads end to end, and the offsets of the payloads."""
-    parts = [arrays.decompress(payload, np.int64, *note_types) for payload in payloads]
-    for gaps, *_ in parts:
-        np.cumsum(gaps, out=gaps)
-    sizes = [len(part[0]) for part in parts]
-    return list(map(np.concatenate, zip(*parts, strict=True))), arrays.offsets_of(sizes)
-
-
-def _ask(block: int, batch: pa.RecordBatch, words: int, shards: int) -> Iterator[Columns]:
-    """A shingle travels with its one holder in the block, or else with minus their number."""
+def _ask(block: int, batch: pa.RecordBatch, words: int, shard_width: int) -> Iterator[Columns]:
     shingles, places = _shingles(batch["text"], words)
     firsts, holders = arrays.runs(shingles)
-    distinct = shingles[firsts]
-    notes = np.where(holders == 1, places[firsts], -holders).astype(np.int16)
-    shard_of = distinct // -(-(1 << _SHINGLE_BITS) // shards)
-    messages = [
-        (shard_of[at], block, _pack(distinct[at : at + n], notes[at : at + n]), None)
-        for at, n in zip(*arrays.runs(shard_of), strict=True)
-    ]
-    # The block's message to itself: its documents, and the holders that it did not name.
+    shards, in_shard = np.divmod(shingles[firsts], shard_width)
+    entries = in_shard << _NOTE_BITS | np.where(holders == 1, places[firsts], _LAST_PLACE + holders)
+    starts, counts = arrays.runs(shards)
+    messages = arrays.binary_array(entries, arrays.offsets_of(counts))
+    yield shards[starts], np.full(len(starts), block), messages, pa.nulls(len(starts))
+
+    # By a negative shard, the block sends itself its documents and the holders that it did not
+    # name.
     unnamed = np.repeat(holders > 1, holders)
+    their_holders = arrays.compress(np.diff(shingles[unnamed], prepend=0), places[unnamed])
     sizes = np.bincount(places, minlength=len(batch))
-    documents = arrays.compress(batch["doc_id"].to_numpy(), sizes)
-    messages.append((~block, block, _pack(shingles[unnamed], places[unnamed]), documents))
-    yield list(zip(*messages, strict=True))
+    yield [~block], [block], [their_holders], [arrays.compress(batch["doc_id"].to_numpy(), sizes)]
+
+
+def _entries(messages: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = arrays.byte_view(messages["entries"].combine_chunks())
+    return data.view(kind), offsets // kind.itemsize
 
 
-def _answer(key: tuple[int], messages: Iterator[dict]) -> Iterator[Columns]:
+def _answer(messages: pa.Table) -> Columns:
     """Tell each block the frequency class of those of its shingles that several documents hold."""
-    if key[0] < 0:
-        yield [[value] for value in next(messages).values()]
-        return
-    blocks, payloads = zip(*((row["block"], row["shingles"]) for row in messages), strict=True)
-    (shingles, notes), offsets = _unpack(payloads, np.int16)
-    order = np.argsort(shingles)
-    firsts, senders = arrays.runs(shingles[order])
-    holders = np.add.reduceat(np.maximum(-notes[order], 1), firsts, dtype=np.int64)
-    classes = np.empty(len(shingles), np.uint8)
+    shards, blocks = messages["shard"].to_numpy(), messages["block"].to_numpy()
+    if shards[0] < 0:
+        return [column.combine_chunks() for column in messages.columns]
+    entries, offsets = _entries(messages, np.dtype(np.int64))
+    order = np.argsort(entries)
+    firsts, senders = arrays.runs(entries[order] >> _NOTE_BITS)
+    holders = np.add.reduceat(np.maximum((entries[order] & _NOTE) - _LAST_PLACE, 1), firsts)
+    classes = np.empty(len(entries), np.uint8)
     classes[order] = np.repeat(np.ceil(np.log2(holders)).astype(np.uint8), senders)
 
     shared = np.flatnonzero(classes)
-    answers = [
-        (key[0], block, _pack(shingles[own], notes[own], classes[own]), None)
-        for block, own in zip(
-            blocks, np.split(shared, shared.searchsorted(offsets[1:-1])), strict=True
-        )
-        if len(own)
-    ]
-    if answers:
-        yield list(zip(*answers, strict=True))
-
-
-def _order(_: tuple[int], messages: Iterator[dict], threshold: Fraction) -> Iterator[Columns]:
-    answers = [_pack(np.zeros(0, np.int64))]
-    for message in messages:
-        if message["documents"] is None:
-            answers.append(message["shingles"])
-        else:
-            doc_ids, sizes = arrays.decompress(message["documents"], np.int64, np.int64)
-            (unnamed, their_places), _ = _unpack([message["shingles"]], np.int16)
-    (shingles, notes, classes), _ = _unpack(answers, np.int16, np.uint8)
+    answers = np.rec.fromarrays([entries[shared], classes[shared]], _ANSWER)
+    counts = np.diff(shared.searchsorted(offsets))
+    told = np.flatnonzero(counts)
+    replies = arrays.binary_array(answers, arrays.offsets_of(counts[told]))
+    return shards[told], blocks[told], replies, pa.nulls(len(told))
+
+
+def _order(messages: pa.Table, threshold: Fraction, shard_width: int) -> Columns:
+    (own,) = messages.filter(pc.less(messages["shard"], 0)).to_pylist()
+    doc_ids, sizes = arrays.decompress(own["documents"], np.int64, np.int64)
+    gaps, their_places = arrays.decompress(own["entries"], np.int64, np.int16)
+    replies = messages.filter(pc.greater_equal(messages["shard"], 0))
+    answers, offsets = _entries(replies, _ANSWER)
+    firsts_of_shards = np.repeat(replies["shard"].to_numpy() * shard_width, np.diff(offsets))
+    shingles, notes = firsts_of_shards + (answers["entry"] >> _NOTE_BITS), answers["entry"] & _NOTE
 
     # The class goes above the hash, so that sorting the numbers gives the order of rarity.
-    ranked = classes.astype(np.int64) << _SHINGLE_BITS | shingles
+    ranked = answers["frequency_class"].astype(np.int64) << _SHINGLE_BITS | shingles
     by_hash = np.argsort(shingles)
-    looked_up = ranked[by_hash[shingles[by_hash].searchsorted(unnamed)]]
-    ranked = np.concatenate([ranked[notes >= 0], looked_up])
-    places = np.concatenate([notes[notes >= 0], their_places])
+    unnamed = ranked[by_hash[shingles[by_hash].searchsorted(np.cumsum(gaps))]]
+    ranked = np.concatenate([ranked[notes <= _LAST_PLACE], unnamed])
+    places = np.concatenate([notes[notes <= _LAST_PLACE].astype(np.int16), their_places])
 
     n_shared = np.bincount(places, minlength=len(sizes))
     least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
@@ -159,4 +157,4 @@ def _order(_: tuple[int], messages: Iterator[dict], threshold: Fraction) -> Iter
     anchors = np.zeros(len(sizes), np.int64)
     prefix_ends = (offsets[:-1] + prefix)[can_link]
     anchors[can_link] = ranked[class_starts[class_starts.searchsorted(prefix_ends) - 1]]
-    yield doc_ids, sizes, arrays.list_array(ranked, offsets), np.diff(offsets), prefix, anchors
+    return doc_ids, sizes, arrays.list_array(ranked, offsets), np.diff(offsets), prefix, anchors
