@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdlake.llm.support import arrays
-from herdlake.llm.support.execution import Batches, Columns, map_batches, store
+from herdlake.llm.support.execution import Batches, Columns, map_batches, map_tables, store
 
 # The pivots, their summaries and the bounds between them are broadcast, and this caps their size.
 MAX_PIVOTS = 1024
@@ -77,30 +77,22 @@ def top_inner_products(
     vectors = store(map_batches(vectors, partial(place, are_queries=False), placed))
     queries = store(map_batches(queries, partial(place, are_queries=True), placed))
 
-    in_cell = np.zeros(len(pivots), np.int64)
-    for cell, size in queries.groupBy("cell").count().collect():
-        in_cell[cell] = size
+    in_cell = _count_by(queries.select("cell"), len(pivots))
     group_of = _group_cells(pivots, in_cell, queries_per_task)
     least = _least_distances(queries, _summaries(vectors, k), space, pivots, group_of, k)
 
-    # A group with many queries is split, and so is the data that each part of it needs.
-    splits = np.ceil(np.bincount(group_of, in_cell) / queries_per_task).astype(int).tolist()
-    splits, stripes = F.get(F.lit(splits), F.col("group")), F.lit(-(-count // vectors_per_task))
-    asking = queries.withColumn("group", F.get(F.lit(group_of.tolist()), F.col("cell")))
-    needed = map_batches(
-        vectors,
-        partial(_replicate, least=least),
-        "vec_id long, vector array<long>, groups array<int>",
-    )
+    routed = "vec_id long, vector array<long>, groups array<int>"
+    needed = store(map_batches(vectors, partial(_replicate, least=least), routed))
     needed = needed.withColumn("group", F.explode("groups"))
-    tasks = _seat(asking, _one_of(splits), _all_of(stripes), True).union(
-        _seat(needed, _all_of(splits), _one_of(stripes), False)
-    )
-
-    def solve(task: pa.Table) -> pa.Table:
-        return _solve(task, space, k)
+    asking = queries.withColumn("group", F.get(F.lit(group_of.tolist()), F.col("cell")))
 
-    return _best(tasks.groupBy("group", "split", "stripe").applyInArrow(solve, _NEIGHBOURS), k)
+    # A group with many queries is split, and so is the data that it needs.
+    splits = _parts(np.bincount(group_of, in_cell), queries_per_task)
+    stripes = _parts(_count_by(needed.select("group"), len(least)), vectors_per_task)
+    asking = _seat(asking, _one_of(splits), _all_of(stripes), is_query=True)
+    tasks = asking.union(_seat(needed, _all_of(splits), _one_of(stripes), is_query=False))
+    solve = partial(_solve, space=space, k=k)
+    return _best(map_tables(tasks, ["group", "split", "stripe"], solve, _NEIGHBOURS), k)
 
 
 @dataclass(frozen=True)
@@ -227,6 +219,18 @@ def _replicate(batches: Batches, least: np.ndarray) -> Iterator[Columns]:
         yield batch["vec_id"], batch["vector"], groups
 
 
+def _count_by(numbers: DataFrame, length: int) -> np.ndarray:
+    counts = np.zeros(length, np.int64)
+    for number, count in numbers.groupBy(*numbers.columns).count().collect():
+        counts[number] = count
+    return counts
+
+
+def _parts(rows_in_group: np.ndarray, rows_per_task: int) -> Column:
+    parts = np.ceil(rows_in_group / rows_per_task).clip(1).astype(int)
+    return F.get(F.lit(parts.tolist()), F.col("group"))
+
+
 def _one_of(parts: Column) -> Column:
     return F.pmod(F.hash("vec_id"), parts)
 
@@ -242,7 +246,7 @@ def _seat(rows: DataFrame, split: Column, stripe: Column, is_query: bool) -> Dat
     )
 
 
-def _solve(task: pa.Table, space: _Space, k: int) -> pa.Table:
+def _solve(task: pa.Table, space: _Space, k: int) -> Columns:
     """Each query's best ``k`` among the task's vectors."""
     task = task.sort_by("vec_id")
     is_query, ids = task["is_query"].to_numpy(), task["vec_id"].to_numpy()
@@ -267,7 +271,7 @@ def _solve(task: pa.Table, space: _Space, k: int) -> pa.Table:
             best = np.flatnonzero((own >= floor) & (data_ids != query_id))
             best = best[np.argsort(-own[best], kind="stable")[:k]]
             found.append([np.full(len(best), query_id), data_ids[best], own[best].astype(np.int64)])
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+    return list(np.hstack(found))
 
 
 def _best(neighbours: DataFrame, k: int) -> DataFrame:
