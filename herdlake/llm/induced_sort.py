@@ -56,9 +56,8 @@ def _sort_valleys(text: _Text, cap: int) -> Iterator[Sorted]:
     # Equal names stand for equal stretches of text. The first unequal ones may still begin alike.
     for part in spill.blocks(len(valleys)):
         own, before = _with_previous(order, part)
-        after_own, after_before = valleys[own + shared_names[part]], valleys[
-            before + shared_names[part]
-        ]
+        after_own = valleys[own + shared_names[part]]
+        after_before = valleys[before + shared_names[part]]
         known = np.minimum(after_own - valleys[own], cap)
         yield valleys[own], known + _match(text.symbols, after_own, after_before, cap - known)
 
@@ -174,7 +173,7 @@ class _Text:
                 induced = ranges(induced + 1 - spans, spans)
                 inducers, targets = np.repeat(inducers, spans), buckets(induced)
             tuples = np.zeros((len(induced), 3), np.int64)
-            tuples[:, 0], tuples[:, 1] = targets << _RANK_BITS | rank + inducers, induced
+            tuples[:, 0], tuples[:, 1] = targets << _RANK_BITS | (rank + inducers), induced
             if lengths:
                 shared = lengths.of_popped(own[:count], positions, shared)
                 between = lengths.between_inducers(shared, rank, inducers, targets)

@@ -70,7 +70,7 @@ class _Layout:
         return grams, lengths + 1
 
     def nearest(self, grams: np.ndarray) -> np.ndarray:
-        return (grams >> TOKEN_BITS * (self.order - 1)).astype(np.uint16)
+        return (grams >> (TOKEN_BITS * (self.order - 1))).astype(np.uint16)
 
     def routes(self, block: int, grams: np.ndarray) -> Iterator[tuple[int, int, slice]]:
         """Shard, replica and stretch, for n-grams that are sorted by their nearest word."""
@@ -177,7 +177,7 @@ def _probabilities(grams: np.ndarray, levels: list[_Level], unigrams: np.ndarray
 
 def _shorten(grams: np.ndarray) -> np.ndarray:
     """Drop the farthest word of the context."""
-    return grams >> 2 * TOKEN_BITS << TOKEN_BITS | grams & _WORD
+    return (grams >> (2 * TOKEN_BITS) << TOKEN_BITS) | (grams & _WORD)
 
 
 def _all_orders(highest: Counts, order: int) -> list[Counts]:

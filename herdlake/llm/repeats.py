@@ -35,7 +35,7 @@ SHARD_BYTES = 4 << 20
 
 # Windows are hashed this many at a time, so that the arrays stay in the processor's cache.
 _POSITION_BITS = 18
-_SLICE_BYTES = 1 << _POSITION_BITS - 1
+_SLICE_BYTES = 1 << (_POSITION_BITS - 1)
 _SEPARATOR = 1
 
 
@@ -63,11 +63,10 @@ def remove_repeats(
     spill = spill or Spill(mounted_spill_folder(docs.sparkSession))
     anchor_lengths = sorted({(window + 1) // 2, window - window // 8, window})
     repeated = store(_repeated_windows(texts, window, anchor_lengths, shard_bytes, spill))
-    by_text = repeated.groupBy("key").agg(
-        F.expr("sort_array(collect_list(array(first, count))) AS at")
-    )
+    runs = F.sort_array(F.collect_list(F.array("first", "count")))
+    by_text = repeated.groupBy("key").agg(F.flatten(runs).alias("runs"))
     return map_batches(
-        texts.join(by_text, "key", "left").selectExpr("key.doc_id", "content", "flatten(at) AS at"),
+        texts.join(by_text, "key", "left").select("key.doc_id", "content", "runs"),
         partial(_cut_out, window=window),
         "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary",
     )
@@ -86,6 +85,7 @@ def _repeated_windows(
     stretches = store(stretches).select("*", salt_from("key", "first"))
     stretches = store(join_groups(stretches, _seen_again(stretches), ["anchor"]))
 
+    # Identical stretches are one variant. If it has copies, all its windows are repeated.
     variants = store(
         stretches.groupBy("anchor", "digest").agg(
             F.count("*").alias("copies"),
@@ -97,6 +97,7 @@ def _repeated_windows(
     copied = variants.where("copies > 1").select("digest", "salts")
     found = join_groups(stretches, copied, ["digest"]).select("key", "first", "count")
 
+    # Variants of one anchor are rivals, which may have some windows in common. They are sorted.
     variants = variants.select("anchor", "sightings", "place.*", salt_from("digest"))
     rivals = join_groups(variants, _seen_again(variants), ["anchor"])
     crowded = (F.col("rivals") * window > shard_bytes) & F.lit(len(anchor_lengths) > 1)
@@ -110,9 +111,8 @@ def _repeated_windows(
         )
     )
 
-    shards = rivals.where("NOT crowded").repartition(
-        shuffle_partitions(texts.sparkSession), "anchor"
-    )
+    tasks = shuffle_partitions(texts.sparkSession)
+    shards = rivals.where("NOT crowded").repartition(tasks, "anchor")
     within = map_batches(
         shards.sortWithinPartitions("anchor"),
         partial(_sort_shards, window=window, shard_bytes=shard_bytes, spill=spill),
@@ -171,7 +171,7 @@ def _cut(data: np.ndarray, offsets: np.ndarray, window: int, anchor_length: int)
     text = offsets.searchsorted(first, "right") - 1
     inside = first + window <= offsets[text + 1]
     text, first, count = text[inside], first[inside], count[inside]
-    anchor = hashes[lowest[first] & (1 << _POSITION_BITS) - 1]
+    anchor = hashes[lowest[first] % (1 << _POSITION_BITS)]
 
     # In periodic text the same anchor follows itself; such runs are joined, up to a bounded length.
     starts, lengths = arrays.runs(text, anchor)
@@ -185,7 +185,7 @@ def _sliding_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every substring of that length."""
     known = min(length, 8)
     words = np.ndarray(len(data) - known + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
-    hashes = arrays.scramble(words << 8 * (8 - known))
+    hashes = arrays.scramble(words << (8 * (8 - known)))
     steps = _doubling_steps(known, length)
     for step, factor in zip(steps, arrays.scramble(np.arange(1, 64)) | 1, strict=False):
         longer = hashes[:-step] * factor
@@ -281,7 +281,7 @@ def _cut_out(batches: Batches, window: int) -> Iterator[Columns]:
     """Join each text's runs of windows, which come in order, into spans and remove those."""
     for batch in arrays.slices(batches, "content", 32 * _SLICE_BYTES):
         data, offsets = arrays.byte_view(batch["content"])
-        pairs, bounds = arrays.list_view(batch["at"])
+        pairs, bounds = arrays.list_view(batch["runs"])
         text = arrays.owners(np.diff(bounds) // 2)
         starts = offsets[text] + pairs[::2]
         reach = np.maximum.accumulate(starts + pairs[1::2] + window - 1)

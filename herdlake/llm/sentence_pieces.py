@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,15 @@ from herdlake.llm.support.execution import Batches, Columns, map_batches
 DROPOUT = 0.1
 
 _SPACE_MARK = "▁"
+# A text that any usual normalisation would change.
+_PROBE = " ﬁ  A\n"
 _SLICE_BYTES = 1 << 19
 # Words are merged side by side in matrices of these heights. Longer ones use a heap each.
 _HEIGHTS = (2, 3, 4, 6, 8, 11, 16, 32, 128)
 # An agenda entry is one integer: the rank of the score, then the position, then the merged piece.
 _PIECE_BITS, _POSITION_BITS = 18, 26
 _PIECE = (1 << _PIECE_BITS) - 1
+_POSITION = (1 << _POSITION_BITS) - 1
 _NO_MERGE = 1 << 62
 _ABSORBED = -1
 _SLOT_BITS = 21
@@ -90,14 +94,12 @@ class PieceModel:
         model = SentencePieceProcessor(model_file=path)
         names = model.id_to_piece(list(range(len(model))))
         self._unknown = model.unk_id()
-        self._byte_ids = np.array(
-            [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32
-        )
-        probe = " ﬁ  A\n"
-        if len(names) > _PIECE or model.decode(
-            model.encode(probe)
-        ) != probe or self._unknown in self._byte_ids:
+        byte_names = [f"<0x{byte:02X}>" for byte in range(256)]
+        self._byte_ids = np.array(model.piece_to_id(byte_names), np.int32)
+        if self._unknown in self._byte_ids or model.decode(model.encode(_PROBE)) != _PROBE:
             raise ValueError(f"{path} is not a lossless model with byte fallback")
+        if len(names) > _PIECE:
+            raise ValueError(f"{path} has more than {_PIECE} pieces")
         self._prefix = "".join(model.encode("a", out_type=str))[:-1].replace(_SPACE_MARK, " ")
 
         pieces = {
@@ -113,19 +115,11 @@ class PieceModel:
         for name in filter(lambda name: len(name) == 1, pieces):
             self._char_ids[ord(name)] = pieces[name]
 
-        _, ranks = np.unique(
-            [-model.get_score(piece) for piece in range(len(names))], return_inverse=True
-        )
-        merges, self._joinable = {}, np.zeros(1 << _SLOT_BITS, bool)
-        neighbours = set()
-        for name, piece in pieces.items():
-            for cut in range(1, len(name)):
-                if name[:cut] in pieces and name[cut:] in pieces:
-                    entry = int(ranks[piece]) << _POSITION_BITS + _PIECE_BITS | piece
-                    merges[pieces[name[:cut]] << _PIECE_BITS | pieces[name[cut:]]] = entry
-                    neighbours.add(pieces[name[cut - 1]] << _PIECE_BITS | pieces[name[cut]])
-        self._joinable[_slots(np.array(list(neighbours)))] = True
-        self._merges = _MergeTable(merges)
+        scores = np.array(model.get_score(list(range(len(names)))))
+        self._merges = _MergeTable(pieces, ranks=np.unique(-scores, return_inverse=True)[1])
+        neighbours = {pair for name in pieces for pair in pairwise(map(ord, name))}
+        self._joinable = np.zeros(1 << _SLOT_BITS, bool)
+        self._joinable[_slots(_pairs(*self._char_ids[list(neighbours)].T))] = True
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.Array:
         """A list of ids for each text. ``keys`` seed the dropout, one integer for each text."""
@@ -226,8 +220,13 @@ class PieceModel:
 class _MergeTable:
     """The agenda entry for each pair of pieces. Pairs that share a slot are found by bisection."""
 
-    def __init__(self, merges: dict[int, int]) -> None:
-        self._merges = merges
+    def __init__(self, pieces: dict[str, int], ranks: np.ndarray) -> None:
+        self._merges = merges = {}
+        for name, piece in pieces.items():
+            entry = int(ranks[piece]) << (_POSITION_BITS + _PIECE_BITS) | piece
+            for cut in range(1, len(name)):
+                if name[:cut] in pieces and name[cut:] in pieces:
+                    merges[pieces[name[:cut]] << _PIECE_BITS | pieces[name[cut:]]] = entry
         self._pairs = np.array([*sorted(merges), _NO_MERGE])
         self._entries = np.array([*map(merges.get, self._pairs[:-1].tolist()), _NO_MERGE])
         slots, first, sharing = np.unique(
@@ -254,15 +253,16 @@ def _pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _slots(pairs: np.ndarray) -> np.ndarray:
     """Fibonacci hashing."""
-    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 64 - _SLOT_BITS).view(np.int64)
+    spread = pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (spread >> (64 - _SLOT_BITS)).view(np.int64)
 
 
-def _position_and_piece(entry):
-    return entry >> _PIECE_BITS & (1 << _POSITION_BITS) - 1, entry & _PIECE
+def _position_and_piece(entry: np.ndarray | int) -> tuple:
+    return (entry >> _PIECE_BITS) & _POSITION, entry & _PIECE
 
 
 def _is_skipped(
     keyed_positions: np.ndarray, pieces: np.ndarray | int, dropout: float
 ) -> np.ndarray:
-    draws = arrays.scramble(keyed_positions ^ pieces << 64 - _PIECE_BITS - 1)
+    draws = arrays.scramble(keyed_positions ^ (pieces << (63 - _PIECE_BITS)))
     return draws >> 32 < round(dropout * 2**32)

@@ -105,9 +105,8 @@ class _Space:
         values, offsets = arrays.list_view(vectors)
         lengths = np.minimum(np.diff(offsets), self.dimensions)
         matrix = np.zeros((len(lengths), self.dimensions), np.int64)
-        matrix[np.arange(self.dimensions) < lengths[:, None]] = values[
-            arrays.ranges(offsets[:-1], lengths)
-        ]
+        present = np.arange(self.dimensions) < lengths[:, None]
+        matrix[present] = values[arrays.ranges(offsets[:-1], lengths)]
         return matrix
 
     def lift(self, vectors: pa.Array, are_queries: bool = False) -> np.ndarray:
