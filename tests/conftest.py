@@ -7,7 +7,6 @@ import pytest
 
 from herdlake.plans.exploration.frames import open_frames
 from herdlake.plans.star.model import StoredStar
-from herdlake.schemas import STAR_TABLES
 from herdlake.session import build_session
 from tests.builders import write_odd_tables, write_tables
 from tests.compare import defined
@@ -75,18 +74,22 @@ def tables(tmp_path_factory):
     return lambda **rows: write_tables(tmp_path_factory.mktemp("raw"), **rows)
 
 
+class _DefinedTables(dict):
+    """The star's tables by their SQL definitions, each built when it is first used."""
+
+    def __init__(self, spark, folder):
+        self._spark, self._folder = spark, folder
+
+    def __missing__(self, table):
+        return self.setdefault(
+            table, self._spark.createDataFrame(defined(table.name, self._folder))
+        )
+
+
 @pytest.fixture
 def star(spark, tables):
     """A star of tables that are already clean, as in a loaded warehouse."""
-
-    def build(**rows):
-        folder = tables(**rows)
-        stored = {
-            table: spark.createDataFrame(defined(table.name, folder)) for table in STAR_TABLES
-        }
-        return StoredStar(spark, stored)
-
-    return build
+    return lambda **rows: StoredStar(spark, _DefinedTables(spark, tables(**rows)))
 
 
 @pytest.fixture
