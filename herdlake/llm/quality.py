@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.llm.kneser_ney import ORDER, VOCABULARY_SIZE, train_model
@@ -22,7 +22,7 @@ HEADROOM = 3.0
 # A language with fewer held-out documents gets the most lenient limit of all languages.
 FEWEST_EXAMPLES = 30
 _FOLDS = 5
-# Quantiles are read from a histogram of log perplexity with this many bins per nat.
+# Log perplexities are rounded up to this many levels per nat, which bounds a quantile's state.
 _BINS_PER_NAT = 100
 
 
@@ -78,13 +78,6 @@ def _is_held_out() -> Column:
 def _quantiles(examples: DataFrame, quantile: float) -> DataFrame:
     """Per ``language``, its number of ``examples`` and the ``limit`` that so many stay within."""
     level = F.ceil(F.col("log_perplexity") * _BINS_PER_NAT) / _BINS_PER_NAT
-    language = Window.partitionBy("language")
-    return (
-        examples.groupBy("language", level.alias("level"))
-        .count()
-        .withColumn("within", F.sum("count").over(language.orderBy("level")))
-        .withColumn("examples", F.sum("count").over(language))
-        .where(F.col("within") >= quantile * F.col("examples"))
-        .groupBy("language", "examples")
-        .agg(F.min("level").alias("limit"))
+    return examples.groupBy("language").agg(
+        F.count("*").alias("examples"), F.percentile(level, quantile).alias("limit")
     )
