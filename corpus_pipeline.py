@@ -2,6 +2,11 @@
 
 Each stage gets what the one before it kept. Its result is written as Parquet to the shared folder
 and read back, so a lost executor never costs more than part of one stage.
+
+Every stage takes texts whole, however long, reads a null text as empty, and turns an empty table
+into an empty one. The first four hand on all columns, whatever their names. A row without an id is
+dropped by every stage but the secret scan. Texts without words go in the first stage, and a
+repeated row is cut to one in the second.
 """
 
 from __future__ import annotations

@@ -2,5 +2,6 @@
 
 Operators take a DataFrame of documents with a long ``doc_id`` and a string ``text``. Unless an
 operator says otherwise, a null text counts as empty, a row without an id is left out, other columns
-are ignored whatever their names, and an empty table gives an empty result.
+are ignored whatever their names, and an empty table gives an empty result. Texts are always taken
+whole, so a task's memory grows with the longest one.
 """

@@ -46,6 +46,8 @@ def find_copies(
     Of texts that are equal after ``normalise``, the one with the smallest or largest id is kept.
     ``digest`` is the SHA-256 of the normalised text. Null and empty texts form one group. Repeated
     rows are copies like any other, so exactly one row of every group is kept.
+
+    A row without an id is left out, other columns are ignored, and an empty table gives no rows.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")

@@ -53,6 +53,9 @@ def similarity_classes(
     Words are split at ASCII white space, with A to Z lower-cased. A text with fewer than ``words``
     words has them all as its one shingle; one without words links to nothing. Two documents link if
     their similarity is at least the threshold. Rows that share an id are one node.
+
+    A null text counts as empty, a row without an id is left out, other columns are ignored, and an
+    empty table gives no rows.
     """
     join = _Join(words, threshold, orders, tile_shingles)
     sets = join.sets_of(docs)

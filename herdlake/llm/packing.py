@@ -31,6 +31,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     A document is its ids and then ``end_id``, so an empty text is one token long. Only a document
     longer than ``capacity`` is cut, into full pieces after a first one that may be shorter. ``ids``
     holds little-endian unsigned 32-bit integers. A repeated row gives its pieces again.
+
+    A null text counts as empty, a row without an id is left out, other columns are ignored, and an
+    empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")

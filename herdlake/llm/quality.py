@@ -40,6 +40,9 @@ def classify_quality(
     of its own. A text without words is never kept. If no trusted document is held out there is no
     limit, and every other text is kept. A repeated row is judged, and if trusted counted, each
     time.
+
+    A null text counts as empty, a row without an id is left out, other columns are ignored, and an
+    empty table gives no rows.
     """
     texts = texts_of(docs, F.col("lang").cast("string").alias("lang"))
     trusted = identified(trusted)

@@ -53,6 +53,9 @@ def remove_repeats(
 
     By default the sort spills into the shared folder. If tasks cannot open that as a plain path,
     shards are sorted in memory; pass a ``spill`` with a mounted folder before raising their size.
+
+    A null text counts as empty, a row without an id is left out, other columns are ignored, and an
+    empty table gives no rows.
     """
     if not 1 <= window <= _SLICE_BYTES:
         raise ValueError(f"window must be between 1 and {_SLICE_BYTES} bytes")

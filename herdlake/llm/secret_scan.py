@@ -65,6 +65,8 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
 
     Spans count code points, exclude their end, and are ordered by start and then as the kinds are
     listed. They may overlap. A null or empty text has none; a repeated row is reported again.
+
+    Other columns are ignored, and an empty table gives no rows.
     """
     cutoffs = fit_cutoffs(docs, rate)
 

@@ -50,6 +50,9 @@ def encode_documents(
     With a dropout of 0 the ids are those of the SentencePiece library, except that a literal U+2581
     is spelled in bytes, because it would decode to a space. An empty text has no ids. A repeated
     row gets the same ids again.
+
+    A null text counts as empty, a row without an id is left out, other columns are ignored, and an
+    empty table gives no rows.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be between 0 and 1")

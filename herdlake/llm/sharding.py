@@ -47,6 +47,9 @@ def assign_shards(
     0 in id order. By default a row's size is its text's bytes plus one, and equal texts are a
     group. A null or smaller size counts as 1, and the rows with a null group are one group. A
     repeated row gets a slot each time. With fewer groups than shards, the last shards stay empty.
+
+    A null text counts as empty, a row without an id is left out, other columns are ignored, and an
+    empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -83,6 +83,9 @@ def write_token_store(
 
     An empty text is just the end id. A text longer than a block gets a block of its own. Rows that
     share an id are all written, in the order of their texts.
+
+    A null text counts as empty, a row without an id is left out, other columns are ignored, and an
+    empty table gives an empty store.
     """
     if not 0 <= end_id < 1 << 32:
         raise ValueError("end_id must fit 32 unsigned bits")

@@ -60,6 +60,8 @@ def top_inner_products(
     and ties go to the smaller id. Shorter vectors count as padded with zeros. A row takes no part
     if its id, its vector or a component is null, or if its scores might not fit 64 bits. Where rows
     share an id, a pair of ids counts once, with its best score.
+
+    Other columns are ignored, and if either table is empty there are no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
