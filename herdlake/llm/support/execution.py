@@ -26,6 +26,12 @@ from herdlake.sources.workspace import intermediate_folder, materialize
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | Sequence]
 
+_FRUGAL = {
+    # Nothing reads a finished step's shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes at a time, so larger batches would only fill memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 _UNKNOWN_BYTES = 1 << 60
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -37,7 +43,13 @@ def map_batches(
     supply_library(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
-    return rows.mapInArrow(lambda batches: (_typed(own, fields) for own in work(batches)), struct)
+
+    def task(batches: Batches) -> Batches:
+        yield from (_typed(columns, fields) for columns in work(batches))
+        # The worker lives on, and its next task may need the memory for numpy instead.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(task, struct)
 
 
 def map_tables(
@@ -93,15 +105,14 @@ def map_blocks(
     return map_batches(docs.sortWithinPartitions(*docs.columns), numbered, schema)
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, Spark frees an action's shuffle files as soon as the action ends."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    return fallback_settings(spark, {setting: "true"})
+def frugal_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a step that is run at once, where the session leaves them unset."""
+    return fallback_settings(spark, _FRUGAL)
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a table in the shared folder, which outlives any executor."""
-    with releasing_shuffles(rows.sparkSession):
+    with frugal_settings(rows.sparkSession):
         return materialize(rows)
 
 

@@ -27,9 +27,9 @@ from herdlake.llm.support.corpus import texts_of
 from herdlake.llm.support.execution import (
     Batches,
     Columns,
+    frugal_settings,
     map_batches,
     partition_by_range,
-    releasing_shuffles,
 )
 from herdlake.llm.support.tokenizer import ID_TYPE, load_encoder
 from herdlake.session import report_frame
@@ -99,7 +99,7 @@ def write_token_store(
         "parquet.page.size.row.check.min": 1,
     }
     tokens = TokenStore(spark, folder)
-    with releasing_shuffles(spark):
+    with frugal_settings(spark):
         blocks = map_batches(in_order, work, _BLOCKS)
         blocks.write.options(**layout).parquet(files.child(folder, "blocks"))
 
