@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -130,3 +132,10 @@ def serialize(batch: pa.RecordBatch) -> bytes:
 
 def deserialize(payload: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(payload).read_next_batch()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, which neither Arrow nor glibc does promptly."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import herdlake
-from herdlake.llm.support.arrays import slices
+from herdlake.llm.support.arrays import release_memory, slices
 from herdlake.operators.sizing import scanned_bytes
 from herdlake.session import INPUT_BYTES_PER_TASK, MAX_TASKS_PER_STAGE, fallback_settings
 from herdlake.sources import files
@@ -46,8 +46,7 @@ def map_batches(
 
     def task(batches: Batches) -> Batches:
         yield from (_typed(columns, fields) for columns in work(batches))
-        # The worker lives on, and its next task may need the memory for numpy instead.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(task, struct)
 

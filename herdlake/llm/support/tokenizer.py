@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import itertools
 import os
-from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Encoding, Tokenizer, pre_tokenizers
 
-from herdlake.llm.support.arrays import binary_array, byte_view, offsets_of
+from herdlake.llm.support.arrays import binary_array, byte_view, offsets_of, release_memory
 
 ID_TYPE = np.dtype("<u4")
 # Some 70 MB in each Python worker.
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 48
 _WORDS_PER_CALL = 1000
+_IDLE_SECONDS = 10
+
+_loaded: dict[str, tuple[Encoder, Timer]] = {}
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -24,9 +27,21 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=1)
 def load_encoder(path: str) -> Encoder:
-    return Encoder(path)
+    """This worker's encoder. It serves task after task, and is let go once tokenising has ended."""
+    encoder, expiry = _loaded.get(path) or (Encoder(path), None)
+    if expiry:
+        expiry.cancel()
+    expiry = Timer(_IDLE_SECONDS, _unload, [path])
+    expiry.daemon = True
+    _loaded[path] = encoder, expiry
+    expiry.start()
+    return encoder
+
+
+def _unload(path: str) -> None:
+    _loaded.pop(path, None)
+    release_memory()
 
 
 class Encoder:
