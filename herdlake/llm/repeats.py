@@ -9,7 +9,7 @@ Neighbouring windows mostly agree on it and travel together as a *stretch*. Rout
 - An anchor with too many different stretches for one shard is not sorted as it is. Its stretches
   are routed again by longer anchors, and in the end by the whole window, which cannot be crowded.
 
-Each shard is then sorted by ``induced_sort``, where repeated windows become neighbours.
+``suffix_shard`` then finds the repeated windows of each shard, by induced sorting.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdlake.llm.induced_sort import sort_suffixes
+from herdlake.llm.suffix_shard import Shard, symbol_bytes
 from herdlake.llm.support import arrays
 from herdlake.llm.support.corpus import identified
 from herdlake.llm.support.execution import Batches, Columns, map_batches, shuffle_partitions, store
@@ -36,7 +36,6 @@ SHARD_BYTES = 4 << 20
 # Windows are hashed this many at a time, so that the arrays stay in the processor's cache.
 _POSITION_BITS = 18
 _SLICE_BYTES = 1 << (_POSITION_BITS - 1)
-_SEPARATOR = 1
 
 
 def remove_repeats(
@@ -83,7 +82,7 @@ def _repeated_windows(
     stretches = map_batches(
         texts,
         partial(_stretches, window=window, anchor_length=anchor_lengths[0]),
-        f"{key}, first int, count int, anchor long, sightings int, digest binary",
+        f"{key}, first int, count int, anchor long, sightings int, phases byte, digest binary",
     )
     stretches = store(stretches).select("*", salt_from("key", "first"))
     stretches = store(join_groups(stretches, _seen_again(stretches), ["anchor"]))
@@ -93,7 +92,7 @@ def _repeated_windows(
         stretches.groupBy("anchor", "digest").agg(
             F.count("*").alias("copies"),
             F.max("sightings").alias("sightings"),
-            F.min(F.struct("key", "first", "count")).alias("place"),
+            F.min(F.struct("key", "first", "count", "phases")).alias("place"),
             salts_seen(),
         )
     )
@@ -104,13 +103,14 @@ def _repeated_windows(
     variants = variants.select("anchor", "sightings", "place.*", salt_from("digest"))
     rivals = join_groups(variants, _seen_again(variants), ["anchor"])
     crowded = (F.col("rivals") * window > shard_bytes) & F.lit(len(anchor_lengths) > 1)
-    wanted = F.collect_list(F.struct("first", "count", "anchor", crowded.alias("crowded")))
+    request = F.struct("first", "count", "anchor", "phases", crowded.alias("crowded"))
+    wanted = rivals.groupBy("key").agg(F.collect_list(request).alias("wanted"))
     origin = f"key struct<{key}, first int>"
     rivals = store(
         map_batches(
-            texts.join(rivals.groupBy("key").agg(wanted.alias("wanted")), "key"),
+            texts.join(wanted, "key"),
             partial(_fetch, window=window),
-            f"{origin}, content binary, anchor long, crowded boolean",
+            f"{origin}, content binary, anchor long, phases byte, crowded boolean",
         )
     )
 
@@ -142,22 +142,15 @@ def _stretches(batches: Batches, window: int, anchor_length: int) -> Iterator[Co
         data, offsets = arrays.byte_view(batch["content"])
         for start in range(0, len(data) - window + 1, _SLICE_BYTES):
             part = data[start : start + _SLICE_BYTES + window - 1]
-            text, first, count, anchor, sightings = _cut(
-                part, offsets - start, window, anchor_length
-            )
+            text, first, count, *anchors = _cut(part, offsets - start, window, anchor_length)
             content = part.data
-            digests = [
-                hashlib.sha256(content[begin:end]).digest()[:16]
-                for begin, end in zip(
-                    first.tolist(), (first + count + window - 1).tolist(), strict=True
-                )
-            ]
-            in_text = start + first - offsets[text]
-            yield batch["key"].take(text), in_text, count, anchor.view(np.int64), sightings, digests
+            bounds = zip(first.tolist(), (first + count + window - 1).tolist(), strict=True)
+            digests = [hashlib.sha256(content[begin:end]).digest()[:16] for begin, end in bounds]
+            yield batch["key"].take(text), start + first - offsets[text], count, *anchors, digests
 
 
 def _cut(data: np.ndarray, offsets: np.ndarray, window: int, anchor_length: int) -> Columns:
-    """Stretches as text, first window, number of windows, anchor, and places of the anchor."""
+    """Stretches as text, first window, number of windows, anchor, its sightings and phases."""
     choices = window - anchor_length + 1
     hashes = _sliding_hashes(data, anchor_length)
     # With the position below the hash, the minimum names the leftmost of the lowest.
@@ -174,14 +167,17 @@ def _cut(data: np.ndarray, offsets: np.ndarray, window: int, anchor_length: int)
     text = offsets.searchsorted(first, "right") - 1
     inside = first + window <= offsets[text + 1]
     text, first, count = text[inside], first[inside], count[inside]
-    anchor = hashes[lowest[first] % (1 << _POSITION_BITS)]
+    place = (lowest[first] % (1 << _POSITION_BITS)).astype(np.int64)
+    anchor = hashes[place].view(np.int64)
 
     # In periodic text the same anchor follows itself; such runs are joined, up to a bounded length.
     starts, lengths = arrays.runs(text, anchor)
     starts, sightings = arrays.runs(
         text, anchor, (first - np.repeat(first[starts], lengths)) // choices
     )
-    return text[starts], first[starts], np.add.reduceat(count, starts), anchor[starts], sightings
+    phase = (place - np.repeat(first[starts], sightings)) % symbol_bytes(window)
+    count, phases = np.add.reduceat(count, starts), np.bitwise_or.reduceat(1 << phase, starts)
+    return text[starts], first[starts], count, anchor[starts], sightings, phases
 
 
 def _sliding_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -208,76 +204,29 @@ def _fetch(batches: Batches, window: int) -> Iterator[Columns]:
     for batch in arrays.slices(batches, "content", 8 * _SLICE_BYTES):
         data, offsets = arrays.byte_view(batch["content"])
         text = arrays.owners(batch["wanted"].value_lengths().to_numpy())
-        first, count, anchor, crowded = batch["wanted"].flatten().flatten()
+        first, count, *routing = batch["wanted"].flatten().flatten()
         begins = offsets[text] + first.to_numpy()
         ends = begins + count.to_numpy() + window - 1
         contents = [data[begin:end].tobytes() for begin, end in zip(begins, ends, strict=True)]
         origin = pa.StructArray.from_arrays([batch["key"].take(text), first], ["key", "first"])
-        yield origin, contents, anchor, crowded
+        yield origin, contents, *routing
 
 
 def _sort_shards(
     batches: Batches, window: int, shard_bytes: int, spill: Spill
 ) -> Iterator[Columns]:
     """Gather the stretches of whole anchors into shards, and find the repeats in each."""
-    shard, last_anchor = _Shard(spill), None
+    shard, last_anchor = Shard(window, spill), None
     for batch in arrays.slices(batches, "content", spill.block):
         anchors = batch["anchor"].to_numpy()
         if shard.length >= shard_bytes and anchors[-1] != last_anchor:
             unfinished = int(anchors.searchsorted(last_anchor, "right"))
             shard.add(batch.slice(0, unfinished))
-            yield from shard.repeats(window)
-            shard, batch = _Shard(spill), batch.slice(unfinished)
+            yield from shard.repeats()
+            shard, batch = Shard(window, spill), batch.slice(unfinished)
         shard.add(batch)
         last_anchor = anchors[-1]
-    yield from shard.repeats(window)
-
-
-class _Shard:
-    """Stretches laid end to end, each followed by a symbol that is no byte."""
-
-    def __init__(self, spill: Spill) -> None:
-        self._spill = spill
-        self._symbols = np.zeros(1, np.uint16)
-        self._keys: list[pa.Array] = []
-        self._lengths: list[np.ndarray] = []
-        self.length = 0
-
-    def add(self, batch: pa.RecordBatch) -> None:
-        data, offsets = arrays.byte_view(batch["content"])
-        symbols = np.insert(data.astype(np.uint16) + _SEPARATOR + 1, offsets[1:], _SEPARATOR)
-        end = self.length + len(symbols)
-        if end >= len(self._symbols):
-            grown = self._spill.zeros(2 * end, np.uint16)
-            grown[: self.length] = self._symbols[: self.length]
-            self._symbols = grown
-        self._symbols[self.length : end], self.length = symbols, end
-        self._keys.append(pa.concat_arrays([batch["key"]]))
-        self._lengths.append(np.diff(offsets) + 1)
-
-    def repeats(self, window: int) -> Iterator[Columns]:
-        if not self.length:
-            return
-        is_repeated = self._spill.zeros(self.length + 1, bool)
-        previous = self.length
-        for positions, shared in sort_suffixes(
-            self._symbols[: self.length + 1], window, self._spill
-        ):
-            equal = shared == window
-            is_repeated[positions[equal]] = True
-            is_repeated[np.append(previous, positions[:-1])[equal]] = True
-            previous = positions[-1]
-
-        keys, offsets = pa.concat_arrays(self._keys), arrays.offsets_of(
-            np.concatenate(self._lengths)
-        )
-        for part in self._spill.blocks(self.length):
-            starts = part.start + np.flatnonzero(is_repeated[part])
-            stretch = offsets.searchsorted(starts, "right") - 1
-            inside = starts + window < offsets[stretch + 1]
-            starts, stretch = starts[inside], stretch[inside]
-            at, count = arrays.runs(starts - np.arange(len(starts)))
-            yield keys.take(stretch[at]), starts[at] - offsets[stretch[at]], count
+    yield from shard.repeats()
 
 
 def _cut_out(batches: Batches, window: int) -> Iterator[Columns]:

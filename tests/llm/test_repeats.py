@@ -6,6 +6,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from herdlake.llm import queries
 from herdlake.llm.induced_sort import sort_suffixes
 from herdlake.llm.repeats import remove_repeats
+from herdlake.llm.suffix_shard import Shard, symbol_bytes
 from herdlake.llm.support.spill import Spill
 from tests.llm.texts import ODD_ROWS, edited, named, prose
 
@@ -76,6 +78,49 @@ def test_spilling_sorts_a_shard_in_a_fraction_of_the_memory(spill_folder):
     assert on_disk == in_memory and low < high / 5
 
 
+@settings(deadline=None, max_examples=150)
+@given(
+    texts=st.lists(st.text("\x00aÿ", min_size=1, max_size=40), min_size=1, max_size=5),
+    window=st.integers(1, 12),
+    memory_bytes=st.sampled_from([64, 1 << 20]),
+)
+def test_a_shard_in_all_phases_finds_every_repeated_window(
+    spill_folder, texts, window, memory_bytes
+):
+    contents = [text.encode() for text in [*texts, texts[0][1:] + texts[-1]]]
+    windows = {
+        (key, at): content[at : at + window]
+        for key, content in enumerate(contents)
+        for at in range(len(content) - window + 1)
+    }
+    seen = Counter(windows.values())
+
+    shard = Shard(window, Spill(spill_folder, memory_bytes))
+    phases = (1 << symbol_bytes(window)) - 1
+    for key, content in enumerate(contents):
+        shard.add(pa.record_batch({"key": [key], "content": [content], "phases": [phases]}))
+    found = {
+        (key, at)
+        for keys, firsts, counts in shard.repeats()
+        for key, first, count in zip(keys.to_pylist(), firsts, counts, strict=True)
+        for at in range(first, first + count)
+    }
+    assert found == {place for place, content in windows.items() if seen[content] > 1}
+
+
+def test_a_passage_is_found_to_the_byte_at_every_alignment(documents):
+    texts = [
+        f"{'<' * shift}{prose(length * 10 + shift, 120)[:length]}{side}"[cut:]
+        for length in range(398, 406)
+        for shift in range(5)
+        for side, cut in (("(" * 9, 0), (")" * 7, shift))
+    ]
+    texts = list(enumerate(texts))
+    rows = sorted(remove_repeats(documents(texts)).collect())
+    assert rows == expected_rows(texts, 400)
+    assert {row.n_bytes - len(row.kept) for row in rows} == {0, *range(400, 406)}
+
+
 def test_sample_documents(spark, sample_dir, sample_texts):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
