@@ -194,9 +194,8 @@ def _rare_counts(counts: np.ndarray) -> np.ndarray:
 
 def _summed(rows: DataFrame, column: str, length: int) -> np.ndarray:
     totals = np.zeros(length, np.int64)
-    for at, total in rows.select(
-        F.posexplode(column)
-    ).where("col > 0").groupBy("pos").sum("col").collect():
+    entries = rows.select(F.posexplode(column)).where("col > 0")
+    for at, total in entries.groupBy("pos").sum("col").collect():
         totals[at] = total
     return totals
 

@@ -158,11 +158,8 @@ def _tested_tokens(texts: pa.Array) -> Iterator[_Token]:
 
 
 def _count_p_values(batches: Batches) -> Iterator[Columns]:
-    counts = Counter(
-        (*token.stratum, token.p_value) for batch in batches for token in _tested_tokens(
-            batch["text"]
-        )
-    )
+    tokens = (token for batch in batches for token in _tested_tokens(batch["text"]))
+    counts = Counter((*token.stratum, token.p_value) for token in tokens)
     if counts:
         yield *zip(*counts, strict=True), list(counts.values())
 

@@ -61,9 +61,8 @@ def fit_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
 
     frequency = np.zeros(_FIRST_WORD + len(top), np.int64)
     rare_words = -len(top)
-    for shape, occurrences, words in counts.groupBy("shape").agg(
-        F.sum("n"), F.count("*")
-    ).collect():
+    by_shape = counts.groupBy("shape").agg(F.sum("n"), F.count("*"))
+    for shape, occurrences, words in by_shape.collect():
         frequency[_FIRST_SHAPE + shape] = occurrences
         rare_words += words
     for token, (_, shape, occurrences) in enumerate(top, _FIRST_WORD):

@@ -3,6 +3,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from herdlake.llm.support.execution import store
+from tests.faults import losing_shuffle_output
 from tests.llm.texts import edited
 
 
@@ -47,13 +48,18 @@ def test_each_stage_catches_its_own_case(spark, sample_dir, tmp_path, plain_ids)
     assert left == [[1000, 1000, 1002, 1003, 1004], [1000, 1003, 1004], [1000, 1004], [1000, 1004]]
 
     texts = dict(docs.select("doc_id", "text").collect())
-    assert texts[1000] == clean and texts[1004].endswith(" [SECRET]") and len(texts) > 0.7 * len(
-        rows
-    )
+    assert texts[1000] == clean and texts[1004].endswith(" [SECRET]")
+    assert len(texts) > 0.7 * len(rows)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     tokens = dict(pieces.groupBy("doc_id").sum("length").collect())
     assert tokens == {doc_id: len(plain_ids(text)) + 1 for doc_id, text in texts.items()}
 
 
+def test_lost_shuffle_output_changes_no_piece(spark, sample_dir):
+    undisturbed = sorted(corpus_pipeline.run(spark, sample_dir).collect())
+    with losing_shuffle_output(spark, after_jobs=range(3, 45, 4)):
+        assert sorted(corpus_pipeline.run(spark, sample_dir).collect()) == undisturbed
+
+
 def test_an_empty_corpus_runs_through(spark, sample_dir, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, sample_dir, [])).collect() == []
