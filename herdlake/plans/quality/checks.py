@@ -34,11 +34,8 @@ def count_keys(rows: DataFrame, table: Table) -> tuple[int, DataFrame]:
 
     ids = rows.selectExpr(table.key, f"coalesce(shiftright({table.key}, 6), 0) AS run")
     bitmap = f"bit_or(shiftleft(1L, int({table.key} & 63)))"
-    runs = ids.groupBy("run").agg(
-        F.count("*").alias("size"), F.expr(
-            f"count(*) > coalesce(bit_count({bitmap}), 0) AS suspect"
-        )
-    )
+    suspect = F.expr(f"count(*) > coalesce(bit_count({bitmap}), 0) AS suspect")
+    runs = ids.groupBy("run").agg(F.count("*").alias("size"), suspect)
     n_rows, any_suspect = runs.agg(F.sum("size"), F.bool_or("suspect")).first()
     suspects = lookup(ids, runs.where("suspect"), ["run"], "left_semi", spread_by=[table.key])
     repeats = suspects.groupBy(table.key).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
