@@ -1,17 +1,20 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) held in shards.
 
-N-grams are sharded by the last word of their context. Every count that the probability of an n-gram
-needs, down to bigrams, then lies in that one shard. Only the unigram level and the discounts are
-global, and their size is fixed by the vocabulary. To score a corpus, blocks of documents send their
-n-grams to the shards, are joined there with the counts, and get one partial sum per document back.
-A shard that a frequent word makes busy is served by as many replicas as its share calls for.
+N-grams fall into families by the last word of their context. A family is one shard, or is cut into
+several by the word before that if a frequent word makes it large. A shard and its family's bigrams
+hold every count that the probability of an n-gram needs, but for that of the unigram, which comes
+with the word from the shards of the vocabulary. Only the discounts and a few totals are global.
+
+To score a corpus, blocks of documents send their n-grams to the shards, are joined there with the
+counts, and get one partial sum per document back. A busy shard is served by as many replicas as its
+share calls for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,123 +23,161 @@ from pyspark.sql import functions as F
 
 from herdlake.llm.support import arrays
 from herdlake.llm.support.execution import (
+    Batches,
     Columns,
-    map_blocks,
+    input_bytes,
+    map_batches,
     map_groups,
     shuffle_partitions,
     store,
 )
-from herdlake.llm.word_classes import EDGE, TOKEN_BITS, Vocabulary, fit_vocabulary
+from herdlake.llm.word_classes import EDGE, FIRST_WORD, TokenBlock, Vocabulary, fit_vocabulary
+from herdlake.session import report_frame
 
 ORDER = 3
-VOCABULARY_SIZE = 4096
 TOKENS_PER_SHARD = 1 << 19
 # The discounts for counts of one, two and more where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-
-_BLOCK_BYTES = 4 << 20
-_BLOCK_ROWS = 4096
-_MERGE_EVERY = 1 << 20
-_WORD = (1 << TOKEN_BITS) - 1
+# A larger corpus is scored in several passes, so that only part of its n-grams is on disk at once.
+BYTES_PER_PASS = 64 << 20
+
+# Each pass reads the whole model, so past this many the passes grow instead.
+_MOST_PASSES = 6
+# Cutting a family copies its bigrams, so its shards may be this many times the usual size.
+_SHARD_SLACK = 4
+_MERGE_EVERY = 1 << 19
 # Costs are summed as whole multiples of this, so a total does not depend on the order of its parts.
 _NATS_PER_UNIT = 2.0**-10
+# These stand for the block in rows that hold the model, and sort before all blocks.
+_BIGRAMS, _COUNTS = -2, -1
 
+# N-grams are the columns of a matrix. Its rows are their own word, then their context from the
+# nearest word to the farthest.
 Counts = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """How texts become n-grams, and where those go.
+    """How tokens become n-grams, and where those go.
 
-    An n-gram is one integer: its context from the nearest word to the farthest, then its own word.
+    ``parts`` is the number of shards of each family, and ``replicas`` that of each shard's copies.
     """
 
-    vocabulary: Vocabulary
     order: int
-    shard_of: np.ndarray
+    parts: np.ndarray
     replicas: np.ndarray
 
-    def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram of each word and of each text's end, and how many each text has."""
-        tokens, offsets = self.vocabulary.encode(texts)
-        lengths = np.diff(offsets)
+    def routes(self, block: TokenBlock) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """The n-gram of each word and of each text's end, as shard, replica, n-grams and numbers.
+
+        The nearest word is given by its number within the family, which takes fewer bits.
+        """
+        lengths = block.rows["n_words"].to_numpy()
         starts = arrays.offsets_of(lengths + self.order)
-        padded = np.full(starts[-1], EDGE, np.uint64)
-        padded[arrays.ranges(starts[:-1] + self.order - 1, lengths)] = tokens
+        padded = np.full(starts[-1], EDGE, np.int64)
+        padded[arrays.ranges(starts[:-1] + self.order - 1, lengths)] = block.tokens
         at = arrays.ranges(starts[:-1] + self.order - 1, lengths + 1)
-        grams = np.zeros(len(at), np.uint64)
-        for back in [*range(1, self.order), 0]:
-            grams = grams << TOKEN_BITS | padded[at - back]
-        return grams, lengths + 1
+        families = padded[at - 1] % len(self.parts)
+        shards = arrays.offsets_of(self.parts)[families]
+        if self.order > 2:
+            shards += padded[at - 2] % self.parts[families]
+        shards = shards.astype(np.min_scalar_type(len(self.replicas)))
+
+        by_shard = np.argsort(shards, kind="stable")
+        turn = int(arrays.scramble(np.array([block.number]))[0])
+        for numbers in np.split(by_shard, arrays.runs(shards[by_shard])[0][1:]):
+            shard = int(shards[numbers[0]])
+            grams = padded[at[numbers] - np.arange(self.order)[:, None]]
+            grams[1] //= len(self.parts)
+            yield shard, turn % int(self.replicas[shard]), grams, numbers
+
+    def servers(self) -> Iterator[tuple[int, int, int]]:
+        """Every replica, as its family, its shard and its number."""
+        for shard, family in enumerate(arrays.owners(self.parts).tolist()):
+            yield from ((family, shard, replica) for replica in range(self.replicas[shard]))
+
+
+@dataclass(frozen=True)
+class _Smoothing:
+    """``discounts`` has one row per order, from unigrams up.
 
-    def nearest(self, grams: np.ndarray) -> np.ndarray:
-        return (grams >> (TOKEN_BITS * (self.order - 1))).astype(np.uint16)
+    The unigram counts add up to ``total``, and every token gets a ``share`` of their discounts.
+    """
+
+    discounts: np.ndarray
+    share: float
+    total: int
 
-    def routes(self, block: int, grams: np.ndarray) -> Iterator[tuple[int, int, slice]]:
-        """Shard, replica and stretch, for n-grams that are sorted by their nearest word."""
-        shards = self.shard_of[self.nearest(grams)]
-        turn = int(arrays.scramble(np.array([block]))[0])
-        for at, count in zip(*arrays.runs(shards), strict=True):
-            yield shards[at], turn % int(self.replicas[shards[at]]), slice(at, at + count)
+    def unigrams(self, counts: np.ndarray) -> np.ndarray:
+        return (counts - self.discounts[0][np.minimum(counts, 3)] + self.share) / self.total
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has one row per shard; ``discounts`` one row per order, from unigrams up."""
+    """``counts`` has one row per shard, ``bigrams`` one per family; unigrams weigh the words."""
 
+    vocabulary: Vocabulary
     layout: _Layout
     counts: DataFrame
-    discounts: np.ndarray
-    unigrams: np.ndarray
+    bigrams: DataFrame
+    smoothing: _Smoothing
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, bytes_per_pass: int = BYTES_PER_PASS) -> DataFrame:
         """The other columns of rows with a ``text``, plus ``n_words`` and ``log_perplexity``.
 
-        The latter is the mean cost in nats of the words and of the end of the text.
+        The latter is the mean cost in nats of the words and of the end of the text. The result is
+        stored, so reading it again costs little.
         """
+        passes = min(input_bytes(docs) // bytes_per_pass + 1, _MOST_PASSES)
+        turn = F.pmod(F.hash(*docs.drop("text").columns), F.lit(passes))
+        scores = [store(self._score(docs.where(turn == number))) for number in range(passes)]
+        return reduce(lambda first, second: first.union(second), scores)
+
+    def _score(self, docs: DataFrame) -> DataFrame:
         schema = "shard long, replica int, block long, payload binary"
-        asked = map_blocks(
-            docs, partial(_ask, layout=self.layout), schema, _BLOCK_BYTES, _BLOCK_ROWS
+        ask = partial(
+            _ask,
+            layout=self.layout,
+            members=self.vocabulary.members,
+            edge_weight=self.vocabulary.shape_weights[EDGE],
         )
-        served = self.counts.selectExpr(
-            "shard", "explode(sequence(0, replicas - 1)) AS replica", "-1L AS block", "payload"
+        rows = self.vocabulary.map_tokens(docs, ask, schema)
+        servers = report_frame(
+            docs.sparkSession, self.layout.servers(), "family long, shard long, replica int"
         )
-        answer = partial(_answer, discounts=self.discounts, unigrams=self.unigrams)
-        answers = map_groups(served.union(asked), ["shard", "replica"], answer, schema, ["block"])
+        tables = (self.bigrams, "family", _BIGRAMS), (self.counts, "shard", _COUNTS)
+        for table, key, block in tables:
+            served = table.join(F.broadcast(servers), key)
+            rows = rows.union(served.select("shard", "replica", F.lit(block), "payload"))
+        answer = partial(_answer, smoothing=self.smoothing)
+        answers = map_groups(rows, ["shard", "replica"], answer, schema, ["block"])
         result = f"{docs.drop('text').schema.toDDL()}, n_words long, log_perplexity double"
         return map_groups(answers, ["block"], _add_up, result, ["shard"])
 
 
 def train_model(
-    texts: DataFrame,
-    order: int = ORDER,
-    vocabulary_size: int = VOCABULARY_SIZE,
-    tokens_per_shard: int = TOKENS_PER_SHARD,
+    texts: DataFrame, order: int = ORDER, tokens_per_shard: int = TOKENS_PER_SHARD
 ) -> LanguageModel:
     """Count every n-gram of a ``text`` column without nulls. Nothing is sampled or pruned."""
-    if not 2 <= order <= 64 // TOKEN_BITS:
-        raise ValueError(f"order must be between 2 and {64 // TOKEN_BITS}")
-    vocabulary = fit_vocabulary(texts, vocabulary_size)
-    # Shards are stretches of tokens with equal traffic.
-    before = arrays.offsets_of(vocabulary.frequency)
-    shard_of = np.cumsum(arrays.begins_run(before[:-1] // tokens_per_shard)) - 1
-    traffic = np.bincount(shard_of, vocabulary.frequency) / max(before[-1], 1)
-    replicas = np.ceil(traffic * shuffle_partitions(texts.sparkSession)).clip(1).astype(int)
-    layout = _Layout(vocabulary, order, shard_of, replicas)
+    if order < 2:
+        raise ValueError("order must be at least 2")
+    partitions = shuffle_partitions(texts.sparkSession)
+    vocabulary = fit_vocabulary(texts, tokens_per_shard)
+    layout = _plan_layout(vocabulary.frequency, order, tokens_per_shard, partitions)
 
     schema = "shard long, replica int, payload binary"
-    count = partial(_count, layout=layout)
-    by_block = map_blocks(texts.select("text"), count, schema, _BLOCK_BYTES, _BLOCK_ROWS)
-    by_replica = map_groups(by_block, ["shard", "replica"], _merge_replica, schema)
-    schema = "shard long, replicas int, payload binary, rare array<long>, followers array<long>"
-    counts = store(map_groups(by_replica, ["shard"], partial(_merge_shard, layout=layout), schema))
-
-    followers = _summed(counts, "followers", len(shard_of))
-    rare = [_rare_counts(followers), *_summed(counts, "rare", 4 * (order - 1)).reshape(-1, 4)]
-    discounts = np.array([estimate_discounts(row) for row in rare])
-    taken = discounts[0][np.minimum(followers, 3)]
-    unigrams = followers - taken + taken.mean() if followers.any() else np.ones(len(followers))
-    return LanguageModel(layout, counts, discounts, unigrams / unigrams.sum())
+    by_block = vocabulary.map_tokens(texts.select("text"), partial(_count, layout=layout), schema)
+    merge = partial(_merge_replica, order=order)
+    counts = _merged_by("shard", map_groups(by_block, ["shard", "replica"], merge, schema), order)
+    shorten = partial(_bigrams, layout=layout)
+    bigrams = _merged_by("family", map_batches(counts, shorten, "family long, payload binary"), 2)
+    followers = map_batches(bigrams, _followers, "token long, weight long")
+    unigrams = store(followers.groupBy("token").agg(F.sum("weight").alias("weight")))
+
+    traffic = _summed(counts.select("shard", "total"), len(layout.replicas))
+    layout = replace(layout, replicas=_replicas(traffic, partitions))
+    smoothing = _fit_smoothing(unigrams, bigrams, counts, order, vocabulary.size)
+    return LanguageModel(vocabulary.weighted(unigrams), layout, counts, bigrams, smoothing)
 
 
 def estimate_discounts(rare: np.ndarray) -> np.ndarray:
@@ -149,42 +190,78 @@ def estimate_discounts(rare: np.ndarray) -> np.ndarray:
     return np.array([0, *FALLBACK_DISCOUNTS])
 
 
+def _plan_layout(frequency: DataFrame, order: int, per_shard: int, partitions: int) -> _Layout:
+    families = (frequency.agg(F.sum("n")).first()[0] or 0) // per_shard + 1
+    traffic = _summed(frequency.select(F.col("token") % families, "n"), families)
+    parts = traffic // (_SHARD_SLACK * per_shard) + 1 if order > 2 else np.ones(families, int)
+    return _Layout(order, parts, np.repeat(_replicas(traffic, partitions), parts))
+
+
+def _replicas(traffic: np.ndarray, partitions: int) -> np.ndarray:
+    return np.ceil(traffic / max(traffic.sum(), 1) * partitions).clip(1).astype(int)
+
+
+def _fit_smoothing(
+    unigrams: DataFrame, bigrams: DataFrame, counts: DataFrame, order: int, tokens: int
+) -> _Smoothing:
+    by_count = _summed(unigrams.selectExpr("least(weight, 5)", "1"), 6)
+    rare = [
+        by_count[1:5],
+        _summed(bigrams.select(F.posexplode("rare")), 4),
+        *_summed(counts.select(F.posexplode("rare")), 4 * (order - 1)).reshape(-1, 4)[1:],
+    ]
+    discounts = np.array([estimate_discounts(row) for row in rare])
+    if not by_count.any():
+        return _Smoothing(discounts, share=1, total=tokens)
+    taken = by_count @ discounts[0][np.minimum(np.arange(6), 3)]
+    return _Smoothing(discounts, taken / tokens, unigrams.agg(F.sum("weight")).first()[0])
+
+
 class _Level:
     """One order in one shard: what each n-gram keeps, and what each context passes down."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-        starts, lengths = arrays.runs(grams >> TOKEN_BITS)
-        taken = discounts[np.minimum(counts, 3)]
+        starts, lengths = arrays.runs(*grams[1:])
+        taken = discounts[len(grams) - 1][np.minimum(counts, 3)]
         totals = np.add.reduceat(counts, starts)
-        self._kept = grams, (counts - taken) / np.repeat(totals, lengths)
-        self._passed = grams[starts] >> TOKEN_BITS, np.add.reduceat(taken, starts) / totals
+        self._order = len(grams)
+        contexts, keys = _hashes(grams)
+        self._kept = _by_key(keys, (counts - taken) / np.repeat(totals, lengths))
+        self._passed = _by_key(contexts[starts], np.add.reduceat(taken, starts) / totals)
 
     def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        passed = _look_up(*self._passed, grams >> TOKEN_BITS, absent=1)
-        return _look_up(*self._kept, grams, absent=0) + passed * lower
+        contexts, keys = _hashes(grams[: self._order])
+        passed = arrays.look_up(*self._passed, contexts, absent=1)
+        return arrays.look_up(*self._kept, keys, absent=0) + passed * lower
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: float) -> np.ndarray:
-    at = np.minimum(keys.searchsorted(wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], absent)
+def _hashes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the contexts, and of the whole n-grams."""
+    words, *context = grams.view(np.uint64)
+    hashes = np.zeros(len(words), np.uint64)
+    for tokens in context:
+        hashes = arrays.scramble(hashes + tokens)
+    return hashes, arrays.scramble(hashes + words)
 
 
-def _probabilities(grams: np.ndarray, levels: list[_Level], unigrams: np.ndarray) -> np.ndarray:
-    if not levels:
-        return unigrams[grams & _WORD]
-    return levels[-1].interpolate(grams, _probabilities(_shorten(grams), levels[:-1], unigrams))
+def _by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    return keys[order], values[order]
 
 
-def _shorten(grams: np.ndarray) -> np.ndarray:
-    """Drop the farthest word of the context."""
-    return (grams >> (2 * TOKEN_BITS) << TOKEN_BITS) | (grams & _WORD)
+def _distinct(grams: np.ndarray, counts: np.ndarray | None = None) -> Counts:
+    """Each n-gram once, sorted by context, with the sum of its counts or its occurrences."""
+    order = np.lexsort(grams)
+    starts, lengths = arrays.runs(*grams.take(order, axis=1))
+    totals = lengths if counts is None else np.add.reduceat(counts[order], starts)
+    return grams.take(order[starts], axis=1), totals
 
 
-def _all_orders(highest: Counts, order: int) -> list[Counts]:
-    """From bigrams up. Below the top, a count is the number of different words that precede."""
+def _orders_from(lowest: int, highest: Counts) -> list[Counts]:
+    """Going up. Below the top, a count is the number of different words that precede."""
     orders = [highest]
-    for _ in range(order - 2):
-        orders.insert(0, np.unique(_shorten(orders[0][0]), return_counts=True))
+    for _ in range(len(highest[0]) - lowest):
+        orders.insert(0, _distinct(orders[0][0][:-1]))
     return orders
 
 
@@ -192,99 +269,119 @@ def _rare_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
 
 
-def _summed(rows: DataFrame, column: str, length: int) -> np.ndarray:
+def _summed(entries: DataFrame, length: int) -> np.ndarray:
+    """Rows of a position and a number, added up by position."""
     totals = np.zeros(length, np.int64)
-    entries = rows.select(F.posexplode(column)).where("col > 0")
-    for at, total in entries.groupBy("pos").sum("col").collect():
+    for at, total in entries.toDF("at", "n").groupBy("at").sum("n").collect():
         totals[at] = total
     return totals
 
 
 def _pack(grams: np.ndarray, counts: np.ndarray) -> bytes:
-    return arrays.compress(np.diff(grams, prepend=np.uint64(0)), counts)
+    return arrays.compress(*grams[:-1], np.diff(grams[-1], prepend=0), counts)
 
 
-def _unpack(payload: bytes) -> Counts:
-    gaps, counts = arrays.decompress(payload, np.uint64, np.int64)
-    return np.cumsum(gaps), counts
+def _unpack(payload: bytes, order: int) -> Counts:
+    *nearer, gaps, counts = arrays.decompress(payload, *[np.int64] * (order + 1))
+    return np.stack([*nearer, np.cumsum(gaps)]), counts
 
 
-def _count(block: int, batch: pa.RecordBatch, layout: _Layout) -> Iterator[Columns]:
-    grams, counts = np.unique(layout.grams(batch["text"])[0], return_counts=True)
-    routes = layout.routes(block, grams)
-    rows = [(shard, replica, _pack(grams[part], counts[part])) for shard, replica, part in routes]
+def _count(block: TokenBlock, layout: _Layout) -> Iterator[Columns]:
+    routes = layout.routes(block)
+    rows = [(shard, replica, _pack(*_distinct(grams))) for shard, replica, grams, _ in routes]
     yield list(zip(*rows, strict=True))
 
 
-def _merged(rows: Iterator[dict]) -> Counts:
+def _merged(rows: Iterator[dict], order: int) -> Counts:
     """Add up packed counts, holding little more than the distinct n-grams."""
 
     def add(parts: list[Counts]) -> Counts:
-        grams, counts = map(np.concatenate, zip(*parts, strict=True))
-        order = np.argsort(grams, kind="stable")
-        starts, _ = arrays.runs(grams[order])
-        return grams[order[starts]], np.add.reduceat(counts[order], starts)
+        return _distinct(*map(np.hstack, zip(*parts, strict=True))) if parts[1:] else parts[0]
 
     parts, waiting = [], 0
     for row in rows:
-        parts.append(_unpack(row["payload"]))
-        waiting += len(parts[-1][0])
-        if waiting > max(_MERGE_EVERY, len(parts[0][0])):
+        parts.append(_unpack(row["payload"], order))
+        waiting += len(parts[-1][1])
+        if waiting > max(_MERGE_EVERY, len(parts[0][1])):
             parts, waiting = [add(parts)], 0
     return add(parts)
 
 
-def _merge_replica(key: tuple[int, int], rows: Iterator[dict]) -> Iterator[Columns]:
-    yield [[value] for value in (*key, _pack(*_merged(rows)))]
+def _merge_replica(key: tuple[int, int], rows: Iterator[dict], order: int) -> Iterator[Columns]:
+    yield [[value] for value in (*key, _pack(*_merged(rows, order)))]
+
+
+def _merged_by(column: str, parts: DataFrame, order: int) -> DataFrame:
+    """One row of counts per key, with their ``total`` and the ``rare`` ones from bigrams up."""
+
+    def merge(key: tuple[int], rows: Iterator[dict]) -> Iterator[Columns]:
+        highest = _merged(rows, order)
+        rare = np.concatenate([_rare_counts(counts) for _, counts in _orders_from(2, highest)])
+        yield [[value] for value in (*key, _pack(*highest), highest[1].sum(), rare)]
+
+    schema = f"{column} long, payload binary, total long, rare array<long>"
+    return store(map_groups(parts, [column], merge, schema))
+
+
+def _bigrams(batches: Batches, layout: _Layout) -> Iterator[Columns]:
+    """The shards of a family have different preceding words, so their bigram counts add up."""
+    families = arrays.owners(layout.parts)
+    for batch in batches:
+        for shard, payload in zip(batch["shard"].to_pylist(), batch["payload"], strict=True):
+            bigrams = _orders_from(2, _unpack(payload.as_py(), layout.order))[0]
+            yield [families[shard]], [_pack(*bigrams)]
 
 
-def _merge_shard(key: tuple[int], rows: Iterator[dict], layout: _Layout) -> Iterator[Columns]:
-    orders = _all_orders(_merged(rows), layout.order)
-    rare = np.concatenate([_rare_counts(counts) for _, counts in orders])
-    followers = np.bincount((orders[0][0] & _WORD).astype(np.int64))
-    yield [[value] for value in (*key, layout.replicas[key], _pack(*orders[-1]), rare, followers)]
+def _followers(batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        for payload in batch["payload"]:
+            grams, _ = _unpack(payload.as_py(), 2)
+            yield np.unique(grams[0], return_counts=True)
 
 
-def _ask(block: int, batch: pa.RecordBatch, layout: _Layout) -> Iterator[Columns]:
-    grams, lengths = layout.grams(batch["text"])
-    places = arrays.owners(lengths).astype(np.uint16)
+def _ask(block: TokenBlock, layout: _Layout, members: int, edge_weight: int) -> Iterator[Columns]:
+    lengths = block.rows["n_words"].to_numpy()
+    offsets = arrays.offsets_of(lengths)
     # A word that is known only by its shape also pays for being one of many.
-    choice = _units(1 / layout.vocabulary.members)[grams & _WORD]
-    own = batch.drop_columns("text").append_column("n_words", pa.array(lengths - 1))
-    own = own.append_column(
-        "cost", pa.array(np.add.reduceat(choice, arrays.offsets_of(lengths)[:-1]))
-    )
-    rows = [(~block, 0, block, arrays.serialize(own))]
-
-    order = np.argsort(layout.nearest(grams), kind="stable")
-    grams, places = grams[order], places[order]
-    for shard, replica, part in layout.routes(block, grams):
-        steps = np.diff(places[part], prepend=np.uint16(0))
-        rows.append((shard, replica, block, arrays.compress(grams[part], steps)))
+    by_shape = np.diff(arrays.offsets_of(block.tokens < FIRST_WORD)[offsets])
+    own = block.rows.append_column("cost", pa.array(by_shape * _units(1 / members)))
+    rows = [(~block.number, 0, block.number, arrays.serialize(own))]
+
+    places = arrays.owners(lengths + 1).astype(np.uint16)
+    weights = np.insert(block.weights, offsets[1:], edge_weight)
+    for shard, replica, grams, numbers in layout.routes(block):
+        steps = np.diff(places[numbers], prepend=np.uint16(0))
+        payload = arrays.compress(*grams, weights[numbers], steps)
+        rows.append((shard, replica, block.number, payload))
     yield list(zip(*rows, strict=True))
 
 
-def _answer(
-    key: tuple[int, int], rows: Iterator[dict], discounts: np.ndarray, unigrams: np.ndarray
-) -> Iterator[Columns]:
+def _answer(key: tuple[int, int], rows: Iterator[dict], smoothing: _Smoothing) -> Iterator[Columns]:
     """The join in one replica: its counts arrive first, and then one block after another."""
+    order = len(smoothing.discounts)
     levels: list[_Level] = []
     for row in rows:
-        payload = row["payload"]
-        if row["block"] < 0:
-            orders = _all_orders(_unpack(payload), len(discounts))
-            levels = [
-                _Level(*counts, own) for counts, own in zip(orders, discounts[1:], strict=True)
+        block, payload = row["block"], row["payload"]
+        if block == _BIGRAMS:
+            levels.append(_Level(*_unpack(payload, 2), smoothing.discounts))
+        elif block == _COUNTS and order > 2:
+            levels += [
+                _Level(*counts, smoothing.discounts)
+                for counts in _orders_from(3, _unpack(payload, order))
             ]
+        if block < 0:
             continue
         # A negative shard is a block's message to itself.
         if key[0] >= 0:
-            grams, steps = arrays.decompress(payload, np.uint64, np.uint16)
-            distinct, which = np.unique(grams, return_inverse=True)
-            costs = _units(_probabilities(distinct, levels, unigrams))[which]
+            *words, weights, steps = arrays.decompress(
+                payload, *[np.int64] * (order + 1), np.uint16
+            )
+            grams, probabilities = np.stack(words), smoothing.unigrams(weights)
+            for level in levels:
+                probabilities = level.interpolate(grams, probabilities)
             places = np.cumsum(steps, dtype=np.uint16)
-            payload = arrays.compress(np.bincount(places, costs).astype(np.int64))
-        yield [[value] for value in (*key, row["block"], payload)]
+            payload = arrays.compress(np.bincount(places, _units(probabilities)).astype(np.int64))
+        yield [[value] for value in (*key, block, payload)]
 
 
 def _add_up(_: tuple[int], rows: Iterator[dict]) -> Iterator[Columns]:
@@ -297,5 +394,5 @@ def _add_up(_: tuple[int], rows: Iterator[dict]) -> Iterator[Columns]:
     yield *carried, n_words, total * _NATS_PER_UNIT / (n_words.to_numpy() + 1)
 
 
-def _units(probabilities: np.ndarray) -> np.ndarray:
+def _units(probabilities: np.ndarray | float) -> np.ndarray:
     return np.rint(-np.log(probabilities) / _NATS_PER_UNIT).astype(np.int64)

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdlake.llm.kneser_ney import ORDER, VOCABULARY_SIZE, train_model
+from herdlake.llm.kneser_ney import ORDER, train_model
 from herdlake.llm.support.corpus import identified, only_ids, texts_of, without_ids
 from herdlake.llm.support.execution import store
 from herdlake.operators.joins import lookup
@@ -32,7 +32,6 @@ def classify_quality(
     quantile: float = QUANTILE,
     headroom: float = HEADROOM,
     order: int = ORDER,
-    vocabulary_size: int = VOCABULARY_SIZE,
 ) -> DataFrame:
     """``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``max_perplexity`` and ``keep``.
 
@@ -46,8 +45,8 @@ def classify_quality(
     """
     texts = texts_of(docs, F.col("lang").cast("string").alias("lang"))
     trusted = identified(trusted)
-    model = train_model(only_ids(texts, trusted.where(~_is_held_out())), order, vocabulary_size)
-    scores = store(model.score(texts)).withColumn("language", F.struct("lang"))
+    model = train_model(only_ids(texts, trusted.where(~_is_held_out())), order)
+    scores = model.score(texts).withColumn("language", F.struct("lang"))
 
     examples = only_ids(scores.where("n_words > 0"), trusted.where(_is_held_out()))
     limits = store(_quantiles(examples, quantile))

@@ -41,6 +41,17 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(keys[0]))
 
 
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: float) -> np.ndarray:
+    """The value of each wanted key, or ``absent``. The keys must be sorted."""
+    found = np.full(len(wanted), absent, values.dtype)
+    if len(keys):
+        # A search in ascending order stays in the cache.
+        order = np.argsort(wanted)
+        at = np.minimum(keys.searchsorted(wanted[order]), len(keys) - 1)
+        found[order] = np.where(keys[at] == wanted[order], values[at], absent)
+    return found
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers. The constants are those of SplitMix64."""
     mixed = values.astype(np.uint64)

@@ -1,87 +1,125 @@
-"""The tokens of the language model: frequent words as themselves, and the others by their shape."""
+"""The tokens of the language model: every word that training saw twice, and the others by shape.
+
+Words seen once stand in for those never seen, which gives the shapes their counts. The vocabulary
+grows with the corpus, so it stays in shards, keyed by 64-bit hashes. A block of documents sends its
+distinct words there and gets their tokens back.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdlake.llm.support.arrays import slices, split_words
-from herdlake.llm.support.execution import Batches, Columns, map_batches, store
+from herdlake.llm.support import arrays
+from herdlake.llm.support.execution import (
+    Batches,
+    Columns,
+    map_batches,
+    map_blocks,
+    map_groups,
+    map_tables,
+    shuffle_partitions,
+    store,
+)
 
-TOKEN_BITS = 16
 # Four kinds each of case, punctuation and length, with or without a digit.
 _SHAPES = 128
 # Ids: the edge of a text, the shapes, the shapes of a word said a third time in a row, the words.
 EDGE = 0
-_FIRST_SHAPE = 1
-_FIRST_STUTTER = _FIRST_SHAPE + _SHAPES
-_FIRST_WORD = _FIRST_STUTTER + _SHAPES
-MAX_WORDS = (1 << TOKEN_BITS) - _FIRST_WORD
+FIRST_SHAPE = 1
+FIRST_STUTTER = FIRST_SHAPE + _SHAPES
+FIRST_WORD = FIRST_STUTTER + _SHAPES
 _SLICE_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
+_BLOCK_ROWS = 4096
+_MESSAGE = "shard long, block long, payloads array<binary>"
+
+
+class TokenBlock(NamedTuple):
+    """``rows`` with ``n_words`` in place of their text, and each word's token and weight."""
+
+    number: int
+    rows: pa.RecordBatch
+    tokens: np.ndarray
+    weights: np.ndarray
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``words``, and per token its ``frequency`` and how many ``members`` share it equally."""
-
-    words: pa.Array
-    frequency: np.ndarray
-    members: np.ndarray
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token of every word, and the offsets of the texts."""
-        distinct, codes, offsets = split_words(texts)
-        shapes = _shapes(distinct)
-        listed = pc.index_in(distinct, self.words).fill_null(-1).to_numpy()
-        tokens = np.where(listed < 0, _FIRST_SHAPE + shapes, _FIRST_WORD + listed)[codes]
-        # A word model cannot see that "of of of of" is junk, since each "of" is likely.
-        repeats = np.zeros(len(codes) + 1, bool)
-        repeats[1:-1] = codes[1:] == codes[:-1]
-        repeats[offsets] = False
-        stutters = np.flatnonzero(repeats[1:] & repeats[:-1]) + 1
-        tokens[stutters] = _FIRST_STUTTER + shapes[codes[stutters]]
-        return tokens, offsets
-
-
-def fit_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    """The ``size`` most frequent words that occur more than once; ties go by spelling."""
-    if not 0 <= size <= MAX_WORDS:
-        raise ValueError(f"the vocabulary holds at most {MAX_WORDS} words")
-    partial_counts = map_batches(
-        texts.select("text"), _count_words, "word string, shape int, n long"
+    """``size`` tokens, with their ``frequency``. Each shape is shared by ``members`` words.
+
+    ``words`` has one row per word, and ``packed`` the same with weights, in one row per shard.
+    """
+
+    words: DataFrame
+    packed: DataFrame
+    frequency: DataFrame
+    shards: int
+    size: int
+    members: int
+    shape_weights: np.ndarray
+
+    def weighted(self, weights: DataFrame) -> Vocabulary:
+        """A vocabulary that also tells each ``token``'s ``weight``, which is 0 if not listed."""
+        shape_weights = np.zeros(FIRST_WORD, np.int64)
+        for row in weights.where(F.col("token") < FIRST_WORD).collect():
+            shape_weights[row.token] = row.weight
+        words = self.words.join(weights.hint("merge"), "token", "left").fillna({"weight": 0})
+        return replace(self, packed=_packed(words), shape_weights=shape_weights)
+
+    def map_tokens(
+        self, docs: DataFrame, work: Callable[[TokenBlock], Iterable[Columns]], schema: str
+    ) -> DataFrame:
+        """Apply ``work`` to blocks of rows whose ``text`` has been turned into tokens."""
+        ask = partial(_ask, shards=self.shards)
+        asked = map_blocks(docs, ask, _MESSAGE, _BLOCK_BYTES, _BLOCK_ROWS)
+        answers = map_groups(self.packed.union(asked), ["shard"], _answer, _MESSAGE, ["block"])
+        encode = partial(_encode, shape_weights=self.shape_weights)
+        return map_groups(
+            answers, ["block"], lambda key, rows: work(encode(*key, rows)), schema, ["shard"]
+        )
+
+
+def fit_vocabulary(texts: DataFrame, words_per_shard: int) -> Vocabulary:
+    """All words that occur more than once."""
+    partial_counts = map_batches(texts.select("text"), _count_words, "hash long, shape int, n long")
+    counts = store(
+        partial_counts.groupBy("hash").agg(F.min("shape").alias("shape"), F.sum("n").alias("n"))
+    )
+    listed, rare = counts.selectExpr("count_if(n > 1)", "count_if(n = 1)").first()
+    shards = max(shuffle_partitions(texts.sparkSession), listed // words_per_shard + 1)
+
+    # The shards take turns with the ids. Frequent words get small ones, which compress well.
+    rank = F.row_number().over(Window.partitionBy("shard").orderBy(F.desc("n"), "hash")) - 1
+    words = store(
+        counts.where("n > 1")
+        .select("hash", "n", F.pmod("hash", F.lit(shards)).alias("shard"))
+        .withColumn("token", FIRST_WORD + rank.cast("long") * shards + F.col("shard"))
+    )
+    shapes = counts.where("n = 1").select(F.col("shape") + FIRST_SHAPE, "n")
+    return Vocabulary(
+        words=words,
+        packed=_packed(words.withColumn("weight", F.lit(0).cast("long"))),
+        frequency=words.select("token", "n").union(shapes),
+        shards=shards,
+        size=FIRST_WORD + listed,
+        members=rare + 1,
+        shape_weights=np.zeros(FIRST_WORD, np.int64),
     )
-    counts = store(partial_counts.groupBy("word", "shape").agg(F.sum("n").alias("n")))
-    top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(size).collect()
-
-    frequency = np.zeros(_FIRST_WORD + len(top), np.int64)
-    rare_words = -len(top)
-    by_shape = counts.groupBy("shape").agg(F.sum("n"), F.count("*"))
-    for shape, occurrences, words in by_shape.collect():
-        frequency[_FIRST_SHAPE + shape] = occurrences
-        rare_words += words
-    for token, (_, shape, occurrences) in enumerate(top, _FIRST_WORD):
-        frequency[token] = occurrences
-        frequency[_FIRST_SHAPE + shape] -= occurrences
-    members = np.ones(len(frequency))
-    members[_FIRST_SHAPE:_FIRST_WORD] = rare_words + 1
-    return Vocabulary(pa.array([row.word for row in top], pa.string()), frequency, members)
 
 
-def _count_words(batches: Batches) -> Iterator[Columns]:
-    for batch in slices(batches, "text", _SLICE_BYTES):
-        distinct, codes, _ = split_words(batch["text"])
-        counts = np.bincount(codes, minlength=len(distinct))
-        words = distinct.filter(counts > 0)
-        yield words, _shapes(words), counts[counts > 0]
+def shapes_of(words: pa.Array) -> np.ndarray:
+    """The number of each word's shape."""
 
-
-def _shapes(words: pa.Array) -> np.ndarray:
     def first_true(*tests: pa.Array) -> np.ndarray:
         return np.select([test.to_numpy(False) for test in tests], range(len(tests)), len(tests))
 
@@ -94,3 +132,77 @@ def _shapes(words: pa.Array) -> np.ndarray:
     length = np.searchsorted([3, 6, 12], pc.utf8_length(words).to_numpy())
     digit = first_true(pc.match_substring_regex(words, "[0-9]"))
     return ((case * 4 + punctuation) * 4 + length) * 2 + digit
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    digests = map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_numpy(False))
+    return np.fromiter(digests, np.uint64, len(words)).view(np.int64)
+
+
+def _count_words(batches: Batches) -> Iterator[Columns]:
+    for batch in arrays.slices(batches, "text", _SLICE_BYTES):
+        distinct, codes, _ = arrays.split_words(batch["text"])
+        counts = np.bincount(codes, minlength=len(distinct))
+        words = distinct.filter(counts > 0)
+        yield _hashes(words), shapes_of(words), counts[counts > 0]
+
+
+def _packed(words: DataFrame) -> DataFrame:
+    def pack(shard: pa.Table) -> Columns:
+        columns = shard.sort_by("hash").select(["hash", "token", "weight"]).columns
+        payload = arrays.compress(*(column.to_numpy() for column in columns))
+        return [shard["shard"][0].as_py()], [-1], [[payload]]
+
+    return store(map_tables(words.drop("n"), ["shard"], pack, _MESSAGE))
+
+
+def _ask(block: int, batch: pa.RecordBatch, shards: int) -> Iterator[Columns]:
+    distinct, codes, offsets = arrays.split_words(batch["text"])
+    hashes = _hashes(distinct)
+    order = np.argsort(hashes % shards, kind="stable")
+    hashes, codes = hashes[order], np.argsort(order).astype(np.int32)[codes]
+    own = [
+        arrays.serialize(
+            batch.drop_columns("text").append_column("n_words", pa.array(np.diff(offsets)))
+        ),
+        arrays.compress(codes),
+        arrays.compress(shapes_of(distinct)[order].astype(np.int16)),
+    ]
+    rows = [(~block, block, own)]
+    for at, count in zip(*arrays.runs(hashes % shards), strict=True):
+        rows.append((hashes[at] % shards, block, [arrays.compress(hashes[at : at + count])]))
+    yield list(zip(*rows, strict=True))
+
+
+def _answer(key: tuple[int], rows: Iterator[dict]) -> Iterator[Columns]:
+    """The join in one shard: its words arrive first, and then one block after another."""
+    hashes = tokens = weights = np.zeros(0, np.int64)
+    for row in rows:
+        payloads = row["payloads"]
+        if row["block"] < 0:
+            hashes, tokens, weights = arrays.decompress(*payloads, np.int64, np.int64, np.int64)
+            continue
+        # A negative shard is a block's message to itself.
+        if key[0] >= 0:
+            (wanted,) = arrays.decompress(*payloads, np.int64)
+            found = (arrays.look_up(hashes, values, wanted, 0) for values in (tokens, weights))
+            payloads = [arrays.compress(*found)]
+        yield [[value] for value in (*key, row["block"], payloads)]
+
+
+def _encode(block: int, rows: Iterator[dict], shape_weights: np.ndarray) -> TokenBlock:
+    own, codes, shapes = next(rows)["payloads"]
+    (codes,), (shapes,) = arrays.decompress(codes, np.int32), arrays.decompress(shapes, np.int16)
+    own = arrays.deserialize(own)
+    answers = (arrays.decompress(*row["payloads"], np.int64, np.int64) for row in rows)
+    listed, weights = np.hstack([np.zeros((2, 0), np.int64), *answers])
+    tokens, weights = np.where(listed > 0, listed, FIRST_SHAPE + shapes)[codes], weights[codes]
+    # A word model cannot see that "of of of of" is junk, since each "of" is likely.
+    repeats = np.zeros(len(codes) + 1, bool)
+    repeats[1:-1] = codes[1:] == codes[:-1]
+    repeats[arrays.offsets_of(own["n_words"].to_numpy())] = False
+    stutters = np.flatnonzero(repeats[1:] & repeats[:-1]) + 1
+    tokens[stutters] = FIRST_STUTTER + shapes[codes[stutters]]
+    by_shape = tokens < FIRST_WORD
+    weights[by_shape] = shape_weights[tokens[by_shape]]
+    return TokenBlock(block, own, tokens, weights)

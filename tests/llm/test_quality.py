@@ -11,15 +11,20 @@ from herdlake.llm.kneser_ney import FALLBACK_DISCOUNTS, estimate_discounts, trai
 from herdlake.llm.quality import classify_quality, drop_low_quality
 from herdlake.llm.support import corpus
 from herdlake.llm.support.corpus import texts_of
-from herdlake.llm.word_classes import EDGE
+from herdlake.llm.support.execution import input_bytes
+from herdlake.llm.word_classes import EDGE, FIRST_SHAPE, FIRST_STUTTER, FIRST_WORD, shapes_of
 from tests.llm.texts import ODD_ROWS, named, prose
 
 
 class PlainModel:
     """The textbook recursion, on dictionaries."""
 
-    def __init__(self, vocabulary, texts, order):
-        self.vocabulary, self.order = vocabulary, order
+    def __init__(self, texts, order):
+        seen = Counter(word for text in texts for word in text.encode().split())
+        self.words, self.order = {word for word in seen if seen[word] > 1}, order
+        self.tokens = [*range(FIRST_WORD), *self.words]
+        seen_once = len(seen) - len(self.words)
+        self.members = dict.fromkeys(range(FIRST_SHAPE, FIRST_WORD), seen_once + 1)
         self.followers, self.discounts = defaultdict(Counter), {}
         counts = Counter(gram for text in texts for gram in self.grams(text))
         for size in range(order, 0, -1):
@@ -30,13 +35,18 @@ class PlainModel:
             counts = Counter(gram[1:] for gram in counts)
 
     def grams(self, text):
-        tokens = self.vocabulary.encode(pa.array([text]))[0].tolist()
+        words, tokens = text.encode().split(), []
+        for at, shape in enumerate(shapes_of(pa.array(words, pa.string())).tolist()):
+            if at > 1 and words[at] == words[at - 1] == words[at - 2]:
+                tokens.append(FIRST_STUTTER + shape)
+            else:
+                tokens.append(words[at] if words[at] in self.words else FIRST_SHAPE + shape)
         padded = (EDGE,) * (self.order - 1) + (*tokens, EDGE)
         return [padded[at : at + self.order] for at in range(len(tokens) + 1)]
 
     def probability(self, gram):
         if not gram:
-            return 1 / len(self.vocabulary.members)
+            return 1 / len(self.tokens)
         lower, seen = self.probability(gram[1:]), self.followers.get(gram[:-1])
         if not seen:
             return lower
@@ -46,8 +56,8 @@ class PlainModel:
         ) / seen.total()
 
     def log_perplexity(self, text):
-        members = self.vocabulary.members
-        return np.mean([-math.log(self.probability(g) / members[g[-1]]) for g in self.grams(text)])
+        chances = [self.probability(g) / self.members.get(g[-1], 1) for g in self.grams(text)]
+        return np.mean([-math.log(chance) for chance in chances])
 
 
 def skewed_prose(seed):
@@ -64,21 +74,38 @@ def test_discounts_follow_the_counts_of_counts():
 def test_sharded_scores_match_the_textbook_model(documents, order):
     training = [(n, skewed_prose(n)) for n in range(150)]
     scored = [*ODD_ROWS[:-1], *((n, skewed_prose(n)) for n in range(140, 170))]
-    model = train_model(
-        texts_of(documents(training)), order, vocabulary_size=40, tokens_per_shard=300
-    )
-    plain = PlainModel(model.layout.vocabulary, [text for _, text in training], order)
+    model = train_model(texts_of(documents(training)), order, tokens_per_shard=300)
+    plain = PlainModel([text for _, text in training], order)
+    assert order == 2 or model.layout.parts.max() > 1
     assert model.counts.count() > 3 and model.layout.replicas.max() > 1
 
     context = plain.grams("w1 w2 w1")[2][:-1]
-    tokens = range(len(plain.vocabulary.members))
-    assert sum(plain.probability((*context, token)) for token in tokens) == pytest.approx(1)
+    assert sum(plain.probability((*context, token)) for token in plain.tokens) == pytest.approx(1)
     assert sorted(model.score(texts_of(documents(scored))).collect()) == [
         (doc_id, len(text.encode().split()), pytest.approx(plain.log_perplexity(text), abs=1e-3))
         for doc_id, text in sorted(named(scored))
     ]
 
 
+def test_every_word_seen_twice_keeps_its_own_counts(documents):
+    lines = [" ".join(f"w{n:05}" for n in range(at, at + 100)) for at in range(0, 70_000, 100)]
+    model = train_model(texts_of(documents(list(enumerate(lines * 2)))))
+    # Corrupted for the test: the last line backwards, and made-up words of the same shape.
+    scored = [lines[-1], " ".join(reversed(lines[-1].split())), lines[-1].replace("w", "q")]
+    rows = sorted(model.score(texts_of(documents(list(enumerate(scored))))).collect())
+    known, backwards, unseen = scores = [row.log_perplexity for row in rows]
+    assert known + 5 < backwards < unseen
+    plain = PlainModel(lines * 2, order=3)
+    assert scores == pytest.approx([plain.log_perplexity(text) for text in scored], abs=1e-3)
+
+
+def test_scores_do_not_depend_on_the_number_of_passes(spark, sample_dir):
+    texts = texts_of(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    model = train_model(texts.where("doc_id % 2 = 0"))
+    in_passes = model.score(texts, bytes_per_pass=input_bytes(texts) // 2)
+    assert sorted(in_passes.collect()) == sorted(model.score(texts).collect())
+
+
 def test_accuracy_on_labels_that_the_classifier_was_not_given(spark, medium_dir):
     docs, labels = (
         spark.read.parquet(f"{medium_dir}/{n}.parquet") for n in ("documents", "labels")
