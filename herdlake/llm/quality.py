@@ -1,7 +1,7 @@
 """A quality classifier: how surprising a text is to a language model of trusted text.
 
 One in five trusted documents is held out of training. Their perplexities show what good text that
-the model has not seen looks like, and a high quantile of them is the limit for their language.
+the model has not seen looks like, and twice a high quantile of them is their language's limit.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from herdlake.operators.joins import lookup
 
 QUANTILE = 0.99
 # The limit is this many times the quantile, which covers the rest of the good text's tail.
-HEADROOM = 3.0
+HEADROOM = 2.0
 # A language with fewer held-out documents gets the most lenient limit of all languages.
 FEWEST_EXAMPLES = 30
 _FOLDS = 5

@@ -13,7 +13,7 @@ from herdlake.llm.support import corpus
 from herdlake.llm.support.corpus import texts_of
 from herdlake.llm.support.execution import input_bytes
 from herdlake.llm.word_classes import EDGE, FIRST_SHAPE, FIRST_STUTTER, FIRST_WORD, shapes_of
-from tests.llm.texts import ODD_ROWS, named, prose
+from tests.llm.texts import ODD_ROWS, edited, named, prose
 
 
 class PlainModel:
@@ -132,6 +132,19 @@ def test_each_language_has_its_own_limit(documents, monkeypatch):
     assert [row.keep for row in sorted(verdicts.collect())] == [False, True, True]
 
 
+def test_mild_junk_goes_at_twice_the_quantile_and_clean_text_stays(documents):
+    clean = [(n, prose(n, 80, vocabulary=30)) for n in range(400)]
+    # Corrupted for the test: more and more words are replaced by made-up ones.
+    damaged = [(400 + n, edited(prose(n, 200, vocabulary=30), n, n)) for n in range(60)]
+    docs = documents(clean + damaged)
+    trusted = docs.where("doc_id < 300")
+    quantile = classify_quality(docs, trusted, headroom=1).first().max_perplexity
+    rows = classify_quality(docs, trusted).collect()
+    mild = [row.keep for row in rows if 2 * quantile < row.perplexity < 3 * quantile]
+    assert mild and not any(mild)
+    assert all(row.keep for row in rows if row.doc_id < 400)
+
+
 def test_without_trusted_text_only_texts_without_words_go(documents):
     docs = documents(ODD_ROWS)
     kept = drop_low_quality(docs, docs.limit(0))
