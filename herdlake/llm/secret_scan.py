@@ -40,6 +40,9 @@ FALSE_DISCOVERY_RATE = 0.01
 MASK = "[SECRET]"
 
 _TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+# No encoding has both "+/" and "-_", so in a run that has both, one pair only separates.
+_URL_SAFE_PART = re.compile(r"[A-Za-z0-9_-]{20,}")
+_BASE64_PART = re.compile(r"[A-Za-z0-9+/]{20,}")
 # Plain words and numbers, alone or strung together, are in no encoding.
 _WORD = r"[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+|[A-Z]++|[0-9]++"
 _PLAIN = re.compile(rf"[+/_-]*+(?:(?:{_WORD})(?:[+/_-]++|$))*+")
@@ -145,11 +148,26 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
             yield row, match
 
 
+def _candidates(run: re.Match) -> Iterator[re.Match]:
+    """The run if an encoding fits it, or else its long parts, such as the segments of a path."""
+    if infer_encoding(run[0]):
+        yield run
+        return
+    yield from _URL_SAFE_PART.finditer(run.string, *run.span())
+    # A base64 key spans segments. Lower-case names or plain words around a long one are a path.
+    outside = _URL_SAFE_PART.sub(lambda segment: "/" * len(segment[0]), run[0])
+    for part in _BASE64_PART.finditer(run.string, *run.span()):
+        rest = outside[part.start() - run.start() : part.end() - run.start()]
+        if not (rest.islower() or _PLAIN.fullmatch(rest)):
+            yield part
+
+
 def _tested_tokens(texts: pa.Array) -> Iterator[_Token]:
     by_encoding = defaultdict(list)
-    for row, match in _matches(texts, _TOKEN):
-        if not _PLAIN.fullmatch(match[0]) and (encoding := infer_encoding(match[0])):
-            by_encoding[encoding].append((row, match))
+    for row, run in _matches(texts, _TOKEN):
+        for match in _candidates(run):
+            if not _PLAIN.fullmatch(match[0]):
+                by_encoding[infer_encoding(match[0])].append((row, match))
     for encoding, matches in by_encoding.items():
         p_values = battery([match[0] for _, match in matches], encoding)
         on_grid = _P_GRID[np.searchsorted(_P_GRID, p_values)].tolist()

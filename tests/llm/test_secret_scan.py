@@ -89,6 +89,34 @@ def test_bare_keys_are_found_and_identifiers_are_not(documents):
     assert not any(row.spans for row in rows[200:])
 
 
+def test_keys_are_found_in_runs_that_mix_separators(documents):
+    # The keys and addresses are made up for the test.
+    key = random_token(1, "base62", 32)
+    cases = [
+        ("é https://example.com/api-v2/{}/items", key),
+        ("https://example.com/hooks/{}", f"{key[:16]}-{key[16:]}"),
+        ("q=my_key+{0}+{0}", key),
+        ("key_{}", f"{key[:10]}/{key[10:22]}+{key[22:]}"),
+        ("https://example.com/user-guide/a-very-long-hyphenated-phrase/part_2", key),
+    ]
+    texts = [template.format(secret) for template, secret in cases]
+    docs = documents(list(enumerate(texts)))
+    assert [list(map(tuple, row.spans)) for row in sorted(find_secrets(docs).collect())] == [
+        [("random", *match.span()) for match in re.finditer(re.escape(secret), text)]
+        for text, (_, secret) in zip(texts, cases, strict=True)
+    ]
+    masked = [row.text for row in sorted(redact_secrets(docs).collect())]
+    assert masked == [template.format("[SECRET]") for template, _ in cases]
+
+
+def test_a_base64_key_that_overlaps_a_long_segment_is_masked_whole(documents):
+    # The keys are made up for the test.
+    key = random_token(1, "base62", 32)
+    texts = [f"deploy-key_{key[:10]}/{key[10:22]}+{key[22:]}", f"key_{key[:22]}/{key[22:]}"]
+    masked = redact_secrets(documents(list(enumerate(texts)))).collect()
+    assert [row.text for row in masked] == ["[SECRET]"] * 2
+
+
 def test_redaction_masks_overlaps_once_and_leaves_other_rows_alone(documents):
     texts = [*ODD_ROWS, (9, f"é token={random_token(1, 'hex', 40)} and AKIA{'Q' * 16}.")]
     docs = documents(texts, n_chars=pa.array([None] * len(texts), pa.int64()))
