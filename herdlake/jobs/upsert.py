@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdlake.operators.joins import lookup_large
-from herdlake.operators.sizing import with_known_size
+from herdlake.operators.screening import split_by_keys
+from herdlake.operators.sizing import fits_broadcast, is_costly_to_shuffle, with_known_size
 from herdlake.plans.star.model import open_star
 from herdlake.plans.star.updates import (
     HAS_COMPLETE_KEY,
@@ -63,8 +64,7 @@ class ReleaseLog:
         """The current figures. Each has a ``coverage_id`` or, once revised, an ``update_id``."""
         key, *attributes = FACT_COVERAGE.columns
         winners = self._winners.read()
-        revised = with_known_size(winners.select(COVERAGE_GRAIN))
-        untouched = lookup_large(fact, revised, COVERAGE_GRAIN, "left_anti", spread_by=[key])
+        untouched = _without(fact, with_known_size(winners.select(COVERAGE_GRAIN)))
         current = untouched.unionByName(winners.where("coverage IS NOT NULL"), True)
         return current.select(key, "update_id", *attributes)
 
@@ -79,6 +79,18 @@ class ReleaseLog:
                 table.upsert(rows)
 
 
+def _without(fact: DataFrame, revised: DataFrame) -> DataFrame:
+    """The rows whose figure is not revised. Of a large fact, only likely matches are shuffled."""
+
+    def unmatched(rows: DataFrame) -> DataFrame:
+        return lookup_large(rows, revised, COVERAGE_GRAIN, "left_anti", [FACT_COVERAGE.key])
+
+    if fits_broadcast(revised) or not is_costly_to_shuffle(fact):
+        return unmatched(fact)
+    untouched, candidates = split_by_keys(fact, revised, COVERAGE_GRAIN)
+    return untouched.unionByName(unmatched(candidates))
+
+
 class CoverageStore(ReleaseLog):
     """A coverage fact in a folder of its own, with the releases that have been merged into it."""
 

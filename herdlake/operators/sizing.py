@@ -23,6 +23,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= _broadcast_limit(table)
 
 
+def is_costly_to_shuffle(rows: DataFrame) -> bool:
+    """Whether the input is large enough for extra passes and a broadcast to beat a shuffle.
+
+    Never in a session that has turned broadcasts off.
+    """
+    return 0 <= _broadcast_limit(rows) < scanned_bytes(rows)
+
+
 def with_known_size(table: DataFrame) -> DataFrame:
     """A lookup table that is aggregated from large inputs, in a form that shows its real size.
 

@@ -2,9 +2,30 @@
 
 from __future__ import annotations
 
-from herdlake.jobs import output_catalog
+import pytest
+
+from herdlake.jobs import output_catalog, upsert
+from herdlake.operators import screening
 from herdlake.plans.star import cleaning
-from tests.builders import coverage
+from tests.builders import coverage, release
+from tests.compare import assert_same_rows, defined, values
+
+
+def most_rows_shuffled(rows):
+    """Run a plan, and return the rows written by its largest shuffle."""
+
+    def sizes(step):
+        if step.nodeName() == "AdaptiveSparkPlan":
+            yield from sizes(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            yield from sizes(step.plan())
+        elif step.nodeName() == "Exchange":
+            yield step.metrics().apply("shuffleRecordsWritten").value()
+        for n in range(step.children().size()):
+            yield from sizes(step.children().apply(n))
+
+    rows.collect()
+    return max(sizes(rows._jdf.queryExecution().executedPlan()), default=0)
 
 
 def test_all_outputs_share_one_cleaning_of_a_sheet(spark, tables, tmp_path, monkeypatch):
@@ -20,3 +41,22 @@ def test_all_outputs_share_one_cleaning_of_a_sheet(spark, tables, tmp_path, monk
     output_catalog.publish_outputs(spark, folder, str(tmp_path), names, "cleaned_once")
     assert cleaned == ["coverage"]
     assert [spark.table(f"cleaned_once.{name}").count() for name in names] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("slot_bits", [1, screening.SLOT_BITS])
+def test_no_matching_row_is_ruled_out_however_hashes_collide(spark, monkeypatch, slot_bits):
+    monkeypatch.setattr(screening, "SLOT_BITS", slot_bits)
+    table = spark.range(0, 300, 10).selectExpr("int(id) AS id")
+    absent, others = screening.split_by_keys(spark.range(300), table, ["id"])
+    absent, others = values(absent, "id"), values(others, "id")
+    assert sorted(absent + others) == list(range(300))
+    assert absent and set(others) >= set(range(0, 300, 10))
+
+
+def test_releases_leave_the_other_figures_unshuffled(measuring_spark, tables):
+    figures = [coverage(f"C{n}") for n in range(200)] + [coverage(None)]
+    updates = [release(1, 1, "C7", value=12), release(2, 1, "C8", value=None)]
+    folder = tables(coverage=figures, updates=updates)
+    merged = upsert.upsert_coverage_updates(measuring_spark, folder)
+    assert most_rows_shuffled(merged) == 2
+    assert_same_rows(merged, defined("revised_coverage", folder))
