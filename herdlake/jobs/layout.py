@@ -18,7 +18,7 @@ from herdlake.schemas import COUNTRY_YEAR, FACTS, ITEM_COLUMNS, Table
 from herdlake.session import run_each
 from herdlake.sources import catalog, files
 from herdlake.sources.outputs import dataset_folder
-from herdlake.sources.workspace import scratch_folder, stage
+from herdlake.sources.workspace import scratch_folder, stage_compact, write_compact
 
 # A fact of no more Parquet bytes than this makes one file, and needs no shuffle.
 _ONE_FILE_BYTES = 4 << 20
@@ -30,7 +30,7 @@ def write_arranged(rows: DataFrame, fact: Table, path: str) -> None:
     order = [*item, *COUNTRY_YEAR, fact.key]
     is_small = estimated_bytes(rows) <= _ONE_FILE_BYTES
     ranges = rows.coalesce(1) if is_small else rows.repartitionByRange(*order)
-    ranges.sortWithinPartitions(*order).write.parquet(path)
+    write_compact(ranges.sortWithinPartitions(*order), path)
 
 
 def write_clustered_facts(
@@ -41,7 +41,7 @@ def write_clustered_facts(
     with scratch_folder(spark, "facts") as scratch, output.publish() as folder:
 
         def write(fact: Table) -> None:
-            rows = stage(star.table(fact), scratch, fact.name)
+            rows = stage_compact(star.table(fact), scratch, fact.name)
             write_arranged(rows, fact, files.child(folder, fact.name))
 
         run_each(spark, write, FACTS)

@@ -26,7 +26,7 @@ from herdlake.sources import catalog, files
 from herdlake.sources.csv_tables import read_csv
 from herdlake.sources.outputs import DatasetFolder
 from herdlake.sources.versions import COMMIT_MARKER, VersionedFolder, resolve
-from herdlake.sources.workspace import new_folder, scratch_folder, stage
+from herdlake.sources.workspace import new_folder, scratch_folder, stage_compact, write_compact
 
 LOAD_REPORT = "load_report.txt"
 
@@ -106,7 +106,9 @@ def open_warehouse(
         revised = (
             releases.apply(tables[FACT_COVERAGE]).withColumn(ROW_NO, position).drop("update_id")
         )
-        tables[FACT_COVERAGE] = stage(revised, scratch, FACT_COVERAGE.name) if scratch else revised
+        if scratch:
+            revised = stage_compact(revised, scratch, FACT_COVERAGE.name)
+        tables[FACT_COVERAGE] = revised
     return StoredStar(spark, tables)
 
 
@@ -139,13 +141,13 @@ def _stored(spark: SparkSession, folder: str, table: Table, status: str) -> Data
 def _load_table(spark: SparkSession, csv_folder: str, folder: str, table: Table) -> LoadCounts:
     with scratch_folder(spark, "load") as scratch:
         # CSV is slow to parse and its files cannot be split, so it is read just this once.
-        rows = stage(read_csv(spark, csv_folder, table.name, table.ddl), scratch, "parsed")
+        rows = stage_compact(read_csv(spark, csv_folder, table.name, table.ddl), scratch, "parsed")
         rows_read, repeats = count_keys(rows, table)
 
         faults = [f"IF({name} IS NULL, 'missing {name}', NULL)" for name in table.required]
         if not repeats.isEmpty():
             counted = lookup(rows, repeats, [table.key], spread_by=table.columns)
-            rows = stage(counted, scratch, "counted")
+            rows = stage_compact(counted, scratch, "counted")
             faults.append(f"IF(n_rows > 1, 'repeated {table.key}', NULL)")
         checked = rows.selectExpr(*table.columns, f"concat_ws(', ', {', '.join(faults)}) AS reason")
 
@@ -153,7 +155,7 @@ def _load_table(spark: SparkSession, csv_folder: str, folder: str, table: Table)
         if table.sheet:
             write_arranged(accepted, table, _path(folder, table, "loaded"))
         else:
-            accepted.write.parquet(_path(folder, table, "loaded"))
+            write_compact(accepted, _path(folder, table, "loaded"))
         rows_loaded = _stored(spark, folder, table, "loaded").count()
         if rows_loaded < rows_read:
             checked.where("reason != ''").write.parquet(_path(folder, table, "refused"))

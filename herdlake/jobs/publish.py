@@ -27,7 +27,7 @@ from herdlake.session import report_frame, run_each
 from herdlake.sources import files
 from herdlake.sources.outputs import DatasetFolder, dataset_folder
 from herdlake.sources.raw import SheetFolder
-from herdlake.sources.workspace import scratch_folder, stage
+from herdlake.sources.workspace import scratch_folder, stage, stage_compact
 
 Source = TypeVar("Source")
 
@@ -121,7 +121,7 @@ class _StagedTables(dict):
         with self._locks[table]:
             if table not in self:
                 rows = self._star.rows(table) if table.sheet else self._star.table(table)
-                self[table] = stage(rows, self._folder, table.name)
+                self[table] = stage_compact(rows, self._folder, table.name)
         return self[table]
 
 
@@ -134,7 +134,11 @@ def write_datasets(
     spark: SparkSession, datasets: Mapping[str, Callable[[], DataFrame]], folder: str
 ) -> DataFrame:
     """Store each dataset under its name, and count the stored rows from the file footers."""
-    counts = run_each(spark, lambda name: stage(datasets[name](), folder, name).count(), datasets)
+
+    def write(name: str) -> int:
+        return stage_compact(datasets[name](), folder, name).count()
+
+    counts = run_each(spark, write, datasets)
     return report_frame(spark, zip(datasets, counts), "dataset string, n_rows bigint")
 
 

@@ -20,7 +20,7 @@ from herdlake.sources import files
 from herdlake.sources.incremental import KeyedTable
 from herdlake.sources.raw import read_raw
 from herdlake.sources.versions import VersionedFolder
-from herdlake.sources.workspace import new_folder, scratch_folder, stage
+from herdlake.sources.workspace import new_folder, scratch_folder, stage, stage_compact
 
 _RELEASES = ", ".join(
     ["released_at timestamp", "update_id bigint"]
@@ -104,7 +104,7 @@ class CoverageStore(ReleaseLog):
     def reset(self, fact: DataFrame) -> None:
         """Store a freshly built fact. Releases that were merged before apply to it too."""
         with self._fact.publish() as folder:
-            stage(fact, folder, FACT_COVERAGE.name)
+            stage_compact(fact, folder, FACT_COVERAGE.name)
 
     def read(self) -> DataFrame:
         return self.apply(self._fact.read(FACT_COVERAGE.name))

@@ -56,6 +56,19 @@ def stage(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] =
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_compact(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """``stage`` for a table that grows with the sheets."""
+    path = files.child(folder, name)
+    write_compact(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_compact(rows: DataFrame, path: str) -> None:
+    """Write Parquet with Zstandard, unless the session asks for another codec."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+    rows.write.parquet(path, compression=codec)
+
+
 def intermediate_folder(spark: SparkSession) -> str:
     """A new folder for what a lazy result goes on reading. It is kept until Spark exits."""
     return _until_exit(spark, new_folder(spark, "intermediate"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
-from herdlake.jobs import output_catalog, upsert
+from herdlake.jobs import layout, output_catalog, publish, upsert
 from herdlake.operators import screening
 from herdlake.plans.star import cleaning
+from herdlake.schemas import FACT_INTRODUCTION
 from tests.builders import coverage, release
 from tests.compare import assert_same_rows, defined, values
 
@@ -60,3 +62,15 @@ def test_releases_leave_the_other_figures_unshuffled(measuring_spark, tables):
     merged = upsert.upsert_coverage_updates(measuring_spark, folder)
     assert most_rows_shuffled(merged) == 2
     assert_same_rows(merged, defined("revised_coverage", folder))
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_facts_and_answers_are_compact_unless_a_codec_is_chosen(spark, tmp_path, chosen, used):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    rows = session.range(0, 5, 1, 1).selectExpr("id intro_id", "'A' country_code", "2023 AS year")
+    layout.write_arranged(rows, FACT_INTRODUCTION, str(tmp_path / "fact"))
+    publish.write_datasets(session, {"answer": lambda: rows}, str(tmp_path))
+    columns = [pq.read_metadata(f).row_group(0).column(0) for f in tmp_path.glob("*/*.parquet")]
+    assert [column.compression for column in columns] == [used, used]
