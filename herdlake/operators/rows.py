@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdlake.operators.screening import split_by_copies
 from herdlake.schemas import ROW_NO
+from herdlake.sources.workspace import intermediate_folder, stage_compact
 
 STRIPE = "stripe"
 
@@ -37,6 +39,20 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(values).agg(F.min(ROW_NO).alias(ROW_NO))
 
 
+def drop_copies_large(rows: DataFrame) -> DataFrame:
+    """``drop_copies`` for a large table: only rows that may have a copy are shuffled and grouped.
+
+    The work is done now, and the result is cheap to read again.
+    """
+    values = [name for name in rows.columns if name != ROW_NO]
+    # Grouping turns -0 into 0. Adding 0 does that for the rows that are not grouped.
+    numbers = {name: F.col(name) + 0 for name, kind in rows.dtypes if kind == "double"}
+    folder = intermediate_folder(rows.sparkSession)
+    stored = stage_compact(rows.withColumns(numbers).select(*values, ROW_NO), folder, "rows")
+    singles, candidates = split_by_copies(stored, values)
+    return singles.unionByName(stage_compact(drop_copies(candidates), folder, "earliest"))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first whole row of each key, nulls and all.
 

@@ -11,12 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdlake.operators.sizing import tasks_needed
 from herdlake.sources.workspace import materialize
 
 # A hash sets three bits in one of 2^21 words, which bounds the broadcast whatever the data. As the
 # words fill up, from some ten million hashes on, fewer rows are ruled out.
 SLOT_BITS = 21
 _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (0, 6, 12))
+# A row with tens of thousands of copies all but surely comes twice in a sample of this share.
+FLOOD_SAMPLE = 0.001
+# At most this many floods skip the shuffle of hashes. Smaller ones are counted with the rest.
+MAX_FLOODS = 10_000
 
 
 def split_by_keys(
@@ -28,6 +33,26 @@ def split_by_keys(
     return _split(_hashed(rows, keys), _hashed(wanted.toDF(*keys), keys))
 
 
+def split_by_copies(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely equal no other in the columns, and the others, with all their copies.
+
+    Only hashes are shuffled, to tasks of bounded size. ``rows`` are read several times and should
+    be stored.
+    """
+    hashed = _hashed(rows, columns)
+    hashes = hashed.select("_hash")
+    # A flood of copies would meet in one task. Once a sample shows it twice, it needs no count.
+    sampled = _repeated(hashes.sample(FLOOD_SAMPLE, seed=0))
+    floods = materialize(sampled.orderBy(F.desc("count"), "_hash").limit(MAX_FLOODS))
+    tasks = max(tasks_needed(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    rest = hashes.join(F.broadcast(floods), "_hash", "left_anti").repartition(tasks, "_hash")
+    return _split(hashed, floods.unionByName(_repeated(rest)))
+
+
+def _repeated(hashes: DataFrame) -> DataFrame:
+    return hashes.groupBy("_hash").count().where("count > 1")
+
+
 def _hashed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumn("_hash", F.xxhash64(*columns))
 

@@ -1,9 +1,12 @@
-"""Deciding whether a table may be broadcast."""
+"""Deciding whether a table may be broadcast, and how many tasks a shuffle needs."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
+from herdlake.session import MAX_TASKS_PER_STAGE, ROWS_PER_TASK
 from herdlake.sources.workspace import materialize
 
 
@@ -31,6 +34,11 @@ def is_costly_to_shuffle(rows: DataFrame) -> bool:
     return 0 <= _broadcast_limit(rows) < scanned_bytes(rows)
 
 
+def tasks_needed(rows: DataFrame) -> int:
+    """How many tasks hold the rows in memory. They are counted, and so should be stored."""
+    return min(math.ceil(rows.count() / ROWS_PER_TASK), MAX_TASKS_PER_STAGE)
+
+
 def with_known_size(table: DataFrame) -> DataFrame:
     """A lookup table that is aggregated from large inputs, in a form that shows its real size.
 

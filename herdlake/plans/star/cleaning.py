@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from herdlake.functions.numbers import clamp, nan_to_null, whole_number
 from herdlake.functions.selection import PRESENT, Choice, chosen, listed_values, matches
 from herdlake.functions.text import MISSING_TEXT, clean_text, parse_year, stripped, yes_or_no
-from herdlake.operators.rows import drop_copies, fill_from_key
-from herdlake.operators.sizing import fits_broadcast
+from herdlake.operators.rows import drop_copies, drop_copies_large, fill_from_key
+from herdlake.operators.sizing import fits_broadcast, is_costly_to_shuffle
 from herdlake.schemas import COUNTRY_GROUP, FOOTER_PREFIX, NUMBER_COLUMNS, ROW_NO, Field, Sheet
 
 # Stands in for a blank target group or age in the schedule.
@@ -122,7 +122,8 @@ def clean_sheet(
         # The join would shuffle the whole sheet. Scanning again for the nameless rows is cheaper.
         repaired = fill_from_key(tidy({"name": F.isnull}), names, "code", "name")
         rows = rows.where("name IS NOT NULL").unionByName(repaired)
-    return drop_copies(rows.dropna(subset=required) if required else rows)
+    drop = drop_copies_large if not narrowing and is_costly_to_shuffle(raw) else drop_copies
+    return drop(rows.dropna(subset=required) if required else rows)
 
 
 def as_fields(cleaned: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:

@@ -38,6 +38,8 @@ SQL_SETTINGS = {
 # Sheet rows are some twenty times larger in memory than in Parquet, and a task that removes copies
 # holds all of its rows. With this much input it stays within about 700 MB.
 INPUT_BYTES_PER_TASK = 32 << 20
+# For steps whose rows are counted first: a task sorts or groups this many without spilling.
+ROWS_PER_TASK = 2_000_000
 # Past this many, tasks grow and spill instead, since tracking their shuffle blocks costs more.
 MAX_TASKS_PER_STAGE = 200_000
 CONCURRENT_JOBS = 8

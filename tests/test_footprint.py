@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
+from itertools import product
+
 import pyarrow.parquet as pq
 import pytest
 
 from herdlake.jobs import layout, output_catalog, publish, upsert
 from herdlake.operators import screening
-from herdlake.plans.star import cleaning
+from herdlake.operators.rows import drop_copies, drop_copies_large
+from herdlake.plans.star import cleaning, queries
 from herdlake.schemas import FACT_INTRODUCTION
+from herdlake.session import report_frame
 from tests.builders import coverage, release
 from tests.compare import assert_same_rows, defined, values
 
@@ -74,3 +79,26 @@ def test_facts_and_answers_are_compact_unless_a_codec_is_chosen(spark, tmp_path,
     publish.write_datasets(session, {"answer": lambda: rows}, str(tmp_path))
     columns = [pq.read_metadata(f).row_group(0).column(0) for f in tmp_path.glob("*/*.parquet")]
     assert [column.compression for column in columns] == [used, used]
+
+
+def test_cleaning_a_large_sheet_shuffles_only_rows_with_copies(measuring_spark, tables):
+    folder = tables(coverage=[coverage(f"C{n % 200}") for n in range(203)])
+    cleaned = queries.clean_coverage_sheet(measuring_spark, folder)
+    assert most_rows_shuffled(cleaned) <= 6
+    assert_same_rows(cleaned, defined("cleaned_coverage", folder))
+
+
+def test_floods_and_single_copies_are_both_set_apart(spark):
+    rows = spark.range(30_000).selectExpr("IF(id < 1002, id % 1000, -1) AS value")
+    singles, others = screening.split_by_copies(rows, ["value"])
+    assert sorted(values(singles, "value")) == list(range(2, 1000))
+    assert dict(values(others.groupBy("value").count())) == {-1: 28_998, 0: 2, 1: 2}
+
+
+def test_rows_with_equal_hashes_are_copies_only_if_their_values_are_equal(spark):
+    # A hash skips nulls, so (null, 1) and (1, null) have the same one.
+    pairs = [*product([None, 1.0, 0.0, -0.0, math.nan], repeat=2), (7.0, -0.0), (None, None)]
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    rows = report_frame(spark, numbered + numbered[:2], "row_no bigint, a double, b double")
+    kept = sorted(map(str, values(drop_copies_large(rows))))
+    assert len(kept) == 17 and kept == sorted(map(str, values(drop_copies(rows))))
