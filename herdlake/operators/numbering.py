@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdlake.schemas import ROW_NO
+from herdlake.sources.workspace import materialize
 
 # Positions are unique, so a block holds at most 2^14 rows. The other 50 bits of a position form a
 # tree of three levels with at most 2^17 children per node. No window is larger, whatever the data.
@@ -15,6 +16,14 @@ BLOCK_BITS = 14
 _PARENTS = ("shiftright(block, 17)", "shiftright(block, 34)", "0L")
 _IN_BLOCK = f"row_number() OVER (PARTITION BY block ORDER BY {ROW_NO})"
 
+# A bitmap marks the rows among 2^10 positions, in words of 64 bits.
+_BITMAP_BITS = 10
+_WORDS = [f"_word_{n}" for n in range(1 << (_BITMAP_BITS - 6))]
+_OWN_WORD = f"(shiftright({ROW_NO}, 6) & {len(_WORDS) - 1})"
+_OWN_BIT = f"int({ROW_NO} & 63)"
+# At most this many bitmaps are broadcast: some 200 MB, for a billion positions.
+MAX_BITMAPS = 1 << 20
+
 
 def block_of_row(bits: int = BLOCK_BITS) -> Column:
     """The number of the stretch of 2^bits positions in which a row lies."""
@@ -62,6 +71,32 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
+def number_stored_rows(rows: DataFrame, name: str) -> DataFrame:
+    """``number_rows`` without moving the rows. They are read twice and should be stored.
+
+    A row's number is its block's offset plus the bits set up to its own in the block's bitmap.
+    Where bitmaps would be too many, or cannot tell two rows apart, the rows are shuffled instead.
+    """
+    blocked = rows.select("*", block_of_row(_BITMAP_BITS))
+    words = [
+        F.expr(f"bit_or(IF({_OWN_WORD} = {n}, shiftleft(1L, {_OWN_BIT}), 0L)) AS {word}")
+        for n, word in enumerate(_WORDS)
+    ]
+    bitmaps = materialize(blocked.groupBy("block").agg(F.count("*").alias("size"), *words))
+    marked = " + ".join(f"bit_count({word})" for word in _WORDS)
+    n_bitmaps, n_ambiguous = bitmaps.selectExpr("count(*)", f"count_if(size > {marked})").first()
+    if n_bitmaps > MAX_BITMAPS or n_ambiguous:
+        return number_rows(rows, name)
+
+    in_block = " + ".join(
+        f"bit_count(CASE WHEN {_OWN_WORD} > {n} THEN {word}"
+        f" WHEN {_OWN_WORD} = {n} THEN shiftleft({word}, 63 - {_OWN_BIT}) ELSE 0L END)"
+        for n, word in enumerate(_WORDS)
+    )
+    placed = blocked.join(F.broadcast(with_offsets(bitmaps).drop("size", "total")), "block", "left")
+    return placed.select(F.expr(f"coalesce(offset + {in_block}, 0)").alias(name), *rows.columns)
+
+
 def band_starts(rows: DataFrame, bands: int) -> DataFrame:
     """Cut the rows into ``bands`` equal stretches: each ``band`` from 0 and its first ``row_no``.
 

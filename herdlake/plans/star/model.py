@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from herdlake.functions.numbers import whole_number
 from herdlake.functions.selection import PRESENT, Above, Choice, chosen, matches, select_rows
-from herdlake.operators.numbering import number_rows
+from herdlake.operators.numbering import number_rows, number_stored_rows
 from herdlake.operators.rows import stack_labelled
+from herdlake.operators.sizing import is_costly_to_shuffle
 from herdlake.plans.star import cleaning, dimensions
 from herdlake.plans.star.countries import CountryLabels, CountryLookup
 from herdlake.schemas import (
@@ -106,7 +107,7 @@ class SheetStar(Star):
 
     def table(self, table: Table) -> DataFrame:
         if table.sheet:
-            return _numbered(self.rows(table), table)
+            return _numbered(self.rows(table), table, source=self.sheets[table.sheet])
         if table == DIM_COUNTRY:
             return self._countries.dimension()
         return self._CODE_DIMENSIONS[table](self.sheets)
@@ -140,7 +141,9 @@ class StoredStar(Star):
 
     def table(self, table: Table) -> DataFrame:
         stored = self._tables[table]
-        return stored.drop(ROW_NO) if table.key in stored.columns else _numbered(stored, table)
+        if table.key in stored.columns:
+            return stored.drop(ROW_NO)
+        return _numbered(stored, table, source=stored)
 
     def rows(self, fact: Table, **selection: Choice) -> DataFrame:
         stored = self._tables[fact]
@@ -154,8 +157,10 @@ def open_star(spark: SparkSession, data_dir: str) -> SheetStar:
     return SheetStar(spark, SheetFolder(spark, data_dir))
 
 
-def _numbered(rows: DataFrame, fact: Table) -> DataFrame:
-    return number_rows(rows, fact.key).drop(ROW_NO)
+def _numbered(rows: DataFrame, fact: Table, source: DataFrame) -> DataFrame:
+    """Give a fact its ids. If their ``source`` is large, the cleaned rows are always stored."""
+    number = number_stored_rows if is_costly_to_shuffle(source) else number_rows
+    return number(rows, fact.key).drop(ROW_NO)
 
 
 def _by_source(fact: Table, selection: Mapping[str, Choice]) -> dict[str, Choice]:

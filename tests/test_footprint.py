@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from herdlake.jobs import layout, output_catalog, publish, upsert
-from herdlake.operators import screening
+from herdlake.operators import numbering, screening
 from herdlake.operators.rows import drop_copies, drop_copies_large
 from herdlake.plans.star import cleaning, queries
 from herdlake.schemas import FACT_INTRODUCTION
@@ -102,3 +102,20 @@ def test_rows_with_equal_hashes_are_copies_only_if_their_values_are_equal(spark)
     rows = report_frame(spark, numbered + numbered[:2], "row_no bigint, a double, b double")
     kept = sorted(map(str, values(drop_copies_large(rows))))
     assert len(kept) == 17 and kept == sorted(map(str, values(drop_copies(rows))))
+
+
+def test_a_large_fact_gets_its_ids_without_a_shuffle_of_its_rows(measuring_spark, sample_dir):
+    fact = queries.build_fact_coverage(measuring_spark, sample_dir)
+    expected = defined("fact_coverage", sample_dir)
+    assert most_rows_shuffled(fact) < len(expected) / 100
+    assert_same_rows(fact, expected)
+
+
+@pytest.mark.parametrize(("max_bitmaps", "repeated"), [(1000, []), (1, []), (1000, [64, 64])])
+def test_stored_rows_are_numbered_without_gaps(spark, monkeypatch, max_bitmaps, repeated):
+    monkeypatch.setattr(numbering, "MAX_BITMAPS", max_bitmaps)
+    edges = {sign * 2**bits + step for sign in (-1, 1) for bits in range(63) for step in (-1, 0, 1)}
+    positions = sorted([-(2**63), *edges.union(range(900, 2100)), *repeated, 2**63 - 1])
+    rows = report_frame(spark, zip(reversed(positions)), "row_no bigint").repartition(3)
+    numbered = numbering.number_stored_rows(rows, "id")
+    assert sorted(values(numbered)) == list(enumerate(positions, start=1))
