@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from herdlake.catalogue import ANALYSES, JOBS
+from herdlake.jobs.export import COMPRESSION
 from herdlake.jobs.load import load_star, query_warehouse
 from herdlake.jobs.output_catalog import attach_outputs, list_superseded_outputs, publish_outputs
 from herdlake.jobs.serve import answer_questions, read_country_years, refresh_from_warehouse
@@ -28,6 +29,7 @@ _OPTIONS = {
     "database": {"help": "the catalog database in which to create the tables"},
     "strict": {"action": "store_true", "help": "fail if any row is refused"},
     "datasets": {"nargs": "+", "metavar": "NAME", "help": "publish only these datasets"},
+    "compression": {"choices": ["gzip", "none"], "default": COMPRESSION, "help": "of CSV files"},
     "releases": {"metavar": "DIR", "help": "first merge the coverage_updates table of this folder"},
     "countries": {"nargs": "+", "metavar": "CODE", "help": "read only these countries"},
     "years": {"nargs": "+", "metavar": "YEAR", "type": int, "help": "read only these years"},

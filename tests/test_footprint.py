@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
 import math
 from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 
+from herdlake import cli
 from herdlake.jobs import layout, output_catalog, publish, upsert
 from herdlake.operators import numbering, screening
 from herdlake.operators.rows import drop_copies, drop_copies_large
@@ -119,3 +122,15 @@ def test_stored_rows_are_numbered_without_gaps(spark, monkeypatch, max_bitmaps,
     rows = report_frame(spark, zip(reversed(positions)), "row_no bigint").repartition(3)
     numbered = numbering.number_stored_rows(rows, "id")
     assert sorted(values(numbered)) == list(enumerate(positions, start=1))
+
+
+@pytest.mark.parametrize(
+    ("options", "pattern", "opened"),
+    [([], "*.csv.gz", gzip.open), (["--compression", "none"], "*.csv", open)],
+)
+def test_the_export_is_gzipped_by_default(spark, tables, tmp_path, options, pattern, opened):
+    folders = [tables(coverage=[coverage(antigen="BCG")]), str(tmp_path)]
+    cli.main(["clean_and_export_star", *folders, *options, "--datasets", "dim_antigen"])
+    (part,) = (tmp_path / "dim_antigen.csv").glob(pattern)
+    with opened(part, "rt") as text:
+        assert [row["antigen_code"] for row in csv.DictReader(text)] == ["BCG"]
