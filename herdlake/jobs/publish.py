@@ -23,7 +23,7 @@ from herdlake.plans.exploration.frames import Frames, frame_sizes
 from herdlake.plans.questions import coverage, disease, introductions
 from herdlake.plans.star.model import Star, StoredStar, open_star
 from herdlake.schemas import MEASURE_SHEETS, STAR_TABLES, Table
-from herdlake.session import report_frame, run_each
+from herdlake.session import INPUT_BYTES_PER_TASK, fallback_settings, report_frame, run_each
 from herdlake.sources import files
 from herdlake.sources.outputs import DatasetFolder, dataset_folder
 from herdlake.sources.raw import SheetFolder
@@ -138,7 +138,9 @@ def write_datasets(
     def write(name: str) -> int:
         return stage_compact(datasets[name](), folder, name).count()
 
-    counts = run_each(spark, write, datasets)
+    # A split of Spark's usual size holds more rows than a task can group without spilling.
+    with fallback_settings(spark, {"spark.sql.files.maxPartitionBytes": str(INPUT_BYTES_PER_TASK)}):
+        counts = run_each(spark, write, datasets)
     return report_frame(spark, zip(datasets, counts), "dataset string, n_rows bigint")
 
 

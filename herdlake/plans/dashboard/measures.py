@@ -69,7 +69,7 @@ _SOURCES = {
 
 
 def _terms(view: Slice, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """The rows that the measures sum. With regions, one per country and value of ``by``."""
+    """The rows that the measures sum. If regions take a shuffle, they are summed per country."""
     keys = list(dict.fromkeys(["country_code", *(name for name in by if name != "who_region")]))
     scans: dict[tuple[Slice, Table], list[str]] = {}
     for source in dict.fromkeys(_SOURCES[measure] for measure in measures):
@@ -81,7 +81,9 @@ def _terms(view: Slice, measures: Sequence[str], by: Sequence[str]) -> DataFrame
     )
     if "who_region" not in by:
         return rows
-    return view.star.with_region(rows.groupBy(keys).agg(*_sums(rows.columns)))
+    if not view.star.broadcasts_regions():
+        rows = rows.groupBy(keys).agg(*_sums(rows.columns))
+    return view.star.with_region(rows)
 
 
 def _sums(columns: Sequence[str]) -> list[Column]:
@@ -168,11 +170,7 @@ def coverage_cube(view: Slice) -> DataFrame:
     by_country = _terms(view.set(category=None), shown, finest).selectExpr(
         "*", "false AS all_years", "false AS all_antigens"
     )
-    by_region = (
-        _with_wider_settings(by_country, "sum_low > 0", blank=summed)
-        .groupBy(*fixed, "who_region")
-        .agg(*_sums(summed), F.expr(COUNTRIES_BELOW))
-    )
+    by_region = _sums_and_low_countries(by_country, [*fixed, "who_region"], summed)
     cube = partial_cube(
         _with_wider_settings(by_region, "NOT (all_years OR all_antigens)", blank=[_BELOW]),
         fixed,
@@ -183,6 +181,35 @@ def coverage_cube(view: Slice) -> DataFrame:
     return columns_first(cube, ["coverage_category", *setting])
 
 
+def _sums_and_low_countries(rows: DataFrame, by: Sequence[str], summed: Sequence[str]) -> DataFrame:
+    """The sums of each finest setting, and the countries with a low figure in every setting.
+
+    Sums are shuffled without their country. A low row gets a twin for counting, and a country's
+    twins are shuffled as one bitmap per 64 years: bit ``step`` stands for ``year + step``.
+    """
+    is_low = "sum_low > 0 AND country_code IS NOT NULL"
+    counted = F.expr(f"explode(IF({is_low}, array(false, true), array(false)))")
+    own_values = {
+        "country_code": F.expr("IF(counted, country_code, NULL)"),
+        **{name: F.expr(f"IF(counted, NULL, {name})") for name in summed},
+    }
+    twinned = rows.withColumn("counted", counted).withColumns(own_values)
+    packed = (
+        _with_wider_settings(twinned, "counted", blank=[])
+        .withColumn("step", F.expr("IF(counted, coalesce(year & 63, 0), 0)"))
+        .withColumn("year", F.expr("year - step"))
+        .groupBy(*by, "country_code")
+        .agg(*_sums(summed), F.expr("bit_or(shiftleft(1L, step)) AS steps"))
+    )
+    return (
+        packed.withColumn("step", F.expr("explode(IF(steps = 1, array(0), sequence(0, 63)))"))
+        .where("getbit(steps, step) = 1")
+        .withColumn("year", F.expr("year + step"))
+        .groupBy(*by)
+        .agg(*_sums(summed), F.count("country_code").alias(_BELOW))
+    )
+
+
 def _with_wider_settings(rows: DataFrame, condition: str, blank: Sequence[str]) -> DataFrame:
     """Copy some rows to all years, all antigens and both. The copies lack the ``blank`` columns."""
     copy = F.expr(f"explode(IF({condition}, array(0, 1, 2, 3), array(0)))")

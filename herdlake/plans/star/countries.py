@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from herdlake.operators.joins import lookup
 from herdlake.operators.rows import STRIPE, earliest_values, first_per_key, stack_labelled, stripe
-from herdlake.operators.sizing import with_known_size
+from herdlake.operators.sizing import fits_broadcast, with_known_size
 from herdlake.plans.star.cleaning import clean_values, has_measure, is_country
 from herdlake.schemas import MEASURE_SHEETS, PROGRAMME_SHEETS, ROW_NO, SHEETS, Sheet
 from herdlake.sources.raw import Sheets
@@ -112,6 +112,9 @@ class CountryLookup:
         self._measured: DataFrame | None = None
         self._lock = Lock()
 
+    def is_small(self) -> bool:
+        return fits_broadcast(self._countries)
+
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         if ROW_NO not in rows.columns:
             return rows.join(self._countries, "country_code", how)

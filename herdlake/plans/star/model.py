@@ -77,6 +77,10 @@ class Star(ABC):
         """Like ``with_country`` without the name, for rows of coverage, incidence or cases."""
         return self._located.join(rows, how)
 
+    def broadcasts_regions(self) -> bool:
+        """Whether ``with_region`` is sure to leave the rows where they are."""
+        return self._located.is_small()
+
     @cached_property
     def _named(self) -> CountryLookup:
         return CountryLookup(self.table(DIM_COUNTRY))

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from herdlake.session import is_local
 from herdlake.sources import files
 
+# A row group is read by a single task, and one of Parquet's usual size holds 20 million fact rows.
+ROW_GROUP_BYTES = 16 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -66,7 +69,7 @@ def stage_compact(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def write_compact(rows: DataFrame, path: str) -> None:
     """Write Parquet with Zstandard, unless the session asks for another codec."""
     codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
-    rows.write.parquet(path, compression=codec)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression=codec)
 
 
 def intermediate_folder(spark: SparkSession) -> str:

@@ -14,6 +14,8 @@ from herdlake import cli
 from herdlake.jobs import layout, output_catalog, publish, upsert
 from herdlake.operators import numbering, screening
 from herdlake.operators.rows import drop_copies, drop_copies_large
+from herdlake.plans.dashboard import measures
+from herdlake.plans.dashboard.slicers import Slice
 from herdlake.plans.star import cleaning, queries
 from herdlake.schemas import FACT_INTRODUCTION
 from herdlake.session import report_frame
@@ -134,3 +136,13 @@ def test_the_export_is_gzipped_by_default(spark, tables, tmp_path, options, patt
     (part,) = (tmp_path / "dim_antigen.csv").glob(pattern)
     with opened(part, "rt") as text:
         assert [row["antigen_code"] for row in csv.DictReader(text)] == ["BCG"]
+
+
+def test_regional_measures_shuffle_sums_per_region_and_not_per_country(spark, tables, tmp_path):
+    years = [None, 1983, 1984, *range(2010, 2024), 2047, 2048]
+    high = [coverage(f"H{n}", value=90) for n in range(300)]
+    low = [coverage(code, year=year, value=10) for code in [None, *"ABCDEFGHIJ"] for year in years]
+    folder = tables(coverage=high + low)
+    cube = measures.coverage_cube(Slice(publish.stage_star(spark, folder, str(tmp_path))))
+    assert most_rows_shuffled(cube) < 150
+    assert_same_rows(cube, defined("coverage_measure_cube", folder))
