@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdlake.operators.rows import stack_labelled
-from herdlake.operators.sizing import estimated_bytes
+from herdlake.operators.sizing import estimated_bytes, tasks_needed
 from herdlake.plans.star.model import open_star
 from herdlake.schemas import COUNTRY_YEAR, FACTS, ITEM_COLUMNS, Table
 from herdlake.session import run_each
@@ -25,12 +25,20 @@ _ONE_FILE_BYTES = 4 << 20
 
 
 def write_arranged(rows: DataFrame, fact: Table, path: str) -> None:
-    """Write a fact in the order described above. ``rows`` are read twice and should be stored."""
+    """Write a fact in the order described above. ``rows`` are read often and should be stored."""
     item = [ITEM_COLUMNS[fact]] if fact in ITEM_COLUMNS else []
     order = [*item, *COUNTRY_YEAR, fact.key]
-    is_small = estimated_bytes(rows) <= _ONE_FILE_BYTES
-    ranges = rows.coalesce(1) if is_small else rows.repartitionByRange(*order)
-    write_compact(ranges.sortWithinPartitions(*order), path)
+    write_compact(_in_ranges(rows, order).sortWithinPartitions(*order), path)
+
+
+def _in_ranges(rows: DataFrame, order: list[str]) -> DataFrame:
+    """More ranges than the session has shuffle partitions, if their sorts would spill otherwise."""
+    if estimated_bytes(rows) <= _ONE_FILE_BYTES:
+        return rows.coalesce(1)
+    needed = tasks_needed(rows)
+    if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartitionByRange(needed, *order)
+    return rows.repartitionByRange(*order)
 
 
 def write_clustered_facts(

@@ -12,7 +12,7 @@ import pytest
 
 from herdlake import cli
 from herdlake.jobs import layout, output_catalog, publish, upsert
-from herdlake.operators import numbering, screening
+from herdlake.operators import numbering, screening, sizing
 from herdlake.operators.rows import drop_copies, drop_copies_large
 from herdlake.plans.dashboard import measures
 from herdlake.plans.dashboard.slicers import Slice
@@ -146,3 +146,11 @@ def test_regional_measures_shuffle_sums_per_region_and_not_per_country(spark, ta
     cube = measures.coverage_cube(Slice(publish.stage_star(spark, folder, str(tmp_path))))
     assert most_rows_shuffled(cube) < 150
     assert_same_rows(cube, defined("coverage_measure_cube", folder))
+
+
+def test_a_larger_fact_is_sorted_in_more_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 25_000)
+    rows = spark.range(300_000).selectExpr("id AS intro_id", "'A' AS country_code", "2023 AS year")
+    layout.write_arranged(rows, FACT_INTRODUCTION, str(tmp_path / "fact"))
+    sizes = [pq.read_metadata(part).num_rows for part in tmp_path.glob("*/*.parquet")]
+    assert len(sizes) == 12 and sum(sizes) == 300_000 and max(sizes) < 50_000
