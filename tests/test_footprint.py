@@ -12,7 +12,7 @@ import pytest
 
 from herdlake import cli
 from herdlake.jobs import layout, output_catalog, publish, upsert
-from herdlake.operators import numbering, screening, sizing
+from herdlake.operators import numbering, profiling, screening, sizing
 from herdlake.operators.rows import drop_copies, drop_copies_large
 from herdlake.plans.dashboard import measures
 from herdlake.plans.dashboard.slicers import Slice
@@ -154,3 +154,12 @@ def test_a_larger_fact_is_sorted_in_more_ranges(spark, tmp_path, monkeypatch):
     layout.write_arranged(rows, FACT_INTRODUCTION, str(tmp_path / "fact"))
     sizes = [pq.read_metadata(part).num_rows for part in tmp_path.glob("*/*.parquet")]
     assert len(sizes) == 12 and sum(sizes) == 300_000 and max(sizes) < 50_000
+
+
+def test_the_shape_of_a_large_sheet_shuffles_only_rows_with_copies(measuring_spark):
+    cells = [*((float(n), 1.0) for n in range(200)), (None, 5.0), (math.nan, 5.0), (5.0, None)]
+    numbered = [(n, *row) for n, row in enumerate(cells)]
+    rows = report_frame(measuring_spark, numbered, "row_no bigint, a double, b double")
+    shapes = profiling.shape({"all": rows, "unique": rows.where("row_no < 200")})
+    assert most_rows_shuffled(shapes) < 20
+    assert sorted(values(shapes)) == [("all", 203, 2, 1), ("unique", 200, 2, 0)]
