@@ -16,9 +16,12 @@ from herdlake.functions.selection import PRESENT, Above, Choice
 from herdlake.functions.text import contains_text
 from herdlake.operators.joins import pair_join
 from herdlake.operators.quantiles import QUARTILES
+from herdlake.operators.sizing import is_costly_to_shuffle
 from herdlake.plans.questions.regions import regional_mean
 from herdlake.plans.star.model import Star
 from herdlake.schemas import ADMIN, COUNTRY_YEAR, FACT_COVERAGE, OFFICIAL, ROW_NO, WUENIC
+from herdlake.session import SKETCH_SETTINGS, fallback_settings
+from herdlake.sources.workspace import materialize
 
 
 def coverage_rows(
@@ -157,15 +160,20 @@ def methodology_gap(
 
 
 def approx_coverage_quartiles(star: Star, rank_error: float = 0.002) -> DataFrame:
-    """Coverage quartiles per antigen and methodology from mergeable sketches of fixed size."""
+    """Coverage quartiles per antigen and methodology from mergeable sketches of fixed size.
+
+    By default a task keeps 128 sketches and sorts all its remaining rows. So a large fact is
+    summarised now, while there is room for more.
+    """
     quartiles = F.percentile_approx("coverage", list(QUARTILES.values()), round(1 / rank_error))
-    return (
-        star.rows(FACT_COVERAGE)
-        .groupBy("antigen_code", "coverage_category")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.min("coverage").alias("min_value"),
-            *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
-            F.max("coverage").alias("max_value"),
-        )
+    rows = star.rows(FACT_COVERAGE)
+    summary = rows.groupBy("antigen_code", "coverage_category").agg(
+        F.count("*").alias("n_values"),
+        F.min("coverage").alias("min_value"),
+        *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
+        F.max("coverage").alias("max_value"),
     )
+    if not is_costly_to_shuffle(rows):
+        return summary
+    with fallback_settings(star.spark, SKETCH_SETTINGS):
+        return materialize(summary)

@@ -24,13 +24,14 @@ STARTUP_SETTINGS = {
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Sketches per antigen and methodology are a few hundred groups; do not sort the rows for that.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
 # These apply where the cluster and the caller leave them unset.
 SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs the next operator its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sketches per antigen and methodology are a few hundred groups; do not sort the rows for that.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    **SKETCH_SETTINGS,
     # Most plans begin with the same cleaning stages; this lets them share the compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
 }

@@ -16,9 +16,12 @@ from herdlake.operators import numbering, profiling, screening, sizing
 from herdlake.operators.rows import drop_copies, drop_copies_large
 from herdlake.plans.dashboard import measures
 from herdlake.plans.dashboard.slicers import Slice
+from herdlake.plans.questions import coverage as coverage_questions
 from herdlake.plans.star import cleaning, queries
-from herdlake.schemas import FACT_INTRODUCTION
+from herdlake.plans.star.model import StoredStar
+from herdlake.schemas import FACT_COVERAGE, FACT_INTRODUCTION
 from herdlake.session import report_frame
+from herdlake.sources import workspace
 from tests.builders import coverage, release
 from tests.compare import assert_same_rows, defined, values
 
@@ -40,6 +43,23 @@ def most_rows_shuffled(rows):
     return max(sizes(rows._jdf.queryExecution().executedPlan()), default=0)
 
 
+def tasks_that_sorted_their_groups(rows):
+    """Run a plan, and count the tasks in which an aggregate gave up hashing for sorting."""
+
+    def counts(step):
+        if step.nodeName() == "AdaptiveSparkPlan":
+            yield from counts(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            yield from counts(step.plan())
+        elif step.metrics().contains("numTasksFallBacked"):
+            yield step.metrics().apply("numTasksFallBacked").value()
+        for n in range(step.children().size()):
+            yield from counts(step.children().apply(n))
+
+    rows.collect()
+    return sum(counts(rows._jdf.queryExecution().executedPlan()))
+
+
 def test_all_outputs_share_one_cleaning_of_a_sheet(spark, tables, tmp_path, monkeypatch):
     cleaned, clean_sheet = [], cleaning.clean_sheet
 
@@ -163,3 +183,28 @@ def test_the_shape_of_a_large_sheet_shuffles_only_rows_with_copies(measuring_spa
     shapes = profiling.shape({"all": rows, "unique": rows.where("row_no < 200")})
     assert most_rows_shuffled(shapes) < 20
     assert sorted(values(shapes)) == [("all", 203, 2, 1), ("unique", 200, 2, 0)]
+
+
+def test_quartiles_of_a_large_fact_sort_no_rows_in_an_untuned_session(spark, monkeypatch):
+    session, threshold = spark.newSession(), "objectHashAggregate.sortBased.fallbackThreshold"
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    session.conf.unset(f"spark.sql.{threshold}")
+    sorting, stage = [], workspace.stage
+
+    def recorded(rows, *others):
+        sorting.append(tasks_that_sorted_their_groups(rows))
+        return stage(rows, *others)
+
+    monkeypatch.setattr(workspace, "stage", recorded)
+    fact = session.range(0, 900, 1, 1).selectExpr(
+        "id AS row_no",
+        "string(id % 300) AS antigen_code",
+        "'ADMIN' AS coverage_category",
+        "double(id DIV 300) AS coverage",
+    )
+    star = StoredStar(session, {FACT_COVERAGE: fact})
+    quartiles = coverage_questions.approx_coverage_quartiles(star)
+    assert sum(sorting) + tasks_that_sorted_their_groups(quartiles) == 0
+    expected = [(str(n), "ADMIN", 3, 0.0, 0.0, 1.0, 2.0, 2.0) for n in range(300)]
+    assert sorted(values(quartiles)) == sorted(expected)
+    assert session.conf.get(f"spark.sql.{threshold}", None) is None
