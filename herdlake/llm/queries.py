@@ -67,13 +67,19 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur again, and what is left."""
-    return remove_repeats(read_table(spark, folder, "documents"), window=400).selectExpr(
+    """How much of each document lies in 400-byte strings that occur again, and what is left.
+
+    Passages of over 50 words that another document holds are counted too, however short in bytes.
+    """
+    docs = read_table(spark, folder, "documents")
+    return remove_repeats(docs, window=400, passage_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (words, p) -> words + p.end - p.start) AS n_shared_words",
+        "size(passages) > 0 AS has_shared_passage",
     )
 
 

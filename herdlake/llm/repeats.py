@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdlake.llm.shared_passages import shared_passages
 from herdlake.llm.suffix_shard import Shard, symbol_bytes
 from herdlake.llm.support import arrays
 from herdlake.llm.support.corpus import identified
@@ -36,6 +37,7 @@ SHARD_BYTES = 4 << 20
 # Windows are hashed this many at a time, so that the arrays stay in the processor's cache.
 _POSITION_BITS = 18
 _SLICE_BYTES = 1 << (_POSITION_BITS - 1)
+_SPANS = "array<struct<start long, end long>>"
 
 
 def remove_repeats(
@@ -43,6 +45,7 @@ def remove_repeats(
     window: int = WINDOW,
     shard_bytes: int = SHARD_BYTES,
     spill: Spill | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, ``end``) and the ``kept`` bytes.
 
@@ -50,6 +53,10 @@ def remove_repeats(
     too. All occurrences go. Spans are maximal and count bytes, so ``kept`` may hold part of a
     character. A text shorter than the window stays whole; a repeated row is a copy like any other.
 
+    A passage of many short words can be shorter than the window, and then stays. With
+    ``passage_words``, a last column ``passages`` (``start``, ``end``, counting words) lists where
+    another document holds that many words in a row too, whether they are removed or not.
+
     By default the sort spills into the shared folder. If tasks cannot open that as a plain path,
     shards are sorted in memory; pass a ``spill`` with a mounted folder before raising their size.
 
@@ -62,15 +69,25 @@ def remove_repeats(
     texts = identified(docs, content.alias("content")).selectExpr(
         "struct(doc_id, xxhash64(content) AS version) AS key", "content"
     )
+    marked, schema = texts, f"doc_id long, n_bytes long, spans {_SPANS}, kept binary"
+    if passage_words is not None:
+        marked, schema = _with_passages(texts, passage_words), f"{schema}, passages {_SPANS}"
+
     spill = spill or Spill(mounted_spill_folder(docs.sparkSession))
     anchor_lengths = sorted({(window + 1) // 2, window - window // 8, window})
     repeated = store(_repeated_windows(texts, window, anchor_lengths, shard_bytes, spill))
     runs = F.sort_array(F.collect_list(F.array("first", "count")))
     by_text = repeated.groupBy("key").agg(F.flatten(runs).alias("runs"))
-    return map_batches(
-        texts.join(by_text, "key", "left").select("key.doc_id", "content", "runs"),
-        partial(_cut_out, window=window),
-        "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary",
+    marked = marked.join(by_text, "key", "left").select("key.doc_id", "*").drop("key")
+    return map_batches(marked, partial(_cut_out, window=window), schema)
+
+
+def _with_passages(texts: DataFrame, words: int) -> DataFrame:
+    """The texts (``key``, ``content``), each with the ``passages`` that it shares with another."""
+    found = shared_passages(texts.selectExpr("key.*", "content AS text"), words)
+    found = store(found.selectExpr("struct(doc_id, version) AS key", "passages"))
+    return texts.join(found, "key", "left").withColumn(
+        "passages", F.coalesce("passages", F.array())
     )
 
 
@@ -251,4 +268,5 @@ def _cut_out(batches: Batches, window: int) -> Iterator[Columns]:
             np.diff(offsets),
             arrays.list_array(spans, bounds),
             arrays.binary_array(kept, offsets - arrays.offsets_of(ends - starts)[bounds]),
+            *batch.drop_columns(["doc_id", "content", "runs"]).columns,
         )

@@ -3,7 +3,7 @@ import os
 import random
 import re
 import tracemalloc
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,26 @@ def expected_rows(texts, window):
     return sorted(rows)
 
 
+def expected_passages(texts, words):
+    split = [(doc_id, text.encode().split()) for doc_id, text in named(texts)]
+
+    def windows(parts):
+        return [hash(tuple(parts[at : at + words])) for at in range(len(parts) - words + 1)]
+
+    holders = defaultdict(set)
+    for row, (_, parts) in enumerate(split):
+        for each in windows(parts):
+            holders[each].add(row)
+    rows = []
+    for doc_id, parts in split:
+        shared = bytearray(len(parts))
+        for at, each in enumerate(windows(parts)):
+            if len(holders[each]) > 1:
+                shared[at : at + words] = b"x" * words
+        rows.append((doc_id, [m.span() for m in re.finditer(b"x+", shared)]))
+    return sorted(rows)
+
+
 @pytest.fixture(scope="module")
 def spill_folder(tmp_path_factory):
     return str(tmp_path_factory.mktemp("spill"))
@@ -122,13 +142,58 @@ def test_a_passage_is_found_to_the_byte_at_every_alignment(documents):
 
 
 def test_sample_documents(spark, sample_dir, sample_texts):
+    shared = {
+        doc_id: (sum(end - start for start, end in passages), bool(passages))
+        for doc_id, passages in expected_passages(sample_texts, 51)
+    }
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + shared[doc_id]
         for doc_id, size, spans, kept in expected_rows(sample_texts, 400)
     ]
     assert sorted(queries.repeated_passages(spark, sample_dir).collect()) == expected
 
 
+def test_a_passage_of_over_fifty_words_is_reported_although_too_short_to_remove(
+    spark, documents, tmp_path
+):
+    over, exactly, own = prose(1, 51), prose(2, 50), prose(3, 51)
+    texts = [f"a {over} b", f"c\n{over}", f"d {exactly} e", f"f {exactly} g", f"{own} h {own}"]
+    documents(list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in rows] == [0] * 5
+    assert [row.n_shared_words for row in rows] == [51, 51, 0, 0, 0]
+    assert [row.has_shared_passage for row in rows] == [True, True, False, False, False]
+
+
+@pytest.mark.parametrize(("words", "partitions"), [(1, 3), (5, 1), (5, 7)])
+def test_shared_passages_match_brute_force_within_and_across_blocks(documents, words, partitions):
+    passage, refrain = prose(1, 12), prose(2, 6)
+    texts = [f"{prose(n, 4)} {passage[: 2 * n]}\t\n{prose(n + 50, 4)}" for n in range(10, 40)]
+    texts += [edited(prose(70, 60), n, 4) for n in range(4)]
+    texts += [prose(n, 30, vocabulary=3) for n in range(6)]
+    texts += [f"{refrain} " * 4, refrain, "la " * 40]
+    texts = [*enumerate(texts, 10), *ODD_ROWS, (4, f"another text with this id {passage}")]
+    docs = documents(texts).repartition(partitions)
+    rows = remove_repeats(docs, passage_words=words).collect()
+    assert sorted((row.doc_id, row.passages) for row in rows) == expected_passages(texts, words)
+    assert sorted(row[:4] for row in rows) == expected_rows(texts, 400)
+
+
+def test_shared_passages_may_hold_bytes_that_are_not_utf8(spark):
+    # The broken bytes are made up for the test.
+    texts = [(1, b"a \xff b c"), (2, b"d a \xff b"), (3, b"a \xfe b")]
+    docs = spark.createDataFrame(texts, "doc_id long, text binary")
+    rows = sorted(remove_repeats(docs, passage_words=3).collect())
+    assert [row.passages for row in rows] == [[(0, 3)], [(1, 4)], []]
+
+
+@pytest.mark.parametrize("texts", [[], [(1, None), (2, ""), (3, " ")]])
+def test_texts_without_words_share_no_passages(documents, texts):
+    rows = remove_repeats(documents(texts), passage_words=51).collect()
+    assert [row.passages for row in rows] == [[]] * len(texts)
+
+
 @pytest.mark.parametrize(("window", "shard_bytes"), [(40, 1 << 20), (40, 400), (7, 20_000)])
 def test_spans_match_brute_force_also_when_anchors_are_crowded(documents, window, shard_bytes):
     draw = random.Random(window)
